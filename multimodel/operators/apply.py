@@ -1,0 +1,38 @@
+"""User functions over rows and groups, for logic that Spark's built-in functions cannot express.
+
+Both run Python on the executors over Arrow batches (pandas), never row by row through the
+driver. Prefer the built-in operators of this package where one exists: they stay inside the
+JVM's generated code.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+
+
+def flat_map_rows(df: DataFrame, fn: Callable[[dict], Iterable[dict]], schema: str) -> DataFrame:
+    """Apply ``fn`` to every row (as a dict); it returns 0, 1 or many output rows.
+
+    Returning nothing drops the row. Rows travel in Arrow batches per partition.
+    """
+    columns = [f.split()[0] for f in schema.split(",")]
+
+    def per_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out = [row for record in batch.to_dict("records") for row in (fn(record) or [])]
+            yield pd.DataFrame(out, columns=columns)
+
+    return df.mapInPandas(per_batch, schema)
+
+
+def map_groups(df: DataFrame, keys: list[str], fn: Callable[[pd.DataFrame], pd.DataFrame],
+               schema: str) -> DataFrame:
+    """Apply ``fn`` to all rows of each key at once; each group must fit in one task's memory.
+
+    Use it only when every group is known to be small; algebraic aggregates are the scalable
+    choice otherwise.
+    """
+    return df.groupBy(*keys).applyInPandas(fn, schema)
