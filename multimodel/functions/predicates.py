@@ -35,8 +35,8 @@ def array_any(arr: Column | str, values: Iterable | Column) -> Column:
 
 def array_all(arr: Column | str, values: Iterable | Column) -> Column:
     """The array holds every element of ``values``; an empty list of values matches nothing."""
-    vals = _values(values)
-    holds_all = F.forall(vals, lambda v: is_true(F.array_contains(_col(arr), v)))
+    vals = F.array_distinct(_values(values))
+    holds_all = F.size(F.array_intersect(vals, _col(arr))) == F.size(vals)
     return is_true((F.size(vals) > 0) & holds_all)
 
 
