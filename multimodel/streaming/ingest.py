@@ -74,7 +74,7 @@ def run_to_end(stream: DataFrame, sink: VersionedMerge, checkpoint: str) -> None
     query.awaitTermination()
 
 
-def ingest(stream: DataFrame, root: str, table: str, merge: Merge) -> DataFrame:
+def ingest_stream(stream: DataFrame, root: str, table: str, merge: Merge) -> DataFrame:
     """Run ``stream`` into the versioned table ``table`` under ``root``; return its latest state."""
     spark = stream.sparkSession
     versions = TableVersions(spark, root)
@@ -121,7 +121,7 @@ def course_enrolment_counts_stream(spark: SparkSession, data_dir: str, out_dir:
     root = out_dir.rstrip("/") if out_dir else new_location(spark, "course_day_counts")
     lines = table_stream(spark, data_dir, "class_raw", max_files_per_trigger) \
         .select("cno", F.to_date("loaded_at").alias("day"))
-    return ingest(lines, root, "counts", add_counts(["cno", "day"], "lines"))
+    return ingest_stream(lines, root, "counts", add_counts(["cno", "day"], "lines"))
 
 
 COURSE_ENROLMENT_COUNTS_STREAM_SQL = """
@@ -138,7 +138,7 @@ def student_changes_stream_upsert(spark: SparkSession, data_dir: str, out_dir: s
     """
     root = out_dir.rstrip("/") if out_dir else new_location(spark, "student_stream")
     changes = table_stream(spark, data_dir, "student_raw", max_files_per_trigger)
-    table = ingest(changes, root, "student",
+    table = ingest_stream(changes, root, "student",
                    keep_latest(["sid"], ["updated_at", "status", "dob", "lname", "fname"],
                                ["fname", "lname", "dob", "status", "updated_at"]))
     return table.select("sid", "fname", "lname", "dob", "status", "updated_at")
@@ -153,7 +153,7 @@ def takes_streaming_ingest(spark: SparkSession, data_dir: str, out_dir: str | No
     root = out_dir.rstrip("/") if out_dir else new_location(spark, "takes_stream")
     lines = table_stream(spark, data_dir, "class_raw", max_files_per_trigger) \
         .where(F.col("sid").isNotNull())
-    table = ingest(lines, root, "takes",
+    table = ingest_stream(lines, root, "takes",
                    keep_latest(["sid", "cno"], ["loaded_at", "grade"], ["grade", "loaded_at"]))
     return table.select("sid", "cno", "grade", "loaded_at")
 

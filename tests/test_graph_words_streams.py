@@ -244,7 +244,11 @@ def test_counts_stream_survives_restart_and_replay(spark, odd, tmp_path):
     # forget that the last batch was committed, so the restart replays it
     commits = sorted((tmp_path / "out" / "_checkpoint" / "commits").glob("[0-9]*"),
                      key=lambda p: int(p.name))
-    commits[-1].unlink()
+    last = commits[-1]
+    last.unlink()
+    crc = last.with_name(f".{last.name}.crc")
+    if crc.exists():
+        crc.unlink()
     result = s.course_enrolment_counts_stream(spark, str(source), out_dir=out,
                                               max_files_per_trigger=1)
     assert_same(result, odd, s.COURSE_ENROLMENT_COUNTS_STREAM_SQL)
