@@ -26,7 +26,7 @@ from multimodel.operators.nested import collection_group, nest_children, sorted_
 from multimodel.operators.relational import (first_per_key, latest_per_key, lookup_by_key,
                                              table_counts)
 from multimodel.session import new_location
-from multimodel.sources.files import import_by_position
+from multimodel.sources.files import import_by_position, load_csv_jagged, load_csv_typed
 from multimodel.sources.sinks import (TableVersions, write_json_lines, write_run_snapshot,
                                       write_table)
 from multimodel.sources.tables import COLLEGE_RAW_TABLES, SCHEMAS, read_table
@@ -117,6 +117,33 @@ UNION ALL SELECT 'teaches', count(*) FROM teaches
 """
 
 
+# Columns of an enrolment file as exported for loading: the wide table without its load time.
+ENROLMENT_CSV_SCHEMA = "sid string, cno string, cname string, credits bigint, grade string"
+
+
+def load_enrolment_csv(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Load an enrolment CSV file (header line, declared schema) and store it as a typed table.
+
+    A line with the wrong number of fields or a non-integer credits value fails the job; empty
+    fields are NULL.
+    """
+    out = _out(spark, out_dir, "enrolment_csv")
+    return write_table(load_csv_typed(spark, path, ENROLMENT_CSV_SCHEMA), f"{out}/class_raw")
+
+
+def load_enrolment_csv_jagged(spark: SparkSession, path: str,
+                              out_dir: str | None = None) -> DataFrame:
+    """Load an enrolment CSV file without header that may have short lines.
+
+    Missing trailing fields become NULL. Lines with more than five fields or a non-integer
+    credits value are quarantined with their raw text; the typed rows are stored and returned.
+    """
+    out = _out(spark, out_dir, "enrolment_csv_jagged")
+    loaded = load_csv_jagged(spark, path, ENROLMENT_CSV_SCHEMA)
+    write_table(loaded.rejects, f"{out}/quarantine")
+    return write_table(loaded.rows, f"{out}/class_raw")
+
+
 @dataclass
 class HeaderImport:
     """Table after a positional import and header removal, with row counts around the delete."""

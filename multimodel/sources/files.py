@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CSV_OPTIONS = {"quote": '"', "escape": '"', "nullValue": "", "sep": ","}
+CSV_OPTIONS = {"quote": '"', "escape": '"', "nullValue": "", "sep": ",",
+               "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 # A quoted CSV value, with doubled quotes inside; used to count fields without splitting on the
 # commas that quoted values contain.
