@@ -1,7 +1,7 @@
 """Word counts and word statistics over a text column.
 
 Counting sums per word with map-side partial sums, so only one row per distinct word and
-partition crosses the shuffle. Approximate distinct counts use HyperLogLog++ sketches merged
+partition crosses the shuffle. Approximate distinct counts use HyperLogLog sketches merged
 without a shuffle of the words themselves.
 """
 
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from multimodel.functions.text import tokens
+from multimodel.operators.sketches import approx_distinct
 
 
 def token_arrays(df: DataFrame, text_col: str, keep: list[str] | tuple[str, ...] = (),
@@ -41,16 +42,10 @@ def occurrence_lists(df: DataFrame, text_col: str) -> DataFrame:
                 .alias("ones"))
 
 
-def hll_rsd(max_relative_error: float, sigmas: float = 5.0) -> float:
-    """Sketch standard error so that ``max_relative_error`` is ``sigmas`` standard errors away."""
-    return max(max_relative_error / sigmas, 0.001)
-
-
 def approx_distinct_words(df: DataFrame, text_col: str, max_relative_error: float = 0.02) -> DataFrame:
-    """One row ``words_estimate``: HyperLogLog++ estimate of the number of distinct tokens."""
-    rsd = hll_rsd(max_relative_error)
+    """One row ``words_estimate``: sketch estimate of the number of distinct tokens."""
     return token_rows(df, text_col).agg(
-        F.approx_count_distinct("word", rsd).cast("double").alias("words_estimate"))
+        approx_distinct("word", max_relative_error).alias("words_estimate"))
 
 
 def top_words(df: DataFrame, text_col: str, k: int = 100) -> DataFrame:

@@ -23,6 +23,7 @@ from multimodel.operators.integrity import (CheckedInsert, assert_primary_key, a
                                             audit_primary_key, check_batch, drop_header_rows,
                                             key_conflicts, missing_parents)
 from multimodel.operators.nested import collection_group, nest_children, sorted_structs, unnest_children
+from multimodel.operators.sketches import approx_distinct
 from multimodel.operators.relational import (first_per_key, latest_per_key, lookup_by_key,
                                              table_counts)
 from multimodel.session import new_location
@@ -592,14 +593,13 @@ FROM ic WHERE credits = 3
 
 def class_enrolment_distinct_students_approx(spark: SparkSession, data_dir: str,
                                              max_relative_error: float = 0.05) -> DataFrame:
-    """Per course, a HyperLogLog++ estimate of its distinct students (0 when it has none).
+    """Per course, a sketch estimate of its distinct students (0 when it has none).
 
-    The sketch's standard error is a fifth of ``max_relative_error``; sketches are merged per
-    course after map-side combining, so the hot course costs no more than any other.
+    Sketches are combined per course on the map side, so the hot course costs no more than any
+    other; the sketch size is chosen so that ``max_relative_error`` is five standard errors.
     """
-    rsd = max(max_relative_error / 5.0, 0.001)
     return read_table(spark, data_dir, "class_raw").groupBy("cno").agg(
-        F.approx_count_distinct("sid", rsd).cast("double").alias("students_estimate"))
+        approx_distinct("sid", max_relative_error).alias("students_estimate"))
 
 
 # ---------------------------------------------------------------------------------------------

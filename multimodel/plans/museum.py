@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from multimodel.functions.predicates import array_all, array_any, array_none, is_true
 from multimodel.operators.changes import (delete_where, insert_rows, replace_first, set_fields)
 from multimodel.operators.integrity import KeyViolation
+from multimodel.operators.sketches import approx_distinct
 from multimodel.operators.relational import count_where, distinct_values, top_k
 from multimodel.session import new_location
 from multimodel.sources.files import load_json_array
@@ -56,7 +57,7 @@ def import_artists_json(spark: SparkSession, path: str, out_dir: str | None = No
     return write_table(load_json_array(spark, path, SCHEMAS["artists"]), f"{out}/artists")
 
 
-def new_document_ids(spark: SparkSession, n: int) -> list[str]:
+def new_document_ids(n: int) -> list[str]:
     """``n`` fresh 24-hex-digit document ids, drawn on the driver once so they never change."""
     import secrets
     return [secrets.token_hex(12) for _ in range(n)]
@@ -69,7 +70,7 @@ def artist_insert_documents(spark: SparkSession, data_dir: str, out_dir: str | N
     """
     out = _out(spark, out_dir, "artists")
     artists = _artists(spark, data_dir)
-    ids = new_document_ids(spark, len(NEW_ARTISTS))
+    ids = new_document_ids(len(NEW_ARTISTS))
     docs = spark.createDataFrame(
         [{"_id": i, **d} for i, d in zip(ids, NEW_ARTISTS)],
         "_id string, DisplayName string, Nationality string, Gender string, BeginDate bigint")
@@ -340,9 +341,8 @@ GROUP BY Nationality
 
 def artwork_distinct_artists_approx(spark: SparkSession, data_dir: str,
                                     max_relative_error: float = 0.05) -> DataFrame:
-    """Per Classification, a HyperLogLog++ estimate of its distinct artist numbers (0 if none)."""
-    rsd = max(max_relative_error / 5.0, 0.001)
+    """Per Classification, a sketch estimate of its distinct artist numbers (0 if none)."""
     return _artworks(spark, data_dir) \
         .select("Classification", F.explode_outer("ConstituentID").alias("cid")) \
         .groupBy("Classification") \
-        .agg(F.approx_count_distinct("cid", rsd).cast("double").alias("artists_estimate"))
+        .agg(approx_distinct("cid", max_relative_error).alias("artists_estimate"))
