@@ -48,12 +48,25 @@ def _sort_fields(df: DataFrame, order: Sequence[tuple[str, str]]) -> list[Column
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[tuple[str, str]],
-                  columns: Sequence[str] | None = None) -> DataFrame:
+                  columns: Sequence[str] | None = None, narrow: bool = False) -> DataFrame:
     """One whole row per key: the first in ``order``, e.g. ``[("loaded_at", "desc")]``.
 
     Returns the key columns and ``columns`` (default: all others), taken together from one row.
+
+    With ``narrow``, each key's extreme value of the first sort column (a number, date or
+    timestamp sorted with NULLs last) is found by a hash aggregation first, and only the rows
+    holding it are sorted and compared. Use it when keys hold many rows each, such as a few hot
+    keys: the sort then sees the ties instead of the whole table.
     """
     columns = list(columns) if columns is not None else [c for c in df.columns if c not in keys]
+    if narrow:
+        first, how = order[0]
+        if how.startswith("asc") and not how.endswith("nulls_last"):
+            raise ValueError("narrow needs NULLs last in the first sort column")
+        extreme = (F.max if how.startswith("desc") else F.min)(first).alias("_extreme")
+        best = df.groupBy(*keys).agg(extreme)
+        cond = [df[k].eqNullSafe(best[k]) for k in keys] + [df[first].eqNullSafe(best["_extreme"])]
+        df = df.join(best, cond, "left_semi")
     pick = F.min(F.struct(*_sort_fields(df, order),
                           F.struct(*[F.col(c) for c in columns]).alias("row"))).alias("_pick")
     return df.groupBy(*keys).agg(pick).select(*keys, *[F.col(f"_pick.row.{c}").alias(c)

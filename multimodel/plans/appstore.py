@@ -12,12 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from multimodel.operators.changes import delete_cascade, insert_rows, update_where
-from multimodel.operators.integrity import (KeyViolation, assert_insertable, audit_foreign_key,
-                                            cluster_by_column)
+from multimodel.operators.integrity import assert_insertable, audit_foreign_key, cluster_by_column
 from multimodel.operators.nested import nest_children, sorted_structs
 from multimodel.operators.relational import table_counts, top_k
 from multimodel.session import new_location
-from multimodel.sources.sinks import TableVersions, write_table
+from multimodel.sources.sinks import TableVersions, write_table, write_tables
 from multimodel.sources.tables import APP_STORE_TABLES, SCHEMAS, read_table
 
 # The app added by ``app_insert_related``: its listing, key benefit and pricing plan.
@@ -46,8 +45,9 @@ def _tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 def app_store_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the four app-store tables as they are, with their types; ``(table_name, rows)``."""
     out = _out(spark, out_dir, "app_store_load")
-    stored = {name: write_table(df, f"{out}/{name}") for name, df in _tables(spark, data_dir).items()}
-    return table_counts(stored)
+    tables = _tables(spark, data_dir)
+    stored = write_tables({f"{out}/{name}": df for name, df in tables.items()})
+    return table_counts(dict(zip(tables, stored.values())))
 
 
 APP_STORE_LOAD_SQL = """
@@ -61,7 +61,7 @@ UNION ALL SELECT 'pricing_plans', count(*) FROM pricing_plans
 def apps_top_rated(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` highest-rated apps (rating descending, then id); repeated app rows count once."""
     apps = read_table(spark, data_dir, "apps").where(F.col("rating").isNotNull()) \
-        .select("id", "title", "developer", "rating").dropDuplicates(["id"])
+        .select("id", "title", "developer", "rating").distinct()
     return top_k(apps, [F.desc("rating"), F.asc("id")], k)
 
 
@@ -98,11 +98,10 @@ def app_insert_related(spark: SparkSession, data_dir: str, out_dir: str | None =
                                                SCHEMAS["pricing_plans"]),
     }
     before = table_counts(tables, count_col="rows_before")
-    try:
-        assert_insertable(new_rows["apps"].select("id"), ["id"], tables["apps"].select("id"))
-        assert_insertable(new_rows["pricing_plans"].select("id"), ["id"],
-                          tables["pricing_plans"].select("id"))
-    except KeyViolation:
+    # The new keys are literals, so each check is a filter pushed down to the Parquet scan.
+    clashes = tables["apps"].where(F.col("id") == app_id).select("id").unionByName(
+        tables["pricing_plans"].where(F.col("id") == NEW_PLAN["id"]).select("id"))
+    if clashes.limit(1).count():
         return before.withColumn("rows_after", F.col("rows_before"))
     versions = TableVersions(spark, out)
     version = versions.commit({name: insert_rows(tables[name], rows).table
@@ -232,9 +231,8 @@ def app_document_table(apps: DataFrame, app_categories: DataFrame, key_benefits:
     appear nowhere; an app without children gets empty arrays.
     """
     docs = apps.select("id", "title", "developer", "rating").dropDuplicates(["id"])
-    docs = nest_children(docs, app_categories.select("app_id", "category_id").distinct(),
-                         "id", "app_id", "categories",
-                         F.sort_array(F.collect_list("category_id")))
+    docs = nest_children(docs, app_categories, "id", "app_id", "categories",
+                         F.array_sort(F.collect_set("category_id")))
     docs = nest_children(docs, key_benefits, "id", "app_id", "benefits",
                          sorted_structs(["title", "description"],
                                         [("title", "asc_nulls_last"),

@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from multimodel.functions.dates import parse_date
 from multimodel.functions.names import split_name
-from multimodel.operators.integrity import (CheckedInsert, assert_primary_key, audit_foreign_key,
-                                            audit_primary_key, check_batch, drop_header_rows,
-                                            key_conflicts, missing_parents)
+from multimodel.operators.integrity import (CheckedInsert, KeyViolation, audit_primary_key,
+                                            check_batch, drop_header_rows, key_conflicts,
+                                            missing_parents)
 from multimodel.operators.nested import collection_group, nest_children, sorted_structs, unnest_children
 from multimodel.operators.sketches import approx_distinct
 from multimodel.operators.relational import (first_per_key, latest_per_key, lookup_by_key,
@@ -29,7 +29,7 @@ from multimodel.operators.relational import (first_per_key, latest_per_key, look
 from multimodel.session import new_location
 from multimodel.sources.files import import_by_position, load_csv_jagged, load_csv_typed
 from multimodel.sources.sinks import (TableVersions, write_json_lines, write_run_snapshot,
-                                      write_table)
+                                      write_table, write_tables)
 from multimodel.sources.tables import COLLEGE_RAW_TABLES, SCHEMAS, read_table
 
 # Late enrolments: lines loaded after this time form the batch of ``takes_checked_insert``.
@@ -54,9 +54,11 @@ def choose_class(class_raw: DataFrame) -> DataFrame:
     """Class entity rows: one ``(cno, cname, credits)`` per course, taken from one line.
 
     The chosen line is the least by name, then credits, NULLs last; ``class_key_conflicts``
-    reports the courses where that choice mattered.
+    reports the courses where that choice mattered. Distinct variants are found first by a hash
+    aggregation combined per partition, so only a few rows per course reach the final pick.
     """
-    return first_per_key(class_raw, ["cno"],
+    variants = class_raw.select("cno", "cname", "credits").distinct()
+    return first_per_key(variants, ["cno"],
                          [("cname", "asc_nulls_last"), ("credits", "asc_nulls_last")],
                          ["cname", "credits"])
 
@@ -92,7 +94,7 @@ def latest_class_info(class_raw: DataFrame) -> DataFrame:
     then credits, NULLs last)."""
     return first_per_key(class_raw, ["cno"],
                          [("loaded_at", "desc"), ("cname", "asc_nulls_last"),
-                          ("credits", "asc_nulls_last")], ["cname", "credits"])
+                          ("credits", "asc_nulls_last")], ["cname", "credits"], narrow=True)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -105,9 +107,9 @@ def college_raw_load(spark: SparkSession, data_dir: str, out_dir: str | None = N
     read, so the job fails instead of dropping it.
     """
     out = _out(spark, out_dir, "college_raw_load")
-    stored = {name: write_table(read_table(spark, data_dir, name), f"{out}/{name}")
-              for name in COLLEGE_RAW_TABLES}
-    return table_counts(stored)
+    stored = write_tables({f"{out}/{name}": read_table(spark, data_dir, name)
+                           for name in COLLEGE_RAW_TABLES})
+    return table_counts(dict(zip(COLLEGE_RAW_TABLES, stored.values())))
 
 
 COLLEGE_RAW_LOAD_SQL = """
@@ -641,9 +643,10 @@ def remodel(student_raw: DataFrame, class_raw: DataFrame, instructor_raw: DataFr
 def college_normalize(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Remodel the raw college tables into five keyed tables; ``(table_name, rows, orphans)``.
 
-    The tables are written under one new version, their primary keys are checked on the stored
-    data, and only then is the version committed, replacing the previous one for readers.
-    Orphans count Takes and Teaches rows whose foreign keys have no parent.
+    The five tables are written together under one new version. One job then counts each stored
+    table's rows, primary-key violations and foreign-key orphans (Takes and Teaches rows whose sid,
+    tid or cno has no parent row). Only if no key is violated is the version committed, replacing
+    the previous one for readers; otherwise ``KeyViolation`` is raised and nothing becomes visible.
     """
     out = _out(spark, out_dir, "college_model")
     model = remodel(*[read_table(spark, data_dir, t) for t in
@@ -652,29 +655,30 @@ def college_normalize(spark: SparkSession, data_dir: str, out_dir: str | None =
     version = versions.new_version_id()
     keys = {"Student": ["sid"], "Class": ["cno"], "Instructor": ["tid"],
             "Takes": ["sid", "cno"], "Teaches": ["tid", "cno"]}
-    stored = {}
-    for name, df in model.tables().items():
-        stored[name] = write_table(df, versions.version_path(version, name))
-        assert_primary_key(stored[name], keys[name], name)
-    takes_orphans = audit_foreign_key(stored["Takes"], stored["Student"], ["sid"]) \
-        .unionByName(audit_foreign_key(stored["Takes"], stored["Class"], ["cno"])) \
-        .select("sid", "cno").distinct()
-    teaches_orphans = audit_foreign_key(stored["Teaches"], stored["Instructor"], ["tid"]) \
-        .unionByName(audit_foreign_key(stored["Teaches"], stored["Class"], ["cno"])) \
-        .select("tid", "cno").distinct()
-    orphans = {"Takes": takes_orphans, "Teaches": teaches_orphans}
+    tables = model.tables()
+    stored = write_tables({versions.version_path(version, n): df for n, df in tables.items()})
+    stored = dict(zip(tables, stored.values()))
+    parents = {
+        "Takes": {"sid": stored["Student"].select("sid"), "cno": stored["Class"].select("cno")},
+        "Teaches": {"tid": stored["Instructor"].select("tid"), "cno": stored["Class"].select("cno")},
+    }
     parts = []
     for name, df in stored.items():
-        n_orphans = (orphans[name].agg(F.count(F.lit(1))).scalar() if name in orphans
-                     else F.lit(0).cast("bigint"))
+        n_orphans = (missing_parents(df, parents[name]).agg(F.count(F.lit(1))).scalar()
+                     if name in parents else F.lit(0).cast("bigint"))
+        n_bad_keys = audit_primary_key(df, keys[name]).agg(F.count(F.lit(1))).scalar()
         parts.append(df.agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("table_name"), "rows", n_orphans.alias("orphans")))
+            F.lit(name).alias("table_name"), "rows", n_orphans.alias("orphans"),
+            n_bad_keys.alias("key_violations")))
     report = parts[0]
     for part in parts[1:]:
         report = report.unionByName(part)
     report = write_table(report, f"{out}/report-{version}")
+    broken = report.where(F.col("key_violations") > 0).select("table_name").collect()
+    if broken:
+        raise KeyViolation(f"primary key violated in {[r[0] for r in broken]}")
     versions.seal(version, list(stored))
-    return report
+    return report.select("table_name", "rows", "orphans")
 
 
 COLLEGE_NORMALIZE_SQL = """

@@ -2,7 +2,8 @@
 
 People and movies are nodes with labels; edges (ACTED_IN, DIRECTED, PRODUCED, WROTE, REVIEWED,
 FOLLOWS) run from a person to a movie, FOLLOWS between people. Edges whose endpoints are not both
-nodes are ignored by every query. The reference values of a query (a title, a name) are scalar
+nodes are ignored by every query: traversals drop them first, pattern matches by joining both
+ends of each edge to node rows. The reference values of a query (a title, a name) are scalar
 subqueries inside the plan; the driver never collects data to build them.
 """
 
@@ -33,10 +34,20 @@ def _nodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _graph(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Nodes and the edges whose endpoints are both nodes, for traversals."""
     nodes = _nodes(spark, data_dir)
     return nodes, valid_edges(nodes, read_table(spark, data_dir, "movie_edges"))
 
 
+def _pattern(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Nodes and all edges, for pattern matches.
+
+    A pattern joins both ends of every edge it uses to node rows, which already drops edges with
+    a missing endpoint; validating them first would only add shuffles over the whole edge table.
+    """
+    return _nodes(spark, data_dir), read_table(spark, data_dir, "movie_edges")
+
+
 def _people(nodes: DataFrame, id_col: str = "person_id", name_col: str = "person_name") -> DataFrame:
     return nodes.where(has_label("Person")).select(F.col("id").alias(id_col),
                                                    F.col("name").alias(name_col))
@@ -143,7 +154,7 @@ ORDER BY released NULLS LAST, id LIMIT 10
 
 def movie_incoming_people(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every edge from a Person into a Movie titled T (the busiest movie's title), one row each."""
-    nodes, edges = _graph(spark, data_dir)
+    nodes, edges = _pattern(spark, data_dir)
     title = busiest_movie_title(nodes, edges)
     movies = nodes.where(has_label("Movie") & (F.col("title") == title)) \
         .select(F.col("id").alias("movie_id"))
@@ -168,7 +179,7 @@ WHERE list_contains(p.labels, 'Person') AND list_contains(m.labels, 'Movie')
 
 def movie_directors(spark: SparkSession, data_dir: str) -> DataFrame:
     """DIRECTED edges into nodes titled T, with the director's id and name; no label condition."""
-    nodes, edges = _graph(spark, data_dir)
+    nodes, edges = _pattern(spark, data_dir)
     title = busiest_movie_title(nodes, edges)
     targets = nodes.where(F.col("title") == title).select(F.col("id").alias("dst"))
     names = nodes.select(F.col("id").alias("src"), F.col("name").alias("director_name"))
@@ -199,13 +210,13 @@ def _people_edges_to_title(nodes: DataFrame, edges: DataFrame, edge_type: str |
 
 def movie_actor_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """People joined by an ACTED_IN edge, either way, to movies titled T, with their roles."""
-    nodes, edges = _graph(spark, data_dir)
+    nodes, edges = _pattern(spark, data_dir)
     return _people_edges_to_title(nodes, edges, "ACTED_IN")
 
 
 def movie_people_edge_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every edge, any type and either way, between people and movies titled T, with roles."""
-    nodes, edges = _graph(spark, data_dir)
+    nodes, edges = _pattern(spark, data_dir)
     return _people_edges_to_title(nodes, edges, None)
 
 
@@ -230,7 +241,7 @@ MOVIE_PEOPLE_EDGE_DETAILS_SQL = _both_ways_sql("")
 
 def person_acted_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Movies that people named like ``p0`` acted in, by release year (NULL first), then edge."""
-    nodes, edges = _graph(spark, data_dir)
+    nodes, edges = _pattern(spark, data_dir)
     actors = nodes.where(F.col("name") == name_of(nodes)).select(F.col("id").alias("src"))
     movies = nodes.select(F.col("id").alias("movie_id"), "title", "released")
     return (edges.where(F.col("type") == "ACTED_IN").join(actors, "src", "left_semi")
@@ -250,7 +261,7 @@ ORDER BY m.released NULLS FIRST, e.edge_id
 def person_coactors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of distinct ACTED_IN edges: one from a Person named like ``p0`` to a movie, one from
     any Person to the same movie; a parallel edge makes a person its own co-actor."""
-    nodes, edges = _graph(spark, data_dir)
+    nodes, edges = _pattern(spark, data_dir)
     acted = edges.where(F.col("type") == "ACTED_IN").select("edge_id", "src", "dst")
     seeds = nodes.where(has_label("Person") & (F.col("name") == name_of(nodes))) \
         .select(F.col("id").alias("src"))
@@ -281,7 +292,7 @@ def person_two_hop(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per pair of different edges (the far person may be the same one), with both types.
     """
-    nodes, edges = _graph(spark, data_dir)
+    nodes, edges = _pattern(spark, data_dir)
     both = undirected(edges).select("edge_id", "src", "dst", "type")
     seeds = nodes.where(has_label("Person") & (F.col("name") == name_of(nodes))) \
         .select(F.col("id").alias("src"))
@@ -359,7 +370,8 @@ def movie_document_table(nodes: DataFrame, edges: DataFrame) -> DataFrame:
                          sorted_structs(["person_id", "name", "roles"],
                                         [("person_id", "asc_nulls_last"),
                                          ("edge_id", "asc_nulls_last")]))
-    directed = edges.where(F.col("type") == "DIRECTED").select("dst", "src")
+    directed = edges.where(F.col("type") == "DIRECTED") \
+        .join(nodes.select(F.col("id").alias("src")), "src", "left_semi").select("dst", "src")
     return nest_children(docs, directed, "id", "dst", "directors",
                          F.array_sort(F.collect_set("src")))
 
@@ -367,5 +379,5 @@ def movie_document_table(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 def movie_cast_documents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Movie document table: each movie nesting its cast with roles and its directors."""
     out = _out(spark, out_dir, "movie_documents")
-    nodes, edges = _graph(spark, data_dir)
+    nodes, edges = _pattern(spark, data_dir)
     return write_table(movie_document_table(nodes, edges), f"{out}/movies")

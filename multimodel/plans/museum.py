@@ -323,7 +323,7 @@ def artworks_per_nationality(spark: SparkSession, data_dir: str) -> DataFrame:
     artist number is split by adaptive skew handling.
     """
     pairs = _artworks(spark, data_dir).select("_id", F.explode("ConstituentID").alias("cid")) \
-        .where(F.col("cid").isNotNull()).distinct()
+        .where(F.col("cid").isNotNull())
     nat = _artists(spark, data_dir).select(F.col("ConstituentID").alias("cid"), "Nationality") \
         .distinct()
     return pairs.join(nat, "cid").select("_id", "Nationality").distinct() \

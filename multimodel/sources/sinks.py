@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
+from pyspark.util import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,23 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
     return df.sparkSession.read.parquet(path)
 
 
+def write_tables(tables: dict[str, DataFrame], mode: str = "errorifexists",
+                 max_parallel: int = 4) -> dict[str, DataFrame]:
+    """Write several independent tables (path to DataFrame) as concurrent Spark jobs.
+
+    Each write is its own job submitted from a driver thread, so the scheduler can run the tasks
+    of small tables side by side instead of one table after another. Returns the stored tables
+    read back, by path, in the given order.
+    """
+    def write(item: tuple[str, DataFrame]) -> None:
+        path, df = item
+        df.write.mode(mode).parquet(path)
+
+    with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(tables)))) as pool:
+        list(pool.map(inheritable_thread_target(write), tables.items()))
+    return {path: df.sparkSession.read.parquet(path) for path, df in tables.items()}
+
+
 def write_json_lines(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write one JSON object per row, the text form of a log (NULL fields are left out)."""
     df.select(F.to_json(F.struct(*df.columns)).alias("value")).write.mode(mode).text(path)
@@ -96,8 +115,7 @@ class TableVersions:
                mode: str = "errorifexists") -> str:
         """Write every table of one version, then its commit record; return the version id."""
         version = version or self.new_version_id()
-        for name, df in tables.items():
-            df.write.mode(mode).parquet(self.version_path(version, name))
+        write_tables({self.version_path(version, name): df for name, df in tables.items()}, mode)
         return self.seal(version, list(tables))
 
     def seal(self, version: str, tables: list[str]) -> str:
