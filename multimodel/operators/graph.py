@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from multimodel.operators.integrity import KeyViolation, assert_primary_key
+from multimodel.operators.integrity import assert_primary_key
 
 
 @dataclass
@@ -203,25 +203,26 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     Min-label propagation with pointer jumping: each round a node takes the least label among
     itself and its neighbours (an aggregation combined on the map side, so hubs are cheap), then
     the label of its label. Labels only fall and stay within a component, so the loop ends when
-    no label changes, with every node holding its component's least id.
+    no label changes, with every node holding its component's least id. Each node's previous
+    label rides along through the round, so spotting a change needs no extra join.
     """
     adj = _cut(undirected(edges).where(F.col("src") != F.col("dst"))
                .select("src", "dst").distinct())
     labels = _cut(nodes.select("id", F.col("id").alias("component")))
     while True:
         offered = adj.join(labels.withColumnRenamed("id", "src"), "src") \
-            .select(F.col("dst").alias("id"), "component")
-        spread = labels.unionByName(offered).groupBy("id") \
-            .agg(F.min("component").alias("component"))
-        hop = spread.alias("a").join(spread.alias("b"), F.col("a.component") == F.col("b.id"),
-                                     "left") \
+            .select(F.col("dst").alias("id"), "component", F.lit(None).cast("string").alias("old"))
+        own = labels.select("id", "component", F.col("component").alias("old"))
+        spread = own.unionByName(offered).groupBy("id").agg(
+            F.min("component").alias("component"), F.max("old").alias("old"))
+        jumped = spread.alias("a").join(labels.alias("b"), F.col("a.component") == F.col("b.id"),
+                                        "left") \
             .select(F.col("a.id").alias("id"),
                     F.least(F.col("a.component"),
                             F.coalesce(F.col("b.component"), F.col("a.component")))
-                    .alias("component"))
-        new = _cut(hop)
-        changed = new.alias("n").join(labels.alias("o"), "id") \
-            .where(F.col("n.component") != F.col("o.component")).limit(1).count()
-        labels = new
-        if not changed:
+                    .alias("component"),
+                    F.col("a.old").alias("old"))
+        state = _cut(jumped)
+        labels = state.select("id", "component")
+        if state.where(F.col("component") != F.col("old")).isEmpty():
             return labels

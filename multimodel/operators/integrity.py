@@ -160,3 +160,41 @@ def cluster_by_column(df: DataFrame, column: str, path: str, files: int | None =
         .sortWithinPartitions(F.col(column).asc_nulls_first())
     laid_out.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+@dataclass
+class Conformed:
+    """Rows cast to a target schema, and rows whose values did not fit, with the failing columns."""
+
+    rows: DataFrame
+    rejects: DataFrame
+
+
+def conform_schema(df: DataFrame, schema: str, rename: dict[str, str] | None = None) -> Conformed:
+    """Rename, cast and NULL-fill ``df`` to a target schema (a DDL string).
+
+    Columns missing from ``df`` become NULL; extra columns are dropped. Values are cast with
+    ``try_cast``, and a row is rejected when a non-NULL value does not fit its target type; its
+    ``failed`` column lists the offending columns. This also repairs a table whose types were
+    inferred badly (for instance numbers read as text).
+    """
+    from pyspark.sql import types as T
+
+    target = T._parse_datatype_string(schema)
+    renamed = df
+    for old, new in (rename or {}).items():
+        renamed = renamed.withColumnRenamed(old, new)
+    present = set(renamed.columns)
+    cast_cols, failed = [], []
+    for field in target.fields:
+        if field.name in present:
+            src = F.col(f"`{field.name}`")
+            cast = src.try_cast(field.dataType)
+            failed.append(F.when(src.isNotNull() & cast.isNull(), F.lit(field.name)))
+        else:
+            cast = F.lit(None).cast(field.dataType)
+        cast_cols.append(cast.alias(field.name))
+    checked = renamed.select(*cast_cols, F.array_compact(F.array(*failed)).alias("failed")) \
+        if failed else renamed.select(*cast_cols, F.array().cast("array<string>").alias("failed"))
+    ok = F.size("failed") == 0
+    return Conformed(checked.where(ok).drop("failed"), checked.where(~ok))

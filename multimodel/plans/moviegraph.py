@@ -266,7 +266,9 @@ def person_coactors(spark: SparkSession, data_dir: str) -> DataFrame:
     seeds = nodes.where(has_label("Person") & (F.col("name") == name_of(nodes))) \
         .select(F.col("id").alias("src"))
     e1 = acted.join(seeds, "src", "left_semi").select(F.col("edge_id").alias("edge1"), "dst")
-    e2 = acted.join(_people(nodes, "src", "coactor"), "src") \
+    # Only edges into the seeds' movies can pair with e1; cut them down before any other join.
+    e2 = acted.join(e1.select("dst"), "dst", "left_semi") \
+        .join(_people(nodes, "src", "coactor"), "src") \
         .select(F.col("edge_id").alias("edge2"), F.col("src").alias("coactor_id"), "coactor", "dst")
     titles = nodes.select(F.col("id").alias("dst"), "title")
     return (e1.join(e2, "dst").where(F.col("edge1") != F.col("edge2")).join(titles, "dst")
@@ -300,8 +302,10 @@ def person_two_hop(spark: SparkSession, data_dir: str) -> DataFrame:
     r1 = both.join(seeds, "src", "left_semi") \
         .select(F.col("edge_id").alias("edge1"), F.col("dst").alias("movie_id"),
                 F.col("type").alias("role1")).join(movies, "movie_id")
-    r2 = both.join(_people(nodes, "person2_id", "person2_name"),
-                   F.col("dst") == F.col("person2_id")) \
+    # Only edges at the seeds' movies can pair with r1; cut them down before any other join.
+    r2 = both.join(r1.select(F.col("movie_id").alias("src")), "src", "left_semi") \
+        .join(_people(nodes, "person2_id", "person2_name"),
+              F.col("dst") == F.col("person2_id")) \
         .select(F.col("edge_id").alias("edge2"), F.col("src").alias("movie_id"),
                 F.col("type").alias("role2"), "person2_id", "person2_name")
     return (r1.join(r2, "movie_id").where(F.col("edge1") != F.col("edge2"))
