@@ -1,7 +1,7 @@
-"""Structured Streaming ingestion into versioned tables that survive restarts exactly once."""
+"""Structured Streaming ingestion into merge-on-read tables that survive restarts exactly once."""
 
-from multimodel.streaming.ingest import (VersionedMerge, add_counts, folder_stream, ingest_stream,
+from multimodel.streaming.ingest import (MergeOnReadTable, count_rows, folder_stream, ingest_stream,
                                          keep_latest, run_to_end, table_stream)
 
-__all__ = ["VersionedMerge", "add_counts", "folder_stream", "ingest_stream", "keep_latest", "run_to_end",
-           "table_stream"]
+__all__ = ["MergeOnReadTable", "count_rows", "folder_stream", "ingest_stream", "keep_latest",
+           "run_to_end", "table_stream"]

@@ -1,31 +1,34 @@
-"""Incremental ingestion with Structured Streaming into versioned tables.
+"""Incremental ingestion with Structured Streaming into merge-on-read tables.
 
-A file stream reads new input files as they arrive. Each micro-batch is merged into the previous
-version of the target table and written as a new version named by the batch id, then committed.
-This gives exactly-once results across restarts:
+A file stream reads new input files as they arrive. Each micro-batch is reduced on its own (latest
+row per key, or counts per key) and written as one delta folder named by its batch id, so a batch
+costs in proportion to its own size, not to the table's. Readers combine the newest compacted
+base with the deltas committed after it; every few batches a compaction folds them into a new
+base. Results are exactly-once across restarts:
 
 - Spark's checkpoint records which files each batch id covered, so after a stop the next run
   reads only new files, and an interrupted batch is re-run with the same id and the same files.
-- A batch whose version is already committed is skipped; otherwise its version is rebuilt from
-  the newest committed version older than it, so a replay never counts a line twice.
+- A batch's delta (and a compaction's base) is written to a folder named by the batch id,
+  replacing whatever a failed attempt left, and becomes visible only through its log record;
+  a batch already logged is not written again, so a replay never counts a line twice.
 
-Late and out-of-order rows need no watermark: merges keep the greatest version of a key or add
-counts, whichever order the rows arrive in.
+Late and out-of-order rows need no watermark: the combine step keeps the greatest version of a
+key or adds counts, whichever order the rows arrive in.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from multimodel.operators.relational import latest_per_key
 from multimodel.session import new_location
-from multimodel.sources.sinks import TableVersions
 from multimodel.sources.tables import SCHEMAS
 
-Merge = Callable[[DataFrame | None, DataFrame], DataFrame]
+Reduce = Callable[[DataFrame], DataFrame]
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str,
@@ -49,71 +52,113 @@ def folder_stream(spark: SparkSession, folder: str, schema: str,
     return reader.parquet(folder)
 
 
-class VersionedMerge:
-    """``foreachBatch`` function that turns each micro-batch into a new table version."""
+class MergeOnReadTable:
+    """A table kept as a compacted base plus per-batch deltas under ``root``.
 
-    def __init__(self, versions: TableVersions, table: str, merge: Merge):
-        self.versions = versions
-        self.table = table
-        self.merge = merge
+    ``prepare`` reduces one batch to its delta; ``combine`` reduces any union of deltas and bases
+    to the table (it must give the same result however the rows are grouped into deltas).
+    Layout: ``deltas/b=<id>``, ``bases/b=<id>`` and a log of one JSON record per committed delta
+    or base.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, prepare: Reduce, combine: Reduce,
+                 compact_every: int = 16):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.prepare = prepare
+        self.combine = combine
+        self.compact_every = compact_every
+
+    def _path(self, kind: str, batch_id: int) -> str:
+        return f"{self.root}/{kind}/b={batch_id:020d}"
+
+    def _log(self) -> list[tuple[str, int]]:
+        """Committed (kind, batch id) records; one small row per batch, read on the driver."""
+        try:
+            log = self.spark.read.schema("kind string, batch bigint").json(f"{self.root}/_log")
+        except AnalysisException:
+            return []
+        return [(r["kind"], r["batch"]) for r in log.distinct().collect()]
+
+    def _record(self, kind: str, batch_id: int) -> None:
+        self.spark.createDataFrame([(kind, batch_id)], "kind string, batch bigint") \
+            .coalesce(1).write.mode("append").json(f"{self.root}/_log")
+
+    def _parts(self, upto: int | None = None) -> list[str]:
+        log = [(k, b) for k, b in self._log() if upto is None or b <= upto]
+        bases = [b for k, b in log if k == "base"]
+        base = max(bases) if bases else None
+        paths = [self._path("bases", base)] if base is not None else []
+        paths += [self._path("deltas", b) for k, b in sorted(set(log))
+                  if k == "delta" and (base is None or b > base)]
+        return paths
+
+    def read(self, upto: int | None = None) -> DataFrame | None:
+        """The table as of the newest committed batch (or batch ``upto``); None before any."""
+        paths = self._parts(upto)
+        if not paths:
+            return None
+        return self.combine(self.spark.read.parquet(*paths))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        version = f"{batch_id:020d}"
-        if self.versions.is_committed(version):
-            return
-        previous = self.versions.latest(before=version)
-        prior = self.versions.read(self.table, previous) if previous else None
-        self.versions.commit({self.table: self.merge(prior, batch)}, version=version,
-                             mode="overwrite")
+        """``foreachBatch`` function: write and log this batch's delta, then compact if due."""
+        log = set(self._log())
+        if ("delta", batch_id) not in log:
+            self.prepare(batch).write.mode("overwrite").parquet(self._path("deltas", batch_id))
+            self._record("delta", batch_id)
+        if (batch_id + 1) % self.compact_every == 0 and ("base", batch_id) not in log:
+            self.read(upto=batch_id).write.mode("overwrite").parquet(self._path("bases", batch_id))
+            self._record("base", batch_id)
 
 
-def run_to_end(stream: DataFrame, sink: VersionedMerge, checkpoint: str) -> None:
+def run_to_end(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str) -> None:
     """Process every file available now, in as many batches as the source allows, then stop."""
     query = (stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
 
 
-def ingest_stream(stream: DataFrame, root: str, table: str, merge: Merge) -> DataFrame:
-    """Run ``stream`` into the versioned table ``table`` under ``root``; return its latest state."""
-    spark = stream.sparkSession
-    versions = TableVersions(spark, root)
-    run_to_end(stream, VersionedMerge(versions, table, merge), f"{root}/_checkpoint")
-    return versions.read(table)
+def ingest_stream(stream: DataFrame, root: str, prepare: Reduce, combine: Reduce,
+                  compact_every: int = 16) -> DataFrame:
+    """Run ``stream`` into the merge-on-read table under ``root``; return its current state."""
+    table = MergeOnReadTable(stream.sparkSession, root, prepare, combine, compact_every)
+    run_to_end(stream, table, f"{root}/_checkpoint")
+    state = table.read()
+    if state is None:
+        state = combine(stream.sparkSession.createDataFrame([], stream.schema))
+    return state
 
 
 # ---------------------------------------------------------------------------------------------
-# Merges
-
-def add_counts(keys: list[str], count_col: str) -> Merge:
-    """Merge that counts the batch's rows per key and adds them to the previous counts."""
+# Reductions
 
-    def merge(prior: DataFrame | None, batch: DataFrame) -> DataFrame:
-        counts = batch.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_col))
-        if prior is None:
-            return counts
-        return prior.unionByName(counts).groupBy(*keys).agg(F.sum(count_col).alias(count_col))
+def count_rows(keys: list[str], count_col: str) -> tuple[Reduce, Reduce]:
+    """Count rows per key in a batch; combine by adding the counts."""
+    def prepare(batch: DataFrame) -> DataFrame:
+        return batch.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_col))
 
-    return merge
+    def combine(deltas: DataFrame) -> DataFrame:
+        if count_col not in deltas.columns:
+            deltas = prepare(deltas)
+        return deltas.groupBy(*keys).agg(F.sum(count_col).cast("bigint").alias(count_col))
 
+    return prepare, combine
 
-def keep_latest(keys: list[str], order: list[str], columns: list[str]) -> Merge:
-    """Merge that keeps, per key, the greatest row by ``order`` (NULL lowest) among old and new."""
 
-    def merge(prior: DataFrame | None, batch: DataFrame) -> DataFrame:
-        rows = batch.select(*keys, *columns)
-        if prior is not None:
-            rows = prior.select(*keys, *columns).unionByName(rows)
-        return latest_per_key(rows, keys, order, columns)
+def keep_latest(keys: list[str], order: list[str], columns: list[str]) -> tuple[Reduce, Reduce]:
+    """Keep, per key, the greatest row by ``order`` (NULL lowest); the same step both ways."""
+    def reduce(rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows.select(*keys, *columns), keys, order, columns)
 
-    return merge
+    return reduce, reduce
 
 
 # ---------------------------------------------------------------------------------------------
 # Jobs
 
 def course_enrolment_counts_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                                   max_files_per_trigger: int | None = None) -> DataFrame:
+                                   max_files_per_trigger: int | None = None,
+                                   compact_every: int = 16) -> DataFrame:
     """Enrolment lines per course and load day, kept current as the enrolment table streams in.
 
     Every line counts toward the day of its own ``loaded_at``, however late it arrives.
@@ -121,7 +166,8 @@ def course_enrolment_counts_stream(spark: SparkSession, data_dir: str, out_dir:
     root = out_dir.rstrip("/") if out_dir else new_location(spark, "course_day_counts")
     lines = table_stream(spark, data_dir, "class_raw", max_files_per_trigger) \
         .select("cno", F.to_date("loaded_at").alias("day"))
-    return ingest_stream(lines, root, "counts", add_counts(["cno", "day"], "lines"))
+    return ingest_stream(lines, root, *count_rows(["cno", "day"], "lines"),
+                         compact_every=compact_every)
 
 
 COURSE_ENROLMENT_COUNTS_STREAM_SQL = """
@@ -130,7 +176,8 @@ SELECT cno, CAST(loaded_at AS DATE) AS day, count(*) AS lines FROM class_raw GRO
 
 
 def student_changes_stream_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                                  max_files_per_trigger: int | None = None) -> DataFrame:
+                                  max_files_per_trigger: int | None = None,
+                                  compact_every: int = 16) -> DataFrame:
     """Student document table kept current from a stream of record versions, keyed by sid.
 
     The greatest ``updated_at`` wins (ties by status, dob, lname, fname, NULL lowest), so an older
@@ -138,14 +185,16 @@ def student_changes_stream_upsert(spark: SparkSession, data_dir: str, out_dir: s
     """
     root = out_dir.rstrip("/") if out_dir else new_location(spark, "student_stream")
     changes = table_stream(spark, data_dir, "student_raw", max_files_per_trigger)
-    table = ingest_stream(changes, root, "student",
-                   keep_latest(["sid"], ["updated_at", "status", "dob", "lname", "fname"],
-                               ["fname", "lname", "dob", "status", "updated_at"]))
+    table = ingest_stream(changes, root,
+                          *keep_latest(["sid"], ["updated_at", "status", "dob", "lname", "fname"],
+                                       ["fname", "lname", "dob", "status", "updated_at"]),
+                          compact_every=compact_every)
     return table.select("sid", "fname", "lname", "dob", "status", "updated_at")
 
 
 def takes_streaming_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                           max_files_per_trigger: int | None = None) -> DataFrame:
+                           max_files_per_trigger: int | None = None,
+                           compact_every: int = 16) -> DataFrame:
     """Takes kept current from the enrolment stream: per (sid, cno) the latest line's grade.
 
     Lines without a student id are ignored; ties on the load time go to the greatest grade.
@@ -153,8 +202,9 @@ def takes_streaming_ingest(spark: SparkSession, data_dir: str, out_dir: str | No
     root = out_dir.rstrip("/") if out_dir else new_location(spark, "takes_stream")
     lines = table_stream(spark, data_dir, "class_raw", max_files_per_trigger) \
         .where(F.col("sid").isNotNull())
-    table = ingest_stream(lines, root, "takes",
-                   keep_latest(["sid", "cno"], ["loaded_at", "grade"], ["grade", "loaded_at"]))
+    table = ingest_stream(lines, root,
+                          *keep_latest(["sid", "cno"], ["loaded_at", "grade"], ["grade", "loaded_at"]),
+                          compact_every=compact_every)
     return table.select("sid", "cno", "grade", "loaded_at")
 
 

@@ -229,7 +229,7 @@ def test_distinct_words_estimate_within_bound(spark, odd):
 
 def test_counts_stream_survives_restart_and_replay(spark, odd, tmp_path):
     source = tmp_path / "src"
-    raw = spark.read.parquet(f"{odd}/class_raw.parquet").repartition(4)
+    raw = spark.read.parquet(f"{odd}/class_raw.parquet").repartition(5)
     raw.write.parquet(str(source / "class_raw.parquet"))
     files = sorted(p for p in (source / "class_raw.parquet").iterdir() if p.suffix == ".parquet")
     # first run sees only half of the files; the others arrive later
@@ -238,7 +238,8 @@ def test_counts_stream_survives_restart_and_replay(spark, odd, tmp_path):
     for p in files[2:]:
         p.rename(held / p.name)
     out = str(tmp_path / "out")
-    s.course_enrolment_counts_stream(spark, str(source), out_dir=out, max_files_per_trigger=1)
+    s.course_enrolment_counts_stream(spark, str(source), out_dir=out, max_files_per_trigger=1,
+                                     compact_every=3)
     for p in held.iterdir():
         p.rename(source / "class_raw.parquet" / p.name)
     # forget that the last batch was committed, so the restart replays it
@@ -250,5 +251,26 @@ def test_counts_stream_survives_restart_and_replay(spark, odd, tmp_path):
     if crc.exists():
         crc.unlink()
     result = s.course_enrolment_counts_stream(spark, str(source), out_dir=out,
-                                              max_files_per_trigger=1)
+                                              max_files_per_trigger=1, compact_every=3)
     assert_same(result, odd, s.COURSE_ENROLMENT_COUNTS_STREAM_SQL)
+
+
+def test_latest_stream_with_compaction_and_replay(spark, odd, tmp_path):
+    source = tmp_path / "src"
+    spark.read.parquet(f"{odd}/student_raw.parquet").repartition(5) \
+        .write.parquet(str(source / "student_raw.parquet"))
+    out = str(tmp_path / "out")
+    first = s.student_changes_stream_upsert(spark, str(source), out_dir=out,
+                                            max_files_per_trigger=1, compact_every=2)
+    commits = sorted((tmp_path / "out" / "_checkpoint" / "commits").glob("[0-9]*"),
+                     key=lambda p: int(p.name))
+    last = commits[-1]
+    last.unlink()
+    crc = last.with_name(f".{last.name}.crc")
+    if crc.exists():
+        crc.unlink()
+    again = s.student_changes_stream_upsert(spark, str(source), out_dir=out,
+                                            max_files_per_trigger=1, compact_every=2)
+    from multimodel.plans.college import STUDENT_UPSERT_LATEST_SQL
+    assert_same(first, odd, STUDENT_UPSERT_LATEST_SQL)
+    assert_same(again, odd, STUDENT_UPSERT_LATEST_SQL)
