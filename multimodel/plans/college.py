@@ -224,7 +224,13 @@ def student_dob_standardize(spark: SparkSession, data_dir: str, out_dir: str | N
     return write_table(cleaned.rows, f"{out}/Student")
 
 
-STUDENT_DOB_STANDARDIZE_SQL = """
+def student_dob_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Student rows whose birth date cannot be read, with the raw text and a reason, for fixing
+    at the source; together with ``student_dob_standardize`` they account for every row."""
+    return standardize_dob(read_table(spark, data_dir, "student_raw")).quarantine
+
+
+_PARSED_DOB_SQL = """
 WITH p AS (
   SELECT *,
     CASE
@@ -244,9 +250,16 @@ WITH p AS (
                      || lpad(split_part(dob, '/', 2), 2, '0'), '%Y-%m-%d')
     END AS d
   FROM student_raw)
+"""
+
+STUDENT_DOB_STANDARDIZE_SQL = _PARSED_DOB_SQL + """
 SELECT sid, fname, lname, CAST(d AS DATE) AS dob, status FROM p WHERE d IS NOT NULL
 """
 
+STUDENT_DOB_QUARANTINE_SQL = _PARSED_DOB_SQL + """
+SELECT sid, fname, lname, dob AS raw_dob, status, 'unreadable_dob' AS reason FROM p WHERE d IS NULL
+"""
+
 
 def split_instructor_names(instructor_raw: DataFrame, trim: bool = False) -> Cleaned:
     """Split ``name`` into ``fname`` and ``lname``; names that cannot split are quarantined."""
@@ -275,6 +288,17 @@ FROM instructor_raw WHERE contains(name, ',') OR contains(name, ' ')
 """
 
 
+def instructor_name_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Instructor rows whose name cannot be split (one word, the header text, or NULL)."""
+    return split_instructor_names(read_table(spark, data_dir, "instructor_raw")).quarantine
+
+
+INSTRUCTOR_NAME_QUARANTINE_SQL = """
+SELECT tid, name, dept, 'unsplittable_name' AS reason FROM instructor_raw
+WHERE name IS NULL OR NOT (contains(name, ',') OR contains(name, ' '))
+"""
+
+
 def students_by_status(spark: SparkSession, data_dir: str, status: str = "CUR") -> DataFrame:
     """Student rows whose status is exactly ``status`` (no trimming or case folding)."""
     return read_table(spark, data_dir, "student_raw").where(F.col("status") == status)

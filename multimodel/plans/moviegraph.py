@@ -88,6 +88,20 @@ WHERE src IN (SELECT id FROM movie_nodes) AND dst IN (SELECT id FROM movie_nodes
 """
 
 
+def graph_quarantined_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Edges set aside by ``graph_load`` because an endpoint has no node, with which one
+    (``src``, ``dst`` or ``both``)."""
+    return load_graph(_nodes(spark, data_dir), read_table(spark, data_dir, "movie_edges")).quarantined
+
+
+GRAPH_QUARANTINED_EDGES_SQL = """
+SELECT edge_id, src, dst, type, roles,
+       CASE WHEN s AND d THEN 'both' WHEN s THEN 'src' ELSE 'dst' END AS missing FROM (
+  SELECT *, src NOT IN (SELECT id FROM movie_nodes) AS s, dst NOT IN (SELECT id FROM movie_nodes) AS d
+  FROM movie_edges) WHERE s OR d
+"""
+
+
 def graph_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nodes per distinct label set (labels sorted)."""
     return label_counts(_nodes(spark, data_dir))

@@ -14,6 +14,8 @@ ORACLE_CASES = [
     (c.teaches_import_drop_headers, c.TEACHES_IMPORT_DROP_HEADERS_SQL, True),
     (c.student_dob_standardize, c.STUDENT_DOB_STANDARDIZE_SQL, True),
     (c.instructor_name_split, c.INSTRUCTOR_NAME_SPLIT_SQL, True),
+    (c.student_dob_quarantine, c.STUDENT_DOB_QUARANTINE_SQL, False),
+    (c.instructor_name_quarantine, c.INSTRUCTOR_NAME_QUARANTINE_SQL, False),
     (c.students_by_status, c.STUDENTS_BY_STATUS_SQL, False),
     (c.takes_from_class_raw, c.TAKES_FROM_CLASS_RAW_SQL, True),
     (c.class_from_class_raw, c.CLASS_FROM_CLASS_RAW_SQL, True),

@@ -15,6 +15,7 @@ from multimodel.streaming import ingest as s
 ORACLE_CASES = [
     (g.graph_load, g.GRAPH_LOAD_SQL, True),
     (g.graph_label_counts, g.GRAPH_LABEL_COUNTS_SQL, False),
+    (g.graph_quarantined_edges, g.GRAPH_QUARANTINED_EDGES_SQL, False),
     (g.graph_detach_delete, g.GRAPH_DETACH_DELETE_SQL, True),
     (g.movies_released_between, g.MOVIES_RELEASED_BETWEEN_SQL, False),
     (g.movies_earliest_top10, g.MOVIES_EARLIEST_TOP10_SQL, False),
