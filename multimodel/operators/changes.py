@@ -46,14 +46,28 @@ def update_where(df: DataFrame, cond: Column, assignments: dict[str, Column]) ->
     return Change(new, _count(df.where(hit)))
 
 
-def set_fields(df: DataFrame, cond: Column, values: dict[str, Column]) -> Change:
-    """Set or add fields on matching rows and keep the rest; a new field is NULL elsewhere."""
+def set_fields(df: DataFrame, cond: Column, values: dict[str, Column],
+               upsert_fields: dict[str, object] | None = None) -> Change:
+    """Set or add fields on matching rows and keep the rest; a new field is NULL elsewhere.
+
+    ``upsert_fields`` turns on upsert: when no row matches, one document is inserted holding these
+    equality fields together with the set fields (other fields NULL). The insert is decided inside
+    the plan, so the driver never looks at the data.
+    """
     hit = is_true(cond)
     new = df.withColumns({
         c: F.when(hit, v).otherwise(F.col(f"`{c}`") if c in df.columns else F.lit(None).cast(
             df.select(v.alias("_t")).schema["_t"].dataType))
         for c, v in values.items()})
-    return Change(new, _count(df.where(hit)))
+    affected = _count(df.where(hit))
+    if upsert_fields is not None:
+        no_match = df.where(hit).limit(1).agg(F.count(F.lit(1))).scalar() == 0
+        row = {**{c: F.lit(v) for c, v in upsert_fields.items()}, **values}
+        seed = df.sparkSession.range(1).select(*[
+            (row[c] if c in row else F.lit(None)).cast(new.schema[c].dataType).alias(c)
+            for c in new.columns]).where(no_match)
+        new = new.unionByName(seed)
+    return Change(new, affected)
 
 
 def delete_where(df: DataFrame, cond: Column) -> Change:

@@ -71,6 +71,14 @@ def has_label(label: str, labels: str | Column = "labels") -> Column:
     return F.coalesce(F.array_contains(labels, label), F.lit(False))
 
 
+def select_nodes(nodes: DataFrame, label: str | None = None, cond: Column | None = None) -> DataFrame:
+    """Nodes carrying ``label`` (any label if None) and matching ``cond`` (NULL never matches)."""
+    keep = has_label(label) if label else F.lit(True)
+    if cond is not None:
+        keep = keep & F.coalesce(cond, F.lit(False))
+    return nodes.where(keep)
+
+
 def label_counts(nodes: DataFrame) -> DataFrame:
     """Nodes per distinct label set; labels are sorted so their stored order does not matter."""
     return nodes.groupBy(F.sort_array("labels").alias("labels")) \

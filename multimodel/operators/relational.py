@@ -126,3 +126,31 @@ def lookup_by_key(ids: DataFrame, docs: DataFrame, key: str, found_col: str = "f
         .withColumn(found_col, F.lit(True))
     return (ids.join(present, key, "left")
             .select(key, F.coalesce(F.col(found_col), F.lit(False)).alias(found_col)))
+
+
+def include_fields(docs: DataFrame, fields: Sequence[str], id_column: str = "_id") -> DataFrame:
+    """Keep the document id and the listed fields; a field the collection lacks is skipped."""
+    present = [f for f in fields if f in docs.columns and f != id_column]
+    keep = ([id_column] if id_column in docs.columns else []) + present
+    return docs.select(*[F.col(f"`{c}`") for c in keep])
+
+
+def exclude_fields(docs: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Every field except the listed ones (names may contain spaces; unknown names are ignored)."""
+    return docs.drop(*fields)
+
+
+def key_records(df: DataFrame, key: str, fields: Sequence[str], record_col: str = "record") -> DataFrame:
+    """``(key, record)`` pairs: the listed fields packed into one struct per row."""
+    return df.select(key, F.struct(*[F.col(f) for f in fields]).alias(record_col))
+
+
+def group_collect(df: DataFrame, key: str, value: str, out_col: str = "values") -> DataFrame:
+    """All values of each key as a sorted array, duplicates and NULLs kept.
+
+    Values travel wrapped in a struct because ``collect_list`` drops bare NULLs. The whole group
+    becomes one row, so use it only where groups are known to be small; an algebraic aggregate
+    (a count or a sum) is the scalable form of the same question.
+    """
+    wrapped = F.sort_array(F.collect_list(F.struct(F.col(value).alias("v"))))
+    return df.groupBy(key).agg(F.transform(wrapped, lambda e: e["v"]).alias(out_col))

@@ -34,6 +34,17 @@ def _as_struct(schema: T.StructType | str) -> T.StructType:
     return schema
 
 
+def load_csv_inferred(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
+    """Read CSV taking column names from the header and inferring types from the data.
+
+    Inference reads the data an extra time and can guess wrong (numbers kept as text when one
+    value is odd); use ``load_csv_typed`` for production loads, or repair the result with
+    ``operators.integrity.conform_schema``.
+    """
+    return (spark.read.options(**CSV_OPTIONS).option("header", header)
+            .option("inferSchema", True).csv(path))
+
+
 def load_csv_typed(spark: SparkSession, path: str, schema: T.StructType | str,
                    header: bool = True) -> DataFrame:
     """Read CSV with a declared schema and fail on any malformed line."""
@@ -105,3 +116,15 @@ def import_by_position(target: DataFrame, rows: DataFrame) -> DataFrame:
     aligned = rows.select(*[F.col(f"`{src}`").cast(field.dataType).alias(field.name)
                             for src, field in zip(rows.columns, target.schema.fields)])
     return target.unionByName(aligned)
+
+
+def import_csv_by_position(spark: SparkSession, path: str, target: DataFrame) -> DataFrame:
+    """Append a CSV file to ``target`` by column position, as a database's CSV import does.
+
+    The file is read with the target's column types and no header handling, so a header line
+    arrives as a data row (remove it with ``operators.integrity.drop_header_rows``); a value that
+    does not fit its column fails the job.
+    """
+    rows = (spark.read.schema(target.schema).options(**CSV_OPTIONS).option("header", False)
+            .option("mode", "FAILFAST").csv(path))
+    return import_by_position(target, rows)

@@ -49,3 +49,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
     return reader.parquet(table_path(data_dir, name))
+
+
+def register_tables(spark: SparkSession, data_dir: str, names: list[str] | tuple[str, ...]) -> None:
+    """Register each table as a temporary view of its own name, so that ``spark.sql`` can use it
+    as a pipeline input; Catalyst plans the SQL exactly like the DataFrame calls."""
+    for name in names:
+        read_table(spark, data_dir, name).createOrReplaceTempView(name)
+
+
+def scan_query(spark: SparkSession, data_dir: str, sql: str,
+               names: list[str] | tuple[str, ...]) -> DataFrame:
+    """The result of ``sql`` over the named tables of ``data_dir``, as a DataFrame."""
+    register_tables(spark, data_dir, names)
+    return spark.sql(sql)

@@ -236,3 +236,46 @@ def test_top_k_orders(spark):
     df = spark.createDataFrame([("b", 2), ("a", 2), ("c", None), ("d", 5)], "id string, v long")
     assert [r["id"] for r in top_k(df, [F.col("v").desc_nulls_last(), F.asc("id")], 3).collect()] \
         == ["d", "a", "b"]
+
+
+def test_set_fields_upsert(spark):
+    docs = spark.createDataFrame([("1", "Ann", "US")], "_id string, name string, nat string")
+    hit = set_fields(docs, F.col("name") == "Ann", {"city": F.lit("Oslo")}, upsert_fields={"name": "Ann"})
+    assert hit.table.count() == 1 and hit.affected_count() == 1
+    miss = set_fields(docs, F.col("name") == "Bo", {"city": F.lit("Oslo")}, upsert_fields={"name": "Bo"})
+    assert sorted((r["name"], r["city"]) for r in miss.table.collect()) == [("Ann", None), ("Bo", "Oslo")]
+    assert miss.affected_count() == 0
+
+
+def test_document_projections_and_records(spark):
+    from multimodel.operators.relational import (exclude_fields, group_collect, include_fields,
+                                                 key_records)
+    docs = spark.createDataFrame([("1", "Ann", "x", 3)], "_id string, name string, `Wiki QID` string, n long")
+    assert include_fields(docs, ["name", "missing"]).columns == ["_id", "name"]
+    assert exclude_fields(docs, ["Wiki QID", "n"]).columns == ["_id", "name"]
+    assert key_records(docs, "_id", ["name", "n"]).first()["record"]["n"] == 3
+    vals = spark.createDataFrame([("k", 2), ("k", None), ("k", 2)], "k string, v long")
+    assert list(group_collect(vals, "k", "v").first()["values"]) == [None, 2, 2]
+
+
+def test_csv_inferred_and_positional_import(spark, tmp_path):
+    from multimodel.operators.integrity import drop_header_rows
+    from multimodel.sources.files import import_csv_by_position, load_csv_inferred
+    path = tmp_path / "t.csv"
+    path.write_text("tid,name\nt1,Ann\nt2,Bo\n")
+    inferred = load_csv_inferred(spark, str(path))
+    assert inferred.columns == ["tid", "name"] and inferred.count() == 2
+    target = spark.createDataFrame([], "id string, label string")
+    imported = import_csv_by_position(spark, str(path), target)
+    assert imported.count() == 3
+    assert drop_header_rows(imported, "id", "tid").count() == 2
+
+
+def test_scan_query_and_select_nodes(spark, odd):
+    from multimodel.operators.graph import select_nodes
+    from multimodel.sources.tables import read_table, scan_query
+    n = scan_query(spark, odd, "SELECT count(*) FROM apps WHERE rating > 4", ["apps"]).first()[0]
+    assert n == read_table(spark, odd, "apps").where("rating > 4").count()
+    nodes = read_table(spark, odd, "movie_nodes")
+    movies = select_nodes(nodes, "Movie", F.col("released") >= 2000)
+    assert movies.where(~F.array_contains("labels", "Movie") | (F.col("released") < 2000)).count() == 0
