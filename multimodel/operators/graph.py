@@ -96,7 +96,9 @@ def detach_delete(nodes: DataFrame, edges: DataFrame, cond: Column) -> tuple[Dat
 
 
 def _adjacency(edges: DataFrame) -> DataFrame:
-    return undirected(edges).select("src", "dst", "edge_id")
+    """Edges both ways, hash-partitioned by ``src``. Checkpointing keeps that partitioning, so
+    each round's join with the frontier shuffles only the frontier, never the adjacency."""
+    return undirected(edges).select("src", "dst", "edge_id").repartition("src")
 
 
 def _cut(df: DataFrame) -> DataFrame:
@@ -215,7 +217,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     label rides along through the round, so spotting a change needs no extra join.
     """
     adj = _cut(undirected(edges).where(F.col("src") != F.col("dst"))
-               .select("src", "dst").distinct())
+               .select("src", "dst").distinct().repartition("src"))
     labels = _cut(nodes.select("id", F.col("id").alias("component")))
     while True:
         offered = adj.join(labels.withColumnRenamed("id", "src"), "src") \

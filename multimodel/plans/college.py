@@ -500,8 +500,11 @@ def student_document_table(student_raw: DataFrame, class_raw: DataFrame) -> Data
     Lines without a student id or for an unknown student belong to no document.
     """
     parents = latest_students(student_raw).select("sid", "fname", "lname", "dob", "status")
+    # One shuffle by sid serves the per-(sid, cno) pick, the per-sid nesting and the join to the
+    # parents; a (sid, cno) key has only a few lines, so combining before it would save little.
+    lines = class_raw.where(F.col("sid").isNotNull()).repartition("sid")
     children = first_per_key(
-        class_raw.where(F.col("sid").isNotNull()), ["sid", "cno"],
+        lines, ["sid", "cno"],
         [("loaded_at", "desc"), ("grade", "asc_nulls_last"), ("cname", "asc_nulls_last"),
          ("credits", "asc_nulls_last")], ["cname", "credits", "grade"])
     return nest_children(parents, children, "sid", "sid", "classes",
