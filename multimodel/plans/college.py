@@ -57,10 +57,12 @@ def choose_class(class_raw: DataFrame) -> DataFrame:
     reports the courses where that choice mattered. Distinct variants are found first by a hash
     aggregation combined per partition, so only a few rows per course reach the final pick.
     """
-    variants = class_raw.select("cno", "cname", "credits").distinct()
+    # The line count rides along in the pick; without it Catalyst would drop the deduplication
+    # as redundant (a minimum ignores repeats) and sort every line instead.
+    variants = class_raw.groupBy("cno", "cname", "credits").agg(F.count(F.lit(1)).alias("lines"))
     return first_per_key(variants, ["cno"],
                          [("cname", "asc_nulls_last"), ("credits", "asc_nulls_last")],
-                         ["cname", "credits"])
+                         ["cname", "credits", "lines"]).select("cno", "cname", "credits")
 
 
 def class_groups(class_raw: DataFrame) -> DataFrame:
