@@ -1,4 +1,4 @@
-"""Two-valued predicates for document queries, and sort keys with explicit NULL placement.
+"""Two-valued predicates for document queries, and an exact microsecond count for timestamps.
 
 Document stores treat "no match" as false, while SQL comparisons involving NULL give NULL, and
 ``NOT NULL`` is still NULL. ``is_true`` collapses NULL to false; apply it before any negation.
@@ -50,30 +50,6 @@ def field_or_null(df: DataFrame, name: str) -> Column:
     return F.col(f"`{name}`") if name in df.columns else F.lit(None)
 
 
-def order_key(*specs: tuple[str | Column, str]) -> list[Column]:
-    """Fields of a struct whose natural order is the given sort order.
-
-    Each spec is ``(column, how)`` with ``how`` one of ``asc_nulls_last``, ``asc_nulls_first``,
-    ``desc_nulls_first`` or ``desc_nulls_last`` restricted to columns that can be negated.
-    ``min(struct(*order_key(...), payload))`` then picks the first row in that order with partial
-    aggregation, which stays safe when one key holds a large share of the rows.
-    """
-    fields: list[Column] = []
-    for i, (c, how) in enumerate(specs):
-        c = _col(c)
-        if how == "asc_nulls_last":
-            fields += [c.isNull().alias(f"_n{i}"), c.alias(f"_k{i}")]
-        elif how == "asc_nulls_first":
-            fields += [c.isNotNull().alias(f"_n{i}"), c.alias(f"_k{i}")]
-        elif how in ("desc_nulls_last", "desc_nulls_first"):
-            nulls_first = how == "desc_nulls_first"
-            fields += [(c.isNotNull() if nulls_first else c.isNull()).alias(f"_n{i}"),
-                       (-c).alias(f"_k{i}")]
-        else:
-            raise ValueError(f"unknown order {how!r}")
-    return fields
-
-
 def micros(ts: Column | str) -> Column:
     """Microseconds since 1970-01-01 of a timestamp without time zone, exactly and as a long."""
     return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
