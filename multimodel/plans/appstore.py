@@ -247,3 +247,27 @@ def app_catalog_documents(spark: SparkSession, data_dir: str, out_dir: str | Non
     t = _tables(spark, data_dir)
     docs = app_document_table(t["apps"], t["app_categories"], t["key_benefits"], t["pricing_plans"])
     return write_table(docs, f"{out}/apps")
+
+
+def app_pricing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per app: its number of pricing plans, cheapest and dearest price, and whether a plan is free
+    (price 0). Apps without plans get 0, NULL prices and false; plans of unknown apps are left out.
+    """
+    plans = read_table(spark, data_dir, "pricing_plans").groupBy("app_id").agg(
+        F.count(F.lit(1)).alias("plans"), F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"),
+        F.coalesce(F.max(F.col("price") == 0), F.lit(False)).alias("has_free"))
+    apps = read_table(spark, data_dir, "apps").select("id", "title").distinct()
+    return apps.join(plans, apps["id"] == plans["app_id"], "left").select(
+        "id", "title", F.coalesce("plans", F.lit(0)).cast("bigint").alias("plans"),
+        "min_price", "max_price", F.coalesce("has_free", F.lit(False)).alias("has_free"))
+
+
+APP_PRICING_SUMMARY_SQL = """
+WITH p AS (SELECT app_id, count(*) AS plans, min(price) AS min_price, max(price) AS max_price,
+                  coalesce(bool_or(price = 0), false) AS has_free
+           FROM pricing_plans GROUP BY app_id)
+SELECT a.id, a.title, CAST(coalesce(p.plans, 0) AS BIGINT) AS plans, p.min_price, p.max_price,
+       coalesce(p.has_free, false) AS has_free
+FROM (SELECT DISTINCT id, title FROM apps) a LEFT JOIN p ON p.app_id = a.id
+"""

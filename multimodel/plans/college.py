@@ -633,6 +633,55 @@ def class_enrolment_distinct_students_approx(spark: SparkSession, data_dir: str,
         approx_distinct("sid", max_relative_error).alias("students_estimate"))
 
 
+# ---------------------------------------------------------------------------------------------
+# Reports
+
+def current_takes(class_raw: DataFrame) -> DataFrame:
+    """Takes as it stands: one row per (sid, cno) with the grade of its latest line (ties: the
+    greatest grade), lines without a student left out."""
+    return latest_per_key(class_raw.where(F.col("sid").isNotNull()), ["sid", "cno"],
+                          ["loaded_at", "grade"], ["grade"])
+
+
+def course_grade_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per course and current grade, the number of students holding it; NULL is in progress."""
+    return current_takes(read_table(spark, data_dir, "class_raw")).groupBy("cno", "grade") \
+        .agg(F.count(F.lit(1)).alias("students"))
+
+
+COURSE_GRADE_DISTRIBUTION_SQL = """
+SELECT cno, grade, count(*) AS students FROM (
+  SELECT cno, grade, row_number() OVER (PARTITION BY sid, cno
+    ORDER BY loaded_at DESC, grade DESC NULLS LAST) AS rn
+  FROM class_raw WHERE sid IS NOT NULL) WHERE rn = 1
+GROUP BY cno, grade
+"""
+
+
+def instructor_enrolments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Teaching load: per instructor id in the teaching table (header line left out), the distinct
+    courses taught and the enrolment lines with a student in those courses.
+
+    Lines are counted per course first, so a course with many instructors and many students is
+    joined as one small row, never as instructor-student pairs.
+    """
+    taught = drop_header_rows(read_table(spark, data_dir, "teaches"), "tid", HEADER_TID) \
+        .select("tid", "cno").distinct()
+    lines = read_table(spark, data_dir, "class_raw").where(F.col("sid").isNotNull()) \
+        .groupBy("cno").agg(F.count(F.lit(1)).alias("lines"))
+    return taught.join(lines, "cno", "left").groupBy("tid").agg(
+        F.count(F.lit(1)).alias("courses"),
+        F.coalesce(F.sum("lines"), F.lit(0)).cast("bigint").alias("enrolments"))
+
+
+INSTRUCTOR_ENROLMENTS_SQL = """
+WITH t AS (SELECT DISTINCT tid, cno FROM teaches WHERE tid IS NULL OR tid <> 'tid'),
+l AS (SELECT cno, count(*) AS n FROM class_raw WHERE sid IS NOT NULL GROUP BY cno)
+SELECT t.tid, count(*) AS courses, CAST(coalesce(sum(l.n), 0) AS BIGINT) AS enrolments
+FROM t LEFT JOIN l ON l.cno = t.cno GROUP BY t.tid
+"""
+
+
 # ---------------------------------------------------------------------------------------------
 # The whole remodel
 

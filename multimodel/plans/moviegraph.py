@@ -343,6 +343,24 @@ WHERE p1.name = (SELECT name FROM movie_nodes WHERE id = 'p0')
 """
 
 
+def most_connected_people(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` Person nodes with the most edges of any type to or from nodes (ties: least id),
+    with their name and edge count; a self-loop counts once."""
+    nodes, edges = _graph(spark, data_dir)
+    ends = undirected(edges).groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("edges"))
+    people = nodes.where(has_label("Person")).select("id", "name")
+    return top_k(people.join(ends, "id"), [F.desc("edges"), F.asc("id")], k)
+
+
+MOST_CONNECTED_PEOPLE_SQL = """
+WITH v AS (SELECT * FROM movie_edges
+           WHERE src IN (SELECT id FROM movie_nodes) AND dst IN (SELECT id FROM movie_nodes)),
+u AS (SELECT src AS id FROM v UNION ALL SELECT dst FROM v WHERE src <> dst)
+SELECT n.id, n.name, count(*) AS edges FROM u JOIN movie_nodes n ON n.id = u.id
+WHERE list_contains(n.labels, 'Person') GROUP BY n.id, n.name ORDER BY edges DESC, n.id LIMIT 10
+"""
+
+
 # ---------------------------------------------------------------------------------------------
 # Traversals
 

@@ -339,6 +339,35 @@ GROUP BY Nationality
 """
 
 
+def artist_artwork_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per artist number found on artworks: the number of artworks listing it and the artist's
+    DisplayName (from the document with the least ``_id``; NULL when no document has it).
+
+    Artworks are counted per number with map-side combining, so the most prolific artist adds one
+    row per partition to the shuffle; names are joined to the counts, not to the artworks.
+    """
+    counts = _artworks(spark, data_dir) \
+        .select("_id", F.explode(F.array_distinct("ConstituentID")).alias("ConstituentID")) \
+        .where(F.col("ConstituentID").isNotNull()) \
+        .groupBy("ConstituentID").agg(F.count(F.lit(1)).alias("artworks"))
+    names = _artists(spark, data_dir).groupBy("ConstituentID").agg(
+        F.min(F.struct("_id", "DisplayName")).alias("doc")) \
+        .select("ConstituentID", F.col("doc.DisplayName").alias("DisplayName"))
+    return counts.join(names, "ConstituentID", "left") \
+        .select("ConstituentID", "DisplayName", "artworks")
+
+
+ARTIST_ARTWORK_COUNTS_SQL = """
+WITH c AS (SELECT cid, count(*) AS artworks FROM (
+             SELECT DISTINCT _id, unnest(ConstituentID) AS cid FROM artworks) WHERE cid IS NOT NULL
+           GROUP BY cid),
+n AS (SELECT ConstituentID, DisplayName FROM (
+        SELECT ConstituentID, DisplayName, row_number() OVER (PARTITION BY ConstituentID ORDER BY _id) AS rn
+        FROM artists) WHERE rn = 1)
+SELECT c.cid AS ConstituentID, n.DisplayName, c.artworks FROM c LEFT JOIN n ON n.ConstituentID = c.cid
+"""
+
+
 def artwork_distinct_artists_approx(spark: SparkSession, data_dir: str,
                                     max_relative_error: float = 0.05) -> DataFrame:
     """Per Classification, a sketch estimate of its distinct artist numbers (0 if none)."""

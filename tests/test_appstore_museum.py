@@ -11,6 +11,8 @@ from multimodel.plans import appstore as a
 from multimodel.plans import museum as m
 
 ORACLE_CASES = [
+    (m.artist_artwork_counts, m.ARTIST_ARTWORK_COUNTS_SQL, False),
+    (a.app_pricing_summary, a.APP_PRICING_SUMMARY_SQL, False),
     (a.app_store_load, a.APP_STORE_LOAD_SQL, True),
     (a.apps_top_rated, a.APPS_TOP_RATED_SQL, False),
     (a.app_insert_related, a.APP_INSERT_RELATED_SQL, True),

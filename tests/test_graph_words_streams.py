@@ -13,6 +13,7 @@ from multimodel.plans import moviegraph as g
 from multimodel.streaming import ingest as s
 
 ORACLE_CASES = [
+    (g.most_connected_people, g.MOST_CONNECTED_PEOPLE_SQL, False),
     (g.graph_load, g.GRAPH_LOAD_SQL, True),
     (g.graph_label_counts, g.GRAPH_LABEL_COUNTS_SQL, False),
     (g.graph_quarantined_edges, g.GRAPH_QUARANTINED_EDGES_SQL, False),
