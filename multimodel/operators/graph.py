@@ -102,7 +102,13 @@ def _adjacency(edges: DataFrame) -> DataFrame:
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    """Materialise a loop's state in the checkpoint folder and drop its lineage."""
+    """Materialise a loop's state in the checkpoint folder and drop its lineage.
+
+    A checkpoint keeps the hash partitioning of what it stores, and so does a union of equally
+    partitioned inputs. The visited sets therefore start partitioned by id, and each round's
+    newly reached nodes come out of an aggregation by id: the anti join against everything
+    visited so far shuffles only the new candidates.
+    """
     return df.checkpoint(eager=True)
 
 
@@ -113,7 +119,7 @@ def bfs_distances(edges: DataFrame, seed: str, max_hops: int | None = None) -> D
     """
     spark = edges.sparkSession
     adj = _cut(_adjacency(edges))
-    visited = _cut(spark.createDataFrame([(seed, 0)], "id string, hops int"))
+    visited = _cut(spark.createDataFrame([(seed, 0)], "id string, hops int").repartition("id"))
     frontier = visited.select("id")
     hop = 0
     while max_hops is None or hop < max_hops:
@@ -142,7 +148,8 @@ def reachable_within(edges: DataFrame, seed: str, max_hops: int) -> DataFrame:
     spark = edges.sparkSession
     adj = _cut(_adjacency(edges))
     visited = _cut(spark.createDataFrame([(seed, 0, None, None)],
-                                         "id string, d int, branch string, tree_edge string"))
+                                         "id string, d int, branch string, tree_edge string")
+                   .repartition("id"))
     frontier = visited
     for hop in range(1, max_hops + 1):
         step = (frontier.alias("f").join(adj.alias("a"), F.col("f.id") == F.col("a.src"))
@@ -185,7 +192,7 @@ def shortest_path(edges: DataFrame, source: str, target: str) -> DataFrame:
     if source == target:
         return start.select("node_ids", "edge_ids", F.lit(0).alias("hops"))
     adj = _cut(_adjacency(edges))
-    visited = _cut(start.select("id"))
+    visited = _cut(start.select("id").repartition("id"))
     frontier = _cut(start)
     hops = 0
     while True:
