@@ -57,8 +57,10 @@ class MergeOnReadTable:
 
     ``prepare`` reduces one batch to its delta; ``combine`` reduces any union of deltas and bases
     to the table (it must give the same result however the rows are grouped into deltas).
-    Layout: ``deltas/b=<id>``, ``bases/b=<id>`` and a log of one JSON record per committed delta
-    or base.
+    Layout: ``deltas/b=<id>``, ``bases/b=<id>`` and one marker folder per committed delta or base
+    under ``_log``. Batch ids are consecutive and bases fall every ``compact_every`` batches, so a
+    batch finds the files it needs from its own id and checks one or two markers; it never lists
+    the log, whose size grows with the stream's age.
     """
 
     def __init__(self, spark: SparkSession, root: str, prepare: Reduce, combine: Reduce,
@@ -72,41 +74,51 @@ class MergeOnReadTable:
     def _path(self, kind: str, batch_id: int) -> str:
         return f"{self.root}/{kind}/b={batch_id:020d}"
 
-    def _log(self) -> list[tuple[str, int]]:
-        """Committed (kind, batch id) records; one small row per batch, read on the driver."""
+    def _marker(self, kind: str, batch_id: int) -> str:
+        return f"{self.root}/_log/{kind}-{batch_id:020d}"
+
+    def _logged(self, kind: str, batch_id: int) -> bool:
+        """Whether the marker of one delta or base was committed (a half-written one has no rows)."""
         try:
-            log = self.spark.read.schema("kind string, batch bigint").json(f"{self.root}/_log")
+            marker = self.spark.read.schema("kind string, batch bigint").json(
+                self._marker(kind, batch_id))
         except AnalysisException:
-            return []
-        return [(r["kind"], r["batch"]) for r in log.distinct().collect()]
+            return False
+        return marker.limit(1).count() > 0
 
     def _record(self, kind: str, batch_id: int) -> None:
         self.spark.createDataFrame([(kind, batch_id)], "kind string, batch bigint") \
-            .coalesce(1).write.mode("append").json(f"{self.root}/_log")
+            .coalesce(1).write.mode("overwrite").json(self._marker(kind, batch_id))
+
+    def last_batch(self) -> int | None:
+        """The newest committed delta, found by listing the log once (used after a run)."""
+        try:
+            log = self.spark.read.schema("kind string, batch bigint") \
+                .option("recursiveFileLookup", True).json(f"{self.root}/_log")
+        except AnalysisException:
+            return None
+        return log.where(F.col("kind") == "delta").agg(F.max("batch")).first()[0]
 
-    def _parts(self, upto: int | None = None) -> list[str]:
-        log = [(k, b) for k, b in self._log() if upto is None or b <= upto]
-        bases = [b for k, b in log if k == "base"]
-        base = max(bases) if bases else None
-        paths = [self._path("bases", base)] if base is not None else []
-        paths += [self._path("deltas", b) for k, b in sorted(set(log))
-                  if k == "delta" and (base is None or b > base)]
-        return paths
+    def _parts(self, upto: int) -> list[str]:
+        base = (upto + 1) // self.compact_every * self.compact_every - 1
+        while base >= 0 and not self._logged("base", base):
+            base -= self.compact_every
+        paths = [self._path("bases", base)] if base >= 0 else []
+        return paths + [self._path("deltas", b) for b in range(max(base, -1) + 1, upto + 1)]
 
     def read(self, upto: int | None = None) -> DataFrame | None:
-        """The table as of the newest committed batch (or batch ``upto``); None before any."""
-        paths = self._parts(upto)
-        if not paths:
+        """The table as of batch ``upto`` (default: the newest committed); None before any."""
+        upto = self.last_batch() if upto is None else upto
+        if upto is None:
             return None
-        return self.combine(self.spark.read.parquet(*paths))
+        return self.combine(self.spark.read.parquet(*self._parts(upto)))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         """``foreachBatch`` function: write and log this batch's delta, then compact if due."""
-        log = set(self._log())
-        if ("delta", batch_id) not in log:
+        if not self._logged("delta", batch_id):
             self.prepare(batch).write.mode("overwrite").parquet(self._path("deltas", batch_id))
             self._record("delta", batch_id)
-        if (batch_id + 1) % self.compact_every == 0 and ("base", batch_id) not in log:
+        if (batch_id + 1) % self.compact_every == 0 and not self._logged("base", batch_id):
             self.read(upto=batch_id).write.mode("overwrite").parquet(self._path("bases", batch_id))
             self._record("base", batch_id)
 
