@@ -3,7 +3,7 @@
 People and movies are nodes with labels; edges (ACTED_IN, DIRECTED, PRODUCED, WROTE, REVIEWED,
 FOLLOWS) run from a person to a movie, FOLLOWS between people. Edges whose endpoints are not both
 nodes are ignored by every query: traversals drop them first, pattern matches by joining both
-ends of each edge to node rows. The reference values of a query (a title, a name) are scalar
+ends of each edge to node rows. The values a query is anchored on (a title, a name) are scalar
 subqueries inside the plan; the driver never collects data to build them.
 """
 
