@@ -70,6 +70,7 @@ def test_insert_documents_adds_two_partial_rows(spark, odd, tmp_path):
 
 
 def test_bulk_insert_refuses_repeated_ids(spark, tmp_path):
+    # two made-up plans sharing one id
     plans = spark.createDataFrame([("x", "a", "Free", 0.0), ("x", "b", "Pro", 9.0)],
                                   "id string, app_id string, title string, price double")
     folder = tmp_path / "tables"

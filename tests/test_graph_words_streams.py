@@ -99,6 +99,7 @@ def _trail_reach(adj, seed, k):
 
 
 def _small_graph(spark, tmp_path, edges, nodes):
+    """A made-up graph of Person nodes joined by ACTED_IN edges, written as the two tables."""
     folder = tmp_path / "graph"
     spark.createDataFrame([(n, ["Person"], n, None, None) for n in nodes],
                           "id string, labels array<string>, name string, title string, "
