@@ -277,3 +277,45 @@ def test_latest_stream_with_compaction_and_replay(spark, odd, tmp_path):
     from multimodel.plans.college import STUDENT_UPSERT_LATEST_SQL
     assert_same(first, odd, STUDENT_UPSERT_LATEST_SQL)
     assert_same(again, odd, STUDENT_UPSERT_LATEST_SQL)
+
+
+def _shortest_brute(adj, source, target):
+    """Least (node_ids, edge_ids) among all fewest-edge paths, by enumerating shortest paths."""
+    dist = _bfs(adj, source)
+    if target not in dist:
+        return None
+    best = None
+
+    def walk(u, nodes, edges):
+        nonlocal best
+        if u == target:
+            cand = (nodes, edges)
+            best = cand if best is None or cand < best else best
+            return
+        for v, eid in adj[u]:
+            if dist.get(v) == dist[u] + 1:
+                walk(v, nodes + [v], edges + [eid])
+
+    walk(source, [source], [])
+    return best
+
+
+@pytest.mark.parametrize("seed", range(6))
+def test_traversals_match_brute_force_on_random_multigraphs(spark, tmp_path, seed):
+    import random
+    rng = random.Random(seed)
+    names = [f"n{i}" for i in range(7)]
+    # made-up multigraph: parallel edges and self-loops allowed
+    edges = [(f"e{i}", rng.choice(names), rng.choice(names)) for i in range(rng.randint(5, 11))]
+    folder = _small_graph(spark, tmp_path, edges, names)
+    adj = _adjacency(edges)
+    got = {r["id"] for r in g.person_reachable_4hops(spark, folder, seed="n0").collect()}
+    assert got == _trail_reach(adj, "n0", 4)
+    rows = g.person_shortest_path(spark, folder, "n0", "n1").collect()
+    expected = _shortest_brute(adj, "n0", "n1")
+    if expected is None:
+        assert rows == []
+    else:
+        (row,) = rows
+        assert (list(row["node_ids"]), list(row["edge_ids"])) == expected
+        assert row["hops"] == len(expected[1])
