@@ -101,6 +101,23 @@ def _adjacency(edges: DataFrame) -> DataFrame:
     return undirected(edges).select("src", "dst", "edge_id").repartition("src")
 
 
+def _union(pieces: list[DataFrame]) -> DataFrame:
+    out = pieces[0]
+    for piece in pieces[1:]:
+        out = out.unionByName(piece)
+    return out
+
+
+def _grow(pieces: list[DataFrame], piece: DataFrame, every: int = 8) -> list[DataFrame]:
+    """Add one checkpointed round to a visited set kept as a union of rounds.
+
+    Each round is already materialised, so the set needs no checkpoint of its own; every few
+    rounds the pieces are folded into one checkpoint so that the plan stays small.
+    """
+    pieces = pieces + [piece]
+    return [_cut(_union(pieces))] if len(pieces) >= every else pieces
+
+
 def _cut(df: DataFrame) -> DataFrame:
     """Materialise a loop's state in the checkpoint folder and drop its lineage.
 
@@ -119,19 +136,19 @@ def bfs_distances(edges: DataFrame, seed: str, max_hops: int | None = None) -> D
     """
     spark = edges.sparkSession
     adj = _cut(_adjacency(edges))
-    visited = _cut(spark.createDataFrame([(seed, 0)], "id string, hops int").repartition("id"))
-    frontier = visited.select("id")
+    visited = [_cut(spark.createDataFrame([(seed, 0)], "id string, hops int").repartition("id"))]
+    frontier = visited[0].select("id")
     hop = 0
     while max_hops is None or hop < max_hops:
         hop += 1
         reached = (frontier.join(adj, frontier["id"] == adj["src"])
                    .select(F.col("dst").alias("id")).distinct()
-                   .join(visited, "id", "left_anti"))
+                   .join(_union(visited).select("id"), "id", "left_anti"))
         frontier = _cut(reached)
         if frontier.isEmpty():
             break
-        visited = _cut(visited.unionByName(frontier.withColumn("hops", F.lit(hop))))
-    return visited
+        visited = _grow(visited, frontier.withColumn("hops", F.lit(hop)))
+    return _union(visited)
 
 
 def reachable_within(edges: DataFrame, seed: str, max_hops: int) -> DataFrame:
@@ -147,22 +164,23 @@ def reachable_within(edges: DataFrame, seed: str, max_hops: int) -> DataFrame:
     """
     spark = edges.sparkSession
     adj = _cut(_adjacency(edges))
-    visited = _cut(spark.createDataFrame([(seed, 0, None, None)],
+    pieces = [_cut(spark.createDataFrame([(seed, 0, None, None)],
                                          "id string, d int, branch string, tree_edge string")
-                   .repartition("id"))
-    frontier = visited
+                   .repartition("id"))]
+    frontier = pieces[0]
     for hop in range(1, max_hops + 1):
         step = (frontier.alias("f").join(adj.alias("a"), F.col("f.id") == F.col("a.src"))
                 .select(F.col("a.dst").alias("id"),
                         F.struct(F.coalesce(F.col("f.branch"), F.col("a.dst")).alias("branch"),
                                  F.col("a.edge_id").alias("edge")).alias("via"))
-                .join(visited.select("id"), "id", "left_anti"))
+                .join(_union(pieces).select("id"), "id", "left_anti"))
         frontier = _cut(step.groupBy("id").agg(F.min("via").alias("via")).select(
             "id", F.lit(hop).alias("d"), F.col("via.branch").alias("branch"),
             F.col("via.edge").alias("tree_edge")))
         if frontier.isEmpty():
             break
-        visited = _cut(visited.unionByName(frontier))
+        pieces = _grow(pieces, frontier)
+    visited = _union(pieces)
     others = visited.where(F.col("d") > 0).select("id")
     near = visited.where(F.col("d") < max_hops)
     tree = visited.where(F.col("tree_edge").isNotNull()).select(F.col("tree_edge").alias("edge_id"))
@@ -192,7 +210,7 @@ def shortest_path(edges: DataFrame, source: str, target: str) -> DataFrame:
     if source == target:
         return start.select("node_ids", "edge_ids", F.lit(0).alias("hops"))
     adj = _cut(_adjacency(edges))
-    visited = _cut(start.select("id").repartition("id"))
+    visited = [_cut(start.select("id").repartition("id"))]
     frontier = _cut(start)
     hops = 0
     while True:
@@ -203,7 +221,7 @@ def shortest_path(edges: DataFrame, source: str, target: str) -> DataFrame:
                                  .alias("node_ids"),
                                  F.concat(F.col("f.edge_ids"), F.array(F.col("a.edge_id")))
                                  .alias("edge_ids")).alias("path"))
-                .join(visited, "id", "left_anti"))
+                .join(_union(visited), "id", "left_anti"))
         frontier = _cut(step.groupBy("id").agg(F.min("path").alias("path"))
                         .select("id", "path.node_ids", "path.edge_ids"))
         stats = frontier.agg(F.count(F.lit(1)).alias("n"),
@@ -211,7 +229,7 @@ def shortest_path(edges: DataFrame, source: str, target: str) -> DataFrame:
         if stats["hit"] or stats["n"] == 0:
             return frontier.where(F.col("id") == target).select(
                 "node_ids", "edge_ids", F.lit(hops).alias("hops"))
-        visited = _cut(visited.unionByName(frontier.select("id")))
+        visited = _grow(visited, frontier.select("id"))
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -225,7 +243,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """
     adj = _cut(undirected(edges).where(F.col("src") != F.col("dst"))
                .select("src", "dst").distinct().repartition("src"))
-    labels = _cut(nodes.select("id", F.col("id").alias("component")))
+    labels = _cut(nodes.select("id", F.col("id").alias("component")).repartition("id"))
     while True:
         offered = adj.join(labels.withColumnRenamed("id", "src"), "src") \
             .select(F.col("dst").alias("id"), "component", F.lit(None).cast("string").alias("old"))
@@ -239,7 +257,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
                             F.coalesce(F.col("b.component"), F.col("a.component")))
                     .alias("component"),
                     F.col("a.old").alias("old"))
-        state = _cut(jumped)
+        # stored by id, the labels meet the adjacency (by source) and the jump join unshuffled
+        state = _cut(jumped.repartition("id"))
         labels = state.select("id", "component")
         if state.where(F.col("component") != F.col("old")).isEmpty():
             return labels
