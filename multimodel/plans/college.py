@@ -160,11 +160,17 @@ class HeaderImport:
 
 def import_drop_headers(spark: SparkSession, target_schema: str, raw: DataFrame, path: str,
                         header_column: str = "tid") -> HeaderImport:
-    """Append ``raw`` by position to an empty table, store it, then delete header rows."""
+    """Append ``raw`` by position to an empty table, store it, then delete header rows.
+
+    The row counts before and after the delete are stored beside the table as ``report``.
+    """
     empty = spark.createDataFrame([], target_schema)
     imported = write_table(import_by_position(empty, raw), f"{path}/imported")
     cleaned = write_table(drop_header_rows(imported, header_column), f"{path}/cleaned")
-    return HeaderImport(cleaned, imported.count(), cleaned.count())
+    result = HeaderImport(cleaned, imported.count(), cleaned.count())
+    spark.createDataFrame([(result.rows_before, result.rows_after)],
+                          "rows_before bigint, rows_after bigint").coalesce(1).write.json(f"{path}/report")
+    return result
 
 
 def instructor_import_drop_headers(spark: SparkSession, data_dir: str,
