@@ -212,15 +212,30 @@ class Cleaned:
     quarantine: DataFrame
 
 
-def standardize_dob(student_raw: DataFrame) -> Cleaned:
-    """Rewrite free-text birth dates in three layouts as dates; quarantine unreadable ones."""
+class UnreadableRows(ValueError):
+    """Cleaning met rows it cannot read and was asked to fail rather than quarantine them."""
+
+
+def _fail_on_quarantine(cleaned: Cleaned, on_error: str) -> Cleaned:
+    if on_error not in ("quarantine", "fail"):
+        raise ValueError(f"on_error must be 'quarantine' or 'fail', not {on_error!r}")
+    if on_error == "fail" and cleaned.quarantine.limit(1).count():
+        raise UnreadableRows("rows could not be cleaned; see the quarantine rows")
+    return cleaned
+
+
+def standardize_dob(student_raw: DataFrame, on_error: str = "quarantine") -> Cleaned:
+    """Rewrite free-text birth dates in three layouts as dates; quarantine unreadable ones.
+
+    With ``on_error="fail"`` an unreadable date fails the job instead (``UnreadableRows``).
+    """
     parsed = student_raw.withColumn("_dob", parse_date("dob"))
     rows = parsed.where(F.col("_dob").isNotNull()).select(
         "sid", "fname", "lname", F.col("_dob").alias("dob"), "status")
     bad = parsed.where(F.col("_dob").isNull()).select(
         "sid", "fname", "lname", F.col("dob").alias("raw_dob"), "status",
         F.lit("unreadable_dob").alias("reason"))
-    return Cleaned(rows, bad)
+    return _fail_on_quarantine(Cleaned(rows, bad), on_error)
 
 
 def student_dob_standardize(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -269,14 +284,18 @@ SELECT sid, fname, lname, dob AS raw_dob, status, 'unreadable_dob' AS reason FRO
 """
 
 
-def split_instructor_names(instructor_raw: DataFrame, trim: bool = False) -> Cleaned:
-    """Split ``name`` into ``fname`` and ``lname``; names that cannot split are quarantined."""
+def split_instructor_names(instructor_raw: DataFrame, trim: bool = False,
+                           on_error: str = "quarantine") -> Cleaned:
+    """Split ``name`` into ``fname`` and ``lname``; names that cannot split are quarantined.
+
+    With ``on_error="fail"`` such a name fails the job instead (``UnreadableRows``).
+    """
     parsed = instructor_raw.withColumn("_n", split_name("name", trim))
     rows = parsed.where(F.col("_n").isNotNull()).select(
         "tid", F.col("_n.fname").alias("fname"), F.col("_n.lname").alias("lname"), "dept")
     bad = parsed.where(F.col("_n").isNull()).select(
         "tid", "name", "dept", F.lit("unsplittable_name").alias("reason"))
-    return Cleaned(rows, bad)
+    return _fail_on_quarantine(Cleaned(rows, bad), on_error)
 
 
 def instructor_name_split(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

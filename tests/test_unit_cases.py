@@ -49,8 +49,8 @@ def test_word_count_and_groups(lines):
 
 
 def test_tokens_follow_python_split(spark):
-    texts = ["a b c\x1cd\x1fe　f", "  lead and trail  ", "", "tab\there\nnew",
-             "x​y", "mixed line para\x85nel"]
+    texts = ["a\u00a0b\u2003c\x1cd\x1fe\u3000f", "  lead and trail  ", "", "tab\there\nnew",
+             "x\u200by", "mixed\u2028line\u2029para\x85nel"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [list(r[0]) for r in df.select(tokens("t")).collect()]
     assert got == [t.split() for t in texts]
@@ -279,3 +279,83 @@ def test_scan_query_and_select_nodes(spark, odd):
     nodes = read_table(spark, odd, "movie_nodes")
     movies = select_nodes(nodes, "Movie", F.col("released") >= 2000)
     assert movies.where(~F.array_contains("labels", "Movie") | (F.col("released") < 2000)).count() == 0
+
+
+def test_cleaning_can_fail_instead_of_quarantine(spark):
+    from multimodel.plans.college import UnreadableRows, split_instructor_names
+    df = spark.createDataFrame([("t1", "Cher", "Art")], "tid string, name string, dept string")
+    assert split_instructor_names(df).quarantine.count() == 1
+    with pytest.raises(UnreadableRows):
+        split_instructor_names(df, on_error="fail")
+
+
+# Characters Python's str.split() treats as white space, plus a few that it does not.
+WHITE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004"
+         "\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000")
+OTHER = "ab,.-\u00c9\u200b\ufeffz9"
+
+
+def test_tokens_match_python_split_on_generated_text(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    texts = []
+
+    @settings(max_examples=300, database=None)
+    @given(st.text(alphabet=WHITE + OTHER, max_size=30))
+    def collect(t):
+        texts.append(t)
+
+    collect()
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r["i"]: list(r["w"]) for r in df.select("i", tokens("t").alias("w")).collect()}
+    assert all(got[i] == t.split() for i, t in enumerate(texts))
+
+
+def _python_dob(text):
+    """Plain-Python reading of the three birth-date layouts, for comparison."""
+    import re
+    months = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
+    if text is None:
+        return None
+    try:
+        if re.fullmatch(r"[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}", text):
+            y, m, d = (int(x) for x in text.split("-"))
+        elif re.fullmatch(r"[A-Za-z]{3}-[0-9]{1,2}-[0-9]{4}", text):
+            mon, d, y = text.split("-")
+            if mon.lower() not in months:
+                return None
+            m, d, y = months.index(mon.lower()) + 1, int(d), int(y)
+        elif re.fullmatch(r"[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}", text):
+            m, d, y = (int(x) for x in text.split("/"))
+        else:
+            return None
+        return dt.date(y, m, d)
+    except ValueError:
+        return None
+
+
+def test_dates_match_python_reading_on_generated_text(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    texts = []
+    day = st.integers(0, 32).map(str) | st.integers(0, 9).map(lambda n: f"0{n}")
+    month = st.integers(0, 13).map(str) | st.integers(0, 9).map(lambda n: f"0{n}")
+    year = st.integers(1000, 2100).map(str) | st.integers(0, 99).map(str)
+    name = st.sampled_from(["Jan", "feb", "MAR", "Sept", "Ma", "June", "may", "Dec", "xyz"])
+    shapes = (st.tuples(year, month, day).map(lambda p: "-".join(p))
+              | st.tuples(name, day, year).map(lambda p: "-".join(p))
+              | st.tuples(month, day, year).map(lambda p: "/".join(p))
+              | st.text(alphabet="0123456789-/ aJ", max_size=12))
+
+    @settings(max_examples=400, database=None)
+    @given(shapes)
+    def collect(t):
+        texts.append(t)
+
+    collect()
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r["i"]: r["d"] for r in df.select("i", parse_date("t").alias("d")).collect()}
+    wrong = [(t, got[i], _python_dob(t)) for i, t in enumerate(texts) if got[i] != _python_dob(t)]
+    assert not wrong, wrong[:5]
