@@ -8,9 +8,9 @@ base. Results are exactly-once across restarts:
 
 - Spark's checkpoint records which files each batch id covered, so after a stop the next run
   reads only new files, and an interrupted batch is re-run with the same id and the same files.
-- A batch's delta (and a compaction's base) is written to a folder named by the batch id,
-  replacing whatever a failed attempt left, and becomes visible only through its log record;
-  a batch already logged is not written again, so a replay never counts a line twice.
+- A batch's delta (and a compaction's base) is written to a new folder and becomes visible only
+  through its marker in the log; a batch already logged is not written again, so a replay never
+  counts a line twice, and nothing is ever overwritten or removed.
 
 Late and out-of-order rows need no watermark: the combine step keeps the greatest version of a
 key or adds counts, whichever order the rows arrive in.
@@ -18,6 +18,7 @@ key or adds counts, whichever order the rows arrive in.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -57,12 +58,17 @@ class MergeOnReadTable:
 
     ``prepare`` reduces one batch to its delta; ``combine`` reduces any union of deltas and bases
     to the table (it must give the same result however the rows are grouped into deltas).
-    Layout: ``deltas/b=<id>``, ``bases/b=<id>`` and one marker folder per committed delta or base
-    under ``_log``. Batch ids are consecutive and bases fall every ``compact_every`` batches, so a
-    batch finds the files it needs from its own id and checks one or two markers; it never lists
-    the log, whose size grows with the stream's age.
+
+    Every attempt at a delta or base writes to a folder of its own, and the batch's marker folder
+    under ``_log`` (appended to, never replaced) records which folder holds it; nothing is ever
+    overwritten or removed. A crashed attempt leaves an unreferenced folder behind and the replay
+    writes a new one. Batch ids are consecutive and bases fall every ``compact_every`` batches, so
+    a batch finds the markers it needs from its own id and never lists the log, whose size grows
+    with the stream's age.
     """
 
+    MARKER_SCHEMA = "kind string, batch bigint, path string"
+
     def __init__(self, spark: SparkSession, root: str, prepare: Reduce, combine: Reduce,
                  compact_every: int = 16):
         self.spark = spark
@@ -71,29 +77,37 @@ class MergeOnReadTable:
         self.combine = combine
         self.compact_every = compact_every
 
-    def _path(self, kind: str, batch_id: int) -> str:
-        return f"{self.root}/{kind}/b={batch_id:020d}"
+    def _new_path(self, kind: str, batch_id: int) -> str:
+        return f"{self.root}/{kind}/b={batch_id:020d}-{uuid.uuid4().hex[:12]}"
 
     def _marker(self, kind: str, batch_id: int) -> str:
         return f"{self.root}/_log/{kind}-{batch_id:020d}"
 
-    def _logged(self, kind: str, batch_id: int) -> bool:
-        """Whether the marker of one delta or base was committed (a half-written one has no rows)."""
+    def _paths(self, kind: str, batch_ids: list[int]) -> dict[int, str]:
+        """The committed folder of each listed delta or base that has one (one small read)."""
+        if not batch_ids:
+            return {}
+        markers = [self._marker(kind, b) for b in batch_ids]
         try:
-            marker = self.spark.read.schema("kind string, batch bigint").json(
-                self._marker(kind, batch_id))
+            rows = self.spark.read.schema(self.MARKER_SCHEMA).json(markers) \
+                .groupBy("batch").agg(F.min("path").alias("path")).collect()
         except AnalysisException:
-            return False
-        return marker.limit(1).count() > 0
-
-    def _record(self, kind: str, batch_id: int) -> None:
-        self.spark.createDataFrame([(kind, batch_id)], "kind string, batch bigint") \
-            .coalesce(1).write.mode("overwrite").json(self._marker(kind, batch_id))
+            if len(markers) == 1:
+                return {}
+            found: dict[int, str] = {}
+            for b in batch_ids:
+                found.update(self._paths(kind, [b]))
+            return found
+        return {r["batch"]: r["path"] for r in rows}
+
+    def _record(self, kind: str, batch_id: int, path: str) -> None:
+        self.spark.createDataFrame([(kind, batch_id, path)], self.MARKER_SCHEMA) \
+            .coalesce(1).write.mode("append").json(self._marker(kind, batch_id))
 
     def last_batch(self) -> int | None:
         """The newest committed delta, found by listing the log once (used after a run)."""
         try:
-            log = self.spark.read.schema("kind string, batch bigint") \
+            log = self.spark.read.schema(self.MARKER_SCHEMA) \
                 .option("recursiveFileLookup", True).json(f"{self.root}/_log")
         except AnalysisException:
             return None
@@ -101,10 +115,17 @@ class MergeOnReadTable:
 
     def _parts(self, upto: int) -> list[str]:
         base = (upto + 1) // self.compact_every * self.compact_every - 1
-        while base >= 0 and not self._logged("base", base):
-            base -= self.compact_every
-        paths = [self._path("bases", base)] if base >= 0 else []
-        return paths + [self._path("deltas", b) for b in range(max(base, -1) + 1, upto + 1)]
+        base_path = None
+        while base >= 0 and base_path is None:
+            base_path = self._paths("base", [base]).get(base)
+            if base_path is None:
+                base -= self.compact_every
+        deltas = list(range(max(base, -1) + 1, upto + 1))
+        found = self._paths("delta", deltas)
+        missing = [b for b in deltas if b not in found]
+        if missing:
+            raise FileNotFoundError(f"no committed delta for batches {missing[:5]}")
+        return ([base_path] if base_path else []) + [found[b] for b in deltas]
 
     def read(self, upto: int | None = None) -> DataFrame | None:
         """The table as of batch ``upto`` (default: the newest committed); None before any."""
@@ -115,12 +136,15 @@ class MergeOnReadTable:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         """``foreachBatch`` function: write and log this batch's delta, then compact if due."""
-        if not self._logged("delta", batch_id):
-            self.prepare(batch).write.mode("overwrite").parquet(self._path("deltas", batch_id))
-            self._record("delta", batch_id)
-        if (batch_id + 1) % self.compact_every == 0 and not self._logged("base", batch_id):
-            self.read(upto=batch_id).write.mode("overwrite").parquet(self._path("bases", batch_id))
-            self._record("base", batch_id)
+        if batch_id not in self._paths("delta", [batch_id]):
+            path = self._new_path("deltas", batch_id)
+            self.prepare(batch).write.parquet(path)
+            self._record("delta", batch_id, path)
+        if (batch_id + 1) % self.compact_every == 0 and \
+                batch_id not in self._paths("base", [batch_id]):
+            path = self._new_path("bases", batch_id)
+            self.read(upto=batch_id).write.parquet(path)
+            self._record("base", batch_id, path)
 
 
 def run_to_end(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str) -> None:
