@@ -159,7 +159,9 @@ def app_delete_cascade(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     out = _out(spark, out_dir, "app_store_versions")
     tables = _tables(spark, data_dir)
-    victim = app_with_most_plans(tables["pricing_plans"])
+    # stored once, so that the eight joins below read one row instead of re-ranking every plan
+    victim = write_table(app_with_most_plans(tables["pricing_plans"]),
+                         f"{out}/victim-{TableVersions.new_version_id()}")
     keys = {"apps": "id", "app_categories": "app_id", "key_benefits": "app_id",
             "pricing_plans": "app_id"}
     cascade = delete_cascade({name: (df, keys[name]) for name, df in tables.items()},

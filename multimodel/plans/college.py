@@ -769,10 +769,16 @@ def college_normalize(spark: SparkSession, data_dir: str, out_dir: str | None =
     for name, df in stored.items():
         n_orphans = (missing_parents(df, parents[name]).agg(F.count(F.lit(1))).scalar()
                      if name in parents else F.lit(0).cast("bigint"))
-        n_bad_keys = audit_primary_key(df, keys[name]).agg(F.count(F.lit(1))).scalar()
-        parts.append(df.agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("table_name"), "rows", n_orphans.alias("orphans"),
-            n_bad_keys.alias("key_violations")))
+        # one aggregation per key gives both the row count and the key violations
+        has_null = F.lit(False)
+        for k in keys[name]:
+            has_null = has_null | F.col(k).isNull()
+        per_key = df.groupBy(*keys[name]).agg(F.count(F.lit(1)).alias("n")) \
+            .withColumn("bad", (F.col("n") > 1) | has_null)
+        parts.append(per_key.agg(F.sum("n").cast("bigint").alias("rows"),
+                                 F.count_if("bad").alias("key_violations")).select(
+            F.lit(name).alias("table_name"), F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
+            n_orphans.alias("orphans"), "key_violations"))
     report = parts[0]
     for part in parts[1:]:
         report = report.unionByName(part)
