@@ -359,3 +359,29 @@ def test_dates_match_python_reading_on_generated_text(spark):
     got = {r["i"]: r["d"] for r in df.select("i", parse_date("t").alias("d")).collect()}
     wrong = [(t, got[i], _python_dob(t)) for i, t in enumerate(texts) if got[i] != _python_dob(t)]
     assert not wrong, wrong[:5]
+
+
+def test_versions_are_visible_only_once_committed(spark, tmp_path):
+    from multimodel.sources.sinks import TableVersions
+    versions = TableVersions(spark, str(tmp_path / "v"))
+    assert versions.latest() is None
+    first = versions.commit({"t": spark.createDataFrame([(1,)], "x int")})
+    # a second version whose tables are written but whose commit record is not
+    pending = versions.new_version_id()
+    spark.createDataFrame([(2,)], "x int").write.parquet(versions.version_path(pending, "t"))
+    assert versions.latest() == first
+    assert [r["x"] for r in versions.read("t").collect()] == [1]
+    versions.seal(pending, ["t"])
+    assert versions.latest() == pending
+    assert [r["x"] for r in versions.read("t").collect()] == [2]
+
+
+def test_run_snapshot_keeps_earlier_runs(spark, tmp_path):
+    from pyspark.errors import AnalysisException
+
+    from multimodel.sources.sinks import write_run_snapshot
+    rows = spark.createDataFrame([("a", 1)], "k string, n int")
+    paths = write_run_snapshot({"stage": rows}, str(tmp_path), "run-1")
+    with pytest.raises(AnalysisException):
+        write_run_snapshot({"stage": rows}, str(tmp_path), "run-1")
+    assert spark.read.json(paths["stage"]).count() == 1
