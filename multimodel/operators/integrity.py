@@ -111,8 +111,9 @@ def check_batch(batch: DataFrame, key: Sequence[str],
 
     Reasons, first applicable wins: a NULL key part; for each ``(column, parent_keys, reason)`` a
     value missing from the parent keys; the key already in ``existing``; the key repeated in the
-    batch. Keys are compared exactly. Parent and existing key sets are deduplicated before the
-    joins, and repeats are counted by aggregation, not by a window over the key.
+    batch. Keys are compared exactly. Parent key sets are deduplicated before their joins;
+    existing keys and the batch's repeat counts are aggregated into one table per key (combined
+    on the map side, never a window over the key) and joined once.
     """
     key = list(key)
     checks: list[tuple[Column, str]] = [(any_of([F.col(k).isNull() for k in key]), null_reason)]
@@ -123,13 +124,18 @@ def check_batch(batch: DataFrame, key: Sequence[str],
             .withColumn(flag, F.lit(True))
         out = out.join(present, column, "left")
         checks.append((F.col(flag).isNull(), reason))
+    # One table per key says both whether it already exists and how often the batch repeats it,
+    # so the batch meets both facts in a single join.
+    complete = batch.where(~any_of([F.col(k).isNull() for k in key]))
+    facts = complete.select(*key, F.lit(False).alias("_existing"), F.lit(1).alias("_copies"))
     if existing is not None:
-        present = existing.select(*key).distinct().withColumn("_existing", F.lit(True))
-        out = out.join(present, key, "left")
-        checks.append((F.col("_existing").isNotNull(), duplicate_reason))
-    counts = (batch.where(~any_of([F.col(k).isNull() for k in key]))
-              .groupBy(*key).agg(F.count(F.lit(1)).alias("_copies")))
-    out = out.join(counts, key, "left")
+        facts = facts.unionByName(existing.select(*key, F.lit(True).alias("_existing"),
+                                                  F.lit(0).alias("_copies")))
+    facts = facts.groupBy(*key).agg(F.max("_existing").alias("_existing"),
+                                    F.sum("_copies").alias("_copies"))
+    out = out.join(facts, key, "left")
+    if existing is not None:
+        checks.append((is_true(F.col("_existing")), duplicate_reason))
     checks.append((F.col("_copies") > 1, repeated_reason))
     reason = None
     for cond, label in checks:
