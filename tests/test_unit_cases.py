@@ -385,3 +385,26 @@ def test_run_snapshot_keeps_earlier_runs(spark, tmp_path):
     with pytest.raises(AnalysisException):
         write_run_snapshot({"stage": rows}, str(tmp_path), "run-1")
     assert spark.read.json(paths["stage"]).count() == 1
+
+
+def test_array_predicates_on_generated_arrays(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    arrays = []
+
+    @settings(max_examples=300, database=None)
+    @given(st.none() | st.lists(st.none() | st.sampled_from(["x", "y", "z", "w"]), max_size=5))
+    def collect(a):
+        arrays.append(a)
+
+    collect()
+    df = spark.createDataFrame([(i, a) for i, a in enumerate(arrays)], "i int, a array<string>")
+    rows = df.select("i", array_any("a", ["x", "y"]).alias("any_"),
+                     array_all("a", ["x", "y"]).alias("all_"),
+                     array_none("a", ["x", "y"]).alias("none_")).collect()
+    for r in rows:
+        held = set(arrays[r["i"]] or [])
+        assert r["any_"] == bool(held & {"x", "y"})
+        assert r["all_"] == ({"x", "y"} <= held)
+        assert r["none_"] == (not r["any_"])
