@@ -22,6 +22,7 @@ from multimodel.functions.names import split_name
 from multimodel.operators.integrity import (CheckedInsert, KeyViolation, audit_primary_key,
                                             check_batch, drop_header_rows, key_conflicts,
                                             missing_parents)
+from multimodel.operators.changes import upsert_by_key
 from multimodel.operators.nested import collection_group, nest_children, sorted_structs, unnest_children
 from multimodel.operators.sketches import approx_distinct
 from multimodel.operators.relational import (first_per_key, latest_per_key, lookup_by_key,
@@ -497,16 +498,24 @@ FROM (SELECT DISTINCT sid FROM class_raw WHERE sid IS NOT NULL) c
 """
 
 
-def student_upsert_latest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def student_upsert_latest(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                          collection_dir: str | None = None) -> DataFrame:
     """Student collection after applying every record as a whole-document write keyed by sid.
 
     The last write wins: greatest ``updated_at``, ties by the greatest (status, dob, lname, fname)
-    with NULL lowest. Re-applying the same records leaves the collection unchanged.
+    with NULL lowest. With ``collection_dir`` the records are upserted into that versioned
+    collection (its latest committed version, if any) and the result is committed as its next
+    version; re-applying the same records leaves the collection unchanged.
     """
-    out = _out(spark, out_dir, "student_collection")
-    students = latest_students(read_table(spark, data_dir, "student_raw")) \
-        .select(*[f.split()[0] for f in SCHEMAS["student_raw"].split(",")])
-    return write_table(students, f"{out}/student")
+    columns = [f.split()[0] for f in SCHEMAS["student_raw"].split(",")]
+    records = read_table(spark, data_dir, "student_raw")
+    collection = TableVersions(spark, collection_dir or _out(spark, out_dir, "student_collection"))
+    current = collection.latest()
+    if current is None:
+        merged = latest_students(records).select(*columns)
+    else:
+        merged = upsert_by_key(collection.read("student", current), records, ["sid"], STUDENT_ORDER)
+    return collection.read("student", collection.commit({"student": merged}))
 
 
 STUDENT_UPSERT_LATEST_SQL = """

@@ -82,3 +82,12 @@ def test_distinct_students_estimate_within_bound(spark, odd):
     assert set(got) == set(exact)
     for cno, n in exact.items():
         assert abs(got[cno] - n) <= 0.05 * n, (cno, got[cno], n)
+
+
+def test_upsert_into_collection_is_idempotent(spark, odd, tmp_path):
+    collection = str(tmp_path / "students")
+    first = c.student_upsert_latest(spark, odd, collection_dir=collection)
+    again = c.student_upsert_latest(spark, odd, collection_dir=collection)
+    from oracle import spark_rows
+    assert spark_rows(first) == spark_rows(again)
+    assert_same(again, odd, c.STUDENT_UPSERT_LATEST_SQL)
