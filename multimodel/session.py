@@ -40,8 +40,11 @@ def build_session(master: str | None = None, app_name: str = "multimodel",
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job output, as set in ``spark.checkpoint.dir``."""
-    folder = spark.sparkContext.getCheckpointDir() or spark.sparkContext.getConf().get(
-        "spark.checkpoint.dir", None)
+    try:
+        context = spark.sparkContext
+        folder = context.getCheckpointDir() or context.getConf().get("spark.checkpoint.dir", None)
+    except Exception:  # a Spark Connect session exposes only its configuration
+        folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
