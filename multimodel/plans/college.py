@@ -23,7 +23,7 @@ from multimodel.operators.integrity import (CheckedInsert, KeyViolation, audit_p
                                             check_batch, drop_header_rows, key_conflicts,
                                             missing_parents)
 from multimodel.operators.changes import upsert_by_key
-from multimodel.operators.nested import collection_group, nest_children, sorted_structs, unnest_children
+from multimodel.operators.nested import nest_children, sorted_structs
 from multimodel.operators.sketches import approx_distinct
 from multimodel.operators.relational import (first_per_key, latest_per_key, lookup_by_key,
                                              table_counts)
@@ -529,21 +529,30 @@ SELECT sid, fname, lname, dob, status, updated_at FROM (
 # ---------------------------------------------------------------------------------------------
 # Nested documents
 
-def student_document_table(student_raw: DataFrame, class_raw: DataFrame) -> DataFrame:
-    """One document per student (latest version) with ``classes`` sorted by cno.
+def student_children(student_raw: DataFrame, class_raw: DataFrame) -> DataFrame:
+    """Flat child rows of the student documents: ``(sid, cno, cname, credits, grade)``.
 
-    A child is the latest line per (sid, cno) (ties: least grade, cname, credits, NULLs last).
-    Lines without a student id or for an unknown student belong to no document.
+    One row per (student, course): the latest line (ties: least grade, cname, credits, NULLs
+    last). Lines without a student id or for an unknown student have no parent and are left out.
     """
-    parents = latest_students(student_raw).select("sid", "fname", "lname", "dob", "status")
-    # One shuffle by sid serves the per-(sid, cno) pick, the per-sid nesting and the join to the
-    # parents; a (sid, cno) key has only a few lines, so combining before it would save little.
+    # One shuffle by sid serves the per-(sid, cno) pick, the parent check and any nesting by sid;
+    # a (sid, cno) key has only a few lines, so combining before it would save little.
     lines = class_raw.where(F.col("sid").isNotNull()).repartition("sid")
-    children = first_per_key(
+    picked = first_per_key(
         lines, ["sid", "cno"],
         [("loaded_at", "desc"), ("grade", "asc_nulls_last"), ("cname", "asc_nulls_last"),
          ("credits", "asc_nulls_last")], ["cname", "credits", "grade"])
-    return nest_children(parents, children, "sid", "sid", "classes",
+    return picked.join(student_raw.select("sid").distinct(), "sid", "left_semi")
+
+
+def student_document_table(student_raw: DataFrame, class_raw: DataFrame) -> DataFrame:
+    """One document per student (latest version) with ``classes`` sorted by cno.
+
+    Children are ``student_children``; a student without any gets ``[]``.
+    """
+    parents = latest_students(student_raw).select("sid", "fname", "lname", "dob", "status")
+    return nest_children(parents, student_children(student_raw, class_raw), "sid", "sid",
+                         "classes",
                          F.sort_array(F.collect_list(F.struct("cno", "cname", "credits", "grade"))))
 
 
@@ -555,18 +564,29 @@ def student_documents(spark: SparkSession, data_dir: str, out_dir: str | None =
     return write_table(docs, f"{out}/student")
 
 
+def instructor_children(instructor_raw: DataFrame, teaches: DataFrame,
+                        class_raw: DataFrame) -> DataFrame:
+    """Flat child rows of the instructor documents: ``(tid, cno, cname, credits)``.
+
+    One row per distinct course an instructor teaches; name and credits come from the course's
+    latest line, NULL when the course has no line. Teaching rows of unknown instructors (the
+    header line among them) are left out.
+    """
+    taught = teaches.select("tid", "cno").distinct() \
+        .join(instructor_parents(instructor_raw).select("tid"), "tid", "left_semi")
+    return taught.join(latest_class_info(class_raw), "cno", "left") \
+        .select("tid", "cno", "cname", "credits")
+
+
 def instructor_document_table(instructor_raw: DataFrame, teaches: DataFrame,
                               class_raw: DataFrame) -> DataFrame:
     """One document per instructor with ``classes`` (cno, cname, credits) sorted by cno.
 
-    Children are the distinct courses the instructor teaches; name and credits come from the
-    course's latest line, NULL when the course has no line. Teaching rows of unknown instructors
-    are dropped, and instructors who teach nothing get ``[]``.
+    Children are ``instructor_children``; instructors who teach nothing get ``[]``.
     """
     parents = instructor_parents(instructor_raw).select(
         "tid", F.col("name").alias("instructor_name"), "dept")
-    taught = teaches.select("tid", "cno").distinct()
-    children = taught.join(latest_class_info(class_raw), "cno", "left")
+    children = instructor_children(instructor_raw, teaches, class_raw)
     return nest_children(parents, children, "tid", "tid", "classes",
                          F.sort_array(F.collect_list(F.struct("cno", "cname", "credits"))))
 
@@ -580,34 +600,45 @@ def instructor_documents(spark: SparkSession, data_dir: str, out_dir: str | None
     return write_table(docs, f"{out}/instructor")
 
 
-def _instructor_docs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return instructor_document_table(read_table(spark, data_dir, "instructor_raw"),
-                                     read_table(spark, data_dir, "teaches"),
-                                     read_table(spark, data_dir, "class_raw"))
+def _instructor_children(spark: SparkSession, data_dir: str) -> DataFrame:
+    return instructor_children(read_table(spark, data_dir, "instructor_raw"),
+                               read_table(spark, data_dir, "teaches"),
+                               read_table(spark, data_dir, "class_raw"))
 
 
 def classes_collection_group(spark: SparkSession, data_dir: str, credits: int = 3) -> DataFrame:
-    """Children of every ``classes`` list, of students and instructors alike, worth ``credits``."""
-    students = student_document_table(read_table(spark, data_dir, "student_raw"),
-                                      read_table(spark, data_dir, "class_raw"))
-    found = collection_group({"student": (students, "sid"),
-                              "instructor": (_instructor_docs(spark, data_dir), "tid")},
-                             "classes", F.col("credits") == credits)
-    return found.select("parent_collection", "parent_id", "cno", "cname", "credits", "grade")
+    """Children of every ``classes`` list, of students and instructors alike, worth ``credits``.
+
+    The children are read from their flat form, the same rows the documents nest, so no
+    per-parent array is built only to be taken apart again.
+    """
+    students = student_children(read_table(spark, data_dir, "student_raw"),
+                                read_table(spark, data_dir, "class_raw"))
+    found = students.select(F.lit("student").alias("parent_collection"),
+                            F.col("sid").alias("parent_id"), "cno", "cname", "credits", "grade") \
+        .unionByName(_instructor_children(spark, data_dir).select(
+            F.lit("instructor").alias("parent_collection"), F.col("tid").alias("parent_id"),
+            "cno", "cname", "credits", F.lit(None).cast("string").alias("grade")))
+    return found.where(F.col("credits") == credits)
 
 
 def instructor_classes_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every instructor with each class it teaches; an instructor teaching nothing gives one row
     with NULL class fields."""
-    return unnest_children(_instructor_docs(spark, data_dir), "classes",
-                           ["tid", "instructor_name"])
+    parents = instructor_parents(read_table(spark, data_dir, "instructor_raw")).select(
+        "tid", F.col("name").alias("instructor_name"))
+    return parents.join(_instructor_children(spark, data_dir), "tid", "left") \
+        .select("tid", "instructor_name", "cno", "cname", "credits")
 
 
 def instructor_class_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classes of one instructor document: the one with the most classes (ties: least tid)."""
-    docs = _instructor_docs(spark, data_dir)
-    chosen = docs.orderBy(F.size("classes").desc(), "tid").limit(1)
-    return chosen.select(F.inline("classes"))
+    children = _instructor_children(spark, data_dir)
+    parents = instructor_parents(read_table(spark, data_dir, "instructor_raw")).select("tid")
+    sizes = parents.join(children.groupBy("tid").agg(F.count(F.lit(1)).alias("n")), "tid", "left") \
+        .select("tid", F.coalesce("n", F.lit(0)).alias("n"))
+    chosen = sizes.orderBy(F.desc("n"), "tid").limit(1).select("tid").scalar()
+    return children.where(F.col("tid") == chosen).select("cno", "cname", "credits")
 
 
 _LATEST_CLASS_SQL = """
