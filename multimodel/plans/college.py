@@ -860,8 +860,8 @@ def enrolment_run_snapshot(spark: SparkSession, data_dir: str, run_id: str = "ru
     out = _out(spark, out_dir, "enrolment_runs")
     class_raw = read_table(spark, data_dir, "class_raw")
     run_root = f"{out}/run_id={run_id}"
-    takes = write_table(takes_rows(class_raw), f"{run_root}/tables/Takes")
-    klass = write_table(choose_class(class_raw), f"{run_root}/tables/Class")
+    takes, klass = write_tables({f"{run_root}/tables/Takes": takes_rows(class_raw),
+                                 f"{run_root}/tables/Class": choose_class(class_raw)}).values()
     paths = write_run_snapshot({"takes": takes, "class_groups": class_groups(class_raw),
                                 "class_unique": klass}, out, run_id)
     parts = [spark.read.text(path).agg(F.count(F.lit(1)).alias("rows"))
