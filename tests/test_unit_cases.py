@@ -301,7 +301,7 @@ def test_tokens_match_python_split_on_generated_text(spark):
 
     texts = []
 
-    @settings(max_examples=300, database=None)
+    @settings(max_examples=300, database=None, derandomize=True)
     @given(st.text(alphabet=WHITE + OTHER, max_size=30))
     def collect(t):
         texts.append(t)
@@ -349,7 +349,7 @@ def test_dates_match_python_reading_on_generated_text(spark):
               | st.tuples(month, day, year).map(lambda p: "/".join(p))
               | st.text(alphabet="0123456789-/ aJ", max_size=12))
 
-    @settings(max_examples=400, database=None)
+    @settings(max_examples=400, database=None, derandomize=True)
     @given(shapes)
     def collect(t):
         texts.append(t)
@@ -393,7 +393,7 @@ def test_array_predicates_on_generated_arrays(spark):
 
     arrays = []
 
-    @settings(max_examples=300, database=None)
+    @settings(max_examples=300, database=None, derandomize=True)
     @given(st.none() | st.lists(st.none() | st.sampled_from(["x", "y", "z", "w"]), max_size=5))
     def collect(a):
         arrays.append(a)
