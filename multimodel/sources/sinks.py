@@ -42,8 +42,11 @@ def write_tables(tables: dict[str, DataFrame], mode: str = "errorifexists",
         path, df = item
         df.write.mode(mode).parquet(path)
 
+    if not tables:
+        return {}
+    spark = next(iter(tables.values())).sparkSession
     with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(tables)))) as pool:
-        list(pool.map(inheritable_thread_target(write), tables.items()))
+        list(pool.map(inheritable_thread_target(spark)(write), tables.items()))
     return {path: df.sparkSession.read.parquet(path) for path, df in tables.items()}
 
 
