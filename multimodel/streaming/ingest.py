@@ -2,9 +2,10 @@
 
 A file stream reads new input files as they arrive. Each micro-batch is reduced on its own (latest
 row per key, or counts per key) and written as one delta folder named by its batch id, so a batch
-costs in proportion to its own size, not to the table's. Readers combine the newest compacted
-base with the deltas committed after it; every few batches a compaction folds them into a new
-base. Results are exactly-once across restarts:
+costs in proportion to its own size, not to the table's. Compaction is two-level: every few
+batches the recent deltas merge into one block (cost follows the recent rows), and only every few
+blocks is the whole table rewritten as a new base. Readers combine the newest base, the blocks
+after it and the deltas after the last block. Results are exactly-once across restarts:
 
 - Spark's checkpoint records which files each batch id covered, so after a stop the next run
   reads only new files, and an interrupted batch is re-run with the same id and the same files.
@@ -114,18 +115,35 @@ class MergeOnReadTable:
         return log.where(F.col("kind") == "delta").agg(F.max("batch")).first()[0]
 
     def _parts(self, upto: int) -> list[str]:
-        base = (upto + 1) // self.compact_every * self.compact_every - 1
+        """Folders whose rows, combined, give the table as of batch ``upto``.
+
+        The newest base at or below ``upto``, then one merged delta per full block of
+        ``compact_every`` batches after it, then the single-batch deltas after the last block.
+        """
+        n = self.compact_every
+        base = (upto + 1) // (n * n) * (n * n) - 1
         base_path = None
         while base >= 0 and base_path is None:
             base_path = self._paths("base", [base]).get(base)
             if base_path is None:
-                base -= self.compact_every
-        deltas = list(range(max(base, -1) + 1, upto + 1))
+                base -= n * n
+        blocks = [b for b in range(base + n, upto + 1, n)] if base >= 0 else \
+            [b for b in range(n - 1, upto + 1, n)]
+        merged = self._paths("block", blocks)
+        contiguous = []
+        for b in blocks:
+            if b not in merged:
+                break
+            contiguous.append(b)
+        blocks = contiguous
+        last = blocks[-1] if blocks else base
+        deltas = list(range(max(last, -1) + 1, upto + 1))
         found = self._paths("delta", deltas)
         missing = [b for b in deltas if b not in found]
         if missing:
             raise FileNotFoundError(f"no committed delta for batches {missing[:5]}")
-        return ([base_path] if base_path else []) + [found[b] for b in deltas]
+        return (([base_path] if base_path else []) + [merged[b] for b in blocks]
+                + [found[b] for b in deltas])
 
     def read(self, upto: int | None = None) -> DataFrame | None:
         """The table as of batch ``upto`` (default: the newest committed); None before any."""
@@ -135,13 +153,23 @@ class MergeOnReadTable:
         return self.combine(self.spark.read.parquet(*self._parts(upto)))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        """``foreachBatch`` function: write and log this batch's delta, then compact if due."""
+        """``foreachBatch`` function: write and log this batch's delta, then compact if due.
+
+        Every ``compact_every`` batches the block's single-batch deltas are merged into one
+        (cost follows the block's rows); every ``compact_every`` blocks the whole table is
+        rewritten as a new base.
+        """
+        n = self.compact_every
         if batch_id not in self._paths("delta", [batch_id]):
             path = self._new_path("deltas", batch_id)
             self.prepare(batch).write.parquet(path)
             self._record("delta", batch_id, path)
-        if (batch_id + 1) % self.compact_every == 0 and \
-                batch_id not in self._paths("base", [batch_id]):
+        if (batch_id + 1) % n == 0 and batch_id not in self._paths("block", [batch_id]):
+            found = self._paths("delta", list(range(batch_id - n + 1, batch_id + 1)))
+            path = self._new_path("blocks", batch_id)
+            self.combine(self.spark.read.parquet(*found.values())).write.parquet(path)
+            self._record("block", batch_id, path)
+        if (batch_id + 1) % (n * n) == 0 and batch_id not in self._paths("base", [batch_id]):
             path = self._new_path("bases", batch_id)
             self.read(upto=batch_id).write.parquet(path)
             self._record("base", batch_id, path)
