@@ -319,3 +319,26 @@ def test_traversals_match_brute_force_on_random_multigraphs(spark, tmp_path, see
         (row,) = rows
         assert (list(row["node_ids"]), list(row["edge_ids"])) == expected
         assert row["hops"] == len(expected[1])
+
+
+def test_counts_stream_across_bases_blocks_and_deltas(spark, odd, tmp_path):
+    source = tmp_path / "src"
+    spark.read.parquet(f"{odd}/class_raw.parquet").repartition(11) \
+        .write.parquet(str(source / "class_raw.parquet"))
+    out = str(tmp_path / "out")
+    # eleven batches with compaction every 2: bases after batches 3 and 7, blocks after every
+    # second batch, and one single-batch delta at the end
+    first = s.course_enrolment_counts_stream(spark, str(source), out_dir=out,
+                                             max_files_per_trigger=1, compact_every=2)
+    assert_same(first, odd, s.COURSE_ENROLMENT_COUNTS_STREAM_SQL)
+    commits = sorted((tmp_path / "out" / "_checkpoint" / "commits").glob("[0-9]*"),
+                     key=lambda p: int(p.name))
+    assert len(commits) == 11
+    last = commits[-1]
+    last.unlink()
+    crc = last.with_name(f".{last.name}.crc")
+    if crc.exists():
+        crc.unlink()
+    again = s.course_enrolment_counts_stream(spark, str(source), out_dir=out,
+                                             max_files_per_trigger=1, compact_every=2)
+    assert_same(again, odd, s.COURSE_ENROLMENT_COUNTS_STREAM_SQL)
