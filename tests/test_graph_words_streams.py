@@ -110,13 +110,17 @@ def _small_graph(spark, tmp_path, edges, nodes):
     return str(folder)
 
 
-def test_hop_distances_match_bfs(spark, sf001):
-    dist = _bfs(_adjacency(_valid_edges(sf001)), "p0")
-    got = {r["id"]: r["hops"] for r in g.person_hop_distances(spark, sf001).collect()}
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_hop_distances_match_bfs(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    dist = _bfs(_adjacency(_valid_edges(data_dir)), "p0")
+    got = {r["id"]: r["hops"] for r in g.person_hop_distances(spark, data_dir).collect()}
     assert got == dist
 
 
-def test_components_match_union_find(spark, odd):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_components_match_union_find(spark, data_root, folder):
+    odd = f"{data_root}/{folder}"
     _, nodes = duckdb_rows(odd, "SELECT id FROM movie_nodes")
     parent = {n: n for (n,) in nodes}
 
