@@ -159,7 +159,9 @@ def test_reachable_small_cases(spark, tmp_path, edges, seed, expected):
     assert got == _trail_reach(_adjacency(edges), seed, 4)
 
 
-def test_reachable_matches_enumeration_on_sample(spark, sf0001):
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_reachable_matches_enumeration_on_sample(spark, data_root, folder):
+    sf0001 = f"{data_root}/{folder}"
     edges = _valid_edges(sf0001)
     got = {r["id"] for r in g.person_reachable_4hops(spark, sf0001).collect()}
     dist = _bfs(_adjacency(edges), "p0")
@@ -184,7 +186,9 @@ def _trail_reach_seed_only(adj, seed, k):
     return {seed} if back(seed, frozenset(), 0) else set()
 
 
-def test_shortest_path_is_least_among_shortest(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_shortest_path_is_least_among_shortest(spark, data_root, folder):
+    sf001 = f"{data_root}/{folder}"
     edges = _valid_edges(sf001)
     adj = _adjacency(edges)
     rows = g.person_shortest_path(spark, sf001).collect()
