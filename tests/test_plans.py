@@ -58,3 +58,23 @@ def test_hot_key_picks_combine_before_the_shuffle(spark, sf0001):
     # pick itself is combined per partition before its own shuffle
     assert physical.count("HashAggregate(keys=[cno#") >= 2
     assert "partial_min" in physical
+
+
+def test_traversal_rounds_shuffle_only_the_frontier(spark, sf0001):
+    from multimodel.operators.graph import _adjacency, _cut
+    edges = spark.read.parquet(f"{sf0001}/movie_edges.parquet")
+    nodes = spark.read.parquet(f"{sf0001}/movie_nodes.parquet")
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold",
+                                            "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        adj = _cut(_adjacency(edges))
+        frontier = _cut(nodes.select("id"))
+        physical = _plan(frontier.join(adj, frontier["id"] == adj["src"])) \
+            .split("== Physical Plan ==")[-1]
+    finally:
+        for key, value in saved.items():
+            spark.conf.set(key, value)
+    assert physical.count("Exchange") == 1
+    assert "Exchange hashpartitioning(id#" in physical
