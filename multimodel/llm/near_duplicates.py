@@ -7,9 +7,10 @@ Two documents are linked when their sets of five-word shingles overlap by at lea
    goes on as one document, so that copies cost nothing more, however many there are.
 2. Sketches are cut into bands. Linked documents share a band with a probability of over
    0.9999997. Documents that share one lie in a common bucket.
-3. In each bucket every document is compared with the first. Where a bucket still holds documents of
-   different components after that, these are compared too, block by block, so that a bucket of
-   thousands of alike documents never becomes all its pairs.
+3. Each bucket has a centre, the document that shares buckets with most others, and every document is
+   compared with the centres of its buckets. Where the documents around a centre still belong to
+   different components after that, these are compared too, block by block within a task that
+   returns confirmed links only. Thousands of alike documents thus never become all their pairs.
 4. A comparison looks at a batch of the sketch at a time, and drops a pair as soon as the posterior
    probability that it reaches the threshold falls under ``MISS``. Survivors are confirmed on their
    full sets of shingles.
@@ -40,8 +41,8 @@ BANDS, BAND_ROWS = 32, 6
 MISS = 1e-7
 #: Places of the sketches compared before the next look at the posterior.
 BATCH = 32
-#: Members of a bucket that are compared with each other in one task.
-BLOCK = 1024
+#: Documents around a centre that one task compares with as many others.
+BLOCK = 512
 
 _FACTORS = (mix(np.arange(1, BANDS * BAND_ROWS + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 
@@ -158,54 +159,65 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .mapInArrow(run, pairs.select("a", "b").schema))
 
 
-def _rest_of_buckets(members: DataFrame, roots: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Pairs of different components that share a bucket and whose sketches leave a link possible.
+def _link_around_centres(around: DataFrame, roots: DataFrame, sketches: DataFrame, sets: DataFrame,
+                         percent: int) -> DataFrame:
+    """Links between documents around the same centre that belong to different components so far.
 
-    A bucket's members are dealt into blocks, and each two blocks meet in one task. Only pairs that
-    pass the comparison leave it.
+    The documents are dealt into blocks, and each two blocks meet in one task. It drops pairs by
+    their sketches, confirms the others on their sets, and skips pairs that it has just connected.
     """
     needed = least_matches()
-    placed = (members.join(roots, members.rep == roots.node, "left")
-              .select("key", "rep", F.coalesce("root", "rep").alias("root")))
-    mixed = (placed.groupBy("key").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"))
-             .where("low <> high").select("key", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
-    tiles = (placed.join(mixed, "key").join(sketches.select("rep", "sketch"), "rep")
+    placed = (around.join(roots, around.rep == roots.node, "left")
+              .select("centre", "rep", F.coalesce("root", "rep").alias("root")))
+    mixed = (placed.groupBy("centre")
+             .agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"))
+             .where("low <> high").select("centre", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
+    tiles = (placed.join(mixed, "centre").join(sketches.select("rep", "sketch"), "rep").join(sets, "rep")
              .withColumn("own", F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
-                     "own", "rep", "root", "sketch"))
-    names = ["key", "i", "j"]
-
-    def compare(tile: pa.Table) -> Iterator[pa.Table]:
-        rep, root = tile.column("rep").to_numpy(), tile.column("root").to_numpy()
-        own, i, j = tile.column("own").to_numpy(), tile.column("i")[0].as_py(), tile.column("j")[0].as_py()
+             .select("centre", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
+                     "own", "rep", "root", "sketch", "shingles"))
+    names = ["centre", "i", "j"]
+
+    def compare(tile: pa.Table) -> pa.RecordBatch:
+        rep, own = tile.column("rep").to_numpy(), tile.column("own").to_numpy()
+        i, j = tile.column("i")[0].as_py(), tile.column("j")[0].as_py()
+        root = np.unique(tile.column("root").to_numpy(), return_inverse=True)[1]
         sketches = _matrix(tile.column("sketch").combine_chunks())
+        found = [np.frombuffer(x.as_buffer(), np.uint64) for x in tile.column("shingles")]
+        size, links = np.array([len(x) for x in found]), []
         for x in np.flatnonzero(own == i):
             others = np.flatnonzero((own == j) & (root != root[x]) & ((rep > rep[x]) | (i != j)))
-            passed = others[survivors(sketches, sketches, np.full(len(others), x), others, needed)]
-            if len(passed):
-                yield pa.table({"a": np.minimum(rep[passed], rep[x]), "b": np.maximum(rep[passed], rep[x])})
+            others = others[survivors(sketches, sketches, np.full(len(others), x), others, needed)]
+            while len(others):
+                some, others = others[:64], others[64:]
+                every = np.concatenate([found[y] for y in some])
+                at = np.minimum(np.searchsorted(found[x], every), size[x] - 1)
+                shared = np.add.reduceat((found[x][at] == every).astype(np.int64), np.cumsum(size[some]) - size[some])
+                for y in some[100 * shared >= percent * (size[x] + size[some] - shared)]:
+                    if root[y] != root[x]:
+                        links.append((rep[x], rep[y]))
+                        root[root == root[y]] = root[x]
+                others = others[root[others] != root[x]]
+        return pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], ["a", "b"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.Table] = []
         for batch in _with_end(batches):
+            parts: list[pa.Table | None] = [None]
             if batch is not None:
                 table = pa.Table.from_batches([batch])
                 keys = np.stack([table.column(c).to_numpy() for c in names])
                 cuts = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1), len(table)]
                 parts = [table.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if b > a]
-            else:
-                parts = [None]
             for part in parts:
                 if held and (part is None or any(held[0].column(c)[0] != part.column(c)[0] for c in names)):
-                    for found in compare(pa.concat_tables(held)):
-                        yield from found.to_batches()
+                    yield compare(pa.concat_tables(held))
                     held = []
                 if part is not None:
                     held.append(part)
 
-    return (tiles.repartition(*names).sortWithinPartitions(*names)
-            .mapInArrow(run, tiles.select(F.col("rep").alias("a"), F.col("rep").alias("b")).schema).distinct())
+    return tiles.repartition(*names).sortWithinPartitions(*names).mapInArrow(run, "a long, b long")
 
 
 def _with_end(batches: Iterator) -> Iterator:
@@ -233,17 +245,21 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", perc
         .agg(F.min("doc_id").alias("rep"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")),
         new_location(spark, "near-duplicates-classes"))
     buckets = classes.select("rep", F.explode("bands").alias("key"))
-    pivots = buckets.groupBy("key").agg(F.min("rep").alias("pivot"), F.count("*").alias("n")).where("n > 1")
-    members = buckets.join(pivots, "key").select("key", "rep", "pivot").checkpoint()
+    sizes = buckets.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    members = buckets.join(sizes, "key").select("key", "rep", "n").checkpoint()
+    company = members.groupBy("rep").agg(F.sum("n").alias("company"))
+    centres = (members.join(company, "rep").groupBy("key")
+               .agg(F.max(F.struct("company", (-F.col("rep")).alias("rep"))).alias("best"))
+               .select("key", (-F.col("best.rep")).alias("centre")))
+    around = members.join(centres, "key").select("centre", "rep").distinct().checkpoint()
 
     involved = members.select("rep").distinct().checkpoint()
     sets = write_table(
         map_texts(join_texts(texts.withColumnRenamed("doc_id", "rep"), involved, "rep"), _packed_sets,
                   "shingles binary").dropDuplicates(["rep"]), new_location(spark, "near-duplicates-sets"))
-    first = members.where("rep <> pivot").select(F.col("pivot").alias("a"), F.col("rep").alias("b")).distinct()
+    first = around.where("rep <> centre").select(F.col("centre").alias("a"), F.col("rep").alias("b"))
     links = _confirm(_prune(first, classes), sets, percent).checkpoint()
-    rest = _rest_of_buckets(members, components(links), classes).join(first, ["a", "b"], "left_anti")
-    roots = components(links.union(_confirm(rest, sets, percent)))
+    roots = components(links.union(_link_around_centres(around, components(links), classes, sets, percent)))
 
     named = (classes.select(*same, "rep").join(roots, F.col("rep") == F.col("node"), "left")
              .select(*same, F.coalesce("root", "rep").alias("root")))
