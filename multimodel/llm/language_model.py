@@ -28,11 +28,11 @@ from multimodel.sources.sinks import write_table
 from multimodel.sources.tables import table_path
 
 #: Bytes of context at most, up to 7.
-ORDER = 6
+ORDER = 5
 #: Strings that the trie keeps at most, of all lengths together.
-MOST_STRINGS = 1_500_000
+MOST_STRINGS = 1_000_000
 #: Words of the baseline that every task looks up by itself.
-MOST_WORDS = 1_000_000
+MOST_WORDS = 500_000
 
 #: The part of a count that each distinct byte of a context yields to the escape.
 YIELD = 0.4
@@ -85,22 +85,29 @@ def count(df: DataFrame, text: str = "text", order: int = ORDER) -> tuple[DataFr
 
     Returns stored tables of ``value`` and ``n``; words are given by their hashes.
     """
+    def merged(parts: list, words: bool) -> Iterator[pa.RecordBatch]:
+        values, n = (np.concatenate(x) for x in zip(*parts))
+        parts.clear()
+        rows = np.argsort(values)
+        values, n = values[rows], n[rows]
+        first = np.flatnonzero(np.append(True, values[1:] != values[:-1])[:len(values)])
+        if len(first):
+            yield pa.RecordBatch.from_arrays([
+                pa.array(np.full(len(first), words)), pa.array(values[first].view(np.int64)),
+                pa.array(np.add.reduceat(n, first))], ["words", "value", "n"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: tuple[list, list] = ([], [])
         for batch in batches:
-            found: tuple[list, list] = ([], [])
-            for part in text_slices(batch.column(0), 4 << 20):
+            for part in text_slices(batch.column(0), 2 << 20):
                 found[0].append(_runs(strings(part, order)[0]))
                 found[1].append(_runs(hash_runs(part.data, word_starts(part)[0], LOWER_WORD_CODES)))
-            for words, parts in enumerate(found):
-                if parts:
-                    values, n = (np.concatenate(x) for x in zip(*parts))
-                    rows = np.argsort(values)
-                    values, n = values[rows], n[rows]
-                    first = np.flatnonzero(np.append(True, values[1:] != values[:-1])[:len(values)])
-                    if len(first):
-                        yield pa.RecordBatch.from_arrays([
-                            pa.array(np.full(len(first), bool(words))), pa.array(values[first].view(np.int64)),
-                            pa.array(np.add.reduceat(n, first))], ["words", "value", "n"])
+                for words, parts in enumerate(found):
+                    if sum(len(x[0]) for x in parts) > 2_000_000:  # keeps the task's memory small
+                        yield from merged(parts, bool(words))
+        for words, parts in enumerate(found):
+            if parts:
+                yield from merged(parts, bool(words))
 
     spark = df.sparkSession
     counts = write_table(df.select(F.col(text).cast("string")).mapInArrow(run, "words boolean, value long, n long")
