@@ -94,15 +94,16 @@ def _longest_rise(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
 def find(words: np.ndarray, template: np.ndarray, coverage: float) -> Iterator[tuple[int, int, float]]:
     """First word, word after the last, and coverage for each notice in the words of one text."""
     needed = int(np.ceil(coverage * len(template)))
-    reach = min(2 * len(template), len(words))
-    if reach < needed:
+    reach = 2 * len(template)
+    if len(words) < needed:
         return
     shared = np.append(0, np.cumsum(np.isin(words, template)))
-    starts = np.flatnonzero(shared[reach:] - shared[:-reach] >= needed)
+    ends = np.minimum(np.arange(len(words)) + reach, len(words))
+    # A stretch starts with a word of the template and holds enough of them.
+    starts = np.flatnonzero((shared[ends] - shared[:-1] >= needed) & (np.diff(shared) > 0))
     after, known = 0, template.tolist()
     for start in starts.tolist():
-        # A stretch starts with a word of the template; stretches that begin within a notice are done.
-        if start < after or (shared[start + 1] == shared[start] and start + reach < len(words)):
+        if start < after:  # within the notice before
             continue
         pairs = align(words[start:start + reach + len(template)].tolist(), known)
         if len(pairs) >= needed:
