@@ -32,8 +32,15 @@ def _count(df: DataFrame, name: str = "affected") -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias(name))
 
 
-def insert_rows(target: DataFrame, rows: DataFrame) -> Change:
-    """Append rows bound by column name; fields the rows omit become NULL."""
+def insert_rows(target: DataFrame, rows: DataFrame, add_fields: bool = False) -> Change:
+    """Append rows bound by column name; fields the rows omit become NULL.
+
+    Fields that the target lacks raise an error, or become new columns with ``add_fields``.
+    """
+    unknown = [c for c in rows.columns if c not in target.columns]
+    if unknown and not add_fields:
+        raise ValueError(f"the target has no field {', '.join(unknown)}")
+    target = target.withColumns({c: F.lit(None).cast(rows.schema[c].dataType) for c in unknown})
     aligned = rows.unionByName(target.limit(0), allowMissingColumns=True) \
         .select(*[F.col(f"`{c}`").cast(target.schema[c].dataType).alias(c) for c in target.columns])
     return Change(target.unionByName(aligned), _count(rows))

@@ -155,15 +155,18 @@ def assert_insertable(batch: DataFrame, key: Sequence[str], target: DataFrame |
         raise KeyViolation(f"batch key ({', '.join(key)}) already exists in the target")
 
 
-def cluster_by_column(df: DataFrame, column: str, path: str, files: int | None = None) -> DataFrame:
-    """Rewrite a table range-partitioned and sorted by ``column``.
+def cluster_by_column(df: DataFrame, column: str, path: str, files: int | None = None,
+                      then: str | None = None) -> DataFrame:
+    """Rewrite a table range-partitioned and sorted by ``column``, and by ``then`` within its values.
+
+    With ``then``, rows of one frequent value are spread over several files.
 
     Each output file then covers a narrow range of ``column``, so Parquet min/max statistics let a
     filter on it skip most files and row groups. Contents are unchanged; NULLs sort first.
     """
     parts = [files] if files else []
-    laid_out = df.repartitionByRange(*parts, F.col(column).asc_nulls_first()) \
-        .sortWithinPartitions(F.col(column).asc_nulls_first())
+    order = [F.col(c).asc_nulls_first() for c in (column, then) if c]
+    laid_out = df.repartitionByRange(*parts, *order).sortWithinPartitions(*order)
     laid_out.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 

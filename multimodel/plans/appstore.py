@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from multimodel.operators.changes import delete_cascade, insert_rows, update_where
-from multimodel.operators.integrity import assert_insertable, audit_foreign_key, cluster_by_column
+from multimodel.operators.integrity import (assert_insertable, audit_foreign_key, cluster_by_column,
+                                            conform_schema)
 from multimodel.operators.nested import nest_children, sorted_structs
 from multimodel.operators.relational import table_counts, top_k
 from multimodel.session import new_location
@@ -202,7 +203,7 @@ def apps_cluster_by_rating(spark: SparkSession, data_dir: str, out_dir: str | No
     Parquet statistics.
     """
     out = _out(spark, out_dir, "apps_by_rating")
-    return cluster_by_column(read_table(spark, data_dir, "apps"), "rating", f"{out}/apps", files)
+    return cluster_by_column(read_table(spark, data_dir, "apps"), "rating", f"{out}/apps", files, then="id")
 
 
 APPS_CLUSTER_BY_RATING_SQL = "SELECT * FROM apps"
@@ -273,3 +274,36 @@ SELECT a.id, a.title, CAST(coalesce(p.plans, 0) AS BIGINT) AS plans, p.min_price
        coalesce(p.has_free, false) AS has_free
 FROM (SELECT DISTINCT id, title FROM apps) a LEFT JOIN p ON p.app_id = a.id
 """
+
+
+def app_category_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every category assignment with its category's title, NULL for an unknown category."""
+    titles = read_table(spark, data_dir, "categories").select(F.col("id").alias("category_id"), "title")
+    return read_table(spark, data_dir, "app_categories").join(titles, "category_id", "left") \
+        .select("app_id", "category_id", "title")
+
+
+APP_CATEGORY_TITLES_SQL = """
+SELECT a.app_id, a.category_id, c.title
+FROM app_categories a LEFT JOIN categories c ON c.id = a.category_id
+"""
+
+
+def repair_apps_schema(loaded: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Restore names and types of an apps table that was loaded as eight text columns.
+
+    A missing number reads ``nan``, and whole numbers may end in ``.0``. Writes the repaired table,
+    and rows with a value that doesn't fit together with the names of those columns. Returns the
+    repaired table.
+    """
+    out = _out(loaded.sparkSession, out_dir, "apps_schema_repair")
+    names = [part.split()[0] for part in SCHEMAS["apps"].split(", ")]
+    named = loaded.toDF(*names).withColumns({
+        "rating": F.nullif("rating", F.lit("nan")),
+        "reviews_count": F.regexp_replace(F.nullif("reviews_count", F.lit("nan")), r"\.0+$", "")})
+    checked = conform_schema(named, SCHEMAS["apps"])
+    stored = write_tables({f"{out}/apps": checked.rows, f"{out}/rejected": checked.rejects})
+    return stored[f"{out}/apps"]
+
+
+APPS_SCHEMA_REPAIR_SQL = "SELECT * FROM apps"

@@ -31,7 +31,7 @@ from multimodel.session import new_location
 from multimodel.sources.files import import_by_position, load_csv_jagged, load_csv_typed
 from multimodel.sources.sinks import (TableVersions, write_json_lines, write_run_snapshot,
                                       write_table, write_tables)
-from multimodel.sources.tables import COLLEGE_RAW_TABLES, SCHEMAS, read_table
+from multimodel.sources.tables import COLLEGE_RAW_TABLES, SCHEMAS, read_table, scan_query
 
 # Late enrolments: lines loaded after this time form the batch of ``takes_checked_insert``.
 LATE_CUTOFF = "2021-05-31 23:59:59"
@@ -94,10 +94,12 @@ def instructor_parents(instructor_raw: DataFrame) -> DataFrame:
 
 def latest_class_info(class_raw: DataFrame) -> DataFrame:
     """``(cno, cname, credits)`` from each course's most recently loaded line (ties: least name,
-    then credits, NULLs last)."""
-    return first_per_key(class_raw, ["cno"],
+    then credits, NULLs last). Lines are first combined to one per distinct record, so that only
+    those meet by course."""
+    records = class_raw.groupBy("cno", "cname", "credits").agg(F.max("loaded_at").alias("loaded_at"))
+    return first_per_key(records, ["cno"],
                          [("loaded_at", "desc"), ("cname", "asc_nulls_last"),
-                          ("credits", "asc_nulls_last")], ["cname", "credits"], narrow=True)
+                          ("credits", "asc_nulls_last")], ["cname", "credits"])
 
 
 # ---------------------------------------------------------------------------------------------
@@ -455,10 +457,9 @@ def takes_checked_insert(spark: SparkSession, data_dir: str, out_dir: str | None
     class_raw = read_table(spark, data_dir, "class_raw")
     checked = checked_late_enrolments(read_table(spark, data_dir, "student_raw"), class_raw, cutoff)
     verdicts = write_table(checked.checked, f"{out}/verdicts")
-    existing = class_raw.where((F.col("loaded_at") <= F.lit(cutoff).cast("timestamp_ntz"))
-                               & F.col("sid").isNotNull()).select("sid", "cno", "grade")
+    existing = current_takes(class_raw.where(F.col("loaded_at") <= F.lit(cutoff).cast("timestamp_ntz")))
     TableVersions(spark, f"{out}/tables").commit({
-        "Takes": existing.unionByName(verdicts.where("accepted").select("sid", "cno", "grade")),
+        "Takes": existing.select("sid", "cno", "grade").unionByName(verdicts.where("accepted").select("sid", "cno", "grade")),
         "Takes_rejected": verdicts.where("NOT accepted"),
     })
     return verdicts
@@ -875,3 +876,22 @@ SELECT 'run-0001' AS run_id, 'takes' AS stage, count(*) AS rows FROM class_raw W
 UNION ALL SELECT 'run-0001', 'class_groups', count(DISTINCT cno) FROM class_raw
 UNION ALL SELECT 'run-0001', 'class_unique', count(DISTINCT cno) FROM class_raw
 """
+
+
+WITHDRAWALS_PER_COURSE_SQL = """
+SELECT cno, COUNT(DISTINCT sid) AS students,
+       COUNT(DISTINCT CASE WHEN grade = 'W' THEN sid END) AS withdrawn
+FROM class_raw GROUP BY cno
+"""
+
+
+def course_withdrawals_by_query(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                                sql: str = WITHDRAWALS_PER_COURSE_SQL) -> DataFrame:
+    """Run an analyst's query over the stored college tables and keep its result as a table.
+
+    The text is put in brackets as a subquery, where only a reading query can stand; anything else
+    is refused before it runs.
+    """
+    query = f"SELECT * FROM (\n{sql.strip().rstrip(';')}\n)"
+    result = scan_query(spark, data_dir, query, COLLEGE_RAW_TABLES)
+    return write_table(result, f"{_out(spark, out_dir, 'course_withdrawals_by_query')}/result")

@@ -417,3 +417,62 @@ def movie_cast_documents(spark: SparkSession, data_dir: str, out_dir: str | None
     out = _out(spark, out_dir, "movie_documents")
     nodes, edges = _pattern(spark, data_dir)
     return write_table(movie_document_table(nodes, edges), f"{out}/movies")
+
+
+def _named_like_seed(spark: SparkSession, data_dir: str, person: str) -> DataFrame:
+    """The nodes labelled Person as ``person_id`` and ``name``, and whether they bear the name of ``person``."""
+    nodes = _nodes(spark, data_dir)
+    name = nodes.where(F.col("id") == person).select("name").limit(1).scalar()
+    return nodes.where(has_label("Person")).select(
+        F.col("id").alias("person_id"), F.col("name").alias("person_name"),
+        F.coalesce(F.col("name") == name, F.lit(False)).alias("seed"))
+
+
+def coactor_counts(spark: SparkSession, data_dir: str, person: str = SEED) -> DataFrame:
+    """How many movies and pairs of roles tie each actor to people named like ``person``.
+
+    The seeds' edges are counted per movie first, so that the work follows the number of edges,
+    not the number of pairs in a cast. An edge makes no pair with itself.
+    """
+    people = _named_like_seed(spark, data_dir, person)
+    nodes = _nodes(spark, data_dir).select(F.col("id").alias("dst"))
+    acted = (read_table(spark, data_dir, "movie_edges").where("type = 'ACTED_IN'")
+             .join(people, F.col("src") == F.col("person_id")).join(nodes, "dst", "left_semi"))
+    casts = acted.where("seed").groupBy("dst").agg(F.count("*").alias("seeds"))
+    return (acted.join(casts, "dst").withColumn("pairs", F.col("seeds") - F.col("seed").cast("long"))
+            .where("pairs > 0").groupBy(F.col("person_id").alias("coactor_id"), F.col("person_name").alias("coactor"))
+            .agg(F.countDistinct("dst").alias("movies"), F.sum("pairs").alias("links")))
+
+
+COACTOR_COUNTS_SQL = """
+WITH acted AS (
+  SELECT e.edge_id, e.dst, p.id, p.name FROM movie_edges e JOIN movie_nodes p ON p.id = e.src
+  JOIN movie_nodes m ON m.id = e.dst WHERE e.type = 'ACTED_IN' AND list_contains(p.labels, 'Person'))
+SELECT b.id AS coactor_id, any_value(b.name) AS coactor, count(DISTINCT b.dst) AS movies, count(*) AS links
+FROM acted a JOIN acted b ON a.dst = b.dst AND a.edge_id <> b.edge_id
+WHERE a.name = (SELECT name FROM movie_nodes WHERE id = 'p0') GROUP BY b.id
+"""
+
+
+def movie_credits_publish(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish movies and their credits as two flat tables of one version; returns the credits.
+
+    A cast of any size is rows, never one array.
+    """
+    nodes = _nodes(spark, data_dir)
+    movies = nodes.where(has_label("Movie"))
+    credits = (read_table(spark, data_dir, "movie_edges")
+               .join(movies.select(F.col("id").alias("dst")), "dst", "left_semi")
+               .join(nodes.select(F.col("id").alias("src"), "name"), "src")
+               .select(F.col("dst").alias("movie_id"), "edge_id", F.col("src").alias("person_id"), "name",
+                       "type", "roles"))
+    versions = TableVersions(spark, _out(spark, out_dir, "movie_credits_publish"))
+    version = versions.commit({"movies": movies.select("id", "title", "released"), "credits": credits})
+    return versions.read("credits", version)
+
+
+MOVIE_CREDITS_PUBLISH_SQL = """
+SELECT m.id AS movie_id, e.edge_id, p.id AS person_id, p.name, e.type, e.roles
+FROM movie_edges e JOIN movie_nodes m ON m.id = e.dst AND list_contains(m.labels, 'Movie')
+JOIN movie_nodes p ON p.id = e.src
+"""

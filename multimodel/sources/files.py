@@ -8,7 +8,8 @@
 - ``load_json_array``: one row per object of JSON array files.
 - ``import_by_position``: append rows to a table by column position, as a database import does.
 
-Quoting follows RFC 4180: a quoted value doubles its inner quotes.
+Quoting follows RFC 4180: a quoted value doubles its inner quotes. An empty field is NULL, and a
+quoted empty one is an empty text.
 """
 
 from __future__ import annotations
@@ -20,12 +21,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CSV_OPTIONS = {"quote": '"', "escape": '"', "nullValue": "", "sep": ",",
+CSV_OPTIONS = {"quote": '"', "escape": '"', "nullValue": "\u0000", "sep": ",",
                "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 # A quoted CSV value, with doubled quotes inside; used to count fields without splitting on the
-# commas that quoted values contain.
-QUOTED_VALUE = r'"(?:[^"]|"")*"'
+# commas that quoted values contain. A quote opens a value only at the start of a field. Nothing
+# is tried twice, so that values of any length can be read.
+QUOTED_VALUE = r'(^|,)"[^"]*+(?:""[^"]*+)*+"'
 
 
 def _as_struct(schema: T.StructType | str) -> T.StructType:
@@ -47,9 +49,11 @@ def load_csv_inferred(spark: SparkSession, path: str, header: bool = True) -> Da
 
 def load_csv_typed(spark: SparkSession, path: str, schema: T.StructType | str,
                    header: bool = True) -> DataFrame:
-    """Read CSV with a declared schema and fail on any malformed line."""
+    """Read CSV with a declared schema and fail on any malformed line, or on a header that names
+    other columns or another order."""
     return (spark.read.schema(_as_struct(schema)).options(**CSV_OPTIONS)
-            .option("header", header).option("mode", "FAILFAST").csv(path))
+            .option("header", header).option("enforceSchema", not header)
+            .option("mode", "FAILFAST").csv(path))
 
 
 @dataclass
@@ -75,7 +79,7 @@ def load_csv_jagged(spark: SparkSession, path: str, schema: T.StructType | str)
         F.col("value").alias("raw"),
         F.from_csv("value", text_schema.simpleString(), {**CSV_OPTIONS, "mode": "PERMISSIVE"})
         .alias("t"),
-        F.size(F.split(F.regexp_replace("value", QUOTED_VALUE, "q"), ",", -1)).alias("n_fields"),
+        F.size(F.split(F.regexp_replace("value", QUOTED_VALUE, "$1q"), ",", -1)).alias("n_fields"),
     )
     typed = [F.col(f"t.{f.name}").try_cast(f.dataType).alias(f.name) for f in target.fields]
     misfit = [F.col(f"t.{f.name}").isNotNull() & F.col(f"t.{f.name}").try_cast(f.dataType).isNull()

@@ -66,6 +66,9 @@ class MergeOnReadTable:
     writes a new one. Batch ids are consecutive and bases fall every ``compact_every`` batches, so
     a batch finds the markers it needs from its own id and never lists the log, whose size grows
     with the stream's age.
+
+    A table keeps the ``compact_every`` that it began with, stored beside its log: blocks and bases
+    lie where that number puts them, so a later value of the argument must not move them.
     """
 
     MARKER_SCHEMA = "kind string, batch bigint, path string"
@@ -77,6 +80,26 @@ class MergeOnReadTable:
         self.prepare = prepare
         self.combine = combine
         self.compact_every = compact_every
+        self._kept_layout = False
+
+    def _layout(self) -> int:
+        """The number of batches per block of this table, as stored with its first batch."""
+        if not self._kept_layout:
+            try:
+                stored = (self.spark.read.schema("compact_every int").json(f"{self.root}/_layout")
+                          .agg(F.min("compact_every")).first()[0])
+            except AnalysisException:  # no batch has been written yet
+                stored = None
+            if stored is not None:
+                self.compact_every, self._kept_layout = stored, True
+        return self.compact_every
+
+    def _keep_layout(self) -> None:
+        self._layout()
+        if not self._kept_layout:
+            self.spark.createDataFrame([(self.compact_every,)], "compact_every int") \
+                .coalesce(1).write.mode("append").json(f"{self.root}/_layout")
+            self._kept_layout = True
 
     def _new_path(self, kind: str, batch_id: int) -> str:
         return f"{self.root}/{kind}/b={batch_id:020d}-{uuid.uuid4().hex[:12]}"
@@ -120,7 +143,7 @@ class MergeOnReadTable:
         The newest base at or below ``upto``, then one merged delta per full block of
         ``compact_every`` batches after it, then the single-batch deltas after the last block.
         """
-        n = self.compact_every
+        n = self._layout()
         base = (upto + 1) // (n * n) * (n * n) - 1
         base_path = None
         while base >= 0 and base_path is None:
@@ -159,6 +182,7 @@ class MergeOnReadTable:
         (cost follows the block's rows); every ``compact_every`` blocks the whole table is
         rewritten as a new base.
         """
+        self._keep_layout()
         n = self.compact_every
         if batch_id not in self._paths("delta", [batch_id]):
             path = self._new_path("deltas", batch_id)

@@ -11,6 +11,7 @@ from multimodel.plans import appstore as a
 from multimodel.plans import museum as m
 
 ORACLE_CASES = [
+    (a.app_category_titles, a.APP_CATEGORY_TITLES_SQL, False),
     (m.artist_artwork_counts, m.ARTIST_ARTWORK_COUNTS_SQL, False),
     (a.app_pricing_summary, a.APP_PRICING_SUMMARY_SQL, False),
     (a.app_store_load, a.APP_STORE_LOAD_SQL, True),

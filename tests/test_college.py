@@ -91,3 +91,21 @@ def test_upsert_into_collection_is_idempotent(spark, odd, tmp_path):
     from oracle import spark_rows
     assert spark_rows(first) == spark_rows(again)
     assert_same(again, odd, c.STUDENT_UPSERT_LATEST_SQL)
+
+
+def test_checked_insert_writes_one_row_per_key(spark, odd, out_dir):
+    from multimodel.plans import college
+    from multimodel.sources.sinks import TableVersions
+    college.takes_checked_insert(spark, odd, out_dir=out_dir)
+    takes = TableVersions(spark, f"{out_dir}/tables").read("Takes")
+    assert takes.count() > 0
+    assert takes.groupBy("sid", "cno").count().where("count > 1").isEmpty()
+
+
+def test_query_job_runs_reading_queries_only(spark, odd, out_dir):
+    from multimodel.plans import college
+    assert_same(college.course_withdrawals_by_query(spark, odd, out_dir=out_dir), odd,
+                college.WITHDRAWALS_PER_COURSE_SQL)
+    with pytest.raises(Exception):
+        college.course_withdrawals_by_query(spark, odd, out_dir=out_dir + "2", sql="DROP VIEW class_raw")
+    assert spark.catalog.tableExists("class_raw")

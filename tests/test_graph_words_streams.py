@@ -287,6 +287,22 @@ def test_latest_stream_with_compaction_and_replay(spark, odd, tmp_path):
     assert_same(again, odd, STUDENT_UPSERT_LATEST_SQL)
 
 
+def test_stream_table_keeps_its_layout_when_compaction_changes(spark, odd, tmp_path):
+    source, held = tmp_path / "src", tmp_path / "held"
+    spark.read.parquet(f"{odd}/class_raw.parquet").repartition(9).write.parquet(str(source / "class_raw.parquet"))
+    held.mkdir()
+    files = sorted(p for p in (source / "class_raw.parquet").iterdir() if p.suffix == ".parquet")
+    for p in files[5:]:
+        p.rename(held / p.name)
+    out = str(tmp_path / "out")
+    s.course_enrolment_counts_stream(spark, str(source), out_dir=out, max_files_per_trigger=1, compact_every=2)
+    for p in held.iterdir():
+        p.rename(source / "class_raw.parquet" / p.name)
+    result = s.course_enrolment_counts_stream(spark, str(source), out_dir=out, max_files_per_trigger=1,
+                                              compact_every=4)
+    assert_same(result, odd, s.COURSE_ENROLMENT_COUNTS_STREAM_SQL)
+
+
 def _shortest_brute(adj, source, target):
     """Least (node_ids, edge_ids) among all fewest-edge paths, by enumerating shortest paths."""
     dist = _bfs(adj, source)

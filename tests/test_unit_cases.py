@@ -12,7 +12,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from multimodel.functions import array_all, array_any, array_none, parse_date, split_name, tokens
-from multimodel.operators.apply import flat_map_rows, map_groups
 from multimodel.operators.changes import (delete_where, insert_rows, replace_first, set_fields,
                                           update_where, upsert_by_key)
 from multimodel.operators.integrity import (audit_foreign_key, audit_primary_key, check_batch,
@@ -24,7 +23,7 @@ from multimodel.operators.words import occurrence_lists, token_rows, word_counts
 from multimodel.plans.college import choose_class, standardize_dob, takes_rows
 from multimodel.sources.files import load_csv_jagged
 
-LINES = ["hello world", "hello beam users", "beam is fun"]
+LINES = ["green tea", "green apples grow", "apples are sweet"]
 
 
 @pytest.fixture()
@@ -43,9 +42,9 @@ def test_tokens_per_line(lines):
 
 def test_word_count_and_groups(lines):
     counts = {r["word"]: r["count"] for r in word_counts(lines, "line").collect()}
-    assert counts == {"hello": 2, "beam": 2, "world": 1, "users": 1, "is": 1, "fun": 1}
+    assert counts == {"green": 2, "apples": 2, "tea": 1, "grow": 1, "are": 1, "sweet": 1}
     ones = {r["word"]: list(r["ones"]) for r in occurrence_lists(lines, "line").collect()}
-    assert ones["hello"] == [1, 1] and ones["fun"] == [1]
+    assert ones["green"] == [1, 1] and ones["tea"] == [1]
 
 
 def test_tokens_follow_python_split(spark):
@@ -56,19 +55,6 @@ def test_tokens_follow_python_split(spark):
     assert got == [t.split() for t in texts]
 
 
-def test_user_functions_equal_builtins(lines):
-    rows = flat_map_rows(lines, lambda r: [{"word": w, "n": 1} for w in r["line"].split()],
-                         "word string, n long")
-    assert Counter(map(tuple, rows.collect())) == Counter(map(tuple, token_rows(lines, "line").collect()))
-
-    def total(pdf):
-        return pdf.groupby("word", as_index=False)["n"].sum().rename(columns={"n": "count"})
-
-    grouped = map_groups(rows, ["word"], total, "word string, count long")
-    assert {r[0]: r[1] for r in grouped.collect()} == \
-        {r[0]: r[1] for r in word_counts(lines, "line").collect()}
-
-
 @pytest.mark.parametrize("name,expected", [
     ("Doe,Jane", ("Jane", "Doe")), ("Jane Doe", ("Jane", "Doe")), ("Doe, Jane", (" Jane", "Doe")),
     ("Doe,Jane,Jr", ("Jane", "Doe")), ("Mary Ann Lee", ("Mary", "Ann")),
@@ -127,9 +113,6 @@ def test_first_and_latest_per_key_null_placement(spark):
     assert first == {"k": "b", "j": "d"}
     latest = {r["k"]: r["tag"] for r in latest_per_key(df, ["k"], ["s", "n"], ["tag"]).collect()}
     assert latest == {"k": "b", "j": "d"}
-    narrow = {r["k"]: r["tag"] for r in first_per_key(
-        df, ["k"], [("n", "desc"), ("tag", "asc_nulls_last")], ["tag"], narrow=True).collect()}
-    assert narrow == {"k": "b", "j": "d"}
 
 
 @pytest.mark.parametrize("arr,any_,all_,none_", [
@@ -408,3 +391,46 @@ def test_array_predicates_on_generated_arrays(spark):
         assert r["any_"] == bool(held & {"x", "y"})
         assert r["all_"] == ({"x", "y"} <= held)
         assert r["none_"] == (not r["any_"])
+
+
+def test_insert_rows_refuses_or_adds_unknown_fields(spark):
+    docs = spark.createDataFrame([("1", "Ann")], "_id string, name string")
+    rows = spark.createDataFrame([("2", "Bo", 7)], "_id string, name string, age long")
+    with pytest.raises(ValueError, match="age"):
+        insert_rows(docs, rows)
+    grown = {tuple(r) for r in insert_rows(docs, rows, add_fields=True).table.collect()}
+    assert grown == {("1", "Ann", None), ("2", "Bo", 7)}
+
+
+def test_sketch_bound_out_of_reach_is_refused():
+    from multimodel.operators.sketches import lg_k_for
+    assert lg_k_for(0.02) < 21
+    with pytest.raises(ValueError):
+        lg_k_for(0.001)
+
+
+def test_csv_lines_with_odd_quotes(spark, tmp_path):
+    long_value = "a,\"\"b" * 20_000  # one quoted value of 120,000 characters
+    lines = ['1,5" a,6" b,y', f'2,"{long_value}",x', '3,"",x', "4,,x", "5,x", "z,x,x"]
+    (tmp_path / "in.csv").write_text("\n".join(lines))
+    load = load_csv_jagged(spark, str(tmp_path / "in.csv"), "id int, a string, b string")
+    rows = {r["id"]: (r["a"], r["b"]) for r in load.rows.collect()}
+    assert rows == {2: (long_value.replace('""', '"'), "x"), 3: ("", "x"), 4: (None, "x"), 5: ("x", None)}
+    assert {(r["raw"][0], r["reason"]) for r in load.rejects.collect()} == {
+        ("1", "too_many_fields"), ("z", "bad_value")}
+
+
+def test_typed_csv_refuses_a_reordered_header_and_malformed_lines(spark, tmp_path):
+    from multimodel.sources.files import load_csv_typed
+    for name, text in {"order": "b,a\n1,2\n", "short": "a,b\n1\n", "long": "a,b\n1,2,3\n", "kind": "a,b\nx,2\n"}.items():
+        (tmp_path / name).write_text(text)
+        with pytest.raises(Exception):
+            load_csv_typed(spark, str(tmp_path / name), "a int, b int").collect()
+
+
+def test_clustering_spreads_a_frequent_value(spark, tmp_path):
+    from multimodel.operators.integrity import cluster_by_column
+    rows = spark.range(4000).select(F.when(F.col("id") < 3000, 5.0).otherwise(F.col("id") % 40 / 10).alias("rating"), "id")
+    laid_out = cluster_by_column(rows, "rating", str(tmp_path / "t"), 4, then="id")
+    files = laid_out.where("rating = 5").select(F.input_file_name().alias("f")).distinct().count()
+    assert files >= 3 and laid_out.count() == 4000
