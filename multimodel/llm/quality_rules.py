@@ -5,7 +5,7 @@ for good or for bad, or abstains where its measure says little. Expectation-maxi
 documents estimates how often each rule is right, without labels, and a document is kept when the
 posterior probability that it is good reaches a threshold.
 
-The model sees only how often each combination of votes occurs, at most ``3 ** len(RULES)`` rows,
+The model sees only how often each combination of votes occurs, at most three to the power of the number of rules,
 so that the driver's share of the work does not grow with the corpus.
 """
 
