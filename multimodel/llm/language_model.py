@@ -5,10 +5,9 @@ knows. Where the byte was never seen there, it pays for an escape and tries the
 leaving out the bytes that the longer one has ruled out. Each distinct byte of a context yields a part
 of its count to the escape. Texts are lower-cased (A-Z) and their words parted by single blanks.
 
-Counts cover all training texts. What every task needs to score texts has a fixed bound: the trie
-keeps its most frequent strings, and the mass of the others raises the escapes. The baseline looks
-its frequent words up in a table of bounded size as well; occurrences of other words are joined with
-the full word counts, so that it is exact.
+The trie is a table with a row per context, which grows with the corpus. Frequent strings and words
+are looked up in tables of bounded size that every task holds; the other occurrences are joined with
+the whole trie and all word counts. Scores are thus the same whatever those bounds are.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from multimodel.llm.texts import (IS_BLANK, LOWER_WORD_CODES, Texts, hash_runs, map_texts, text_slices,
@@ -29,9 +28,8 @@ from multimodel.sources.tables import table_path
 
 #: Bytes of context at most, up to 7.
 ORDER = 5
-#: Strings that the trie keeps at most, of all lengths together.
+#: Strings and words that every task looks up by itself, without a join.
 MOST_STRINGS = 1_000_000
-#: Words of the baseline that every task looks up by itself.
 MOST_WORDS = 500_000
 
 #: The part of a count that each distinct byte of a context yields to the escape.
@@ -160,110 +158,110 @@ class Table:
         return found
 
 
-class Level(NamedTuple):
-    """All strings of one length: a context and the byte after it. Values are decimal logarithms."""
+class Known(NamedTuple):
+    """Decimal logarithms of frequent strings or words."""
 
-    strings: Table
-    alone: np.ndarray  # probability of the byte where no longer context was tried
-    weight: np.ndarray  # count less what it yields
-    contexts: Table
-    escape: np.ndarray  # escape where no longer context was tried
-    shorter_total: np.ndarray  # total of the next shorter context without the bytes of this one
-    shorter_escape: np.ndarray  # escape from there
+    keys: Table
+    logs: np.ndarray  # the last one, of keys that aren't there, is 0
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> Known:
+        """From the columns ``value`` and ``log`` of a bounded number of rows."""
+        found = rows.select("value", "log").toArrow()
+        return cls(Table(found.column("value").to_numpy().view(np.uint64)), np.append(found.column("log").to_numpy(), 0.0))
+
+    def sums(self, keys: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, pa.ListArray]:
+        """The sum of each text's logarithms, and its keys that aren't known."""
+        at = self.keys.find(keys)
+        rest = np.searchsorted(np.flatnonzero(at < 0), bounds)
+        return (np.diff(np.append(0, np.cumsum(self.logs[at]))[bounds]),
+                pa.ListArray.from_arrays(pa.array(rest.astype(np.int32)), pa.array(keys[at < 0].view(np.int64))))
 
 
 class Model(NamedTuple):
     order: int
-    levels: list[Level]
-    unseen: float  # each byte that never occurred
-
-
-def build(order: int, rows: dict[str, np.ndarray]) -> Model:
-    """The trie from its strings: ``size``, ``value``, count ``n`` and the ``total`` of the context."""
-    levels: list[Level] = []
-    shorter: tuple | None = None
-    for k in range(order + 1):
-        own = np.flatnonzero(rows["size"] == k + 1)
-        own = own[np.argsort(rows["value"][own])]
-        value, n, total = rows["value"][own], rows["n"][own].astype(float), rows["total"][own].astype(float)
-        context = value >> np.uint64(8)
-        first = np.flatnonzero(np.append(True, context[1:] != context[:-1])[:len(context)])
-        kinds = np.diff(np.append(first, len(value)))
-        kept = np.add.reduceat(n, first) if len(first) else np.empty(0)
-        total, context = total[first], context[first]
-        rest = total - kept + YIELD * kinds  # what an escape is worth
-        table, contexts = Table(value), Table(context)
-        less, escape = np.zeros(len(first)), np.zeros(len(first))
-        if shorter and len(first):
-            table_, contexts_, n_, total_, rest_ = shorter
-            ruled_out = n_[table_.find(value & np.uint64(2**(8 * k) - 1))]
-            parent = contexts_.find(context & np.uint64(2**(8 * (k - 1)) - 1))
-            less = total_[parent] - np.add.reduceat(ruled_out, first)
-            worth = rest_[parent] - YIELD * kinds
-            less, escape = (np.log10(np.maximum(less, 1e-9)),
-                            np.where(worth > 1e-6, np.log10(np.maximum(worth, 1e-9) / np.maximum(less, 1e-9)), 0))
-        levels.append(Level(table, (np.log10(n - YIELD) - np.repeat(np.log10(total), kinds)).astype(np.float32),
-                            np.log10(n - YIELD).astype(np.float32), contexts,
-                            np.log10(rest / total).astype(np.float32),
-                            less.astype(np.float32), escape.astype(np.float32)))
-        shorter = table, contexts, n, total, rest
-    return Model(order, levels, -float(np.log10(max(1, 256 - len(levels[0].weight)))))
-
-
-def log_probabilities(model: Model, numbers: np.ndarray) -> np.ndarray:
-    """Decimal log probability of the last byte of each string, given the bytes before it."""
-    result = np.zeros(len(numbers))
-    left, above = np.arange(len(numbers)), np.full(len(numbers), -1, np.int32)
-    for k in range(model.order, -1, -1):
-        level = model.levels[k]
-        values = numbers[left] & np.uint64(2**(8 * (k + 1)) - 1)
-        at = level.strings.find(values)
-        tried = above >= 0
-        hit = at >= 0
-        result[left[hit & ~tried]] += level.alone[at[hit & ~tried]]
-        if k < model.order:
-            longer = model.levels[k + 1]
-            both = hit & tried
-            result[left[both]] += level.weight[at[both]] - longer.shorter_total[above[both]]
-            both = ~hit & tried
-            result[left[both]] += longer.shorter_escape[above[both]]
-        left, above, tried = left[~hit], above[~hit], tried[~hit]
-        context = level.contexts.find(values[~hit] >> np.uint64(8))
-        fresh = (context >= 0) & ~tried
-        result[left[fresh]] += level.escape[context[fresh]]
-        above = context
-    result[left] += model.unseen
-    return result
+    trie: DataFrame  # stored: depth, context, followers (count by byte) and their total
+    frequent: Known
 
 
 def train(counts: DataFrame, order: int = ORDER, most: int = MOST_STRINGS) -> Model:
-    """The trie of the most frequent strings of all lengths, from counts of the longest ones."""
-    levels, longer = [], counts.select(F.col("value"), F.col("n"))
-    for size in range(order + 1, 0, -1):
-        if size <= order:
-            mask = F.lit(2**(8 * size) - 1).cast("long")
-            longer = longer.groupBy(F.col("value").bitwiseAND(mask).alias("value")).agg(F.sum("n").alias("n"))
+    """The trie from counts of its longest strings; tasks will look up ``most`` of them by themselves."""
+    trie, strings_ = None, counts.select("value", "n")
+    for depth in range(order, -1, -1):
+        if depth < order:
+            mask = F.lit(2**(8 * (depth + 1)) - 1).cast("long")
+            strings_ = strings_.groupBy(F.col("value").bitwiseAND(mask).alias("value")).agg(F.sum("n").alias("n"))
         # A context is followed by at most 256 different bytes.
-        context = Window.partitionBy(F.shiftrightunsigned("value", 8))
-        levels.append(longer.select(F.lit(size).alias("size"), "value", "n", F.sum("n").over(context).alias("total")))
-    every = levels[0]
-    for level in levels[1:]:
-        every = every.union(level)
-    every = write_table(every, new_location(counts.sparkSession, "language-model-strings"))
-    kept = every.where(F.col("n") >= _least_count(every, most)).toArrow()  # at most ``most`` rows
-    rows = {c: kept.column(c).to_numpy() for c in kept.column_names}
-    return build(order, rows | {"value": rows["value"].astype(np.int64).view(np.uint64)})
+        byte = F.col("value").bitwiseAND(F.lit(255)).cast("int")
+        level = strings_.groupBy(F.shiftrightunsigned("value", 8).alias("context")).agg(
+            F.map_from_entries(F.collect_list(F.struct(byte, "n"))).alias("followers"), F.sum("n").alias("total"))
+        level = level.select(F.lit(depth).alias("depth"), "*")
+        trie = trie.union(level) if trie else level
+    trie = write_table(trie, new_location(counts.sparkSession, "language-model-trie"))
+    frequent = (trie.where(F.col("depth") == order).select("context", "total", F.explode("followers").alias("byte", "n"))
+                .where(F.col("n") >= _least_count(counts, most))  # at most ``most`` rows
+                .select(F.shiftleft("context", 8).bitwiseOR(F.col("byte")).alias("value"),
+                        F.log10((F.col("n") - YIELD) / F.col("total")).alias("log")))
+    return Model(order, trie, Known.of(frequent))
+
+
+def log_probabilities(model: Model, asked: DataFrame) -> DataFrame:
+    """Add ``log``, the decimal log probability of the last byte of each string given those before it.
+
+    ``asked`` has just the column ``value``, a string of ``order + 1`` bytes as a number.
+    """
+    byte = F.col("value").bitwiseAND(F.lit(255)).cast("int")
+    found = asked.select("value", F.lit(0.0).alias("log"), F.lit(False).alias("done"),
+                         F.array().cast("array<int>").alias("ruled_out"))
+    for depth in range(model.order, -1, -1):
+        nodes = model.trie.where(F.col("depth") == depth).drop("depth")
+        if depth < 2:
+            nodes = F.broadcast(nodes)  # at most 256 contexts
+        context = F.shiftrightunsigned("value", 8).bitwiseAND(F.lit(2**(8 * depth) - 1).cast("long"))
+        left = F.col("total") - F.aggregate("ruled_out", F.lit(0).cast("long"), lambda total, b: total + F.coalesce(
+            F.col("followers")[b], F.lit(0)))
+        escape = YIELD * (F.size("followers") - F.size("ruled_out"))
+        found = (found.withColumn("own", context).join(nodes, F.col("own") == F.col("context"), "left")
+                 .select("value", "log", "done", "ruled_out", "followers", F.col("followers")[byte].alias("n"),
+                         left.alias("left"), escape.alias("escape"))
+                 .select("value",
+                         (F.col("log") + F.when(F.col("done") | F.col("followers").isNull(), 0.0)
+                          .when(F.col("n").isNotNull(), F.log10((F.col("n") - YIELD) / F.col("left")))
+                          .when(F.col("escape") > 0, F.log10(F.col("escape") / F.col("left"))).otherwise(0.0)).alias("log"),
+                         (F.col("done") | F.col("n").isNotNull()).alias("done"),
+                         F.coalesce(F.map_keys("followers"), "ruled_out").alias("ruled_out")))
+    # A byte that occurs nowhere shares the last escape with all others of its kind.
+    never = F.log10(F.greatest(F.lit(1), 256 - F.size("ruled_out")))
+    return found.select("value", F.when(F.col("done"), F.col("log")).otherwise(F.col("log") - never).alias("log"))
+
+
+def _rest(scored: DataFrame, column: str) -> DataFrame:
+    """How often each row of ``scored`` holds each of the keys that its task could not look up."""
+    return scored.select("row", F.explode(column).alias("value")).groupBy("row", "value").agg(F.count("*").alias("times"))
+
+
+def _rest_of_scores(scored: DataFrame, model: Model) -> DataFrame:
+    """Per ``row`` the sum ``more`` of the log probabilities of its ``rare_strings``."""
+    rest = _rest(scored, "rare_strings").checkpoint()
+    return (rest.join(log_probabilities(model, rest.select("value").distinct()), "value")
+            .groupBy("row").agg(F.sum(F.col("times") * F.col("log")).alias("more")))
 
 
 def score(df: DataFrame, model: Model, text: str = "text") -> DataFrame:
-    """Replace the column ``text`` by ``score``, the decimal log probability of the whole text."""
-    shared = df.sparkSession.sparkContext.broadcast(model)
-    return map_texts(df, lambda part: [_text_scores(shared.value, part)], "score double", text)
+    """Replace the column ``text`` by ``score``, the decimal log probability of the whole text.
 
-
-def _text_scores(model: Model, texts: Texts) -> np.ndarray:
-    numbers, bounds = strings(texts, model.order)
-    return np.add.reduceat(log_probabilities(model, numbers), bounds[:-1]) if len(texts) else np.empty(0)
+    A null text is an empty one: just its end. A column ``score`` of ``df`` is replaced.
+    """
+    shared, order = df.sparkSession.sparkContext.broadcast(model.frequent), model.order
+    kept = [c for c in df.columns if c.lower() not in (text.lower(), "score")]
+    others = F.struct(F.lit(0).alias("none"), *(F.col(f"`{c}`").alias(f"kept{i}") for i, c in enumerate(kept)))
+    scored = write_table(
+        map_texts(df.select(others.alias("others"), F.col(text).alias("text"), F.monotonically_increasing_id().alias("row")),
+                  lambda part: shared.value.sums(*strings(part, order)), "score double, rare_strings array<long>"),
+        new_location(df.sparkSession, "language-model-scores"))
+    return (scored.join(_rest_of_scores(scored, model), "row", "left")
+            .select(*(F.col(f"others.kept{i}").alias(c) for i, c in enumerate(kept)),
+                    (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score")))
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -281,33 +279,30 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     texts = training.count()
     total = words.agg(F.count("*").alias("kinds"), F.sum("n").alias("n")).first()
     tokens, kinds = (total["n"] or 0) + texts, total["kinds"] + (texts > 0)
+    words = words.withColumn("log", F.log10(F.col("n") + 1))
     least = _least_count(words, MOST_WORDS)
-    frequent = words.where(F.col("n") >= least).toArrow()  # at most ``MOST_WORDS`` rows
     share = np.log10(tokens + kinds + 1)
-    shared = spark.sparkContext.broadcast((
-        train(longest), Table(frequent.column("value").to_numpy().view(np.uint64)),
-        np.append(np.log10(frequent.column("n").to_numpy() + 1.0), 0.0)))
+    model = train(longest)
+    shared = spark.sparkContext.broadcast((model.frequent, Known.of(words.where(F.col("n") >= least))))
+    order = model.order
 
     def scores(part: Texts) -> list:
-        model, known, weights = shared.value
+        frequent, known = shared.value
         starts, bounds = word_starts(part)
-        hashes = hash_runs(part.data, starts, LOWER_WORD_CODES)
-        at = known.find(hashes)
-        rare = np.searchsorted(np.flatnonzero(at < 0), bounds)
-        summed = np.append(0, np.cumsum(weights[at]))[bounds]
+        summed, rare_words = known.sums(hash_runs(part.data, starts, LOWER_WORD_CODES), bounds)
         n = np.diff(bounds) + 1
-        return [n, n - np.diff(rare) - (texts == 0), np.diff(summed) + np.log10(texts + 1) - n * share,
-                _text_scores(model, part),
-                pa.ListArray.from_arrays(pa.array(rare.astype(np.int32)), pa.array(hashes[at < 0].view(np.int64)))]
+        return [n, n - rare_words.value_lengths().to_numpy() - (texts == 0), summed + np.log10(texts + 1) - n * share,
+                rare_words, *frequent.sums(*strings(part, order))]
 
     scored = write_table(
         map_texts(documents.withColumn("row", F.monotonically_increasing_id()), scores,
-                  "n_tokens long, n_known long, base_score double, score double, rare array<long>"),
+                  "n_tokens long, n_known long, base_score double, rare_words array<long>, "
+                  "score double, rare_strings array<long>"),
         new_location(spark, "language-model-scores"))
-    rare = (scored.select("row", F.explode("rare").alias("value"))
-            .join(words.where(F.col("n") < least), "value").groupBy("row")
-            .agg(F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("weight")))
-    return scored.join(rare, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"),
+    rare = (_rest(scored, "rare_words").join(words.where(F.col("n") < least), "value").groupBy("row")
+            .agg(F.sum("times").alias("known"), F.sum(F.col("times") * F.col("log")).alias("weight")))
+    return scored.join(rare, "row", "left").join(_rest_of_scores(scored, model), "row", "left").select(
+        "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("base_score") + F.coalesce("weight", F.lit(0.0))).alias("base_score"), "score")
+        (F.col("base_score") + F.coalesce("weight", F.lit(0.0))).alias("base_score"),
+        (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score"))

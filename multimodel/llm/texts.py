@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 #: Words are runs of anything but these bytes: blank and the five controls from tab to return.
 BLANKS = b" \t\n\x0b\x0c\r"
@@ -135,15 +136,15 @@ def map_texts(df: DataFrame, compute: Callable[[Texts], Iterable], schema: str,
     """Replace the column ``text`` by the columns that ``compute`` returns for each run of texts.
 
     ``compute`` gets whole texts and returns one array per column of ``schema``, with an element
-    per text. The other columns of ``df`` pass through and come first.
+    per text. The other columns of ``df`` pass through and come first, but for those that bear one
+    of the new names.
     """
-    kept = [c for c in df.columns if c != text]
     fields = df.sparkSession.createDataFrame([], schema).schema
+    replaced = {text.lower(), *(name.lower() for name in fields.names)}
+    kept = [c for c in df.columns if c.lower() not in replaced]
     names = [*kept, *fields.names]
     df = df.select(*(F.col(f"`{c}`") for c in kept), F.col(f"`{text}`").cast("string"))
-    out = df.drop(text).schema
-    for field in fields:
-        out = out.add(field)
+    out = StructType([*df.schema[:len(kept)], *fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
