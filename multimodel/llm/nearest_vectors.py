@@ -59,6 +59,18 @@ def kd_leaves(points: np.ndarray, size: int = LEAF) -> list[np.ndarray]:
     return leaves
 
 
+def _candidates(products: np.ndarray, worst: np.ndarray, allowed: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the best ``k`` allowed products of each row that reach its ``worst``, and of all near ties.
+
+    A matrix product rounds equal vectors differently by their places; the margin is far wider than that.
+    """
+    margin = 1e-9 * np.abs(products).max(initial=0)
+    products = np.where(allowed, products, -np.inf)
+    if products.shape[1] > k:
+        worst = np.maximum(worst, np.partition(products, -k, axis=1)[:, -k])
+    return np.nonzero(allowed & (products >= worst[:, None] - margin))
+
+
 def search(queries: np.ndarray, own: np.ndarray, vectors: np.ndarray, ids: np.ndarray,
            k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Query row, vector row and inner product of the best ``k`` found for each query.
@@ -86,9 +98,9 @@ def search(queries: np.ndarray, own: np.ndarray, vectors: np.ndarray, ids: np.nd
         found = [best]
         for leaf in np.unique(path[active, step]):
             rows, of = leaves[leaf], active[path[active, step] == leaf]
-            products = queries[of] @ vectors[rows].T
-            q, v = np.nonzero((products >= worst[of][:, None]) & (own[of][:, None] != ids[rows]))
-            found.append((of[q], rows[v], products[q, v]))
+            q, v = _candidates(queries[of] @ vectors[rows].T, worst[of], own[of][:, None] != ids[rows], k)
+            # Summed in the same order for every pair, so that equal vectors get equal products.
+            found.append((of[q], rows[v], np.einsum("ij,ij->i", queries[of[q]], vectors[rows[v]])))
         query, vector, product = map(np.concatenate, zip(*found))
         first = np.lexsort((vector, -product, query))
         query, vector, product = query[first], vector[first], product[first]
