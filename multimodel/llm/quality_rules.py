@@ -79,7 +79,6 @@ def _share(part: str, whole: str) -> Column:
     return F.col(part) / F.greatest(F.col(whole), F.lit(1))
 
 
-
 def rules() -> dict[str, tuple[Column, float, float]]:
     """Per rule a measure, the value up to which it votes good, and that from which it votes bad."""
     return {
@@ -125,8 +124,11 @@ def fit(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100, strength: f
 
 
 def judge(measured: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """Add ``votes``, ``quality`` (posterior probability of good) and ``accepted`` to measured texts."""
-    voted = votes(measured)
+    """Add ``votes``, ``quality`` (posterior probability of good) and ``accepted`` to measured texts.
+
+    Columns of these names are replaced.
+    """
+    voted = votes(measured.drop("quality"))
     seen = voted.groupBy("votes").count().collect()  # at most three votes per rule
     patterns = np.array([r["votes"] for r in seen], float).reshape(len(seen), len(rules()))
     posterior = fit(patterns, np.array([r["count"] for r in seen], float))

@@ -40,6 +40,8 @@ ANCHOR = 40
 _CODES = byte_codes()
 #: A tuple: two hashes, the document, the first window and their number; it is below zero for known repeats.
 _TUPLE = "anchor long, stretch long, doc_id long, start int, n int"
+#: A name that no column of a user's table is likely to bear.
+_FOUND = "__repeated_spans"
 _PLACE = "doc_id long, start int, n int, repeated boolean"
 
 
@@ -229,7 +231,8 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", **opt
 
     Characters stay whole, so up to three bytes of a repeated one may remain. Other columns stay.
     """
-    spans = repeated_spans(df, key, text, **options).withColumnRenamed("doc_id", key).checkpoint()
+    spans = repeated_spans(df, key, text, **options).select(F.col("doc_id").alias(key), F.col("spans").alias(_FOUND))
+    spans = spans.checkpoint()
     names, at = df.columns, df.columns.index(text)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -241,8 +244,8 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", **opt
             yield pa.RecordBatch.from_arrays(columns, names).filter(
                 pa.array([bool(t) or not s for t, s in zip(left, found)], pa.bool_()))
 
-    joined = join_texts(df, spans, key, "left", F.size("spans") * 2)
-    return joined.select(*names, "spans").mapInArrow(cut, df.schema)
+    joined = join_texts(df, spans, key, "left", F.size(_FOUND) * 2)
+    return joined.select(*(F.col(f"`{c}`") for c in names), _FOUND).mapInArrow(cut, df.schema)
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

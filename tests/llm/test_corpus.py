@@ -125,14 +125,23 @@ def test_pieces_hold_the_tokenizers_own_ids(spark, rows):
         assert ids[i] == tokenizer.encode(text or "", add_special_tokens=False).ids + [1]
 
 
-def test_language_model_is_a_distribution(docs):
-    counts, _ = lm.count(docs, order=3)
-    model = lm.train(counts, 3)
-    for context in (b"abc", b"\n\n\n", b"zzz", b" ab"):
-        number = np.uint64(int.from_bytes(context, "big") << 8)
-        assert (10 ** lm.log_probabilities(model, number + np.arange(256, dtype=np.uint64))).sum() == pytest.approx(1, abs=1e-5)
-    scored = {r["doc_id"]: r["score"] for r in lm.score(docs.drop("score"), model).collect()}
-    assert scored[46] == scored[47] == scored[48] and max(scored.values()) < 0
+def test_language_model_is_a_distribution(spark, docs):
+    model = lm.train(lm.count(docs, order=3)[0], 3)
+    contexts = [int.from_bytes(c, "big") << 8 for c in (b"abc", b"\n\n\n", b"zzz", b" ab")]
+    asked = spark.createDataFrame([(c + b,) for c in contexts for b in range(256)], "value long")
+    sums = lm.log_probabilities(model, asked).groupBy(F.shiftright("value", 8)).agg(F.sum(F.pow(F.lit(10.0), "log")))
+    assert [r[1] for r in sums.collect()] == pytest.approx([1.0] * len(contexts))
+
+
+def test_language_model_scores_do_not_depend_on_what_tasks_hold(docs):
+    training = docs.where("doc_id % 3 > 0")
+    counts = lm.count(training, order=3)[0]
+    found = [{r["doc_id"]: r["score"] for r in lm.score(docs, lm.train(counts, 3, most)).collect()}
+             for most in (0, 50, 1_000_000)]
+    assert found[0] == pytest.approx(found[2]) and found[1] == pytest.approx(found[2])
+    assert found[0][46] == found[0][47] == found[0][48] and max(found[0].values()) < 0
+    untrained = lm.score(docs.where("text = ''"), lm.train(counts.limit(0), 3)).first()
+    assert untrained["score"] == pytest.approx(-np.log10(256)) and untrained["source"] == "s1"
 
 
 def test_classifier_learns_and_scores_odd_texts(spark):
@@ -183,6 +192,32 @@ def test_nearest_vectors_recall(spark):
     assert hits >= 0.9 * 300
 
 
+def test_equal_vectors_come_in_the_order_of_their_ids(spark):
+    vector = np.random.default_rng(1).standard_normal(16).tolist()
+    frame = spark.createDataFrame([(i, vector) for i in range(1200)], "vec_id long, embedding array<double>").repartition(4)
+    found = nearest_vectors.nearest(frame, frame.where("vec_id in (0, 7, 900)"), k=5, block=500).collect()
+    assert {q: [r["vec_id"] for r in sorted(found, key=lambda r: r["rank"]) if r["query_id"] == q] for q in (0, 7, 900)} == {
+        0: [1, 2, 3, 4, 5], 7: [0, 1, 2, 3, 4], 900: [0, 1, 2, 3, 4]}
+    assert len({r["score"] for r in found}) == 1
+
+
+def test_tables_may_hold_the_names_of_results(spark, docs):
+    clashing = docs.where("doc_id < 3").selectExpr(
+        "*", "1 as spans", "2 as n_words", "3 as quality", "4 as votes", "5 as component_id", "6 as size", "7 as copies",
+        "8 as `row`", "9 as target", "10 as sequence_id", "11 as piece", "12 as label", "13 as license")
+    weights = np.zeros(2**quality_classifier.BITS + 1, np.float32)
+    for same in (repeated_passages.remove_repeats, near_duplicates.keep_one, mixing.mix,
+                 lambda df: quality_classifier.keep(df, weights, 0.5)):
+        assert same(clashing).columns == clashing.columns and not same(clashing).isEmpty()
+    scored = quality_classifier.score(clashing, weights)
+    assert scored.columns.count("score") == 1 and scored.first()["score"] == 0.5
+    judged = quality_rules.judge(map_texts(clashing, quality_rules.measure, quality_rules.MEASURES))
+    assert judged.count() == 3 and judged.columns.count("quality") == 1
+    assert licenses.scan(clashing).columns.count("license") == 1
+    pages = clashing.selectExpr("*", "'http://a.b/c' as url", "1 as host", "2 as verdict", "3 as ratio")
+    assert {r["host"] for r in url_filter.judge(pages).collect()} == {"a.b"}
+
+
 def test_license_notices_are_found_in_place(spark):
     notice = licenses.TEMPLATES["MIT"]
     texts = [f"Some words.\n{notice}\nMore words, under the tree.", notice + " " + notice, "the under the license", None, ""]
