@@ -230,9 +230,12 @@ def log_probabilities(model: Model, asked: DataFrame) -> DataFrame:
                           .when(F.col("escape") > 0, F.log10(F.col("escape") / F.col("left"))).otherwise(0.0)).alias("log"),
                          (F.col("done") | F.col("n").isNotNull()).alias("done"),
                          F.coalesce(F.map_keys("followers"), "ruled_out").alias("ruled_out")))
+        if depth == model.order:  # strings that the training texts hold need no shorter contexts
+            found = found.checkpoint()
+            known, found = found.where("done").select("value", "log"), found.where("not done")
     # A byte that occurs nowhere shares the last escape with all others of its kind.
     never = F.log10(F.greatest(F.lit(1), 256 - F.size("ruled_out")))
-    return found.select("value", F.when(F.col("done"), F.col("log")).otherwise(F.col("log") - never).alias("log"))
+    return known.union(found.select("value", F.when(F.col("done"), F.col("log")).otherwise(F.col("log") - never)))
 
 
 def _rest(scored: DataFrame, column: str) -> DataFrame:
