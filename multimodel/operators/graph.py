@@ -19,6 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from multimodel.operators.integrity import assert_primary_key
+from multimodel.session import new_location
+from multimodel.sources.sinks import write_table
+
+#: Edges of one node that lie together; a node with more has its edges in several slices.
+SLICE_EDGES = 100_000
 
 
 @dataclass
@@ -58,12 +63,12 @@ def undirected(edges: DataFrame) -> DataFrame:
 
     Adds ``forward`` (true in the stored direction).
     """
-    fwd = edges.withColumn("forward", F.lit(True))
-    rev = (edges.where(F.col("src") != F.col("dst"))
-           .withColumn("forward", F.lit(False))
-           .withColumn("_s", F.col("dst")).withColumn("dst", F.col("src"))
-           .withColumn("src", F.col("_s")).drop("_s"))
-    return fwd.unionByName(rev.select(*fwd.columns))
+    stored = F.struct("src", "dst", F.lit(True).alias("forward"))
+    turned = F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"), F.lit(False).alias("forward"))
+    ways = F.when(F.col("src") != F.col("dst"), F.array(stored, turned)).otherwise(F.array(stored))
+    others = [c for c in edges.columns if c not in ("src", "dst")]
+    return (edges.select(*others, F.explode(ways).alias("way"))
+            .select(*(f"way.{c}" if c in ("src", "dst") else c for c in edges.columns), "way.forward"))
 
 
 def has_label(label: str, labels: str | Column = "labels") -> Column:
@@ -95,10 +100,38 @@ def detach_delete(nodes: DataFrame, edges: DataFrame, cond: Column) -> tuple[Dat
     return kept_nodes, kept_edges
 
 
+def _sliced(both: DataFrame) -> DataFrame:
+    """Add ``slice``, the slice of ``src`` that an edge lies in, and ``slices``, how many ``dst`` has.
+
+    A node has one slice for every ``SLICE_EDGES`` edges begun, so the edges of a hub lie in many
+    partitions. ``both`` holds every edge in both directions. Checkpointing keeps the partitioning,
+    so each round's join with the frontier shuffles only the frontier, never the edges.
+    """
+    # Reading the counts back as a table lets Spark split a hub's edges in the joins below.
+    counts = write_table(
+        both.groupBy("src").agg(F.ceil(F.count(F.lit(1)) / SLICE_EDGES).cast("int").alias("slices")),
+        new_location(both.sparkSession, "graph-slices"))
+    return (both.join(counts.withColumnRenamed("slices", "own"), "src")
+            .join(counts.withColumnRenamed("src", "dst"), "dst")
+            .select(*both.columns, "slices",
+                    F.pmod(F.xxhash64(*both.columns), F.col("own")).cast("int").alias("slice"))
+            .repartition("src", "slice"))
+
+
 def _adjacency(edges: DataFrame) -> DataFrame:
-    """Edges both ways, hash-partitioned by ``src``. Checkpointing keeps that partitioning, so
-    each round's join with the frontier shuffles only the frontier, never the adjacency."""
-    return undirected(edges).select("src", "dst", "edge_id").repartition("src")
+    """Edges both ways with their ids, in slices."""
+    return _sliced(undirected(edges).select("src", "dst", "edge_id"))
+
+
+def _slices_of(adj: DataFrame, node: str) -> int:
+    return (adj.where(F.col("src") == node).agg(F.max("slice")).first()[0] or 0) + 1
+
+
+def _follow(frontier: DataFrame, adj: DataFrame) -> DataFrame:
+    """Rows ``f`` of the frontier (``id``, ``slices``, ...) with each of their edges ``a``."""
+    asked = frontier.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+    return asked.alias("f").join(adj.alias("a"), (F.col("f.id") == F.col("a.src"))
+                                 & (F.col("f.slice") == F.col("a.slice")))
 
 
 def _union(pieces: list[DataFrame]) -> DataFrame:
@@ -134,20 +167,28 @@ def bfs_distances(edges: DataFrame, seed: str, max_hops: int | None = None) -> D
 
     The seed has hops 0. Stops on an empty frontier or after ``max_hops`` rounds.
     """
-    spark = edges.sparkSession
-    adj = _cut(_adjacency(edges))
-    visited = [_cut(spark.createDataFrame([(seed, 0)], "id string, hops int").repartition("id"))]
-    frontier = visited[0].select("id")
+    return _distances(_cut(_adjacency(edges)), seed, max_hops)
+
+
+def _distances(adj: DataFrame, seed: str, max_hops: int | None = None,
+               until: str | None = None) -> DataFrame:
+    """Distances from ``seed`` over stored slices; also stops once ``until`` is reached."""
+    start = adj.sparkSession.createDataFrame([(seed, _slices_of(adj, seed), 0)],
+                                             "id string, slices int, hops int")
+    frontier = _cut(start.repartition("id"))
+    visited = [frontier.select("id", "hops")]
     hop = 0
     while max_hops is None or hop < max_hops:
         hop += 1
-        reached = (frontier.join(adj, frontier["id"] == adj["src"])
-                   .select(F.col("dst").alias("id")).distinct()
+        reached = (_follow(frontier, adj).select(F.col("a.dst").alias("id"), "a.slices")
+                   .groupBy("id").agg(F.max("slices").alias("slices"))
                    .join(_union(visited).select("id"), "id", "left_anti"))
         frontier = _cut(reached)
         if frontier.isEmpty():
             break
-        visited = _grow(visited, frontier.withColumn("hops", F.lit(hop)))
+        visited = _grow(visited, frontier.select("id", F.lit(hop).alias("hops")))
+        if until is not None and not frontier.where(F.col("id") == until).isEmpty():
+            break
     return _union(visited)
 
 
@@ -164,18 +205,18 @@ def reachable_within(edges: DataFrame, seed: str, max_hops: int) -> DataFrame:
     """
     spark = edges.sparkSession
     adj = _cut(_adjacency(edges))
-    pieces = [_cut(spark.createDataFrame([(seed, 0, None, None)],
-                                         "id string, d int, branch string, tree_edge string")
-                   .repartition("id"))]
+    pieces = [_cut(spark.createDataFrame(
+        [(seed, _slices_of(adj, seed), 0, None, None)],
+        "id string, slices int, d int, branch string, tree_edge string").repartition("id"))]
     frontier = pieces[0]
     for hop in range(1, max_hops + 1):
-        step = (frontier.alias("f").join(adj.alias("a"), F.col("f.id") == F.col("a.src"))
-                .select(F.col("a.dst").alias("id"),
+        step = (_follow(frontier, adj)
+                .select(F.col("a.dst").alias("id"), "a.slices",
                         F.struct(F.coalesce(F.col("f.branch"), F.col("a.dst")).alias("branch"),
                                  F.col("a.edge_id").alias("edge")).alias("via"))
                 .join(_union(pieces).select("id"), "id", "left_anti"))
-        frontier = _cut(step.groupBy("id").agg(F.min("via").alias("via")).select(
-            "id", F.lit(hop).alias("d"), F.col("via.branch").alias("branch"),
+        frontier = _cut(step.groupBy("id").agg(F.max("slices").alias("slices"), F.min("via").alias("via")).select(
+            "id", "slices", F.lit(hop).alias("d"), F.col("via.branch").alias("branch"),
             F.col("via.edge").alias("tree_edge")))
         if frontier.isEmpty():
             break
@@ -201,64 +242,53 @@ def shortest_path(edges: DataFrame, source: str, target: str) -> DataFrame:
     """One fewest-edge path from ``source`` to ``target``, direction ignored; no row if none.
 
     Columns ``node_ids``, ``edge_ids`` and ``hops``. Among shortest paths the least ``node_ids``
-    wins, then the least ``edge_ids`` (element by element). Every prefix of that path is the least
-    shortest path to its own end node, so each round keeps only one path per newly reached node.
+    wins, then the least ``edge_ids`` (element by element). The search runs from the target and
+    keeps distances only. A walk from the source then takes the least node that is one step nearer,
+    which costs the driver one row per step.
     """
     spark = edges.sparkSession
-    schema = "id string, node_ids array<string>, edge_ids array<string>"
-    start = spark.createDataFrame([(source, [source], [])], schema)
-    if source == target:
-        return start.select("node_ids", "edge_ids", F.lit(0).alias("hops"))
-    adj = _cut(_adjacency(edges))
-    visited = [_cut(start.select("id").repartition("id"))]
-    frontier = _cut(start)
-    hops = 0
-    while True:
-        hops += 1
-        step = (frontier.alias("f").join(adj.alias("a"), F.col("f.id") == F.col("a.src"))
-                .select(F.col("a.dst").alias("id"),
-                        F.struct(F.concat(F.col("f.node_ids"), F.array(F.col("a.dst")))
-                                 .alias("node_ids"),
-                                 F.concat(F.col("f.edge_ids"), F.array(F.col("a.edge_id")))
-                                 .alias("edge_ids")).alias("path"))
-                .join(_union(visited), "id", "left_anti"))
-        frontier = _cut(step.groupBy("id").agg(F.min("path").alias("path"))
-                        .select("id", "path.node_ids", "path.edge_ids"))
-        stats = frontier.agg(F.count(F.lit(1)).alias("n"),
-                             F.count_if(F.col("id") == target).alias("hit")).first()
-        if stats["hit"] or stats["n"] == 0:
-            return frontier.where(F.col("id") == target).select(
-                "node_ids", "edge_ids", F.lit(hops).alias("hops"))
-        visited = _grow(visited, frontier.select("id"))
+    node_ids, edge_ids, found = [source], [], source == target
+    if not found:
+        adj = _cut(_adjacency(edges))
+        distances = _distances(adj, target, until=source)
+        start = distances.where(F.col("id") == source).first()
+        found = start is not None
+        for left in range(start["hops"] - 1 if found else -1, -1, -1):
+            nearer = distances.where(F.col("hops") == left).select(F.col("id").alias("dst"))
+            step = (adj.where(F.col("src") == node_ids[-1]).join(nearer, "dst", "left_semi")
+                    .agg(F.min(F.struct("dst", "edge_id"))).first()[0])
+            node_ids.append(step["dst"])
+            edge_ids.append(step["edge_id"])
+    return spark.createDataFrame([(node_ids, edge_ids, len(edge_ids))] if found else [],
+                                 "node_ids array<string>, edge_ids array<string>, hops int")
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(id, component)``: the least node id of each node's connected component.
 
-    Min-label propagation with pointer jumping: each round a node takes the least label among
-    itself and its neighbours (an aggregation combined on the map side, so hubs are cheap), then
-    the label of its label. Labels only fall and stay within a component, so the loop ends when
-    no label changes, with every node holding its component's least id. Each node's previous
-    label rides along through the round, so spotting a change needs no extra join.
+    Each round a node takes the least label among itself and its neighbours (an aggregation
+    combined on the map side), then the label of its label. A node whose label fell also passes the
+    new one to the node that the old one names, and with it to all others that bear the old label:
+    long paths thus take a few rounds in whatever order their ids come. Labels only fall and stay
+    within a component, so the loop ends when no label changes, with every node holding its
+    component's least id. Each node's previous label rides along, so spotting a change needs no
+    extra join.
     """
-    adj = _cut(undirected(edges).where(F.col("src") != F.col("dst"))
-               .select("src", "dst").distinct().repartition("src"))
-    labels = _cut(nodes.select("id", F.col("id").alias("component")).repartition("id"))
+    adj = _cut(_sliced(undirected(edges).where(F.col("src") != F.col("dst")).select("src", "dst").distinct()))
+    slices = adj.groupBy(F.col("src").alias("id")).agg((F.max("slice") + 1).alias("slices"))
+    state = _cut(nodes.select("id").join(slices, "id", "left")
+                 .select("id", F.col("id").alias("component"), F.col("id").alias("old"),
+                         F.coalesce("slices", F.lit(1)).alias("slices")))
+    unknown = F.lit(None).cast("string").alias("old")
     while True:
-        offered = adj.join(labels.withColumnRenamed("id", "src"), "src") \
-            .select(F.col("dst").alias("id"), "component", F.lit(None).cast("string").alias("old"))
-        own = labels.select("id", "component", F.col("component").alias("old"))
-        spread = own.unionByName(offered).groupBy("id").agg(
-            F.min("component").alias("component"), F.max("old").alias("old"))
-        jumped = spread.alias("a").join(labels.alias("b"), F.col("a.component") == F.col("b.id"),
-                                        "left") \
-            .select(F.col("a.id").alias("id"),
-                    F.least(F.col("a.component"),
-                            F.coalesce(F.col("b.component"), F.col("a.component")))
-                    .alias("component"),
-                    F.col("a.old").alias("old"))
-        # stored by id, the labels meet the adjacency (by source) and the jump join unshuffled
-        state = _cut(jumped.repartition("id"))
-        labels = state.select("id", "component")
+        own = state.select("id", "component", F.col("component").alias("old"), "slices")
+        offered = _follow(own, adj).select(F.col("a.dst").alias("id"), "f.component", unknown, "a.slices")
+        passed = state.where(F.col("component") != F.col("old")).select(
+            F.col("old").alias("id"), "component", unknown, F.lit(1).alias("slices"))
+        spread = own.unionByName(offered).unionByName(passed).groupBy("id").agg(
+            F.min("component").alias("component"), F.max("old").alias("old"), F.max("slices").alias("slices"))
+        # The state is stored without a partitioning, so that Spark can split a label that most nodes bear.
+        state = _cut(spread.alias("a").join(own.alias("b"), F.col("a.component") == F.col("b.id"), "left")
+                     .select("a.id", F.least("a.component", "b.component").alias("component"), "a.old", "a.slices"))
         if state.where(F.col("component") != F.col("old")).isEmpty():
-            return labels
+            return state.select("id", "component")

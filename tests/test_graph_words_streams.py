@@ -8,6 +8,7 @@ import pytest
 from oracle import assert_same, duckdb_rows
 from pyspark.sql import functions as F
 
+from multimodel.operators import graph
 from multimodel.plans import benefits as b
 from multimodel.plans import moviegraph as g
 from multimodel.streaming import ingest as s
@@ -118,6 +119,34 @@ def test_hop_distances_match_bfs(spark, data_root, folder):
     assert got == dist
 
 
+def test_edges_of_a_hub_lie_in_several_partitions(spark, monkeypatch):
+    monkeypatch.setattr(graph, "SLICE_EDGES", 50)
+    # a made-up star: every node follows the hub
+    edges = spark.range(1000).selectExpr("concat('e', id) AS edge_id", "concat('n', id) AS src", "'hub' AS dst")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # would merge so few rows
+    try:
+        adj = graph._cut(graph._adjacency(edges))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    hub = adj.where("src = 'hub'")
+    assert hub.count() == 1000 and adj.count() == 2000
+    assert hub.select(F.spark_partition_id()).distinct().count() > 1
+    assert {r["slices"] for r in adj.where("dst = 'hub'").select("slices").collect()} == {20}
+    assert graph.bfs_distances(edges, "n1").groupBy("hops").count().orderBy("hops").collect() == [(0, 1), (1, 1), (2, 999)]
+
+
+def test_components_of_a_badly_ordered_path_take_few_rounds(spark, monkeypatch):
+    # made-up path: the least id at one end, then all others from the greatest down
+    order = [f"n{i:03}" for i in [0, *range(199, 0, -1)]]
+    rounds, cut = [], graph._cut
+    monkeypatch.setattr(graph, "_cut", lambda df: rounds.append(1) or cut(df))
+    nodes = spark.createDataFrame([(n,) for n in order], "id string")
+    edges = spark.createDataFrame([(a + b, a, b) for a, b in zip(order, order[1:])], "edge_id string, src string, dst string")
+    found = graph.connected_components(nodes, edges).collect()
+    assert sorted(map(tuple, found)) == [(n, "n000") for n in sorted(order)]
+    assert len(rounds) < 20
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_components_match_union_find(spark, data_root, folder):
     odd = f"{data_root}/{folder}"
@@ -325,8 +354,9 @@ def _shortest_brute(adj, source, target):
 
 
 @pytest.mark.parametrize("seed", range(6))
-def test_traversals_match_brute_force_on_random_multigraphs(spark, tmp_path, seed):
+def test_traversals_match_brute_force_on_random_multigraphs(spark, tmp_path, monkeypatch, seed):
     import random
+    monkeypatch.setattr(graph, "SLICE_EDGES", 1 + seed % 3)  # most nodes have several slices
     rng = random.Random(seed)
     names = [f"n{i}" for i in range(7)]
     # made-up multigraph: parallel edges and self-loops allowed

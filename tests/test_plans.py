@@ -61,7 +61,7 @@ def test_hot_key_picks_combine_before_the_shuffle(spark, sf0001):
 
 
 def test_traversal_rounds_shuffle_only_the_frontier(spark, sf0001):
-    from multimodel.operators.graph import _adjacency, _cut
+    from multimodel.operators.graph import _adjacency, _cut, _follow
     edges = spark.read.parquet(f"{sf0001}/movie_edges.parquet")
     nodes = spark.read.parquet(f"{sf0001}/movie_nodes.parquet")
     saved = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold",
@@ -70,8 +70,8 @@ def test_traversal_rounds_shuffle_only_the_frontier(spark, sf0001):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         adj = _cut(_adjacency(edges))
-        frontier = _cut(nodes.select("id"))
-        physical = _plan(frontier.join(adj, frontier["id"] == adj["src"])) \
+        frontier = _cut(nodes.selectExpr("id", "1 AS slices"))
+        physical = _plan(_follow(frontier, adj)) \
             .split("== Physical Plan ==")[-1]
     finally:
         for key, value in saved.items():
