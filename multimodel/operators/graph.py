@@ -13,28 +13,17 @@ Within one path no edge repeats, but nodes may; edges are therefore compared by
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from multimodel.operators.integrity import assert_primary_key
 from multimodel.session import new_location
-from multimodel.sources.sinks import write_table
+from multimodel.sources.sinks import Checked, write_table
 
 #: Edges of one node that lie together; a node with more has its edges in several slices.
 SLICE_EDGES = 100_000
 
 
-@dataclass
-class GraphLoad:
-    """Nodes as given, accepted edges, and quarantined edges whose endpoint is missing."""
-
-    nodes: DataFrame
-    edges: DataFrame
-    quarantined: DataFrame
-
-
 def valid_edges(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Edges whose ``src`` and ``dst`` are both node ids (exact comparison)."""
     ids = nodes.select("id")
@@ -43,8 +32,8 @@ def valid_edges(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             .select(*edges.columns))
 
 
-def load_graph(nodes: DataFrame, edges: DataFrame) -> GraphLoad:
-    """Check that node ids are unique and split edges into accepted and quarantined."""
+def check_edges(nodes: DataFrame, edges: DataFrame) -> Checked:
+    """Check that node ids are unique, and reject edges with a ``missing`` endpoint."""
     assert_primary_key(nodes, ["id"], "nodes")
     ids = nodes.select("id").withColumn("_node", F.lit(True))
     flagged = (edges.join(ids.withColumnRenamed("id", "src").withColumnRenamed("_node", "_src"),
@@ -54,8 +43,7 @@ def load_graph(nodes: DataFrame, edges: DataFrame) -> GraphLoad:
     ok = F.col("_src").isNotNull() & F.col("_dst").isNotNull()
     missing = (F.when(F.col("_src").isNull() & F.col("_dst").isNull(), "both")
                .when(F.col("_src").isNull(), "src").otherwise("dst"))
-    return GraphLoad(nodes, flagged.where(ok).select(*edges.columns),
-                     flagged.where(~ok).select(*edges.columns, missing.alias("missing")))
+    return Checked.of(flagged, ok, edges.columns, [*edges.columns, missing.alias("missing")])
 
 
 def undirected(edges: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from multimodel.functions.predicates import any_of, is_true
+from multimodel.sources.sinks import Checked
 
 
 class KeyViolation(ValueError):
@@ -171,15 +172,7 @@ def cluster_by_column(df: DataFrame, column: str, path: str, files: int | None =
     return df.sparkSession.read.parquet(path)
 
 
-@dataclass
-class Conformed:
-    """Rows cast to a target schema, and rows whose values did not fit, with the failing columns."""
-
-    rows: DataFrame
-    rejects: DataFrame
-
-
-def conform_schema(df: DataFrame, schema: str, rename: dict[str, str] | None = None) -> Conformed:
+def conform_schema(df: DataFrame, schema: str, rename: dict[str, str] | None = None) -> Checked:
     """Rename, cast and NULL-fill ``df`` to a target schema (a DDL string).
 
     Columns missing from ``df`` become NULL; extra columns are dropped. Values are cast with
@@ -205,5 +198,4 @@ def conform_schema(df: DataFrame, schema: str, rename: dict[str, str] | None = N
         cast_cols.append(cast.alias(field.name))
     checked = renamed.select(*cast_cols, F.array_compact(F.array(*failed)).alias("failed")) \
         if failed else renamed.select(*cast_cols, F.array().cast("array<string>").alias("failed"))
-    ok = F.size("failed") == 0
-    return Conformed(checked.where(ok).drop("failed"), checked.where(~ok))
+    return Checked.of(checked, F.size("failed") == 0, target.names, checked.columns)

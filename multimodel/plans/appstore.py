@@ -301,9 +301,7 @@ def repair_apps_schema(loaded: DataFrame, out_dir: str | None = None) -> DataFra
     named = loaded.toDF(*names).withColumns({
         "rating": F.nullif("rating", F.lit("nan")),
         "reviews_count": F.regexp_replace(F.nullif("reviews_count", F.lit("nan")), r"\.0+$", "")})
-    checked = conform_schema(named, SCHEMAS["apps"])
-    stored = write_tables({f"{out}/apps": checked.rows, f"{out}/rejected": checked.rejects})
-    return stored[f"{out}/apps"]
+    return conform_schema(named, SCHEMAS["apps"]).store(f"{out}/apps").rows
 
 
 APPS_SCHEMA_REPAIR_SQL = "SELECT * FROM apps"

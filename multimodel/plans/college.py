@@ -29,7 +29,7 @@ from multimodel.operators.relational import (first_per_key, latest_per_key, look
                                              table_counts)
 from multimodel.session import new_location
 from multimodel.sources.files import import_by_position, load_csv_jagged, load_csv_typed
-from multimodel.sources.sinks import (TableVersions, write_json_lines, write_run_snapshot,
+from multimodel.sources.sinks import (Checked, TableVersions, write_json_lines, write_run_snapshot,
                                       write_table, write_tables)
 from multimodel.sources.tables import COLLEGE_RAW_TABLES, SCHEMAS, read_table, scan_query
 
@@ -144,12 +144,10 @@ def load_enrolment_csv_jagged(spark: SparkSession, path: str,
     """Load an enrolment CSV file without header that may have short lines.
 
     Missing trailing fields become NULL. Lines with more than five fields or a non-integer
-    credits value are quarantined with their raw text; the typed rows are stored and returned.
+    credits value are stored apart, with their raw text. Returns the stored typed rows.
     """
     out = _out(spark, out_dir, "enrolment_csv_jagged")
-    loaded = load_csv_jagged(spark, path, ENROLMENT_CSV_SCHEMA)
-    write_table(loaded.rejects, f"{out}/quarantine")
-    return write_table(loaded.rows, f"{out}/class_raw")
+    return load_csv_jagged(spark, path, ENROLMENT_CSV_SCHEMA).store(f"{out}/class_raw").rows
 
 
 @dataclass
@@ -207,53 +205,42 @@ SELECT tid, cno FROM teaches WHERE tid IS NULL OR tid <> 'tid'
 # ---------------------------------------------------------------------------------------------
 # Cleaning
 
-@dataclass
-class Cleaned:
-    """Clean rows and quarantined rows (with the raw value and a reason)."""
-
-    rows: DataFrame
-    quarantine: DataFrame
-
-
 class UnreadableRows(ValueError):
     """Cleaning met rows it cannot read and was asked to fail rather than quarantine them."""
 
 
-def _fail_on_quarantine(cleaned: Cleaned, on_error: str) -> Cleaned:
+def _fail_on_quarantine(cleaned: Checked, on_error: str) -> Checked:
     if on_error not in ("quarantine", "fail"):
         raise ValueError(f"on_error must be 'quarantine' or 'fail', not {on_error!r}")
-    if on_error == "fail" and cleaned.quarantine.limit(1).count():
+    if on_error == "fail" and not cleaned.rejects.isEmpty():
         raise UnreadableRows("rows could not be cleaned; see the quarantine rows")
     return cleaned
 
 
-def standardize_dob(student_raw: DataFrame, on_error: str = "quarantine") -> Cleaned:
+def standardize_dob(student_raw: DataFrame, on_error: str = "quarantine") -> Checked:
     """Rewrite free-text birth dates in three layouts as dates; quarantine unreadable ones.
 
     With ``on_error="fail"`` an unreadable date fails the job instead (``UnreadableRows``).
     """
     parsed = student_raw.withColumn("_dob", parse_date("dob"))
-    rows = parsed.where(F.col("_dob").isNotNull()).select(
-        "sid", "fname", "lname", F.col("_dob").alias("dob"), "status")
-    bad = parsed.where(F.col("_dob").isNull()).select(
-        "sid", "fname", "lname", F.col("dob").alias("raw_dob"), "status",
-        F.lit("unreadable_dob").alias("reason"))
-    return _fail_on_quarantine(Cleaned(rows, bad), on_error)
+    return _fail_on_quarantine(Checked.of(
+        parsed, F.col("_dob").isNotNull(),
+        ["sid", "fname", "lname", F.col("_dob").alias("dob"), "status"],
+        ["sid", "fname", "lname", F.col("dob").alias("raw_dob"), "status",
+         F.lit("unreadable_dob").alias("reason")]), on_error)
 
 
 def student_dob_standardize(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Clean Student table with ``dob`` typed as a date; rows with an unreadable date go to a
-    quarantine table that keeps the raw text."""
+    """Clean Student table with ``dob`` typed as a date; rows with an unreadable date are stored
+    apart, with the raw text."""
     out = _out(spark, out_dir, "student_dob")
-    cleaned = standardize_dob(read_table(spark, data_dir, "student_raw"))
-    write_table(cleaned.quarantine, f"{out}/quarantine")
-    return write_table(cleaned.rows, f"{out}/Student")
+    return standardize_dob(read_table(spark, data_dir, "student_raw")).store(f"{out}/Student").rows
 
 
 def student_dob_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Student rows whose birth date cannot be read, with the raw text and a reason, for fixing
     at the source; together with ``student_dob_standardize`` they account for every row."""
-    return standardize_dob(read_table(spark, data_dir, "student_raw")).quarantine
+    return standardize_dob(read_table(spark, data_dir, "student_raw")).rejects
 
 
 _PARSED_DOB_SQL = """
@@ -288,25 +275,22 @@ SELECT sid, fname, lname, dob AS raw_dob, status, 'unreadable_dob' AS reason FRO
 
 
 def split_instructor_names(instructor_raw: DataFrame, trim: bool = False,
-                           on_error: str = "quarantine") -> Cleaned:
+                           on_error: str = "quarantine") -> Checked:
     """Split ``name`` into ``fname`` and ``lname``; names that cannot split are quarantined.
 
     With ``on_error="fail"`` such a name fails the job instead (``UnreadableRows``).
     """
     parsed = instructor_raw.withColumn("_n", split_name("name", trim))
-    rows = parsed.where(F.col("_n").isNotNull()).select(
-        "tid", F.col("_n.fname").alias("fname"), F.col("_n.lname").alias("lname"), "dept")
-    bad = parsed.where(F.col("_n").isNull()).select(
-        "tid", "name", "dept", F.lit("unsplittable_name").alias("reason"))
-    return _fail_on_quarantine(Cleaned(rows, bad), on_error)
+    return _fail_on_quarantine(Checked.of(
+        parsed, F.col("_n").isNotNull(),
+        ["tid", F.col("_n.fname").alias("fname"), F.col("_n.lname").alias("lname"), "dept"],
+        ["tid", "name", "dept", F.lit("unsplittable_name").alias("reason")]), on_error)
 
 
 def instructor_name_split(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Clean Instructor table ``(tid, fname, lname, dept)``; unsplittable names are quarantined."""
+    """Clean Instructor table ``(tid, fname, lname, dept)``; rows with other names are stored apart."""
     out = _out(spark, out_dir, "instructor_names")
-    cleaned = split_instructor_names(read_table(spark, data_dir, "instructor_raw"))
-    write_table(cleaned.quarantine, f"{out}/quarantine")
-    return write_table(cleaned.rows, f"{out}/Instructor")
+    return split_instructor_names(read_table(spark, data_dir, "instructor_raw")).store(f"{out}/Instructor").rows
 
 
 INSTRUCTOR_NAME_SPLIT_SQL = """
@@ -320,7 +304,7 @@ FROM instructor_raw WHERE contains(name, ',') OR contains(name, ' ')
 
 def instructor_name_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Instructor rows whose name cannot be split (one word, the header text, or NULL)."""
-    return split_instructor_names(read_table(spark, data_dir, "instructor_raw")).quarantine
+    return split_instructor_names(read_table(spark, data_dir, "instructor_raw")).rejects
 
 
 INSTRUCTOR_NAME_QUARANTINE_SQL = """

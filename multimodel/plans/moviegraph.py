@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from multimodel.operators.graph import (bfs_distances, connected_components, detach_delete,
-                                        has_label, label_counts, load_graph, reachable_within,
+from multimodel.operators.graph import (bfs_distances, check_edges, connected_components, detach_delete,
+                                        has_label, label_counts, reachable_within, select_nodes,
                                         shortest_path, undirected, valid_edges)
 from multimodel.operators.nested import nest_children, sorted_structs
 from multimodel.operators.relational import top_k
@@ -75,10 +75,10 @@ def graph_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     """Store nodes and edges after checking node ids; edges with a missing endpoint are
     quarantined. Returns the accepted edges, parallel edges included."""
     out = _out(spark, out_dir, "movie_graph")
-    loaded = load_graph(_nodes(spark, data_dir), read_table(spark, data_dir, "movie_edges"))
+    nodes = _nodes(spark, data_dir)
+    checked = check_edges(nodes, read_table(spark, data_dir, "movie_edges")).store(new_location(spark, "checked-edges"))
     versions = TableVersions(spark, out)
-    version = versions.commit({"nodes": loaded.nodes, "edges": loaded.edges,
-                               "quarantined_edges": loaded.quarantined})
+    version = versions.commit({"nodes": nodes, "edges": checked.rows, "quarantined_edges": checked.rejects})
     return versions.read("edges", version)
 
 
@@ -91,7 +91,7 @@ WHERE src IN (SELECT id FROM movie_nodes) AND dst IN (SELECT id FROM movie_nodes
 def graph_quarantined_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Edges set aside by ``graph_load`` because an endpoint has no node, with which one
     (``src``, ``dst`` or ``both``)."""
-    return load_graph(_nodes(spark, data_dir), read_table(spark, data_dir, "movie_edges")).quarantined
+    return check_edges(_nodes(spark, data_dir), read_table(spark, data_dir, "movie_edges")).rejects
 
 
 GRAPH_QUARANTINED_EDGES_SQL = """
@@ -454,6 +454,30 @@ WHERE a.name = (SELECT name FROM movie_nodes WHERE id = 'p0') GROUP BY b.id
 """
 
 
+def two_hop_counts(spark: SparkSession, data_dir: str, person: str = SEED) -> DataFrame:
+    """How many pairs of edges lead from people named like ``person`` through a movie to each person.
+
+    One row per person and pair of edge types, edges taken either way. The first edges are counted
+    per movie, so that the work follows the number of edges, not of pairs. An edge makes no pair
+    with itself.
+    """
+    people = _named_like_seed(spark, data_dir, person)
+    movies = select_nodes(_nodes(spark, data_dir), "Movie").select(F.col("id").alias("dst"))
+    ends = (undirected(read_table(spark, data_dir, "movie_edges")).select("src", "dst", "type")
+            .join(people, F.col("src") == F.col("person_id")).join(movies, "dst", "left_semi"))
+    first = ends.where("seed").groupBy("dst", F.col("type").alias("role1")).agg(F.count("*").alias("n"))
+    itself = (F.col("seed") & F.col("type").eqNullSafe(F.col("role1"))).cast("long")
+    return (ends.join(first, "dst").withColumn("pairs", F.col("n") - itself).where("pairs > 0")
+            .groupBy(F.col("person_id").alias("person2_id"), F.col("person_name").alias("person2_name"),
+                     "role1", F.col("type").alias("role2"))
+            .agg(F.sum("pairs").alias("pairs")))
+
+
+TWO_HOP_COUNTS_SQL = f"""
+SELECT person2_id, person2_name, role1, role2, count(*) AS pairs FROM ({PERSON_TWO_HOP_SQL}) GROUP BY ALL
+"""
+
+
 def movie_credits_publish(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish movies and their credits as two flat tables of one version; returns the credits.
 

@@ -14,13 +14,14 @@ quoted empty one is an empty text.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from multimodel.sources.sinks import Checked
+
 CSV_OPTIONS = {"quote": '"', "escape": '"', "nullValue": "\u0000", "sep": ",",
                "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -56,15 +57,7 @@ def load_csv_typed(spark: SparkSession, path: str, schema: T.StructType | str,
             .option("mode", "FAILFAST").csv(path))
 
 
-@dataclass
-class JaggedLoad:
-    """Result of a lenient CSV load: typed rows, and rejected lines with their reason."""
-
-    rows: DataFrame
-    rejects: DataFrame
-
-
-def load_csv_jagged(spark: SparkSession, path: str, schema: T.StructType | str) -> JaggedLoad:
+def load_csv_jagged(spark: SparkSession, path: str, schema: T.StructType | str) -> Checked:
     """Accept lines with up to as many fields as the schema; pad missing trailing fields with NULL.
 
     Each line is parsed by Spark's CSV parser into text fields, which are then cast with
@@ -87,10 +80,8 @@ def load_csv_jagged(spark: SparkSession, path: str, schema: T.StructType | str)
     any_misfit = reduce(lambda a, b: a | b, misfit, F.lit(False))
     reason = (F.when(F.col("n_fields") > len(target.fields), F.lit("too_many_fields"))
               .when(any_misfit, F.lit("bad_value")))
-    checked = parsed.select("raw", "n_fields", *typed, reason.alias("reason"))
-    rows = checked.where(F.col("reason").isNull()).select(*[f.name for f in target.fields])
-    rejects = checked.where(F.col("reason").isNotNull()).select("raw", "n_fields", "reason")
-    return JaggedLoad(rows=rows, rejects=rejects)
+    judged = parsed.withColumn("reason", reason)
+    return Checked.of(judged, F.col("reason").isNull(), typed, ["raw", "n_fields", "reason"])
 
 
 def load_json_array(spark: SparkSession, path: str, schema: T.StructType | str,

@@ -10,10 +10,11 @@ from __future__ import annotations
 import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.util import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -50,6 +51,38 @@ def write_tables(tables: dict[str, DataFrame], mode: str = "errorifexists",
     return {path: df.sparkSession.read.parquet(path) for path, df in tables.items()}
 
 
+@dataclass
+class Checked:
+    """Every row of a source after a check: whether it ``passed``, and what it then holds.
+
+    Rows that passed have a struct in ``accepted``, the others one in ``rejected``.
+    """
+
+    verdicts: DataFrame
+
+    @classmethod
+    def of(cls, df: DataFrame, passed: Column, accepted: list, rejected: list) -> Checked:
+        """Judge ``df`` by ``passed`` (NULL fails); the lists name the columns of each outcome."""
+        judged = df.withColumn("_passed", F.coalesce(passed, F.lit(False)))
+        ok = F.col("_passed")
+        return cls(judged.select(ok.alias("passed"), F.when(ok, F.struct(*accepted)).alias("accepted"),
+                                 F.when(~ok, F.struct(*rejected)).alias("rejected")))
+
+    @property
+    def rows(self) -> DataFrame:
+        return self.verdicts.where(F.col("passed")).select("accepted.*")
+
+    @property
+    def rejects(self) -> DataFrame:
+        return self.verdicts.where(~F.col("passed")).select("rejected.*")
+
+    def store(self, path: str) -> Checked:
+        """Write both outcomes in one pass over the source, each to a folder of its own, and read them back."""
+        self.verdicts.write.mode("errorifexists").partitionBy("passed").parquet(path)
+        # An outcome without rows leaves no file that would tell its columns.
+        return Checked(self.verdicts.sparkSession.read.schema(self.verdicts.schema).parquet(path))
+
+
 def write_json_lines(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write one JSON object per row, the text form of a log (NULL fields are left out)."""
     df.select(F.to_json(F.struct(*df.columns)).alias("value")).write.mode(mode).text(path)

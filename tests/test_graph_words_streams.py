@@ -28,6 +28,7 @@ ORACLE_CASES = [
     (g.person_acted_movies, g.PERSON_ACTED_MOVIES_SQL, False),
     (g.person_coactors, g.PERSON_COACTORS_SQL, False),
     (g.person_two_hop, g.PERSON_TWO_HOP_SQL, False),
+    (g.two_hop_counts, g.TWO_HOP_COUNTS_SQL, False),
     (b.benefit_tokens, b.BENEFIT_TOKENS_SQL, False),
     (b.benefit_token_rows, b.BENEFIT_TOKEN_ROWS_SQL, False),
     (b.word_occurrence_lists, b.WORD_OCCURRENCE_LISTS_SQL, False),

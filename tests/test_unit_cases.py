@@ -89,7 +89,7 @@ def test_dob_quarantine_keeps_raw_text(spark):
                                "sid string, fname string, lname string, dob string, status string")
     cleaned = standardize_dob(df)
     assert [r["sid"] for r in cleaned.rows.collect()] == ["s2"]
-    assert [(r["sid"], r["raw_dob"]) for r in cleaned.quarantine.collect()] == [("s1", "Ma-10-1999")]
+    assert [(r["sid"], r["raw_dob"]) for r in cleaned.rejects.collect()] == [("s1", "Ma-10-1999")]
 
 
 ENROLMENTS = [("s1", "alg", "Algebra", 3, "A"), ("s2", "alg", "Algebra I", 3, None),
@@ -267,7 +267,7 @@ def test_scan_query_and_select_nodes(spark, odd):
 def test_cleaning_can_fail_instead_of_quarantine(spark):
     from multimodel.plans.college import UnreadableRows, split_instructor_names
     df = spark.createDataFrame([("t1", "Cher", "Art")], "tid string, name string, dept string")
-    assert split_instructor_names(df).quarantine.count() == 1
+    assert split_instructor_names(df).rejects.count() == 1
     with pytest.raises(UnreadableRows):
         split_instructor_names(df, on_error="fail")
 
@@ -434,3 +434,20 @@ def test_clustering_spreads_a_frequent_value(spark, tmp_path):
     laid_out = cluster_by_column(rows, "rating", str(tmp_path / "t"), 4, then="id")
     files = laid_out.where("rating = 5").select(F.input_file_name().alias("f")).distinct().count()
     assert files >= 3 and laid_out.count() == 4000
+
+
+def test_checked_rows_are_stored_in_one_pass(spark, tmp_path):
+    from multimodel.sources.sinks import Checked
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    df = spark.range(100).mapInArrow(count, "id long")
+    stored = Checked.of(df, F.col("id") % 10 > 0, ["id"], ["id", F.lit("ten").alias("reason")]).store(str(tmp_path / "a"))
+    assert seen.value == 100 and stored.rows.count() == 90
+    assert sorted(map(tuple, stored.rejects.collect())) == [(i, "ten") for i in range(0, 100, 10)]
+    none = Checked.of(df.limit(0), F.lit(True), ["id"], ["id"]).store(str(tmp_path / "b"))
+    assert none.rows.isEmpty() and none.rejects.columns == ["id"]
