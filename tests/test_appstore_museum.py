@@ -114,6 +114,9 @@ def test_app_documents(spark, odd, tmp_path):
     keys = [(b["title"] is None, b["title"] or "", b["description"] is None,
              b["description"] or "") for b in first]
     assert keys == sorted(keys)
+    assert_same(docs.select("id", F.explode("categories").alias("category_id")), odd, """
+        SELECT DISTINCT app_id AS id, category_id FROM app_categories
+        WHERE app_id IN (SELECT id FROM apps) AND category_id IS NOT NULL""")
     plans = docs.select("id", F.inline("plans"))
     _, expected_plans = duckdb_rows(odd, "SELECT app_id, id, title, price FROM pricing_plans "
                                          "WHERE app_id IN (SELECT id FROM apps)")
@@ -130,3 +133,20 @@ def test_distinct_artists_estimate_within_bound(spark, odd):
     assert set(est) == set(exact)
     for k, n in exact.items():
         assert abs(est[k] - n) <= 0.05 * n
+
+
+def test_related_rows_are_written_together_or_not_at_all(spark, odd, tmp_path):
+    from multimodel.sources.sinks import TableVersions
+    a.app_insert_related(spark, odd, out_dir=str(tmp_path / "o"))
+    stored = TableVersions(spark, str(tmp_path / "o"))
+    new = a.NEW_APP["id"]
+    assert stored.read("apps").where(F.col("id") == new).first().asDict() == a.NEW_APP
+    assert stored.read("pricing_plans").where(F.col("app_id") == new).first().asDict() == {"app_id": new, **a.NEW_PLAN}
+    assert stored.read("key_benefits").where(F.col("app_id") == new).first().asDict() == {"app_id": new, **a.NEW_BENEFIT}
+    assert stored.read("app_categories").where(F.col("app_id") == new).count() == 1
+    # the same tables, but with the new app's id already in use
+    for name in ("apps", "app_categories", "key_benefits", "pricing_plans"):
+        stored.read(name).write.parquet(str(tmp_path / "used" / f"{name}.parquet"))
+    counts = a.app_insert_related(spark, str(tmp_path / "used"), out_dir=str(tmp_path / "refused")).collect()
+    assert len(counts) == 4 and all(r["rows_before"] == r["rows_after"] for r in counts)
+    assert not (tmp_path / "refused").exists()

@@ -109,3 +109,13 @@ def test_query_job_runs_reading_queries_only(spark, odd, out_dir):
     with pytest.raises(Exception):
         college.course_withdrawals_by_query(spark, odd, out_dir=out_dir + "2", sql="DROP VIEW class_raw")
     assert spark.catalog.tableExists("class_raw")
+
+
+def test_documents_hold_the_fields_of_their_parents(spark, odd, tmp_path):
+    students = c.student_documents(spark, odd, out_dir=str(tmp_path / "s")).drop("classes")
+    assert_same(students, odd, f"SELECT {', '.join(students.columns)} FROM ({c.STUDENT_UPSERT_LATEST_SQL})")
+    instructors = c.instructor_documents(spark, odd, out_dir=str(tmp_path / "i")).drop("classes")
+    assert_same(instructors, odd, """
+        SELECT tid, name AS instructor_name, dept FROM (
+          SELECT *, row_number() OVER (PARTITION BY tid ORDER BY name DESC NULLS LAST, dept DESC NULLS LAST) AS rn
+          FROM instructor_raw WHERE tid <> 'tid') WHERE rn = 1""")

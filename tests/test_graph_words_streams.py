@@ -397,3 +397,35 @@ def test_counts_stream_across_bases_blocks_and_deltas(spark, odd, tmp_path):
     again = s.course_enrolment_counts_stream(spark, str(source), out_dir=out,
                                              max_files_per_trigger=1, compact_every=2)
     assert_same(again, odd, s.COURSE_ENROLMENT_COUNTS_STREAM_SQL)
+
+
+# ---------------------------------------------------------------------------------------------
+# Everything that the graph jobs write
+
+def test_graph_jobs_write_nodes_and_edges(spark, odd, tmp_path):
+    from multimodel.operators.integrity import KeyViolation
+    from multimodel.sources.sinks import TableVersions
+    g.graph_load(spark, odd, out_dir=str(tmp_path / "load"))
+    loaded = TableVersions(spark, str(tmp_path / "load"))
+    assert_same(loaded.read("nodes"), odd, "SELECT * FROM movie_nodes")
+    assert_same(loaded.read("quarantined_edges"), odd, g.GRAPH_QUARANTINED_EDGES_SQL)
+    g.graph_detach_delete(spark, odd, out_dir=str(tmp_path / "delete"))
+    assert_same(TableVersions(spark, str(tmp_path / "delete")).read("edges"), odd, """
+        WITH gone AS (SELECT id FROM movie_nodes WHERE list_contains(labels, 'Movie') AND released < 1930)
+        SELECT * FROM movie_edges WHERE NOT EXISTS (SELECT 1 FROM gone WHERE id = src OR id = dst)""")
+    repeated = _small_graph(spark, tmp_path, [("e1", "a", "b")], ["a", "b", "a"])
+    with pytest.raises(KeyViolation):
+        g.graph_load(spark, repeated, out_dir=str(tmp_path / "refused"))
+    assert not (tmp_path / "refused").exists()
+
+
+def test_movie_documents_hold_names_roles_and_directors(spark, odd, tmp_path):
+    docs = g.movie_cast_documents(spark, odd, out_dir=str(tmp_path / "o"))
+    assert_same(docs.select("id", F.inline("cast")), odd, """
+        SELECT m.id, p.id AS person_id, p.name, e.roles FROM movie_edges e JOIN movie_nodes p ON p.id = e.src
+        JOIN movie_nodes m ON m.id = e.dst WHERE e.type = 'ACTED_IN' AND list_contains(m.labels, 'Movie')""")
+    assert_same(docs.select("id", F.explode("directors").alias("director")), odd, """
+        SELECT DISTINCT m.id, p.id AS director FROM movie_edges e JOIN movie_nodes p ON p.id = e.src
+        JOIN movie_nodes m ON m.id = e.dst WHERE e.type = 'DIRECTED' AND list_contains(m.labels, 'Movie')""")
+    for row in docs.select("cast.person_id", "directors").collect():
+        assert row["person_id"] == sorted(row["person_id"]) and row["directors"] == sorted(row["directors"])
