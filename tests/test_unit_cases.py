@@ -23,7 +23,8 @@ from multimodel.operators.words import occurrence_lists, token_rows, word_counts
 from multimodel.plans.college import choose_class, standardize_dob, takes_rows
 from multimodel.sources.files import load_csv_jagged
 
-LINES = ["green tea", "green apples grow", "apples are sweet"]
+# made-up log of a water mill: a word three times in one line, and an empty line
+LINES = ["the miller stopped the wheel and cleaned the sluice", "", "wheel runs again since noon"]
 
 
 @pytest.fixture()
@@ -37,14 +38,15 @@ def test_scale_column(spark):
 
 
 def test_tokens_per_line(lines):
-    assert [len(r[0]) for r in lines.select(tokens("line")).collect()] == [2, 3, 3]
+    assert [len(r[0]) for r in lines.select(tokens("line")).collect()] == [9, 0, 5]
 
 
 def test_word_count_and_groups(lines):
     counts = {r["word"]: r["count"] for r in word_counts(lines, "line").collect()}
-    assert counts == {"green": 2, "apples": 2, "tea": 1, "grow": 1, "are": 1, "sweet": 1}
+    assert counts == {"the": 3, "wheel": 2} | dict.fromkeys(
+        ["miller", "stopped", "and", "cleaned", "sluice", "runs", "again", "since", "noon"], 1)
     ones = {r["word"]: list(r["ones"]) for r in occurrence_lists(lines, "line").collect()}
-    assert ones["green"] == [1, 1] and ones["tea"] == [1]
+    assert ones["the"] == [1, 1, 1] and ones["noon"] == [1]
 
 
 def test_tokens_follow_python_split(spark):
