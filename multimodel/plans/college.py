@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from multimodel.functions.dates import parse_date
 from multimodel.functions.names import split_name
 from multimodel.operators.integrity import (CheckedInsert, KeyViolation, audit_primary_key,
-                                            check_batch, drop_header_rows, key_conflicts,
+                                            check_batch, conform_schema, drop_header_rows, key_conflicts,
                                             missing_parents)
 from multimodel.operators.changes import upsert_by_key
 from multimodel.operators.nested import nest_children, sorted_structs
@@ -28,7 +28,8 @@ from multimodel.operators.sketches import approx_distinct
 from multimodel.operators.relational import (first_per_key, latest_per_key, lookup_by_key,
                                              table_counts)
 from multimodel.session import new_location
-from multimodel.sources.files import import_by_position, load_csv_jagged, load_csv_typed
+from multimodel.sources.files import (import_by_position, load_csv_inferred, load_csv_jagged,
+                                      load_csv_typed)
 from multimodel.sources.sinks import (Checked, TableVersions, write_json_lines, write_run_snapshot,
                                       write_table, write_tables)
 from multimodel.sources.tables import COLLEGE_RAW_TABLES, SCHEMAS, read_table, scan_query
@@ -139,6 +140,16 @@ def load_enrolment_csv(spark: SparkSession, path: str, out_dir: str | None = Non
     return write_table(load_csv_typed(spark, path, ENROLMENT_CSV_SCHEMA), f"{out}/class_raw")
 
 
+def load_enrolment_csv_inferred(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Load an enrolment CSV file by its header and the types that its values suggest, then repair these.
+
+    Rows whose values don't fit the table's types are stored apart. Returns the stored typed rows.
+    Codes that look like numbers lose leading zeros; where that matters, use ``load_enrolment_csv``.
+    """
+    loaded = conform_schema(load_csv_inferred(spark, path), ENROLMENT_CSV_SCHEMA)
+    return loaded.store(f"{_out(spark, out_dir, 'enrolment_csv_inferred')}/class_raw").rows
+
+
 def load_enrolment_csv_jagged(spark: SparkSession, path: str,
                               out_dir: str | None = None) -> DataFrame:
     """Load an enrolment CSV file without header that may have short lines.

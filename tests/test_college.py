@@ -119,3 +119,10 @@ def test_documents_hold_the_fields_of_their_parents(spark, odd, tmp_path):
         SELECT tid, name AS instructor_name, dept FROM (
           SELECT *, row_number() OVER (PARTITION BY tid ORDER BY name DESC NULLS LAST, dept DESC NULLS LAST) AS rn
           FROM instructor_raw WHERE tid <> 'tid') WHERE rn = 1""")
+
+
+def test_inferred_types_are_repaired(spark, tmp_path):
+    # made-up enrolment lines; credits are read as decimals, grades as whole numbers
+    (tmp_path / "in.csv").write_text("sid,cno,cname,credits,grade\na1,C1,Art,3.0,1\na2,C2,\"Law, old\",4.0,\n")
+    rows = c.load_enrolment_csv_inferred(spark, str(tmp_path / "in.csv"), out_dir=str(tmp_path / "o"))
+    assert sorted(map(tuple, rows.collect())) == [("a1", "C1", "Art", 3, "1"), ("a2", "C2", "Law, old", 4, None)]
