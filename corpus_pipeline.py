@@ -40,7 +40,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and place their pieces in sequences of 4096 tokens."""
+    """Tokenise the documents and fill sequences of 4096 tokens with their pieces."""
     return packing.packed_documents(docs)
 
 

@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from multimodel.llm.texts import IS_BLANK, Texts, text_slices
+from multimodel.session import new_location
+from multimodel.sources.sinks import write_table
 from multimodel.sources.tables import table_path
 
 CAPACITY = 4096
@@ -195,16 +197,20 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int = GROUP_
 
 
 def document_packing(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
-    """Where each piece of every document lies in the packed sequences.
+    """Where each piece of every document lies in the packed sequences; ``ids_crc32`` identifies its ids.
 
     ``tokenizer`` defaults to ``word_bpe_49k.json`` in the folder that ``TOKENIZER_DIR`` names.
     """
-    return packed_documents(spark.read.parquet(table_path(data_dir, "documents")), tokenizer)
+    pieces = _document_pieces(spark.read.parquet(table_path(data_dir, "documents")), tokenizer)
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids").checkpoint())
 
 
 def packed_documents(documents: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    """Pack a table of documents; ``ids_crc32`` identifies the ids of each piece."""
+    """Pack a table of documents: the ``ids`` of a sequence's pieces, in the order of ``offset``, fill it."""
+    pieces = _document_pieces(documents, tokenizer)
+    return pack(write_table(pieces, new_location(documents.sparkSession, "packing-pieces")))
+
+
+def _document_pieces(documents: DataFrame, tokenizer: str | None) -> DataFrame:
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    pieces = (token_pieces(documents.select("doc_id", "text"), tokenizer)
-              .select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")).checkpoint())
-    return pack(pieces)
+    return token_pieces(documents.select("doc_id", "text"), tokenizer)

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 import multimodel.llm.language_model as lm
 from multimodel.llm import (components, licenses, mixing, near_duplicates, nearest_vectors, packing,
                             quality_classifier, quality_rules, repeated_passages, url_filter)
@@ -125,6 +126,18 @@ def test_pieces_hold_the_tokenizers_own_ids(spark, rows):
         assert ids[i] == tokenizer.encode(text or "", add_special_tokens=False).ids + [1]
 
 
+def test_packed_sequences_hold_all_tokens(spark, docs):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    ids = {(r["doc_id"], r["piece"]): r["ids"] for r in packing.token_pieces(docs, path).collect()}
+    packed = corpus_pipeline.pack_sequences(spark, docs, "").orderBy("sequence_id", "offset").collect()
+    assert {(r["doc_id"], r["piece"]): bytes(r["ids"]) for r in packed} == ids and len(packed) == len(ids)
+    sequences: dict[int, bytes] = {}
+    for r in packed:
+        assert len(sequences.get(r["sequence_id"], b"")) == 4 * r["offset"]
+        sequences[r["sequence_id"]] = sequences.get(r["sequence_id"], b"") + r["ids"]
+    assert max(map(len, sequences.values())) <= 4 * packing.CAPACITY
+
+
 def test_language_model_is_a_distribution(spark, docs):
     model = lm.train(lm.count(docs, order=3)[0], 3)
     contexts = [int.from_bytes(c, "big") << 8 for c in (b"abc", b"\n\n\n", b"zzz", b" ab")]
