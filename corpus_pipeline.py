@@ -17,6 +17,8 @@ from multimodel.sources.tables import table_path
 
 #: Documents with a lower probability of good quality go.
 LEAST_QUALITY = 0.3
+#: Percent of their shingles that near-duplicates share at least.
+NEAR_PERCENT = 80
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,7 +28,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
-    return near_duplicates.keep_one(docs)
+    return near_duplicates.keep_one(docs, percent=NEAR_PERCENT)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -5,8 +5,8 @@ Two documents are linked when their sets of five-word shingles overlap by at lea
 
 1. Each document's shingles are hashed and sketched. Documents with equal sets form a class, which
    goes on as one document, so that copies cost nothing more, however many there are.
-2. Sketches are cut into bands. Linked documents share a band with a probability of over
-   0.9999997. Documents that share one lie in a common bucket.
+2. Sketches are cut into bands, of fewer minhashes for lower thresholds. Linked documents share a
+   band with a probability of over 0.9999997. Documents that share one lie in a common bucket.
 3. Each bucket has a centre, the document that shares buckets with most others, and every document is
    compared with the centres of its buckets. Where the documents around a centre still belong to
    different components after that, these are compared too, block by block within a task that
@@ -19,6 +19,7 @@ Two documents are linked when their sets of five-word shingles overlap by at lea
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,7 +37,9 @@ from multimodel.sources.tables import table_path
 SHINGLE_WORDS = 5
 #: Percent of the union that the intersection has to reach.
 PERCENT = 85
-BANDS, BAND_ROWS = 32, 6
+MINHASHES = 192
+#: Chance at which two documents at the threshold may share no band.
+APART = 3e-7
 #: Chance at which pruning may lose a link.
 MISS = 1e-7
 #: Places of the sketches compared before the next look at the posterior.
@@ -44,7 +47,7 @@ BATCH = 32
 #: Documents around a centre that one task compares with as many others.
 BLOCK = 512
 
-_FACTORS = (mix(np.arange(1, BANDS * BAND_ROWS + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+_FACTORS = (mix(np.arange(1, MINHASHES + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 
 
 def shingle_sets(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -70,8 +73,17 @@ def shingle_sets(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return found[fresh], np.append(0, np.cumsum(fresh))[bounds]
 
 
-def sketch(texts: Texts) -> list:
-    """Per text the size and two hashes of its set, its bands' hashes and a byte per minhash."""
+def band_rows(percent: int) -> int:
+    """The most minhashes in a band with which documents at the threshold share one, but for ``APART``."""
+    fitting = [n for n in range(1, 7) if (1 - (percent / 100) ** n) ** (MINHASHES // n) <= APART]
+    return max(fitting, default=1)
+
+
+def sketch(texts: Texts, rows: int) -> list:
+    """Per text the size and two hashes of its set, its bands' hashes and a byte per minhash.
+
+    A band has ``rows`` minhashes.
+    """
     found, bounds = shingle_sets(texts)
     size = np.diff(bounds)
     full = size > 0
@@ -84,17 +96,18 @@ def sketch(texts: Texts) -> list:
         top = (found >> np.uint64(32)).astype(np.uint32)
         for k, factor in enumerate(_FACTORS):
             least[k, full] = np.minimum.reduceat(top * factor, heads)
-    bands = np.zeros((BANDS, len(texts)), np.uint64)
-    for k in range(BAND_ROWS):
-        bands = mix(bands * np.uint64(31) + least[k::BAND_ROWS] + np.arange(BANDS, dtype=np.uint64)[:, None])
+    count = MINHASHES // rows
+    bands = np.zeros((count, len(texts)), np.uint64)
+    for k in range(rows):
+        bands = mix(bands * np.uint64(31) + least[k:count * rows:rows] + np.arange(count, dtype=np.uint64)[:, None])
     low = np.ascontiguousarray((least >> np.uint32(24)).astype(np.uint8).T)
     return [size, *marks.view(np.int64),
-            pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1, dtype=np.int32) * BANDS),
+            pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1, dtype=np.int32) * count),
                                      pa.array(np.ascontiguousarray(bands.T).view(np.int64).ravel())),
             pa.array([row.tobytes() for row in low], pa.binary())]
 
 
-def least_matches(percent: int = PERCENT, miss: float = MISS) -> np.ndarray:
+def least_matches(percent: int, miss: float = MISS) -> np.ndarray:
     """After each batch, how many equal places a pair needs to go on.
 
     With every similarity equally likely beforehand, the posterior probability of one at or over
@@ -127,9 +140,9 @@ def _matrix(sketches: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(sketches.to_pylist()), np.uint8).reshape(len(sketches), len(_FACTORS))
 
 
-def _prune(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+def _prune(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose sketches leave a link possible."""
-    needed = least_matches()
+    needed = least_matches(percent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -166,7 +179,7 @@ def _link_around_centres(around: DataFrame, roots: DataFrame, sketches: DataFram
     The documents are dealt into blocks, and each two blocks meet in one task. It drops pairs by
     their sketches, confirms the others on their sets, and skips pairs that it has just connected.
     """
-    needed = least_matches()
+    needed = least_matches(percent)
     placed = (around.join(roots, around.rep == roots.node, "left")
               .select("centre", "rep", F.coalesce("root", "rep").alias("root")))
     mixed = (placed.groupBy("centre")
@@ -237,7 +250,8 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", perc
     spark = df.sparkSession
     texts = df.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
     sketched = write_table(
-        map_texts(texts, sketch, "n_shingles long, sum long, xor long, bands array<long>, sketch binary"),
+        map_texts(texts, functools.partial(sketch, rows=band_rows(percent)),
+                  "n_shingles long, sum long, xor long, bands array<long>, sketch binary"),
         new_location(spark, "near-duplicates-sketches"))
     same = ["n_shingles", "sum", "xor"]
     classes = write_table(
@@ -258,7 +272,7 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", perc
         map_texts(join_texts(texts.withColumnRenamed("doc_id", "rep"), involved, "rep"), _packed_sets,
                   "shingles binary").dropDuplicates(["rep"]), new_location(spark, "near-duplicates-sets"))
     first = around.where("rep <> centre").select(F.col("centre").alias("a"), F.col("rep").alias("b"))
-    links = _confirm(_prune(first, classes), sets, percent).checkpoint()
+    links = _confirm(_prune(first, classes, percent), sets, percent).checkpoint()
     roots = components(links.union(_link_around_centres(around, components(links), classes, sets, percent)))
 
     named = (classes.select(*same, "rep").join(roots, F.col("rep") == F.col("node"), "left")

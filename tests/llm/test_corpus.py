@@ -69,6 +69,22 @@ def test_near_duplicates_equal_brute_force(docs, rows):
     assert near_duplicates.keep_one(docs).count() == len(set(root))
 
 
+@pytest.mark.parametrize("percent, changed", [(80, [4]), (40, [15, 16, 17])])
+def test_lower_thresholds_link_pairs_close_to_them(spark, percent, changed):
+    draw, texts = random.Random(6), []
+    for i in range(300):
+        own = [f"w{i}k{k}" for k in range(204)]
+        texts.append((2 * i, " ".join(own)))
+        for k in range(draw.choice(changed)):
+            own[10 + 12 * k] = "other"  # changes five of 200 shingles
+        texts.append((2 * i + 1, " ".join(own)))
+    frame = spark.createDataFrame(texts, "doc_id long, text string")
+    assert {r["doc_id"] for r in near_duplicates.keep_one(frame, percent=percent).collect()} == set(range(0, 600, 2))
+    if percent == 80:
+        assert corpus_pipeline.drop_near_duplicates(spark, frame, "").count() == 300
+        assert near_duplicates.keep_one(frame).count() == 600
+
+
 def test_many_near_copies_stay_linked(spark):
     draw = random.Random(5)
     words = [f"w{i}" for i in range(150)]
