@@ -33,6 +33,9 @@ TEMPLATES = {
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
 }
 COVERAGE = 0.8
+#: Words that tell licenses apart. A notice has to hold those of its template, whatever its coverage.
+NAMING = ("apache mit bsd isc general lesser affero mozilla by nc nd sa attribution noncommercial noderivatives "
+          "sharealike cc0 unlicense 0 1 2 3 4")
 
 _IN_WORD = np.isin(np.arange(256), [*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)])
 _CODES = byte_codes(lower=True, zero=bytes(np.flatnonzero(~_IN_WORD).tolist()))
@@ -91,8 +94,12 @@ def _longest_rise(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return chain[::-1]
 
 
-def find(words: np.ndarray, template: np.ndarray, coverage: float) -> Iterator[tuple[int, int, float]]:
-    """First word, word after the last, and coverage for each notice in the words of one text."""
+def find(words: np.ndarray, template: np.ndarray, coverage: float,
+         named: frozenset[int] = frozenset()) -> Iterator[tuple[int, int, float]]:
+    """First word, word after the last, and coverage for each notice in the words of one text.
+
+    The template's words at the places ``named`` must be among those found.
+    """
     needed = int(np.ceil(coverage * len(template)))
     reach = 2 * len(template)
     if len(words) < needed:
@@ -106,9 +113,16 @@ def find(words: np.ndarray, template: np.ndarray, coverage: float) -> Iterator[t
         if start < after:  # within the notice before
             continue
         pairs = align(words[start:start + reach + len(template)].tolist(), known)
-        if len(pairs) >= needed:
-            after = start + pairs[-1][0] + 1
-            yield start + pairs[0][0], after, len(pairs) / len(template)
+        if len(pairs) >= needed and named <= {place for _, place in pairs}:
+            first, after = start + pairs[0][0], start + pairs[-1][0] + 1
+            # Words before the notice may have found partners too: the shortest stretch counts.
+            while len(closer := align(words[first + 1:after].tolist(), known)) >= len(pairs):
+                first, after, pairs = first + 1 + closer[0][0], first + 2 + closer[-1][0], closer
+            yield first, after, len(pairs) / len(template)
+
+
+def _hashes(text: str) -> np.ndarray:
+    return words_of(next(text_slices(pa.array([text]))))[1]
 
 
 def scan(df: DataFrame, text: str = "text", templates: dict[str, str] | None = None,
@@ -125,9 +139,8 @@ def scan(df: DataFrame, text: str = "text", templates: dict[str, str] | None = N
     for name, kind in zip(found, ("string", "double", "long", "long")):
         out = out.add(name, kind)
     names = out.names
-    notices = {}
-    for name, notice in (templates or TEMPLATES).items():
-        notices[name] = words_of(next(text_slices(pa.array([notice]))))[1]
+    notices = {name: _hashes(notice) for name, notice in (templates or TEMPLATES).items()}
+    named = {name: frozenset(np.flatnonzero(np.isin(x, _hashes(NAMING))).tolist()) for name, x in notices.items()}
     every = np.unique(np.concatenate(list(notices.values())))
     fewest = min(int(np.ceil(coverage * len(x))) for x in notices.values())
 
@@ -142,7 +155,7 @@ def scan(df: DataFrame, text: str = "text", templates: dict[str, str] | None = N
                 for i in np.flatnonzero(np.diff(hits) >= fewest):
                     own = words[bounds[i]:bounds[i + 1]]
                     for name, notice in notices.items():
-                        for first, after, share in find(own, notice, coverage):
+                        for first, after, share in find(own, notice, coverage, named[name]):
                             start, end = starts[bounds[i] + first], min(ends[bounds[i] + after - 1], part.bounds[i + 1])
                             while not _IN_WORD[part.data[end - 1]]:
                                 end -= 1

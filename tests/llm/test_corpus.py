@@ -256,6 +256,15 @@ def test_license_notices_are_found_in_place(spark):
     assert spans == [(0, 12, 12 + size), (1, 0, size), (1, size + 2, 2 * size + 2)]
 
 
+def test_license_notices_hold_the_name_of_the_license(spark):
+    texts = ["Released under the BSD License.", "Licensed under CC BY-SA 4.0.", "Licensed under the Apache License, Version 1.1.",
+             "Released under the BSD License. Released under the MIT License."]
+    found = licenses.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    wrong = {(0, "MIT"), (1, "CC-BY-NC-4.0"), (2, "Apache-2.0")}
+    assert wrong.isdisjoint((r["doc_id"], r["license"]) for r in found)
+    assert [(r["start"], r["end"]) for r in found if r["doc_id"] == 3] == [(32, 62)]
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert repeated_passages.repeated_spans(none).isEmpty() and near_duplicates.near_duplicates(none).isEmpty()
