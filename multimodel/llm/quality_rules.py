@@ -11,6 +11,10 @@ so that the driver's share of the work does not grow with the corpus.
 
 from __future__ import annotations
 
+import functools
+import sys
+import unicodedata
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,24 +29,52 @@ REPEAT_WINDOW = 8
 _LINE_CODES = byte_codes(zero=b"\n")
 _STARTS_CHARACTER = (np.arange(256) & 0xC0) != 0x80
 _IS_SYMBOL = np.isin(np.arange(256), list(SYMBOLS))
-_IS_UPPER = np.isin(np.arange(256), list(range(65, 91)))
-_IS_LETTER = _IS_UPPER | np.isin(np.arange(256), list(range(97, 123)))
+#: First and last characters of scripts that put no blanks between words.
+_UNSPACED = [(0x0E00, 0x109F), (0x1780, 0x17FF), (0x3040, 0x30FF), (0x3400, 0x9FFF), (0xF900, 0xFAFF), (0x20000, 0x3FFFF)]
+_LETTER, _UPPER, _ALONE = 1, 2, 3
 _IS_SHOUT = np.isin(np.arange(256), list(b"!?"))
 
 MEASURES = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-            "n_lines long, n_letters long, n_upper long, n_shouts long")
+            "n_lines long, n_letters long, n_upper long, n_shouts long, n_units long")
+
+
+@functools.cache
+def _letter_kinds() -> np.ndarray:
+    """Per character whether it is a letter (or a mark on one), a capital, or one of an unspaced script."""
+    groups = [unicodedata.category(chr(i)) for i in range(sys.maxunicode + 1)]
+    kinds = np.array([_UPPER if g in ("Lu", "Lt") else _LETTER if g[0] in "LM" else 0 for g in groups], np.uint8)
+    for first, last in _UNSPACED:
+        kinds[first:last + 1][kinds[first:last + 1] > 0] = _ALONE
+    return kinds
+
+
+def _letters(data: np.ndarray) -> np.ndarray:
+    """The kind of the character that starts at each byte, 0 elsewhere."""
+    kinds = _letter_kinds()
+    found = np.where(data < 128, kinds[data], 0)
+    at = np.flatnonzero(data >= 0xC0)
+    parts = [np.take(data, at + k, mode="clip").astype(np.int64) & 0x3F for k in range(4)]
+    two = (parts[0] & 0x1F) << 6 | parts[1]
+    three = (parts[0] & 0x0F) << 12 | parts[1] << 6 | parts[2]
+    four = (parts[0] & 0x07) << 18 | parts[1] << 12 | parts[2] << 6 | parts[3]
+    found[at] = kinds[np.minimum(np.select([data[at] < 0xE0, data[at] < 0xF0], [two, three], four), sys.maxunicode)]
+    return found
 
 
 def measure(texts: Texts) -> list[np.ndarray]:
-    """The columns of ``MEASURES`` for some whole texts."""
+    """The columns of ``MEASURES`` for some whole texts.
+
+    ``n_units`` counts words, and each letter of scripts that put no blanks between words.
+    """
     data, bounds = texts.data, texts.bounds
     starts, words = word_starts(texts)
     n_lines, n_dup_lines = _lines(texts, starts)
+    letters = _letters(data)
     return [np.diff(words), per_text(~IS_BLANK[data] & _STARTS_CHARACTER[data], bounds),
             per_text(_IS_SYMBOL[data], bounds), n_dup_lines,
             _repeated_words(hash_runs(data, starts, WORD_CODES), words), n_lines,
-            per_text(_IS_LETTER[data], bounds), per_text(_IS_UPPER[data], bounds),
-            per_text(_IS_SHOUT[data], bounds)]
+            per_text(letters > 0, bounds), per_text(letters == _UPPER, bounds),
+            per_text(_IS_SHOUT[data], bounds), np.diff(words) + per_text(letters == _ALONE, bounds)]
 
 
 def _lines(texts: Texts, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -82,12 +114,12 @@ def _share(part: str, whole: str) -> Column:
 def rules() -> dict[str, tuple[Column, float, float]]:
     """Per rule a measure, the value up to which it votes good, and that from which it votes bad."""
     return {
-        "symbols": (_share("n_symbols", "n_words"), 0.05, 0.25),
-        "word_length": (F.abs(_share("word_chars", "n_words") - 6.5), 3.5, 6.5),
+        "symbols": (_share("n_symbols", "n_units"), 0.05, 0.25),
+        "word_length": (F.abs(_share("word_chars", "n_units") - 6.5), 3.5, 6.5),
         "repeated_lines": (_share("n_dup_lines", "n_lines"), 0.05, 0.5),
         "repeated_words": (_share("n_repeat_words", "n_words"), 0.05, 0.3),
         "capitals": (_share("n_upper", "n_letters"), 0.15, 0.5),
-        "shouting": (_share("n_shouts", "n_words"), 0.05, 0.25),
+        "shouting": (_share("n_shouts", "n_units"), 0.05, 0.25),
         "letters": (1 - _share("n_letters", "word_chars"), 0.3, 0.7),
     }
 

@@ -193,6 +193,22 @@ def test_rules_keep_clean_texts_and_drop_marked_ones(spark):
     assert quality_rules.judge(measured.limit(0)).isEmpty()
 
 
+def test_rules_keep_clean_texts_in_other_scripts(spark):
+    clean = ["Река течёт мимо старой мельницы и каменного моста рядом с городом номер %d в широкой долине",
+             "Το ποτάμι περνά από τον παλιό μύλο και τη γέφυρα κοντά στην πόλη %d στην κοιλάδα",
+             "يمر النهر بجانب الطاحونة القديمة والجسر الحجري قرب المدينة رقم %d في الوادي",
+             "नदी पुरानी चक्की और पत्थर के पुल के पास से शहर %d की घाटी में बहती है",
+             "这条河流经过古老的磨坊和石桥,靠近山谷里的第%d座城市。人们每天早上都到河边散步,看看水面上的船只。"]
+    english = "The river runs past the mill and the old stone bridge near town number %d in the valley below"
+    rows = [(i, (clean[i % 5] if i < 50 else english) % i) for i in range(500)]
+    rows += [(i, " ".join(f"w{i}k{k}$$$" for k in range(30))) for i in range(500, 530)]
+    rows += [(530, "РЕКА ТЕЧЁТ МИМО СТАРОЙ МЕЛЬНИЦЫ")]
+    measured = map_texts(spark.createDataFrame(rows, "doc_id long, text string"), quality_rules.measure, quality_rules.MEASURES)
+    found = {r["doc_id"]: r for r in quality_rules.judge(measured).collect()}
+    assert all(found[i]["accepted"] == (i < 500) for i in range(530))
+    assert found[530]["n_upper"] == found[530]["n_letters"] == 27
+
+
 def test_url_rules_and_models(spark):
     urls = [(i, f"https://site{i % 9}.example.com/en/{i}") for i in range(90)]
     urls += [(100 + i, f"http://casino-{i}.example.com/x") for i in range(20)]
