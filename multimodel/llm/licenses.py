@@ -13,6 +13,7 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from importlib import resources
 
 import numpy as np
 import pyarrow as pa
@@ -32,10 +33,42 @@ TEMPLATES = {
     "MIT": "Released under the MIT License.",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
 }
+#: Further notices in use, next to the full texts in the folder ``license_texts``.
+MORE_TEMPLATES = [
+    ("AGPL-3.0", "under the terms of the GNU Affero General Public License as published by the Free Software Foundation, "
+                 "either version 3 of the License, or (at your option) any later version"),
+    ("AGPL-3.0", "Licensed under the GNU Affero General Public License, version 3."),
+    ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
+                   "compliance with the License."),
+    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
+    ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
+    *((f"CC-{short}-4.0", notice) for short, long in {
+        "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives",
+        "BY-NC": "Attribution-NonCommercial", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+        "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}.items()
+      for notice in (f"Licensed under CC {short} 4.0.",
+                     f"Licensed under the Creative Commons {long} 4.0 International License.")),
+    ("CC0-1.0", "Released under CC0 1.0 Universal."),
+    ("GPL-2.0", "under the terms of the GNU General Public License as published by the Free Software Foundation; "
+                "either version 2 of the License, or (at your option) any later version"),
+    ("GPL-2.0", "Licensed under the GNU General Public License, version 2."),
+    ("GPL-3.0", "under the terms of the GNU General Public License as published by the Free Software Foundation, "
+                "either version 3 of the License, or (at your option) any later version"),
+    ("ISC", "Licensed under the ISC License."),
+    ("LGPL-2.1", "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; "
+                 "either version 2.1 of the License, or (at your option) any later version"),
+    ("LGPL-3.0", "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, "
+                 "either version 3 of the License, or (at your option) any later version"),
+    ("MIT", "Licensed under the MIT License."),
+]
 COVERAGE = 0.8
+#: Templates of more words are full texts, which name other licenses and number their clauses.
+LONGEST_NOTICE = 60
 #: Words that tell licenses apart. A notice has to hold those of its template, whatever its coverage.
 NAMING = ("apache mit bsd isc general lesser affero mozilla by nc nd sa attribution noncommercial noderivatives "
           "sharealike cc0 unlicense 0 1 2 3 4")
+#: The same for full texts.
+NAMING_CLAUSES = "endorse promote"
 
 _IN_WORD = np.isin(np.arange(256), [*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)])
 _CODES = byte_codes(lower=True, zero=bytes(np.flatnonzero(~_IN_WORD).tolist()))
@@ -109,9 +142,12 @@ def find(words: np.ndarray, template: np.ndarray, coverage: float,
     # A stretch starts with a word of the template and holds enough of them.
     starts = np.flatnonzero((shared[ends] - shared[:-1] >= needed) & (np.diff(shared) > 0))
     after, known = 0, template.tolist()
+    distinct, places = np.unique(template, return_counts=True)
     for start in starts.tolist():
         if start < after:  # within the notice before
             continue
+        if places[np.isin(distinct, words[start:start + reach + len(template)])].sum() < needed:
+            continue
         pairs = align(words[start:start + reach + len(template)].tolist(), known)
         if len(pairs) >= needed and named <= {place for _, place in pairs}:
             first, after = start + pairs[0][0], start + pairs[-1][0] + 1
@@ -125,12 +161,26 @@ def _hashes(text: str) -> np.ndarray:
     return words_of(next(text_slices(pa.array([text]))))[1]
 
 
+def all_templates() -> list[tuple[str, str]]:
+    """Names and words of all notices and full texts."""
+    folder = resources.files("multimodel.llm") / "license_texts"
+    texts = sorted((x.name.removesuffix(".txt"), x.read_text("utf-8")) for x in folder.iterdir())
+    return [*TEMPLATES.items(), *MORE_TEMPLATES, *texts]
+
+
+def _widest(found: list[tuple]) -> list[tuple]:
+    """Without notices that lie within one of which more words were found, or as many of the same license."""
+    return [x for i, x in enumerate(found) if not any(
+        y[0] <= x[0] and x[1] <= y[1] and (y[4] > x[4] or (y[4] == x[4] and y[2] == x[2] and k < i))
+        for k, y in enumerate(found))]
+
+
 def scan(df: DataFrame, text: str = "text", templates: dict[str, str] | None = None,
          coverage: float = COVERAGE) -> DataFrame:
     """One row per notice found: the other columns of ``df``, ``license``, ``coverage``, ``start``, ``end``.
 
     ``start`` and ``end`` are byte positions. Texts without a notice, null and empty ones have no row.
-    A stretch that fits several templates has a row for each.
+    Of notices within each other, the one with most words found counts; equal ones have a row each.
     """
     found = ("license", "coverage", "start", "end")
     kept = [c for c in df.columns if c != text and c not in found]
@@ -139,10 +189,12 @@ def scan(df: DataFrame, text: str = "text", templates: dict[str, str] | None = N
     for name, kind in zip(found, ("string", "double", "long", "long")):
         out = out.add(name, kind)
     names = out.names
-    notices = {name: _hashes(notice) for name, notice in (templates or TEMPLATES).items()}
-    named = {name: frozenset(np.flatnonzero(np.isin(x, _hashes(NAMING))).tolist()) for name, x in notices.items()}
-    every = np.unique(np.concatenate(list(notices.values())))
-    fewest = min(int(np.ceil(coverage * len(x))) for x in notices.values())
+    notices = [(name, _hashes(notice)) for name, notice in (templates.items() if templates else all_templates())]
+    named = [frozenset(np.flatnonzero(np.isin(x, _hashes(NAMING if len(x) <= LONGEST_NOTICE else NAMING_CLAUSES))).tolist())
+             for _, x in notices]
+    every = np.unique(np.concatenate([x for _, x in notices]))
+    places = np.stack([np.bincount(np.searchsorted(every, x), minlength=len(every)) for _, x in notices], 1).astype("f4")
+    needed = np.array([np.ceil(coverage * len(x)) for _, x in notices])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -150,16 +202,21 @@ def scan(df: DataFrame, text: str = "text", templates: dict[str, str] | None = N
             for part in text_slices(batch.column(len(kept))):
                 starts, words, bounds = words_of(part)
                 ends = np.append(starts[1:], len(part.data))
-                place = np.searchsorted(every, words)
-                hits = np.append(0, np.cumsum(every[np.minimum(place, len(every) - 1)] == words))[bounds]
-                for i in np.flatnonzero(np.diff(hits) >= fewest):
+                place = np.minimum(np.searchsorted(every, words), len(every) - 1)
+                hits = np.flatnonzero(every[place] == words)
+                held = np.zeros((len(part), len(every)), "f4")
+                held[np.searchsorted(bounds, hits, side="right") - 1, place[hits]] = 1
+                possible = held @ places >= needed  # by the words that a text holds anywhere
+                for i in np.flatnonzero(possible.any(axis=1)):
                     own = words[bounds[i]:bounds[i + 1]]
-                    for name, notice in notices.items():
-                        for first, after, share in find(own, notice, coverage, named[name]):
-                            start, end = starts[bounds[i] + first], min(ends[bounds[i] + after - 1], part.bounds[i + 1])
-                            while not _IN_WORD[part.data[end - 1]]:
-                                end -= 1
-                            rows.append((part.first + i, name, share, start - part.bounds[i], end - part.bounds[i]))
+                    found = [(first, after, notices[k][0], share, round(share * len(notices[k][1])))
+                             for k in np.flatnonzero(possible[i])
+                             for first, after, share in find(own, notices[k][1], coverage, named[k])]
+                    for first, after, name, share, _ in _widest(found):
+                        start, end = starts[bounds[i] + first], min(ends[bounds[i] + after - 1], part.bounds[i + 1])
+                        while not _IN_WORD[part.data[end - 1]]:
+                            end -= 1
+                        rows.append((part.first + i, name, share, start - part.bounds[i], end - part.bounds[i]))
             if rows:
                 at, *values = zip(*rows)
                 yield pa.RecordBatch.from_arrays(

@@ -281,6 +281,18 @@ def test_license_notices_hold_the_name_of_the_license(spark):
     assert [(r["start"], r["end"]) for r in found if r["doc_id"] == 3] == [(32, 62)]
 
 
+def test_full_license_texts_and_usual_headers(spark):
+    full = {name: text for name, text in licenses.all_templates() if len(text) > 500}
+    texts = [(name, f"Read me first, and the rest of it.\nCopyright 2020 A. Writer\n{text}\nThe end of the file.")
+             for name, text in full.items()]
+    texts += [("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."), ("AGPL-3.0", "Licensed under the GNU Affero General Public License, version 3."),
+              ("LGPL-3.0", "You can change it under the terms of the GNU Lesser General Public License as published by the Free "
+               "Software Foundation, either version 3 of the License, or (at your option) any later version.")]
+    found = licenses.scan(spark.createDataFrame(texts, "name string, text string")).collect()
+    assert {"MIT", "ISC", "CC0-1.0", "Unlicense", "BSD-2-Clause"} <= set(full)
+    assert sorted((r["name"], r["license"]) for r in found) == sorted((name, name) for name, _ in texts)
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert repeated_passages.repeated_spans(none).isEmpty() and near_duplicates.near_duplicates(none).isEmpty()
