@@ -27,14 +27,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from multimodel.llm.components import components
 from multimodel.llm.joins import join_texts
-from multimodel.llm.texts import LOWER_WORD_CODES, Texts, hash_runs, map_texts, mix, windows, word_starts
+from multimodel.llm.shingles import byte_rows, centres_of, confirm, connect, packed_sets, set_marks, shingle_sets
+from multimodel.llm.texts import Texts, map_texts, mix
 from multimodel.session import new_location
 from multimodel.sources.sinks import write_table
 from multimodel.sources.tables import table_path
 
-SHINGLE_WORDS = 5
 #: Percent of the union that the intersection has to reach.
 PERCENT = 85
 MINHASHES = 192
@@ -44,35 +43,10 @@ APART = 3e-7
 MISS = 1e-7
 #: Places of the sketches compared before the next look at the posterior.
 BATCH = 32
-#: Documents around a centre that one task compares with as many others.
-BLOCK = 512
 
 _FACTORS = (mix(np.arange(1, MINHASHES + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 
 
-def shingle_sets(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted distinct shingle hashes of each text, and the bounds of each text in them.
-
-    A text of fewer than five words has one shingle, of all its words; one without words has none.
-    """
-    starts, words = word_starts(texts)
-    hashes = hash_runs(texts.data, starts, LOWER_WORD_CODES)
-    length = np.diff(words)
-    short = (length > 0) & (length < SHINGLE_WORDS)
-    count = np.where(short, 1, np.maximum(length - SHINGLE_WORDS + 1, 0))
-    bounds = np.append(0, np.cumsum(count))
-    found = np.empty(bounds[-1], np.uint64)
-    found[np.repeat(~short, count)] = windows(hashes, words, SHINGLE_WORDS)[0]
-    for i in np.flatnonzero(short):
-        places = np.arange(1, length[i] + 1, dtype=np.uint64)
-        found[bounds[i]] = mix((hashes[words[i]:words[i + 1]] * mix(places)).sum(keepdims=True))[0]
-    for a, b in zip(bounds, bounds[1:]):
-        found[a:b].sort()
-    fresh = np.append(True, found[1:] != found[:-1])[:len(found)]
-    fresh[bounds[:-1][count > 0]] = True
-    return found[fresh], np.append(0, np.cumsum(fresh))[bounds]
-
-
 def band_rows(percent: int) -> int:
     """The most minhashes in a band with which documents at the threshold share one, but for ``APART``."""
     fitting = [n for n in range(1, 7) if (1 - (percent / 100) ** n) ** (MINHASHES // n) <= APART]
@@ -88,11 +62,8 @@ def sketch(texts: Texts, rows: int) -> list:
     size = np.diff(bounds)
     full = size > 0
     heads = bounds[:-1][full]
-    marks = np.zeros((2, len(texts)), np.uint64)
     least = np.zeros((len(_FACTORS), len(texts)), np.uint32)
     if len(heads):
-        marks[0, full] = np.add.reduceat(mix(found), heads)
-        marks[1, full] = np.bitwise_xor.reduceat(found, heads)
         top = (found >> np.uint64(32)).astype(np.uint32)
         for k, factor in enumerate(_FACTORS):
             least[k, full] = np.minimum.reduceat(top * factor, heads)
@@ -101,7 +72,7 @@ def sketch(texts: Texts, rows: int) -> list:
     for k in range(rows):
         bands = mix(bands * np.uint64(31) + least[k:count * rows:rows] + np.arange(count, dtype=np.uint64)[:, None])
     low = np.ascontiguousarray((least >> np.uint32(24)).astype(np.uint8).T)
-    return [size, *marks.view(np.int64),
+    return [size, *set_marks(found, bounds),
             pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1, dtype=np.int32) * count),
                                      pa.array(np.ascontiguousarray(bands.T).view(np.int64).ravel())),
             pa.array([row.tobytes() for row in low], pa.binary())]
@@ -136,10 +107,6 @@ def survivors(left: np.ndarray, right: np.ndarray, a: np.ndarray, b: np.ndarray,
     return alive
 
 
-def _matrix(sketches: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(sketches.to_pylist()), np.uint8).reshape(len(sketches), len(_FACTORS))
-
-
 def _prune(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose sketches leave a link possible."""
     needed = least_matches(percent)
@@ -147,7 +114,7 @@ def _prune(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             every = np.arange(len(batch))
-            passed = survivors(_matrix(batch.column(2)), _matrix(batch.column(3)), every, every, needed)
+            passed = survivors(byte_rows(batch.column(2)), byte_rows(batch.column(3)), every, every, needed)
             yield batch.select(["a", "b"]).take(pa.array(passed))
 
     sides = (sketches.select(F.col("rep").alias(x), F.col("sketch").alias(f"sketch_{x}")) for x in "ab")
@@ -155,90 +122,6 @@ def _prune(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
             .mapInArrow(run, pairs.select("a", "b").schema))
 
 
-def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose full sets reach the threshold."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            linked = []
-            for x, y in zip(batch.column(2), batch.column(3)):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
-                both = np.sort(np.concatenate([x, y]))
-                shared = int((both[1:] == both[:-1]).sum())
-                linked.append(100 * shared >= percent * (len(both) - shared))
-            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
-
-    sides = (sets.select(F.col("rep").alias(x), F.col("shingles").alias(f"set_{x}")) for x in "ba")
-    return (pairs.join(next(sides), "b").join(next(sides), "a").select("a", "b", "set_a", "set_b")
-            .mapInArrow(run, pairs.select("a", "b").schema))
-
-
-def _link_around_centres(around: DataFrame, roots: DataFrame, sketches: DataFrame, sets: DataFrame,
-                         percent: int) -> DataFrame:
-    """Links between documents around the same centre that belong to different components so far.
-
-    The documents are dealt into blocks, and each two blocks meet in one task. It drops pairs by
-    their sketches, confirms the others on their sets, and skips pairs that it has just connected.
-    """
-    needed = least_matches(percent)
-    placed = (around.join(roots, around.rep == roots.node, "left")
-              .select("centre", "rep", F.coalesce("root", "rep").alias("root")))
-    mixed = (placed.groupBy("centre")
-             .agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"))
-             .where("low <> high").select("centre", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
-    tiles = (placed.join(mixed, "centre").join(sketches.select("rep", "sketch"), "rep").join(sets, "rep")
-             .withColumn("own", F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("centre", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
-                     "own", "rep", "root", "sketch", "shingles"))
-    names = ["centre", "i", "j"]
-
-    def compare(tile: pa.Table) -> pa.RecordBatch:
-        rep, own = tile.column("rep").to_numpy(), tile.column("own").to_numpy()
-        i, j = tile.column("i")[0].as_py(), tile.column("j")[0].as_py()
-        root = np.unique(tile.column("root").to_numpy(), return_inverse=True)[1]
-        sketches = _matrix(tile.column("sketch").combine_chunks())
-        found = [np.frombuffer(x.as_buffer(), np.uint64) for x in tile.column("shingles")]
-        size, links = np.array([len(x) for x in found]), []
-        for x in np.flatnonzero(own == i):
-            others = np.flatnonzero((own == j) & (root != root[x]) & ((rep > rep[x]) | (i != j)))
-            others = others[survivors(sketches, sketches, np.full(len(others), x), others, needed)]
-            while len(others):
-                some, others = others[:64], others[64:]
-                every = np.concatenate([found[y] for y in some])
-                at = np.minimum(np.searchsorted(found[x], every), size[x] - 1)
-                shared = np.add.reduceat((found[x][at] == every).astype(np.int64), np.cumsum(size[some]) - size[some])
-                for y in some[100 * shared >= percent * (size[x] + size[some] - shared)]:
-                    if root[y] != root[x]:
-                        links.append((rep[x], rep[y]))
-                        root[root == root[y]] = root[x]
-                others = others[root[others] != root[x]]
-        return pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], ["a", "b"])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.Table] = []
-        for batch in _with_end(batches):
-            parts: list[pa.Table | None] = [None]
-            if batch is not None:
-                table = pa.Table.from_batches([batch])
-                keys = np.stack([table.column(c).to_numpy() for c in names])
-                cuts = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1), len(table)]
-                parts = [table.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if b > a]
-            for part in parts:
-                if held and (part is None or any(held[0].column(c)[0] != part.column(c)[0] for c in names)):
-                    yield compare(pa.concat_tables(held))
-                    held = []
-                if part is not None:
-                    held.append(part)
-
-    return tiles.repartition(*names).sortWithinPartitions(*names).mapInArrow(run, "a long, b long")
-
-
-def _with_end(batches: Iterator) -> Iterator:
-    """The same and then None."""
-    yield from batches
-    yield None
-
-
 def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
     """Component of near-duplicates for every row of ``df``.
 
@@ -261,19 +144,21 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", perc
     buckets = classes.select("rep", F.explode("bands").alias("key"))
     sizes = buckets.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     members = buckets.join(sizes, "key").select("key", "rep", "n").checkpoint()
-    company = members.groupBy("rep").agg(F.sum("n").alias("company"))
-    centres = (members.join(company, "rep").groupBy("key")
-               .agg(F.max(F.struct("company", (-F.col("rep")).alias("rep"))).alias("best"))
-               .select("key", (-F.col("best.rep")).alias("centre")))
-    around = members.join(centres, "key").select("centre", "rep").distinct().checkpoint()
+    around = centres_of(members)
 
     involved = members.select("rep").distinct().checkpoint()
     sets = write_table(
-        map_texts(join_texts(texts.withColumnRenamed("doc_id", "rep"), involved, "rep"), _packed_sets,
+        map_texts(join_texts(texts.withColumnRenamed("doc_id", "rep"), involved, "rep"), packed_sets,
                   "shingles binary").dropDuplicates(["rep"]), new_location(spark, "near-duplicates-sets"))
     first = around.where("rep <> centre").select(F.col("centre").alias("a"), F.col("rep").alias("b"))
-    links = _confirm(_prune(first, classes, percent), sets, percent).checkpoint()
-    roots = components(links.union(_link_around_centres(around, components(links), classes, sets, percent)))
+    links = confirm(_prune(first, classes, percent), sets, percent).checkpoint()
+    needed = least_matches(percent)
+
+    def possible(sketches: np.ndarray, sizes: np.ndarray, one: int, others: np.ndarray) -> np.ndarray:
+        return others[survivors(sketches, sketches, np.full(len(others), one), others, needed)]
+
+    signed = sets.join(classes.select("rep", F.col("sketch").alias("signature")), "rep")
+    roots = connect(around, links, signed, percent, possible)
 
     named = (classes.select(*same, "rep").join(roots, F.col("rep") == F.col("node"), "left")
              .select(*same, F.coalesce("root", "rep").alias("root")))
@@ -289,11 +174,6 @@ def keep_one(df: DataFrame, key: str = "doc_id", text: str = "text", percent: in
     return join_texts(df, gone, key, "left_anti")
 
 
-def _packed_sets(texts: Texts) -> list:
-    found, bounds = shingle_sets(texts)
-    return [pa.array([found[a:b].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary())]
-
-
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate components of all documents."""
     return near_duplicates(spark.read.parquet(table_path(data_dir, "documents")))
