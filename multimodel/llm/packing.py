@@ -13,7 +13,7 @@ from __future__ import annotations
 import functools
 import os
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +30,8 @@ CAPACITY = 4096
 END_ID = 1
 #: Pieces that one task packs together, on average.
 GROUP_PIECES = 8192
+#: A name that no column of a user's table is likely to bear.
+_GROUP = "__packing_group"
 
 # Kinds of bytes: letter, digit, sign. The tokenizer never joins two of them; other bytes are left to it.
 _KIND = np.zeros(256, np.uint8)
@@ -52,17 +54,22 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer, self.most_words = Tokenizer.from_file(path), most_words
-        self.clear()
-
-    def clear(self) -> None:
+        self.model = self.tokenizer.model
         self.numbers: dict[bytes, int] = {}
         self.ends = np.zeros(1, np.int64)
         self.ids = np.empty(0, np.uint32)
 
+    def forget(self) -> None:
+        """Keep the quarter of the words that was learned first, which holds the frequent ones."""
+        kept = self.most_words // 4
+        self.numbers = dict(islice(self.numbers.items(), kept))
+        self.ends = self.ends[:kept + 1]
+        self.ids = self.ids[:self.ends[-1]]
+
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and the bounds of each text in them."""
         if len(self.numbers) > self.most_words:
-            self.clear()
+            self.forget()
         data = _LOWER[texts.data]
         kinds = _KIND[data]
         cut = np.zeros(len(data) + 1, bool)
@@ -75,9 +82,11 @@ class WordEncoder:
         starts = np.flatnonzero(filled[1:] & ~filled[:-1]) + 1
         words = spaced.tobytes().split()
         numbers = np.fromiter(map(self.numbers.get, words, repeat(-1)), np.int64, len(words))
-        if (numbers < 0).any():
-            self._learn(list(dict.fromkeys(words[i] for i in np.flatnonzero(numbers < 0))))
-            numbers = np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
+        missing = np.flatnonzero(numbers < 0)
+        if len(missing):
+            unknown = [words[i] for i in missing.tolist()]
+            self._learn(list(dict.fromkeys(unknown)))
+            numbers[missing] = np.fromiter(map(self.numbers.__getitem__, unknown), np.int64, len(unknown))
         first, lengths = self.ends[numbers], self.ends[numbers + 1] - self.ends[numbers]
         ends = np.append(0, np.cumsum(lengths))
         ids = self.ids[np.repeat(first - ends[:-1], lengths) + np.arange(ends[-1])]
@@ -87,8 +96,12 @@ class WordEncoder:
         return ids, bounds
 
     def _learn(self, words: list[bytes]) -> None:
-        found = [x.ids for x in self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in words],
+        """Add the ids of new words. Plain letters need none of the steps before the tokenizer's model."""
+        words.sort(key=bytes.isalpha)
+        plain = next((i for i, word in enumerate(words) if word.isalpha()), len(words))
+        found = [x.ids for x in self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in words[:plain]],
                                                                  add_special_tokens=False)]
+        found += [[x.id for x in self.model.tokenize(w.decode())] for w in words[plain:]]
         self.numbers.update(zip(words, range(len(self.numbers), len(self.numbers) + len(words))))
         self.ends = np.append(self.ends, self.ends[-1] + np.cumsum([len(x) for x in found]))
         self.ids = np.concatenate([self.ids, np.array([i for x in found for i in x], np.uint32)])
@@ -116,7 +129,7 @@ def token_pieces(df: DataFrame, tokenizer: str, text: str = "text", capacity: in
     documents of over ``capacity`` ids are cut. A null text is an empty one: just the end mark.
     ``tokenizer`` is a file that every executor can open.
     """
-    kept = [c for c in df.columns if c not in (text, "piece", "start", "length", "ids")]
+    kept = [c for c in df.columns if c.lower() not in (text.lower(), "piece", "start", "length", "ids")]
     df = df.select(*(F.col(f"`{c}`") for c in kept), F.col(f"`{text}`").cast("string"))
     out = df.drop(text).schema
     for name, kind in (("piece", "integer"), ("start", "long"), ("length", "long"), ("ids", "binary")):
@@ -188,12 +201,12 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int = GROUP_
     out = StructType([*pieces.schema, StructField("sequence_id", LongType()), StructField("offset", LongType())])
 
     def run(group: pa.Table) -> pa.Table:
-        number = group.column("group")[0].as_py()
+        number = group.column(_GROUP)[0].as_py()
         bins, offsets = best_fit(group.column("length").to_numpy(), capacity)
-        return pa.table([*group.drop(["group"]).columns, pa.array((number << 32) + bins), pa.array(offsets)], names)
+        return pa.table([*group.drop([_GROUP]).columns, pa.array((number << 32) + bins), pa.array(offsets)], names)
 
-    dealt = pieces.withColumn("group", F.pmod(F.xxhash64(*(f"`{c}`" for c in pieces.columns)), F.lit(groups)))
-    return dealt.groupBy("group").applyInArrow(run, out)
+    dealt = pieces.withColumn(_GROUP, F.pmod(F.xxhash64(*(f"`{c}`" for c in pieces.columns)), F.lit(groups)))
+    return dealt.groupBy(_GROUP).applyInArrow(run, out)
 
 
 def document_packing(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
