@@ -14,8 +14,10 @@ sorted, and the others follow from them:
 3. Where anchors are equal and stretches are not, a repeated passage may begin or end inside. The
    windows of these stretches go through the same sort again, one tuple each.
 
-Every task first settles the repeats among its own documents. A passage that a third of all
-documents hold thus reaches the sort once per task, not once per document.
+Every task first settles the repeats among its own documents, a portion at a time. A passage that a
+third of all documents hold thus reaches the sort once per portion, not once per document. The same
+goes for an anchor that stands in many different stretches, such as a line that many texts share: two
+of its tuples say so, and the others are dealt out by their stretch.
 """
 
 from __future__ import annotations
@@ -40,6 +42,10 @@ ANCHOR = 40
 _CODES = byte_codes()
 #: A tuple: two hashes, the document, the first window and their number; it is below zero for known repeats.
 _TUPLE = "anchor long, stretch long, doc_id long, start int, n int"
+#: Tuples that a task settles at once.
+PORTION = 200_000
+#: Added to the number of windows where the anchor is known to have other stretches.
+_SHARED = 1 << 20
 #: A name that no column of a user's table is likely to bear.
 _FOUND = "__repeated_spans"
 _PLACE = "doc_id long, start int, n int, repeated boolean"
@@ -101,16 +107,30 @@ def _tuples(anchor: np.ndarray, stretch: np.ndarray, doc: np.ndarray, start: np.
         n, anchor = n.copy(), anchor.copy()
         n[later] *= -1
         anchor[later] = mix(doc[later].astype(np.uint64) * np.uint64(1 << 32) + start[later].astype(np.uint64))
+    order = np.lexsort((stretch, anchor))
+    other = np.append(True, anchor[order][1:] != anchor[order][:-1])
+    place = np.cumsum(other | np.append(True, stretch[order][1:] != stretch[order][:-1]))
+    third = order[place - place[np.maximum.accumulate(np.where(other, np.arange(len(other)), 0))] > 1]
+    if len(third):
+        n, anchor = n.copy(), anchor.copy()
+        n[third] += _SHARED
+        anchor[third] = mix(anchor[third] ^ stretch[third])
     return pa.RecordBatch.from_arrays(
         [pa.array(anchor.view(np.int64)), pa.array(stretch.view(np.int64)), pa.array(doc),
          pa.array(start.astype(np.int32)), pa.array(n.astype(np.int32))],
         ["anchor", "stretch", "doc_id", "start", "n"])
 
 
-def _per_batch(parts: Iterator[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
-    found = list(parts)
-    if found:
-        yield _tuples(*map(np.concatenate, zip(*found)))
+def _in_portions(parts: Iterator[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
+    held, size = [], 0
+    for part in parts:
+        held.append(part)
+        size += len(part[0])
+        if size >= PORTION:
+            yield _tuples(*map(np.concatenate, zip(*held)))
+            held, size = [], 0
+    if held:
+        yield _tuples(*map(np.concatenate, zip(*held)))
 
 
 def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,14 +153,16 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = np.repeat(head, np.diff(np.append(head, len(anchor))))
         later = (doc != doc[own]) | (start != start[own])
         same = anchor[head][1:] == anchor[head][:-1]
-        shared = np.append(same, False) | np.append(shared_before, same)
+        shared = np.append(same, False) | np.append(shared_before, same) | (n[head] >= _SHARED)
         held = ([x[head[-1]] for x in rows], bool(shared[-1]))
+        n = n % _SHARED
         partly = head[:-1][shared[:-1]]
         yield pa.RecordBatch.from_arrays([
             pa.array(np.concatenate([x[later], x[partly]])) for x in (doc, start, n)]
             + [pa.array(np.repeat([True, False], [later.sum(), len(partly)]))], names)
     if held and held[1]:
-        yield pa.RecordBatch.from_arrays([pa.array([x]) for x in held[0][2:]] + [pa.array([False])], names)
+        yield pa.RecordBatch.from_arrays([pa.array([x]) for x in (*held[0][2:4], held[0][4] % _SHARED)]
+                                         + [pa.array([False])], names)
 
 
 def _sorted(tuples: DataFrame) -> DataFrame:
@@ -166,7 +188,7 @@ def repeated_spans(df: DataFrame, key: str = "doc_id", text: str = "text", lengt
                 row = np.searchsorted(part.bounds, first, side="right") - 1
                 yield hashes, wider, ids[part.first + row], first - part.bounds[row], n
         for batch in batches:
-            yield from _per_batch(parts(batch))
+            yield from _in_portions(parts(batch))
 
     def every_window(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def parts(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
@@ -181,7 +203,7 @@ def repeated_spans(df: DataFrame, key: str = "doc_id", text: str = "text", lengt
                 hashes = mix(_Sums(part).hash(at, at + length))
                 yield hashes, np.zeros_like(hashes), ids[part.first + row], start, np.ones_like(start)
         for batch in batches:
-            yield from _per_batch(parts(batch))
+            yield from _in_portions(parts(batch))
 
     spark = df.sparkSession
     places = write_table(_sorted(texts.mapInArrow(anchors, _TUPLE)), new_location(spark, "repeated-stretches"))
