@@ -62,6 +62,8 @@ MORE_TEMPLATES = [
     ("MIT", "Licensed under the MIT License."),
 ]
 COVERAGE = 0.8
+#: Words of its own that a short notice may hold; a longer one may hold a quarter of its length more.
+MORE_WORDS = 3
 #: Templates of more words are full texts, which name other licenses and number their clauses.
 LONGEST_NOTICE = 60
 #: Words that tell licenses apart. A notice has to hold those of its template, whatever its coverage.
@@ -131,9 +133,17 @@ def find(words: np.ndarray, template: np.ndarray, coverage: float,
          named: frozenset[int] = frozenset()) -> Iterator[tuple[int, int, float]]:
     """First word, word after the last, and coverage for each notice in the words of one text.
 
-    The template's words at the places ``named`` must be among those found.
+    The template's words at the places ``named`` must be among those found, each right before the
+    word that follows it in the template, and few other words may stand in between.
     """
     needed = int(np.ceil(coverage * len(template)))
+
+    def fits(pairs: list[tuple[int, int]]) -> bool:
+        at = {place: word for word, place in pairs}
+        others = pairs[-1][0] - pairs[0][0] + 1 - len(pairs)
+        return others <= MORE_WORDS + len(template) // 4 and all(
+            p in at and (p + 1 == len(template) or at.get(p + 1) == at[p] + 1) for p in named)
+
     reach = 2 * len(template)
     if len(words) < needed:
         return
@@ -150,11 +160,13 @@ def find(words: np.ndarray, template: np.ndarray, coverage: float,
             continue
         pairs = align(words[start:start + reach + len(template)].tolist(), known)
         if len(pairs) >= needed and named <= {place for _, place in pairs}:
-            first, after = start + pairs[0][0], start + pairs[-1][0] + 1
+            first, end = start + pairs[0][0], start + pairs[-1][0] + 1
             # Words before the notice may have found partners too: the shortest stretch counts.
-            while len(closer := align(words[first + 1:after].tolist(), known)) >= len(pairs):
-                first, after, pairs = first + 1 + closer[0][0], first + 2 + closer[-1][0], closer
-            yield first, after, len(pairs) / len(template)
+            while len(closer := align(words[first + 1:end].tolist(), known)) >= len(pairs):
+                first, end, pairs = first + 1 + closer[0][0], first + 2 + closer[-1][0], closer
+            if fits(pairs):
+                after = end
+                yield first, after, len(pairs) / len(template)
 
 
 def _hashes(text: str) -> np.ndarray:
@@ -183,7 +195,7 @@ def scan(df: DataFrame, text: str = "text", templates: dict[str, str] | None = N
     Of notices within each other, the one with most words found counts; equal ones have a row each.
     """
     found = ("license", "coverage", "start", "end")
-    kept = [c for c in df.columns if c != text and c not in found]
+    kept = [c for c in df.columns if c.lower() not in (text.lower(), *found)]
     df = df.select(*(F.col(f"`{c}`") for c in kept), F.col(f"`{text}`").cast("string"))
     out = df.drop(text).schema
     for name, kind in zip(found, ("string", "double", "long", "long")):

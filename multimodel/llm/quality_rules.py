@@ -134,25 +134,31 @@ def votes(measured: DataFrame) -> DataFrame:
 def fit(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100, strength: float = 20.0) -> np.ndarray:
     """The posterior probability of good for each pattern of votes, by expectation-maximisation.
 
-    Every rule has two accuracies: how often it is right about good texts and how often about bad
-    ones, when it votes. Rules accuse only where good texts are hardly ever found, so that the first
-    accuracy is taken to be 99.5% at least, and one accusation outweighs many mild votes for good.
-    At least half of all texts count as good. No vote then works against its own meaning: texts
-    that no rule accuses are always kept. ``strength`` counts as so many votes for the first guess.
+    Texts are good, or bad in one of several ways, one for each rule. For each of these classes every
+    rule has an accuracy: how often it is right, when it votes. Different faults thus don't compete,
+    however unequal their shares are. Rules accuse only where good texts are hardly ever found, so
+    that their accuracy on good texts is taken to be 99.9% at least, and at least half of all texts
+    count as good. No vote then works against its own meaning: texts that no rule accuses are always
+    kept. ``strength`` counts as so many votes for the first guess.
     """
     up, down = (patterns > 0).astype(float), (patterns < 0).astype(float)
-    guess = np.array([0.998, 0.3])
-    posterior = np.where(down.any(axis=1), 0.1, 0.95)  # to begin with, one vote for bad decides
+    own = np.eye(patterns.shape[1])
+    on_good, on_bad = np.full(len(own), 0.9995), 0.1 + 0.8 * own
+    accused = down.any(axis=1)
+    posterior = np.column_stack([np.where(accused, 0.1, 0.95), np.where(
+        accused[:, None], 0.9 * down / np.maximum(down.sum(axis=1), 1)[:, None], 0.05 / len(own))])
     for _ in range(rounds if len(counts) else 0):
-        good, bad = counts * posterior, counts * (1 - posterior)
-        on_good = np.clip((good @ up + guess[0] * strength) / (good @ (up + down) + strength), 0.995, 0.9999)
-        on_bad = np.clip((bad @ down + guess[1] * strength) / (bad @ (up + down) + strength),
-                         0.05, 0.99)
+        weight = counts[:, None] * posterior
+        good, bad = weight[:, 0], weight[:, 1:].T
+        on_good = np.clip((good @ up + 0.9995 * strength) / (good @ (up + down) + strength), 0.999, 0.9999)
+        on_bad = np.clip((bad @ down + (0.1 + 0.8 * own) * strength) / (bad @ (up + down) + strength), 0.05, 0.99)
         share = np.clip(good.sum() / counts.sum(), 0.5, 0.99)
-        odds = (np.log(share / (1 - share)) + up @ np.log(on_good / (1 - on_bad))
-                + down @ np.log((1 - on_good) / on_bad))
-        posterior = 1 / (1 + np.exp(-odds))
-    return posterior
+        shares = np.append(share, (1 - share) * (bad.sum(axis=1) + 1e-6) / (bad.sum() + 1e-6 * len(own)))
+        odds = np.log(shares) + np.column_stack([up @ np.log(on_good) + down @ np.log(1 - on_good),
+                                                 up @ np.log(1 - on_bad.T) + down @ np.log(on_bad.T)])
+        posterior = np.exp(odds - odds.max(axis=1, keepdims=True))
+        posterior /= posterior.sum(axis=1, keepdims=True)
+    return posterior[:, 0]
 
 
 def judge(measured: DataFrame, threshold: float = 0.5) -> DataFrame:

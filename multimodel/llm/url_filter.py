@@ -4,7 +4,11 @@ Rules allow or block a host with its subdomains below a path. Every other URL is
 smoothed Markov models over characters, one of accepted and one of rejected URLs. Each character is
 predicted from the up to three before it, and the estimate for a long context leans on that for the
 next shorter one, the more the rarer the context. The mean difference of log-likelihoods per
-character is compared with a threshold that lies midway between the two kinds of examples.
+character is compared with a threshold that lies midway between the two kinds of examples, as
+measured on a fifth of them that the models did not learn from.
+
+URLs with a listed word on its own are rejected examples, and those without any in them accepted
+ones. Where such a word is part of a longer one, or spelt in another way, only the models judge.
 
 Everything is DataFrame operations. Character windows are counted once over all URLs; the models are
 then made from the distinct windows.
@@ -22,12 +26,15 @@ from multimodel.sources.tables import table_path
 #: Rules: host, path and verdict.
 RULES = (("net", "/", "block"), ("example.net", "/en/", "allow"),
          ("example.com", "/de/", "block"), ("org", "/fr/", "allow"))
-#: A URL with one of these words between two signs of its host or path is a rejected example.
+#: A URL with one of these words between two signs of its host or path is a rejected example; one that
+#: holds such letters within a word is no example.
 UNWANTED_WORDS = ("ads", "adult", "bets", "casino", "pills", "porn", "spam")
 #: Characters per window: the predicted one and its context.
 WINDOW = 4
 #: How many observations the next shorter context counts as.
 SMOOTHING = 2.0
+#: One example in so many sets the threshold instead of teaching the models.
+HELD_OUT = 5
 
 _START, _END = "\u0002", "\u0003"
 
@@ -58,8 +65,8 @@ def _windows(urls: DataFrame) -> DataFrame:
 def train(urls: DataFrame) -> DataFrame:
     """For each window the log ratio of its last character's probability, accepted over rejected.
 
-    ``urls`` has ``host``, ``path`` and ``rejected``. Windows are of every URL, so that later each
-    finds its value.
+    ``urls`` has ``host``, ``path`` and ``rejected``, which is null for URLs to learn nothing from.
+    Windows are of every URL, so that later each finds its value.
     """
     counts = (_windows(urls).groupBy("window")
               .agg(F.count_if(~F.col("rejected")).alias("good"), F.count_if("rejected").alias("bad")).checkpoint())
@@ -95,14 +102,24 @@ def judge(pages: DataFrame, url: str = "url", rules: tuple[tuple[str, str, str],
     pages = pages.drop("ratio").withColumns({"host": host, "path": path})
     word = F.concat(F.lit("."), "host", "path", F.lit(".")).rlike(
         f"(?i)[^a-z]({'|'.join(unwanted)})[^a-z]")
-    urls = pages.select("host", "path").distinct().withColumn("rejected", word).checkpoint()
-    scored = (_windows(urls).join(train(urls), "window").groupBy("host", "path")
-              .agg(F.avg("ratio").alias("ratio"), F.first("rejected").alias("rejected")).checkpoint())
-    ends = scored.agg(F.percentile_approx(F.when(~F.col("rejected"), F.col("ratio")), 0.01).alias("good"),
-                      F.percentile_approx(F.when(F.col("rejected"), F.col("ratio")), 0.99).alias("bad")).first()
+    within = F.concat("host", "path").rlike(f"(?i){'|'.join(unwanted)}")
+    urls = (pages.select("host", "path").distinct()
+            .withColumn("example", F.when(word, True).when(~within, False))
+            .withColumn("rejected", F.when(F.pmod(F.xxhash64("host", "path"), F.lit(HELD_OUT)) > 0, F.col("example")))
+            .checkpoint())
+    scored = (_windows(urls).join(train(urls), "window").groupBy("host", "path", "example", "rejected")
+              .agg(F.avg("ratio").alias("ratio")).checkpoint())
+
+    def end(kind: Column, share: float) -> Column:
+        """The ratio at one end of a kind of examples; of all of them if none was held out."""
+        kind = F.when(kind, F.col("ratio"))
+        return F.coalesce(F.percentile_approx(F.when(F.col("rejected").isNull(), kind), share),
+                          F.percentile_approx(kind, share))
+
+    ends = scored.agg(end(~F.col("example"), 0.05).alias("good"), end(F.col("example"), 0.95).alias("bad")).first()
     threshold = float("-inf") if None in (ends.good, ends.bad) else (ends.good + ends.bad) / 2
     rule, verdict = rule_columns(rules)
-    return (pages.join(scored.drop("rejected"), ["host", "path"]).withColumn("rule", rule)
+    return (pages.join(scored.drop("example", "rejected"), ["host", "path"]).withColumn("rule", rule)
             .withColumn("verdict", F.coalesce(verdict, F.when(F.col("ratio") >= threshold, "allow")
                                               .otherwise("block"))))
 

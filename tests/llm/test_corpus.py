@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -52,6 +54,22 @@ def test_repeated_passages_equal_brute_force(docs, rows):
     assert kept.columns == docs.columns and {40, 41}.isdisjoint(r["doc_id"] for r in kept.collect())
 
 
+def test_a_common_line_in_many_texts(spark):
+    """The line of 60 bytes is too short to go, but with the bytes that follow it some passages repeat."""
+    line, tails = "a line that very many of these invented texts have in common", [f"{k} " * 60 for k in range(7)]
+    texts = [f"{i} opens text {i * 7919}. {line} {tails[i % 7][:30 + i % 5]}{i * 104729} ends {i}" * 2 for i in range(1500)]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(6)
+    spans = {r["doc_id"]: r["spans"] for r in repeated_passages.repeated_spans(frame).collect()}
+    seen: set[bytes] = set()
+    for doc, text in enumerate(texts):
+        raw, gone = text.encode(), bytearray(len(text))
+        for i in range(len(raw) - 99):
+            if raw[i:i + 100] in seen:
+                gone[i:i + 100] = b"\1" * 100
+            seen.add(raw[i:i + 100])
+        assert repeated_passages.remaining(raw, spans.get(doc, [])) == bytes(b for b, g in zip(raw, gone) if not g)
+
+
 def test_near_duplicates_equal_brute_force(docs, rows):
     def shingles(text):
         words = (text or "").lower().split()
@@ -193,6 +211,33 @@ def test_rules_keep_clean_texts_and_drop_marked_ones(spark):
     assert quality_rules.judge(measured.limit(0)).isEmpty()
 
 
+@pytest.mark.parametrize("symbols, lines", [(8, 60), (30, 30), (60, 8)])
+def test_rules_drop_each_kind_of_junk_whatever_its_share(spark, symbols, lines):
+    clean = "The river runs past the mill and the old stone bridge near town number %d in the valley below"
+    texts = [clean % i for i in range(1500)]
+    texts += [" ".join(f"word{i}k{k}$$" for k in range(30)) for i in range(symbols)]
+    texts += ["\n".join([f"a line number {i}"] * 9) + "!" * 40 for i in range(lines)]
+    measured = map_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                         quality_rules.measure, quality_rules.MEASURES)
+    found = {r["doc_id"]: r["accepted"] for r in quality_rules.judge(measured).collect()}
+    assert all(found[i] == (i < 1500) for i in found)
+
+
+def test_measures_of_quality_equal_plain_counts(spark, docs, rows):
+    texts = [r[1] or "" for r in rows] + ["a b\na b\n\n \na  b\n", "one two three four five six seven eight " * 3 + "nine # $"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r for r in map_texts(frame, quality_rules.measure, quality_rules.MEASURES).collect()}
+    for i, text in enumerate(texts):
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        windows = [tuple(words[k:k + 8]) for k in range(len(words) - 7)]
+        often, covered = Counter(windows), set()
+        for k, window in enumerate(windows):
+            covered.update(range(k, k + 8) if often[window] > 1 else ())
+        lines = [x for x in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
+        assert tuple(found[i][c] for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")) == (
+            len(words), sum(map(len, words)), sum(text.count(c) for c in "#*$%&|<>"), len(lines) - len(set(lines)), len(covered))
+
+
 def test_rules_keep_clean_texts_in_other_scripts(spark):
     clean = ["Река течёт мимо старой мельницы и каменного моста рядом с городом номер %d в широкой долине",
              "Το ποτάμι περνά από τον παλιό μύλο και τη γέφυρα κοντά στην πόλη %d στην κοιλάδα",
@@ -221,6 +266,17 @@ def test_url_rules_and_models(spark):
     assert found[203]["rule"] is None and found[204]["verdict"] == "allow" and found[201]["host"] == ""
 
 
+def test_url_models_know_other_spellings(spark):
+    """Invented URLs: none of the blocked ones below holds a listed word on its own."""
+    urls = [(i, f"https://{w}-{i}.example.com/en/{i}") for i, w in enumerate(["garden", "river", "school", "market"] * 60)]
+    urls += [(1000 + i, f"http://{w}-{i}.example.com/x") for i, w in enumerate(["casino", "free-casino", "best-pills"] * 20)]
+    urls += [(2000 + i, f"http://{w}{i}.example.com/x") for i, w in enumerate(["casinos", "mycasino", "bestpills", "casinno"] * 5)]
+    urls += [(3000 + i, f"https://{w}{i}.example.com/en/{i}") for i, w in enumerate(["gardens", "rivers", "schools"] * 5)]
+    found = {r["page_id"]: r["verdict"] for r in url_filter.judge(spark.createDataFrame(urls, "page_id long, url string")).collect()}
+    assert all(found[i] == "allow" for i in found if i < 1000 or i >= 3000)
+    assert sum(found[i] == "block" for i in found if 2000 <= i < 3000) >= 16
+
+
 def test_nearest_vectors_recall(spark):
     draw = np.random.default_rng(4)
     vectors = draw.standard_normal((3000, 16))
@@ -249,7 +305,8 @@ def test_equal_vectors_come_in_the_order_of_their_ids(spark):
 def test_tables_may_hold_the_names_of_results(spark, docs):
     clashing = docs.where("doc_id < 3").selectExpr(
         "*", "1 as spans", "2 as n_words", "3 as quality", "4 as votes", "5 as component_id", "6 as size", "7 as copies",
-        "8 as `row`", "9 as target", "10 as sequence_id", "11 as piece", "12 as label", "13 as license")
+        "8 as `row`", "9 as target", "10 as sequence_id", "11 as piece", "12 as label", "13 as License", "14 as `group`",
+        "15 as Length")
     weights = np.zeros(2**quality_classifier.BITS + 1, np.float32)
     for same in (repeated_passages.remove_repeats, near_duplicates.keep_one, mixing.mix,
                  lambda df: quality_classifier.keep(df, weights, 0.5)):
@@ -258,7 +315,9 @@ def test_tables_may_hold_the_names_of_results(spark, docs):
     assert scored.columns.count("score") == 1 and scored.first()["score"] == 0.5
     judged = quality_rules.judge(map_texts(clashing, quality_rules.measure, quality_rules.MEASURES))
     assert judged.count() == 3 and judged.columns.count("quality") == 1
-    assert licenses.scan(clashing).columns.count("license") == 1
+    assert licenses.scan(clashing).columns.count("license") == 1 and "License" not in licenses.scan(clashing).columns
+    pieces = packing.token_pieces(clashing, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    assert packing.pack(pieces.checkpoint()).select("length", "group", "offset").count() == 3
     pages = clashing.selectExpr("*", "'http://a.b/c' as url", "1 as host", "2 as verdict", "3 as ratio")
     assert {r["host"] for r in url_filter.judge(pages).collect()} == {"a.b"}
 
@@ -272,6 +331,15 @@ def test_license_notices_are_found_in_place(spark):
     assert spans == [(0, 12, 12 + size), (1, 0, size), (1, size + 2, 2 * size + 2)]
 
 
+def test_sentences_about_something_else_are_no_notices(spark):
+    texts = ["He studied under the professor at MIT before getting a pilot license.",
+             "Traders are licensed under the rules of the ISC and show its license.",
+             "The film was released under the MIT roof with a license to thrill.",
+             "She was released under the MIT program.", "Licensed under the terms of the MIT License."]
+    found = licenses.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [(r["doc_id"], r["license"]) for r in found] == [(4, "MIT")]
+
+
 def test_license_notices_hold_the_name_of_the_license(spark):
     texts = ["Released under the BSD License.", "Licensed under CC BY-SA 4.0.", "Licensed under the Apache License, Version 1.1.",
              "Released under the BSD License. Released under the MIT License."]
@@ -297,4 +365,7 @@ def test_empty_tables(docs):
     none = docs.limit(0)
     assert repeated_passages.repeated_spans(none).isEmpty() and near_duplicates.near_duplicates(none).isEmpty()
     assert mixing.mix(none).isEmpty() and licenses.scan(none).isEmpty()
+    assert packing.packed_documents(none).isEmpty() and url_filter.judge(none.withColumn("url", F.lit(""))).isEmpty()
+    vectors = none.selectExpr("doc_id as vec_id", "array(1.0D) as embedding")
+    assert nearest_vectors.nearest(vectors, vectors).isEmpty()
     assert hashlib.sha256(repeated_passages.remaining(b"", [])).hexdigest().startswith("e3b0")
