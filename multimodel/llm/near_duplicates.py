@@ -8,9 +8,9 @@ Two documents are linked when their sets of five-word shingles overlap by at lea
 2. Sketches are cut into bands, of fewer minhashes for lower thresholds. Linked documents share a
    band with a probability of over 0.9999997. Documents that share one lie in a common bucket.
 3. Each bucket has a centre, the document that shares buckets with most others, and every document is
-   compared with the centres of its buckets. Where the documents around a centre still belong to
-   different components after that, these are compared too, block by block within a task that
-   returns confirmed links only. Thousands of alike documents thus never become all their pairs.
+   compared with the centres of its buckets. Documents around a centre that do not belong to its
+   largest component after that are compared with the others there, block by block within a task
+   that returns confirmed links only. Thousands of alike documents thus never become all their pairs.
 4. A comparison looks at a batch of the sketch at a time, and drops a pair as soon as the posterior
    probability that it reaches the threshold falls under ``MISS``. Survivors are confirmed on their
    full sets of shingles.
@@ -20,7 +20,6 @@ Two documents are linked when their sets of five-word shingles overlap by at lea
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from multimodel.llm.joins import join_texts
-from multimodel.llm.shingles import byte_rows, centres_of, confirm, connect, packed_sets, set_marks, shingle_sets
+from multimodel.llm.shingles import MayLink, connected, set_marks, shingle_sets
 from multimodel.llm.texts import Texts, map_texts, mix
 from multimodel.session import new_location
 from multimodel.sources.sinks import write_table
@@ -97,29 +96,18 @@ def least_matches(percent: int, miss: float = MISS) -> np.ndarray:
     return np.array(needed)
 
 
-def survivors(left: np.ndarray, right: np.ndarray, a: np.ndarray, b: np.ndarray, needed: np.ndarray) -> np.ndarray:
-    """Which of the pairs ``left[a], right[b]`` of sketches pass every batch."""
-    alive, matches = np.arange(len(a)), np.zeros(len(a), np.int64)
-    for k, least in enumerate(needed):
-        part = slice(k * BATCH, (k + 1) * BATCH)
-        matches = matches + (left[a[alive], part] == right[b[alive], part]).sum(axis=1)
-        alive, matches = alive[matches >= least], matches[matches >= least]
-    return alive
-
-
-def _prune(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose sketches leave a link possible."""
+def similar_sketches(percent: int) -> MayLink:
+    """Which pairs of sketches pass every batch."""
     needed = least_matches(percent)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            every = np.arange(len(batch))
-            passed = survivors(byte_rows(batch.column(2)), byte_rows(batch.column(3)), every, every, needed)
-            yield batch.select(["a", "b"]).take(pa.array(passed))
-
-    sides = (sketches.select(F.col("rep").alias(x), F.col("sketch").alias(f"sketch_{x}")) for x in "ab")
-    return (pairs.join(next(sides), "a").join(next(sides), "b").select("a", "b", "sketch_a", "sketch_b")
-            .mapInArrow(run, pairs.select("a", "b").schema))
+    def may_link(left: np.ndarray, right: np.ndarray, sizes: np.ndarray, others: np.ndarray) -> np.ndarray:
+        alive, matches = np.arange(len(left)), np.zeros(len(left), np.int64)
+        for k, least in enumerate(needed):
+            part = slice(k * BATCH, (k + 1) * BATCH)
+            matches = matches + (left[alive, part] == right[alive, part]).sum(axis=1)
+            alive, matches = alive[matches >= least], matches[matches >= least]
+        return np.isin(np.arange(len(left)), alive)
+    return may_link
 
 
 def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
@@ -144,21 +132,8 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", perc
     buckets = classes.select("rep", F.explode("bands").alias("key"))
     sizes = buckets.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     members = buckets.join(sizes, "key").select("key", "rep", "n").checkpoint()
-    around = centres_of(members)
-
-    involved = members.select("rep").distinct().checkpoint()
-    sets = write_table(
-        map_texts(join_texts(texts.withColumnRenamed("doc_id", "rep"), involved, "rep"), packed_sets,
-                  "shingles binary").dropDuplicates(["rep"]), new_location(spark, "near-duplicates-sets"))
-    first = around.where("rep <> centre").select(F.col("centre").alias("a"), F.col("rep").alias("b"))
-    links = confirm(_prune(first, classes, percent), sets, percent).checkpoint()
-    needed = least_matches(percent)
-
-    def possible(sketches: np.ndarray, sizes: np.ndarray, one: int, others: np.ndarray) -> np.ndarray:
-        return others[survivors(sketches, sketches, np.full(len(others), one), others, needed)]
-
-    signed = sets.join(classes.select("rep", F.col("sketch").alias("signature")), "rep")
-    roots = connect(around, links, signed, percent, possible)
+    signatures = classes.select("rep", F.col("n_shingles").alias("size"), F.col("sketch").alias("signature"))
+    roots = connected(members, signatures, texts.withColumnRenamed("doc_id", "rep"), percent, similar_sketches(percent))
 
     named = (classes.select(*same, "rep").join(roots, F.col("rep") == F.col("node"), "left")
              .select(*same, F.coalesce("root", "rep").alias("root")))

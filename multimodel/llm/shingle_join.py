@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from multimodel.llm.joins import join_texts
-from multimodel.llm.shingles import centres_of, confirm, connect, set_marks, shingle_sets
+from multimodel.llm.shingles import MayLink, connected, set_marks, shingle_sets
 from multimodel.llm.texts import Texts, map_texts, mix, text_slices
 from multimodel.session import new_location
 from multimodel.sources.sinks import write_table
@@ -114,7 +114,7 @@ def combined_entries(tokens: np.ndarray, kinds: np.ndarray, needed: int, start:
 
 
 def index_entries(texts: Texts, frequent: np.ndarray, needs: np.ndarray, percent: int) -> list:
-    """Size and two hashes of each text's set, and its entries in the index."""
+    """Size, two hashes and signature of each text's set, and its entries in the index."""
     found, bounds = shingle_sets(texts)
     size = np.diff(bounds)
     needed = size - -(-percent * size // 100) + 1
@@ -138,25 +138,24 @@ def index_entries(texts: Texts, frequent: np.ndarray, needs: np.ndarray, percent
                               np.uint64)
     lengths = np.append(0, np.cumsum([len(e) for e in entries])).astype(np.int32)
     flat = np.concatenate(entries) if entries else np.empty(0, np.uint64)
-    return [size, *set_marks(found, bounds), pa.ListArray.from_arrays(pa.array(lengths), pa.array(flat.view(np.int64)))]
+    return [size, *set_marks(found, bounds), pa.array([row.tobytes() for row in signatures_of(found, bounds)], pa.binary()),
+            pa.ListArray.from_arrays(pa.array(lengths), pa.array(flat.view(np.int64)))]
 
 
-def signed_sets(texts: Texts) -> list:
-    """A signature for each set, with a bit turned by each of its tokens, and the set itself."""
-    found, bounds = shingle_sets(texts)
-    own = np.repeat(np.arange(len(texts)), np.diff(bounds))
-    bits = np.zeros((len(texts), SIGNATURE_BYTES * 8), np.uint8)
+def signatures_of(found: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """A row of bytes for each set, in which every token has turned one bit."""
+    bits = np.zeros((len(bounds) - 1, SIGNATURE_BYTES * 8), np.uint8)
+    own = np.repeat(np.arange(len(bits)), np.diff(bounds))
     np.bitwise_xor.at(bits, (own, (mix(found) % np.uint64(SIGNATURE_BYTES * 8)).astype(np.int64)), 1)
-    return [pa.array([row.tobytes() for row in np.packbits(bits, axis=1)], pa.binary()),
-            pa.array([found[a:b].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary())]
+    return np.packbits(bits, axis=1)
 
 
-def near_signatures(percent: int) -> Callable[..., np.ndarray]:
-    """Keeps the sets whose signatures differ in no more bits than their tokens may differ from another's."""
-    def survivors(signatures: np.ndarray, sizes: np.ndarray, one: int, others: np.ndarray) -> np.ndarray:
-        apart = np.bitwise_count(signatures[others] ^ signatures[one]).sum(axis=1, dtype=np.int64)
-        return others[(100 + percent) * apart <= (100 - percent) * (sizes[others] + sizes[one])]
-    return survivors
+def near_signatures(percent: int) -> MayLink:
+    """Signatures differ in no more bits than the sets have tokens of their own. Linked sets have few."""
+    def may_link(left: np.ndarray, right: np.ndarray, sizes: np.ndarray, others: np.ndarray) -> np.ndarray:
+        apart = np.bitwise_count(left ^ right).sum(axis=1, dtype=np.int64)
+        return (100 + percent) * apart <= (100 - percent) * (sizes + others)
+    return may_link
 
 
 def similar_documents(df: DataFrame, key: str = "doc_id", text: str = "text", percent: int = PERCENT,
@@ -174,23 +173,16 @@ def similar_documents(df: DataFrame, key: str = "doc_id", text: str = "text", pe
     tokens, needs = frequent_shingles(texts, frequent)
     same = ["n_shingles", "sum", "xor"]
     indexed = write_table(map_texts(texts, lambda part: index_entries(part, tokens, needs, percent),
-                                    "n_shingles long, sum long, xor long, entries array<long>"),
-                          new_location(spark, "shingle-join-entries"))
-    classes = write_table(
-        indexed.where("n_shingles > 0 and doc_id is not null").groupBy(same)
-        .agg(F.min("doc_id").alias("rep"), F.first("entries").alias("entries")), new_location(spark, "shingle-join-classes"))
-    entries = classes.select(F.explode("entries").alias("key"), "rep")
+                                    "n_shingles long, sum long, xor long, signature binary, entries array<long>",
+                                    slice_bytes=1 << 18), new_location(spark, "shingle-join-entries"))
+    classes = write_table(indexed.where("n_shingles > 0 and doc_id is not null").groupBy(same)
+                          .agg(F.min("doc_id").alias("rep")), new_location(spark, "shingle-join-classes"))
+    chosen = join_texts(indexed.withColumnRenamed("doc_id", "rep"), classes.select("rep"), "rep")
+    entries = chosen.select(F.explode("entries").alias("key"), "rep")
     shared = entries.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     members = entries.join(shared, "key").checkpoint()
-    around = centres_of(members)
-
-    involved = around.select("rep").distinct().checkpoint()
-    sets = write_table(
-        map_texts(join_texts(texts.withColumnRenamed("doc_id", "rep"), involved, "rep"), signed_sets,
-                  "signature binary, shingles binary", slice_bytes=1 << 18).dropDuplicates(["rep"]), new_location(spark, "shingle-join-sets"))
-    first = around.where("rep <> centre").select(F.col("centre").alias("a"), F.col("rep").alias("b"))
-    links = confirm(first, sets, percent).checkpoint()
-    roots = connect(around, links, sets, percent, near_signatures(percent))
+    signatures = chosen.select("rep", F.col("n_shingles").alias("size"), "signature")
+    roots = connected(members, signatures, texts.withColumnRenamed("doc_id", "rep"), percent, near_signatures(percent))
 
     named = (classes.select(*same, "rep").join(roots, F.col("rep") == F.col("node"), "left")
              .select(*same, F.coalesce("root", "rep").alias("root")))

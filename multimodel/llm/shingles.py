@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from multimodel.llm.components import components
-from multimodel.llm.texts import LOWER_WORD_CODES, Texts, hash_runs, mix, windows, word_starts
+from multimodel.llm.joins import join_texts
+from multimodel.llm.texts import LOWER_WORD_CODES, Texts, hash_runs, map_texts, mix, windows, word_starts
 from multimodel.session import new_location
 from multimodel.sources.sinks import write_table
 
@@ -22,6 +23,8 @@ SHINGLE_WORDS = 5
 #: Documents that one task compares with as many others.
 BLOCK = 512
 
+MayLink = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+
 
 def shingle_sets(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct shingle hashes of each text, and the bounds of each text in them.
@@ -68,7 +71,67 @@ def byte_rows(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), -1)
 
 
-def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def centres_of(members: DataFrame) -> DataFrame:
+    """Every document ``rep`` with the centres of its buckets.
+
+    ``members`` has ``key``, ``rep`` and ``n``, the size of the bucket. A bucket's centre is the
+    document that shares buckets with most others, so that alike documents mostly have one centre.
+    """
+    company = members.groupBy("rep").agg(F.sum("n").alias("company"))
+    centres = (members.join(company, "rep").groupBy("key")
+               .agg(F.max(F.struct("company", (-F.col("rep")).alias("rep"))).alias("best"))
+               .select("key", (-F.col("best.rep")).alias("centre")))
+    return members.join(centres, "key").select("centre", "rep").distinct().checkpoint()
+
+
+def connected(members: DataFrame, signatures: DataFrame, texts: DataFrame, percent: int, may_link: MayLink) -> DataFrame:
+    """Components (``node``, ``root``) of the documents that share a bucket and overlap enough.
+
+    Every document is compared with the centres of its buckets. After that, most documents around a
+    centre belong to one component. The others are compared with all of them, block by block. Each
+    comparison begins with signatures. Only documents that have a possible partner by these are
+    compared again on their sets, in tasks that return just the links that connect something new.
+
+    ``members`` has ``key``, ``rep`` and ``n``; ``signatures`` is a stored table of ``rep``, ``size`` and
+    ``signature``, binary values of one length; ``texts`` has ``rep`` and ``text``. ``may_link`` gets
+    signatures and sizes of the two sides of some pairs, and says which of these may be linked.
+    """
+    around = centres_of(members)
+    pairs = around.where("rep <> centre").select(F.col("centre").alias("a"), F.col("rep").alias("b"))
+    pairs = _possible(pairs, signatures, may_link).checkpoint()
+    links = _confirm(pairs, _sets(texts, pairs.select(F.explode(F.array("a", "b")).alias("rep"))), percent).checkpoint()
+
+    spark, roots = around.sparkSession, components(links)
+    placed = (around.join(roots, around.rep == roots.node, "left")
+              .select("centre", "rep", F.coalesce("root", "rep").alias("root")).checkpoint())
+    close = _meet(placed, signatures, lambda tile: _open(tile, may_link), "centre long, rep long, root long")
+    close = write_table(close.distinct(), new_location(spark, "shingles-open"))
+    more = _meet(close, _sets(texts, close.select("rep")), lambda tile: _link(tile, percent), "a long, b long")
+    return components(links.union(more))
+
+
+def _sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The sets of the documents ``wanted``, as a stored table of ``rep`` and ``shingles``."""
+    wanted = wanted.distinct().checkpoint()
+    return write_table(map_texts(join_texts(texts, wanted, "rep"), packed_sets, "shingles binary").dropDuplicates(["rep"]),
+                       new_location(texts.sparkSession, "shingles-sets"))
+
+
+def _possible(pairs: DataFrame, signatures: DataFrame, may_link: MayLink) -> DataFrame:
+    """The pairs ``a, b`` whose signatures leave a link possible."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                sides = [f(batch.column(k)) for k, f in ((2, byte_rows), (3, byte_rows), (4, np.asarray), (5, np.asarray))]
+                yield batch.select(["a", "b"]).filter(pa.array(may_link(*sides)))
+
+    sides = (signatures.select(F.col("rep").alias(x), F.col("signature").alias(f"signature_{x}"), F.col("size").alias(f"size_{x}"))
+             for x in "ab")
+    return (pairs.join(next(sides), "a").join(next(sides), "b")
+            .select("a", "b", "signature_a", "signature_b", "size_a", "size_b").mapInArrow(run, pairs.select("a", "b").schema))
+
+
+def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose full sets overlap by ``percent`` percent of their union or more."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -85,41 +148,18 @@ def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .mapInArrow(run, pairs.select("a", "b").schema))
 
 
-def centres_of(members: DataFrame) -> DataFrame:
-    """Every document ``rep`` with the centres of its buckets.
+def _meet(placed: DataFrame, facts: DataFrame, compare: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Compare the documents outside a centre's largest component with all those around the centre.
 
-    ``members`` has ``key``, ``rep`` and ``n``, the size of the bucket. A bucket's centre is the
-    document that shares buckets with most others, so that alike documents mostly have one centre.
+    ``placed`` has ``centre``, ``rep`` and ``root``. ``compare`` gets one block of each side with the
+    columns of ``facts``; ``asks`` tells the sides apart.
     """
-    company = members.groupBy("rep").agg(F.sum("n").alias("company"))
-    centres = (members.join(company, "rep").groupBy("key")
-               .agg(F.max(F.struct("company", (-F.col("rep")).alias("rep"))).alias("best"))
-               .select("key", (-F.col("best.rep")).alias("centre")))
-    return members.join(centres, "key").select("centre", "rep").distinct().checkpoint()
-
-
-def connect(around: DataFrame, links: DataFrame, sets: DataFrame, percent: int,
-            survivors: Callable[[np.ndarray, np.ndarray, int, np.ndarray], np.ndarray]) -> DataFrame:
-    """Components (``node``, ``root``) of all documents that share a centre and overlap enough.
-
-    ``links`` are those already confirmed. Of the documents around a centre, most belong to one
-    component by then. The others are compared with all, block by block, in tasks that drop pairs
-    by their signatures, confirm the rest on the full sets and skip what they have just connected.
-    ``sets`` has ``rep``, ``signature`` and ``shingles``. ``survivors`` gets the signatures as rows of
-    bytes, the sizes of the sets, the row of one document and those of others, and returns which of
-    these may be linked with it.
-    """
-    spark = around.sparkSession
-    roots = components(links)
-    placed = (around.join(roots, around.rep == roots.node, "left")
-              .select("centre", "rep", F.coalesce("root", "rep").alias("root")).checkpoint())
-    size = F.struct("n", "root")
     mixed = write_table(
         placed.groupBy("centre", "root").agg(F.count("*").alias("n")).groupBy("centre")
-        .agg(F.sum("n").alias("n"), F.max(size).alias("main")).where("n > main.n")
+        .agg(F.sum("n").alias("n"), F.max(F.struct("n", "root")).alias("main")).where("n > main.n")
         .select("centre", F.col("main.root").alias("main"), F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"),
                 F.ceil((F.col("n") - F.col("main.n")) / BLOCK).cast("int").alias("strays")),
-        new_location(spark, "shingles-centres"))
+        new_location(placed.sparkSession, "shingles-centres"))
     rows = placed.join(mixed, "centre").withColumn("place", F.xxhash64("rep"))
     asked = rows.where("root <> main").select(
         "centre", "rep", "root", F.lit(True).alias("asks"), F.pmod("place", "strays").cast("int").alias("i"),
@@ -127,30 +167,45 @@ def connect(around: DataFrame, links: DataFrame, sets: DataFrame, percent: int,
     every = rows.select(
         "centre", "rep", "root", F.lit(False).alias("asks"),
         F.explode(F.sequence(F.lit(0), F.col("strays") - 1)).alias("i"), F.pmod("place", "blocks").cast("int").alias("j"))
-    tiles = asked.union(every).join(sets, "rep").select("centre", "i", "j", "asks", "rep", "root", "signature", "shingles")
-
-    def compare(tile: pa.Table) -> pa.Table:
-        rep, asks = tile.column("rep").to_numpy(), tile.column("asks").to_numpy(zero_copy_only=False)
-        root = np.unique(tile.column("root").to_numpy(), return_inverse=True)[1]
-        signatures = byte_rows(tile.column("signature"))
-        found = [np.frombuffer(x.as_buffer(), np.uint64) for x in tile.column("shingles")]
-        sizes, links = np.array([len(x) for x in found]), []
-        others = np.flatnonzero(~asks)
-        for x in np.flatnonzero(asks):
-            near = others[(root[others] != root[x]) & (100 * np.minimum(sizes[others], sizes[x])
-                                                       >= percent * np.maximum(sizes[others], sizes[x]))]
-            near = survivors(signatures, sizes, x, near)
-            while len(near):
-                some, near = near[:64], near[64:]
-                tokens = np.concatenate([found[y] for y in some])
-                at = np.minimum(np.searchsorted(found[x], tokens), sizes[x] - 1)
-                shared = np.add.reduceat((found[x][at] == tokens).astype(np.int64), np.cumsum(sizes[some]) - sizes[some])
-                for y in some[100 * shared >= percent * (sizes[x] + sizes[some] - shared)]:
-                    if root[y] != root[x]:
-                        links.append((rep[x], rep[y]))
-                        root[root == root[y]] = root[x]
-                near = near[root[near] != root[x]]
-        return pa.table([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], ["a", "b"])
-
-    more = tiles.groupBy("centre", "i", "j").applyInArrow(compare, "a long, b long")
-    return components(links.union(more))
+    return asked.union(every).join(facts, "rep").groupBy("centre", "i", "j").applyInArrow(compare, schema)
+
+
+def _roots(tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Ids and numbered components of a tile's documents, and the rows of its two sides."""
+    asks = tile.column("asks").to_numpy()
+    return (tile.column("rep").to_numpy(), np.unique(tile.column("root").to_numpy(), return_inverse=True)[1],
+            np.flatnonzero(asks), np.flatnonzero(~asks))
+
+
+def _open(tile: pa.Table, may_link: MayLink) -> pa.Table:
+    """The documents that may be linked with one of another component."""
+    _, root, asking, others = _roots(tile)
+    signatures, sizes, found = byte_rows(tile.column("signature")), tile.column("size").to_numpy(), np.zeros(len(tile), bool)
+    for x in asking:
+        near = others[root[others] != root[x]]
+        near = near[may_link(np.broadcast_to(signatures[x], (len(near), signatures.shape[1])), signatures[near],
+                             np.full(len(near), sizes[x]), sizes[near])]
+        found[near] = True
+        found[x] |= len(near) > 0
+    return tile.select(["centre", "rep", "root"]).filter(pa.array(found))
+
+
+def _link(tile: pa.Table, percent: int) -> pa.Table:
+    """Links between documents of different components, but none between components that it has just connected."""
+    rep, root, asking, others = _roots(tile)
+    found = [np.frombuffer(x.as_buffer(), np.uint64) for x in tile.column("shingles")]
+    sizes, links = np.array([len(x) for x in found]), []
+    for x in asking:
+        near = others[(root[others] != root[x]) & (100 * np.minimum(sizes[others], sizes[x])
+                                                   >= percent * np.maximum(sizes[others], sizes[x]))]
+        while len(near):
+            some, near = near[:64], near[64:]
+            tokens = np.concatenate([found[y] for y in some])
+            at = np.minimum(np.searchsorted(found[x], tokens), sizes[x] - 1)
+            shared = np.add.reduceat((found[x][at] == tokens).astype(np.int64), np.cumsum(sizes[some]) - sizes[some])
+            for y in some[100 * shared >= percent * (sizes[x] + sizes[some] - shared)]:
+                if root[y] != root[x]:
+                    links.append((rep[x], rep[y]))
+                    root[root == root[y]] = root[x]
+            near = near[root[near] != root[x]]
+    return pa.table([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], ["a", "b"])
