@@ -52,29 +52,37 @@ def band_rows(percent: int) -> int:
     return max(fitting, default=1)
 
 
+def minhashes(found: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """A row per minhash and a column per set of shingles."""
+    full = np.diff(bounds) > 0
+    least = np.zeros((len(_FACTORS), len(full)), np.uint32)
+    if full.any():
+        top = (found >> np.uint64(32)).astype(np.uint32)
+        for k, factor in enumerate(_FACTORS):
+            least[k, full] = np.minimum.reduceat(top * factor, bounds[:-1][full])
+    return least
+
+
+def signatures(least: np.ndarray) -> pa.Array:
+    """A byte per minhash for each set."""
+    low = np.ascontiguousarray((least >> np.uint32(24)).astype(np.uint8).T)
+    return pa.array([row.tobytes() for row in low], pa.binary())
+
+
 def sketch(texts: Texts, rows: int) -> list:
     """Per text the size and two hashes of its set, its bands' hashes and a byte per minhash.
 
     A band has ``rows`` minhashes.
     """
     found, bounds = shingle_sets(texts)
-    size = np.diff(bounds)
-    full = size > 0
-    heads = bounds[:-1][full]
-    least = np.zeros((len(_FACTORS), len(texts)), np.uint32)
-    if len(heads):
-        top = (found >> np.uint64(32)).astype(np.uint32)
-        for k, factor in enumerate(_FACTORS):
-            least[k, full] = np.minimum.reduceat(top * factor, heads)
+    least = minhashes(found, bounds)
     count = MINHASHES // rows
     bands = np.zeros((count, len(texts)), np.uint64)
     for k in range(rows):
         bands = mix(bands * np.uint64(31) + least[k:count * rows:rows] + np.arange(count, dtype=np.uint64)[:, None])
-    low = np.ascontiguousarray((least >> np.uint32(24)).astype(np.uint8).T)
-    return [size, *set_marks(found, bounds),
+    return [np.diff(bounds), *set_marks(found, bounds),
             pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1, dtype=np.int32) * count),
-                                     pa.array(np.ascontiguousarray(bands.T).view(np.int64).ravel())),
-            pa.array([row.tobytes() for row in low], pa.binary())]
+                                     pa.array(np.ascontiguousarray(bands.T).view(np.int64).ravel())), signatures(least)]
 
 
 def least_matches(percent: int, miss: float = MISS) -> np.ndarray:
@@ -132,8 +140,8 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", perc
     buckets = classes.select("rep", F.explode("bands").alias("key"))
     sizes = buckets.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     members = buckets.join(sizes, "key").select("key", "rep", "n").checkpoint()
-    signatures = classes.select("rep", F.col("n_shingles").alias("size"), F.col("sketch").alias("signature"))
-    roots = connected(members, signatures, texts.withColumnRenamed("doc_id", "rep"), percent, similar_sketches(percent))
+    signed = classes.select("rep", F.col("n_shingles").alias("size"), F.col("sketch").alias("signature"))
+    roots = connected(members, signed, texts.withColumnRenamed("doc_id", "rep"), percent, similar_sketches(percent))
 
     named = (classes.select(*same, "rep").join(roots, F.col("rep") == F.col("node"), "left")
              .select(*same, F.coalesce("root", "rep").alias("root")))

@@ -9,7 +9,8 @@ come last, and only combinations of two or three of them are indexed:
    enough: a rare token counts at once, a frequent one only next to others in the same bin. Bins
    split a class by hash, so that a prefix has about as many combinations as tokens. Their number
    depends on the set's size, and each set is indexed for its own range of sizes and the one below.
-3. Documents that share an entry are verified on their full sets until every group is connected.
+3. Documents that share an entry are verified until every group is connected: first on minhashes,
+   which drop a linked pair with a chance of 1e-7, then on their full sets.
 
 Documents with equal sets go through all this as one.
 """
@@ -17,7 +18,7 @@ Documents with equal sets go through all this as one.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
@@ -26,8 +27,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from multimodel.llm.joins import join_texts
-from multimodel.llm.shingles import MayLink, connected, set_marks, shingle_sets
-from multimodel.llm.texts import Texts, map_texts, mix, text_slices
+from multimodel.llm.near_duplicates import minhashes, signatures, similar_sketches
+from multimodel.llm.shingles import connected, set_marks, shingle_sets
+from multimodel.llm.texts import Texts, map_texts, text_slices
 from multimodel.session import new_location
 from multimodel.sources.sinks import write_table
 from multimodel.sources.tables import table_path
@@ -42,7 +44,6 @@ MOST_FREQUENT = 1_000_000
 FREQUENT = (50, 2_000)
 #: Smaller sets are indexed by single tokens.
 LEAST_COMBINED = 16
-SIGNATURE_BYTES = 128
 
 
 def frequent_shingles(texts: DataFrame, frequent: tuple[int, int] = FREQUENT) -> tuple[np.ndarray, np.ndarray]:
@@ -138,26 +139,10 @@ def index_entries(texts: Texts, frequent: np.ndarray, needs: np.ndarray, percent
                               np.uint64)
     lengths = np.append(0, np.cumsum([len(e) for e in entries])).astype(np.int32)
     flat = np.concatenate(entries) if entries else np.empty(0, np.uint64)
-    return [size, *set_marks(found, bounds), pa.array([row.tobytes() for row in signatures_of(found, bounds)], pa.binary()),
+    return [size, *set_marks(found, bounds), signatures(minhashes(found, bounds)),
             pa.ListArray.from_arrays(pa.array(lengths), pa.array(flat.view(np.int64)))]
 
 
-def signatures_of(found: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """A row of bytes for each set, in which every token has turned one bit."""
-    bits = np.zeros((len(bounds) - 1, SIGNATURE_BYTES * 8), np.uint8)
-    own = np.repeat(np.arange(len(bits)), np.diff(bounds))
-    np.bitwise_xor.at(bits, (own, (mix(found) % np.uint64(SIGNATURE_BYTES * 8)).astype(np.int64)), 1)
-    return np.packbits(bits, axis=1)
-
-
-def near_signatures(percent: int) -> MayLink:
-    """Signatures differ in no more bits than the sets have tokens of their own. Linked sets have few."""
-    def may_link(left: np.ndarray, right: np.ndarray, sizes: np.ndarray, others: np.ndarray) -> np.ndarray:
-        apart = np.bitwise_count(left ^ right).sum(axis=1, dtype=np.int64)
-        return (100 + percent) * apart <= (100 - percent) * (sizes + others)
-    return may_link
-
-
 def similar_documents(df: DataFrame, key: str = "doc_id", text: str = "text", percent: int = PERCENT,
                       frequent: tuple[int, int] = FREQUENT) -> DataFrame:
     """Group of similar documents for every row of ``df``.
@@ -173,16 +158,16 @@ def similar_documents(df: DataFrame, key: str = "doc_id", text: str = "text", pe
     tokens, needs = frequent_shingles(texts, frequent)
     same = ["n_shingles", "sum", "xor"]
     indexed = write_table(map_texts(texts, lambda part: index_entries(part, tokens, needs, percent),
-                                    "n_shingles long, sum long, xor long, signature binary, entries array<long>",
-                                    slice_bytes=1 << 18), new_location(spark, "shingle-join-entries"))
+                                    "n_shingles long, sum long, xor long, signature binary, entries array<long>"),
+                          new_location(spark, "shingle-join-entries"))
     classes = write_table(indexed.where("n_shingles > 0 and doc_id is not null").groupBy(same)
                           .agg(F.min("doc_id").alias("rep")), new_location(spark, "shingle-join-classes"))
     chosen = join_texts(indexed.withColumnRenamed("doc_id", "rep"), classes.select("rep"), "rep")
     entries = chosen.select(F.explode("entries").alias("key"), "rep")
     shared = entries.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     members = entries.join(shared, "key").checkpoint()
-    signatures = chosen.select("rep", F.col("n_shingles").alias("size"), "signature")
-    roots = connected(members, signatures, texts.withColumnRenamed("doc_id", "rep"), percent, near_signatures(percent))
+    signed = chosen.select("rep", F.col("n_shingles").alias("size"), "signature")
+    roots = connected(members, signed, texts.withColumnRenamed("doc_id", "rep"), percent, similar_sketches(percent))
 
     named = (classes.select(*same, "rep").join(roots, F.col("rep") == F.col("node"), "left")
              .select(*same, F.coalesce("root", "rep").alias("root")))

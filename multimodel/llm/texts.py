@@ -74,7 +74,7 @@ class Texts(NamedTuple):
         return len(self.bounds) - 1
 
 
-def text_slices(column: pa.Array, slice_bytes: int = 1 << 20) -> Iterator[Texts]:
+def text_slices(column: pa.Array, slice_bytes: int = 1 << 18) -> Iterator[Texts]:
     """Cut a text column into runs of whole texts of about ``slice_bytes``; null reads as empty."""
     if column.null_count:
         column = column.fill_null("")
@@ -132,7 +132,7 @@ def per_text(flags: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def map_texts(df: DataFrame, compute: Callable[[Texts], Iterable], schema: str, text: str = "text",
-              slice_bytes: int = 1 << 20) -> DataFrame:
+              slice_bytes: int = 1 << 18) -> DataFrame:
     """Replace the column ``text`` by the columns that ``compute`` returns for each run of texts.
 
     ``compute`` gets whole texts and returns one array per column of ``schema``, with an element
