@@ -111,10 +111,6 @@ def _adjacency(edges: DataFrame) -> DataFrame:
     return _sliced(undirected(edges).select("src", "dst", "edge_id"))
 
 
-def _slices_of(adj: DataFrame, node: str) -> int:
-    return (adj.where(F.col("src") == node).agg(F.max("slice")).first()[0] or 0) + 1
-
-
 def _follow(frontier: DataFrame, adj: DataFrame) -> DataFrame:
     """Rows ``f`` of the frontier (``id``, ``slices``, ...) with each of their edges ``a``."""
     asked = frontier.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
@@ -155,15 +151,9 @@ def bfs_distances(edges: DataFrame, seed: str, max_hops: int | None = None) -> D
 
     The seed has hops 0. Stops on an empty frontier or after ``max_hops`` rounds.
     """
-    return _distances(_cut(_adjacency(edges)), seed, max_hops)
-
-
-def _distances(adj: DataFrame, seed: str, max_hops: int | None = None,
-               until: str | None = None) -> DataFrame:
-    """Distances from ``seed`` over stored slices; also stops once ``until`` is reached."""
-    start = adj.sparkSession.createDataFrame([(seed, _slices_of(adj, seed), 0)],
-                                             "id string, slices int, hops int")
-    frontier = _cut(start.repartition("id"))
+    adj = _cut(_adjacency(edges))
+    start = _seeded(adj.sparkSession.createDataFrame([(seed,)], "seed string"), adj)
+    frontier = _cut(start.select("id", "slices", F.lit(0).alias("hops")).repartition("id"))
     visited = [frontier.select("id", "hops")]
     hop = 0
     while max_hops is None or hop < max_hops:
@@ -175,80 +165,128 @@ def _distances(adj: DataFrame, seed: str, max_hops: int | None = None,
         if frontier.isEmpty():
             break
         visited = _grow(visited, frontier.select("id", F.lit(hop).alias("hops")))
-        if until is not None and not frontier.where(F.col("id") == until).isEmpty():
-            break
     return _union(visited)
 
 
-def reachable_within(edges: DataFrame, seed: str, max_hops: int) -> DataFrame:
-    """Distinct nodes at the end of some path of 1 to ``max_hops`` edges from ``seed``.
-
-    Direction is ignored and no edge is used twice. For every node but the seed this is
-    breadth-first distance. The seed belongs to the result only if it lies on a cycle of at most
-    ``max_hops`` distinct edges (a closed trail through it always contains such a cycle). Each
-    reached node records its branch, the seed neighbour its search came through, and the tree edge
-    that first reached it; the shortest cycle through the seed is then the least
-    ``d(u) + d(v) + 1`` over non-tree edges whose ends lie in different branches (the seed being a
-    branch of its own), or 1 for a self-loop on the seed. State is one row per node.
+def _seeded(seeds: DataFrame, adj: DataFrame) -> DataFrame:
+    """``seed``, the same node as ``id``, and its number of slices, for every distinct seed."""
+    slices = adj.groupBy(F.col("src").alias("seed")).agg((F.max("slice") + 1).alias("slices"))
+    return (seeds.select(F.col(seeds.columns[0]).alias("seed")).where("seed is not null").distinct()
+            .join(slices, "seed", "left").select("seed", F.col("seed").alias("id"), F.coalesce("slices", F.lit(1)).alias("slices")))
+
+
+def reachable_from(edges: DataFrame, seeds: DataFrame, max_hops: int) -> DataFrame:
+    """``(seed, id)``: distinct nodes at the end of some path of 1 to ``max_hops`` edges from each seed.
+
+    ``seeds`` has one column of node ids; all of them are searched together. Direction is ignored
+    and no edge is used twice. For every node but the seed this is breadth-first distance. The seed
+    belongs to its own result only if it lies on a cycle of at most ``max_hops`` distinct edges (a
+    closed trail through it always contains such a cycle). Each reached node records its branch, the
+    seed neighbour its search came through, and the tree edge that first reached it; the shortest
+    cycle through the seed is then the least ``d(u) + d(v) + 1`` over non-tree edges whose ends lie
+    in different branches (the seed being a branch of its own), or 1 for a self-loop on the seed.
+    State is one row per seed and node.
     """
-    spark = edges.sparkSession
     adj = _cut(_adjacency(edges))
-    pieces = [_cut(spark.createDataFrame(
-        [(seed, _slices_of(adj, seed), 0, None, None)],
-        "id string, slices int, d int, branch string, tree_edge string").repartition("id"))]
-    frontier = pieces[0]
+    unknown = F.lit(None).cast("string")
+    frontier = _cut(_seeded(seeds, adj).select("seed", "id", "slices", F.lit(0).alias("d"), unknown.alias("branch"),
+                                               unknown.alias("tree_edge")).repartition("seed", "id"))
+    pieces = [frontier]
     for hop in range(1, max_hops + 1):
         step = (_follow(frontier, adj)
-                .select(F.col("a.dst").alias("id"), "a.slices",
+                .select("f.seed", F.col("a.dst").alias("id"), "a.slices",
                         F.struct(F.coalesce(F.col("f.branch"), F.col("a.dst")).alias("branch"),
                                  F.col("a.edge_id").alias("edge")).alias("via"))
-                .join(_union(pieces).select("id"), "id", "left_anti"))
-        frontier = _cut(step.groupBy("id").agg(F.max("slices").alias("slices"), F.min("via").alias("via")).select(
-            "id", "slices", F.lit(hop).alias("d"), F.col("via.branch").alias("branch"),
+                .join(_union(pieces).select("seed", "id"), ["seed", "id"], "left_anti"))
+        frontier = _cut(step.groupBy("seed", "id").agg(F.max("slices").alias("slices"), F.min("via").alias("via")).select(
+            "seed", "id", "slices", F.lit(hop).alias("d"), F.col("via.branch").alias("branch"),
             F.col("via.edge").alias("tree_edge")))
         if frontier.isEmpty():
             break
         pieces = _grow(pieces, frontier)
     visited = _union(pieces)
-    others = visited.where(F.col("d") > 0).select("id")
     near = visited.where(F.col("d") < max_hops)
-    tree = visited.where(F.col("tree_edge").isNotNull()).select(F.col("tree_edge").alias("edge_id"))
+    tree = visited.where(F.col("tree_edge").isNotNull()).select("seed", F.col("tree_edge").alias("edge_id"))
     u, v = near.alias("u"), near.alias("v")
-    cycles = (edges.join(tree, "edge_id", "left_anti").alias("e")
-              .join(u, F.col("e.src") == F.col("u.id"))
-              .join(v, F.col("e.dst") == F.col("v.id"))
+    cycles = (edges.alias("e").join(u, F.col("e.src") == F.col("u.id"))
+              .join(v, (F.col("e.dst") == F.col("v.id")) & (F.col("u.seed") == F.col("v.seed")))
               .where(~F.col("u.branch").eqNullSafe(F.col("v.branch"))
-                     | ((F.col("e.src") == seed) & (F.col("e.dst") == seed)))
-              .select(F.when(F.col("e.src") == F.col("e.dst"), F.lit(1))
-                      .otherwise(F.col("u.d") + F.col("v.d") + 1).alias("length"))
-              .where(F.col("length") <= max_hops))
-    seed_row = cycles.limit(1).select(F.lit(seed).alias("id"))
-    return others.unionByName(seed_row)
+                     | ((F.col("e.src") == F.col("u.seed")) & (F.col("e.dst") == F.col("u.seed"))))
+              .where(F.when(F.col("e.src") == F.col("e.dst"), 1).otherwise(F.col("u.d") + F.col("v.d") + 1) <= max_hops)
+              .select("u.seed", "e.edge_id").join(tree, ["seed", "edge_id"], "left_anti"))
+    return (visited.where(F.col("d") > 0).select("seed", "id")
+            .unionByName(cycles.select("seed", F.col("seed").alias("id")).distinct()))
 
 
-def shortest_path(edges: DataFrame, source: str, target: str) -> DataFrame:
-    """One fewest-edge path from ``source`` to ``target``, direction ignored; no row if none.
+def reachable_within(edges: DataFrame, seed: str, max_hops: int) -> DataFrame:
+    """``reachable_from`` for one seed; returns ``id``."""
+    seeds = edges.sparkSession.createDataFrame([(seed,)], "seed string")
+    return reachable_from(edges, seeds, max_hops).select("id")
+
+
+def shortest_paths(edges: DataFrame, pairs: DataFrame, max_hops: int | None = None) -> DataFrame:
+    """One fewest-edge path for each distinct pair ``source``, ``target``, direction ignored.
 
-    Columns ``node_ids``, ``edge_ids`` and ``hops``. Among shortest paths the least ``node_ids``
-    wins, then the least ``edge_ids`` (element by element). The search runs from the target and
-    keeps distances only. A walk from the source then takes the least node that is one step nearer,
-    which costs the driver one row per step.
+    Returns ``source``, ``target``, ``node_ids``, ``edge_ids`` and ``hops``, which are null if there is
+    no path (of at most ``max_hops`` edges, where given). Among shortest paths the least ``node_ids``
+    wins, then the least ``edge_ids``. All pairs are searched together and from both ends: a round
+    grows the search around all sources or around all targets, whichever has reached fewer nodes
+    last, and a pair is done when its two searches meet. Each thus stays within about half the
+    distance, where one from a single end would reach nearly everything. Searches end with their
+    pairs, and pairs end with a search that finds nothing new.
     """
-    spark = edges.sparkSession
-    node_ids, edge_ids, found = [source], [], source == target
-    if not found:
-        adj = _cut(_adjacency(edges))
-        distances = _distances(adj, target, until=source)
-        start = distances.where(F.col("id") == source).first()
-        found = start is not None
-        for left in range(start["hops"] - 1 if found else -1, -1, -1):
-            nearer = distances.where(F.col("hops") == left).select(F.col("id").alias("dst"))
-            step = (adj.where(F.col("src") == node_ids[-1]).join(nearer, "dst", "left_semi")
-                    .agg(F.min(F.struct("dst", "edge_id"))).first()[0])
-            node_ids.append(step["dst"])
-            edge_ids.append(step["edge_id"])
-    return spark.createDataFrame([(node_ids, edge_ids, len(edge_ids))] if found else [],
-                                 "node_ids array<string>, edge_ids array<string>, hops int")
+    adj = _cut(_adjacency(edges))
+    pairs = _cut(pairs.select("source", "target").where("source is not null and target is not null").distinct())
+    nothing = F.array().cast("array<string>")
+    done = [pairs.where("source = target").select("source", "target", F.struct(
+        F.array("source").alias("node_ids"), nothing.alias("edge_ids")).alias("path"))]
+    linked = adj.select("src").distinct()
+    waiting = _cut(pairs.where("source <> target")
+                   .join(linked.withColumnRenamed("src", "source"), "source", "left_semi")
+                   .join(linked.withColumnRenamed("src", "target"), "target", "left_semi").select("source", "target"))
+    layers, visited, sizes = {}, {}, {}
+    for end in ("source", "target"):
+        layers[end] = _cut(_seeded(waiting.select(end), adj).select(
+            "seed", "id", "slices", F.struct(F.array("id").alias("node_ids"), nothing.alias("edge_ids")).alias("path"))
+            .repartition("seed", "id"))
+        visited[end], sizes[end] = [layers[end].select("seed", "id")], layers[end].count()
+    hops = 0
+    while sizes["source"] and sizes["target"] and (max_hops is None or hops < max_hops):
+        hops += 1
+        end = min(sizes, key=sizes.get)
+        node, edge = F.array("a.dst"), F.array("a.edge_id")
+        nodes, steps = F.col("f.path.node_ids"), F.col("f.path.edge_ids")
+        longer = ((nodes, node), (steps, edge)) if end == "source" else ((node, nodes), (edge, steps))
+        reached = (_follow(layers[end], adj)
+                   .select("f.seed", F.col("a.dst").alias("id"), "a.slices", F.struct(
+                       F.concat(*longer[0]).alias("node_ids"), F.concat(*longer[1]).alias("edge_ids")).alias("path"))
+                   .join(_union(visited[end]), ["seed", "id"], "left_anti")
+                   .groupBy("seed", "id").agg(F.max("slices").alias("slices"), F.min("path").alias("path")))
+        layers[end] = _cut(reached)
+        visited[end] = _grow(visited[end], layers[end].select("seed", "id"))
+        # A path of so many edges has a node in the last layer of both searches.
+        s, t = layers["source"].alias("s"), layers["target"].alias("t")
+        met = _cut(waiting.join(s, F.col("source") == F.col("s.seed"))
+                   .join(t, (F.col("target") == F.col("t.seed")) & (F.col("s.id") == F.col("t.id")))
+                   .groupBy("source", "target").agg(F.min(F.struct(
+                       F.concat("s.path.node_ids", F.expr("slice(t.path.node_ids, 2, size(t.path.node_ids) - 1)")).alias("node_ids"),
+                       F.concat("s.path.edge_ids", "t.path.edge_ids").alias("edge_ids"))).alias("path")))
+        done = _grow(done, met)
+        waiting = _cut(waiting.join(met, ["source", "target"], "left_anti")
+                       .join(layers[end].select(F.col("seed").alias(end)).distinct(), end, "left_semi")
+                       .select("source", "target"))
+        for side in layers:
+            layers[side] = _cut(layers[side].join(waiting.select(F.col(side).alias("seed")).distinct(), "seed", "left_semi"))
+            sizes[side] = layers[side].count()
+    return (pairs.join(_union(done), ["source", "target"], "left")
+            .select("source", "target", "path.node_ids", "path.edge_ids", F.size("path.edge_ids").alias("hops"))
+            .withColumn("hops", F.when(F.col("edge_ids").isNotNull(), F.col("hops"))))
+
+
+def shortest_path(edges: DataFrame, source: str, target: str) -> DataFrame:
+    """``shortest_paths`` for one pair: ``node_ids``, ``edge_ids`` and ``hops``; no row if there is no path."""
+    pair = edges.sparkSession.createDataFrame([(source, target)], "source string, target string")
+    return shortest_paths(edges, pair).where("hops is not null").select("node_ids", "edge_ids", "hops")
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from multimodel.operators.graph import (bfs_distances, check_edges, connected_components, detach_delete,
                                         has_label, label_counts, reachable_within, select_nodes,
-                                        shortest_path, undirected, valid_edges)
+                                        shortest_path, shortest_paths, undirected, valid_edges)
 from multimodel.operators.nested import nest_children, sorted_structs
 from multimodel.operators.relational import top_k
 from multimodel.session import new_location
@@ -386,6 +386,19 @@ def person_shortest_path(spark: SparkSession, data_dir: str, source: str = SEED,
     return path.where(present == (1 if source == target else 2))
 
 
+def follower_work_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How everyone who follows another person is linked to them through work.
+
+    One shortest path per pair over all edges but FOLLOWS, in either direction: ``hops``,
+    ``node_ids`` and ``edge_ids``, which are NULL where work does not link the two.
+    """
+    _, edges = _graph(spark, data_dir)
+    follows = F.col("type") == "FOLLOWS"
+    pairs = edges.where(follows).select(F.col("src").alias("source"), F.col("dst").alias("target"))
+    return shortest_paths(edges.where(~follows), pairs).select(
+        F.col("source").alias("follower_id"), F.col("target").alias("followed_id"), "hops", "node_ids", "edge_ids")
+
+
 def movie_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every node with its connected component, named by the component's least node id."""
     nodes, edges = _graph(spark, data_dir)

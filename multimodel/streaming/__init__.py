@@ -1,7 +1,5 @@
-"""Structured Streaming ingestion into merge-on-read tables that survive restarts exactly once."""
+"""Structured Streaming into tables that stay current and survive restarts exactly once."""
 
-from multimodel.streaming.ingest import (MergeOnReadTable, count_rows, folder_stream, ingest_stream,
-                                         keep_latest, run_to_end, table_stream)
+from multimodel.streaming.ingest import folder_stream, keep_current, table_stream
 
-__all__ = ["MergeOnReadTable", "count_rows", "folder_stream", "ingest_stream", "keep_latest",
-           "run_to_end", "table_stream"]
+__all__ = ["folder_stream", "keep_current", "table_stream"]

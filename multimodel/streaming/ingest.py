@@ -1,28 +1,20 @@
-"""Incremental ingestion with Structured Streaming into merge-on-read tables.
-
-A file stream reads new input files as they arrive. Each micro-batch is reduced on its own (latest
-row per key, or counts per key) and written as one delta folder named by its batch id, so a batch
-costs in proportion to its own size, not to the table's. Compaction is two-level: every few
-batches the recent deltas merge into one block (cost follows the recent rows), and only every few
-blocks is the whole table rewritten as a new base. Readers combine the newest base, the blocks
-after it and the deltas after the last block. Results are exactly-once across restarts:
-
-- Spark's checkpoint records which files each batch id covered, so after a stop the next run
-  reads only new files, and an interrupted batch is re-run with the same id and the same files.
-- A batch's delta (and a compaction's base) is written to a new folder and becomes visible only
-  through its marker in the log; a batch already logged is not written again, so a replay never
-  counts a line twice, and nothing is ever overwritten or removed.
-
-Late and out-of-order rows need no watermark: the combine step keeps the greatest version of a
-key or adds counts, whichever order the rows arrive in.
+"""Tables kept current from streams of files, with Spark's own streaming state.
+
+A file stream reads new input files as they arrive and aggregates them per key: counts, or the latest
+row. Spark keeps the aggregates in its state store, under the stream's checkpoint. Each micro-batch
+appends the keys that it changed, with their new values and its batch id, to the table ``changes``;
+the current table is the last change of every key.
+
+- Spark's checkpoint records which files each batch id covered and the state after it. After a stop
+  the next run reads only new files, and an interrupted batch is run again on the same state.
+- Changes hold whole values, not differences. A batch that is run again appends equal rows, so that
+  nothing is counted twice, and nothing is ever overwritten or removed.
+- Late and out-of-order rows need no watermark: a key keeps its greatest version or adds to its
+  count, whichever order the rows arrive in. The state has one entry per key of the table.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,8 +22,6 @@ from multimodel.operators.relational import latest_per_key
 from multimodel.session import new_location
 from multimodel.sources.tables import SCHEMAS
 
-Reduce = Callable[[DataFrame], DataFrame]
-
 
 def table_stream(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
@@ -54,199 +44,30 @@ def folder_stream(spark: SparkSession, folder: str, schema: str,
     return reader.parquet(folder)
 
 
-class MergeOnReadTable:
-    """A table kept as a compacted base plus per-batch deltas under ``root``.
-
-    ``prepare`` reduces one batch to its delta; ``combine`` reduces any union of deltas and bases
-    to the table (it must give the same result however the rows are grouped into deltas).
+def keep_current(table: DataFrame, keys: list[str], root: str) -> DataFrame:
+    """Run the aggregated stream ``table`` over every file available now; return its current rows.
 
-    Every attempt at a delta or base writes to a folder of its own, and the batch's marker folder
-    under ``_log`` (appended to, never replaced) records which folder holds it; nothing is ever
-    overwritten or removed. A crashed attempt leaves an unreferenced folder behind and the replay
-    writes a new one. Batch ids are consecutive and bases fall every ``compact_every`` batches, so
-    a batch finds the markers it needs from its own id and never lists the log, whose size grows
-    with the stream's age.
-
-    A table keeps the ``compact_every`` that it began with, stored beside its log: blocks and bases
-    lie where that number puts them, so a later value of the argument must not move them.
+    ``table`` has one row per ``keys``. Running it again with the same ``root`` goes on where the last
+    run ended.
     """
+    spark, changes = table.sparkSession, f"{root}/changes"
+    stamped = table.withColumn("batch", F.lit(0).cast("long"))
+    spark.createDataFrame([], stamped.schema).write.mode("ignore").parquet(changes)
 
-    MARKER_SCHEMA = "kind string, batch bigint, path string"
-
-    def __init__(self, spark: SparkSession, root: str, prepare: Reduce, combine: Reduce,
-                 compact_every: int = 16):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.prepare = prepare
-        self.combine = combine
-        self.compact_every = compact_every
-        self._kept_layout = False
-
-    def _layout(self) -> int:
-        """The number of batches per block of this table, as stored with its first batch."""
-        if not self._kept_layout:
-            try:
-                stored = (self.spark.read.schema("compact_every int").json(f"{self.root}/_layout")
-                          .agg(F.min("compact_every")).first()[0])
-            except AnalysisException:  # no batch has been written yet
-                stored = None
-            if stored is not None:
-                self.compact_every, self._kept_layout = stored, True
-        return self.compact_every
-
-    def _keep_layout(self) -> None:
-        self._layout()
-        if not self._kept_layout:
-            self.spark.createDataFrame([(self.compact_every,)], "compact_every int") \
-                .coalesce(1).write.mode("append").json(f"{self.root}/_layout")
-            self._kept_layout = True
-
-    def _new_path(self, kind: str, batch_id: int) -> str:
-        return f"{self.root}/{kind}/b={batch_id:020d}-{uuid.uuid4().hex[:12]}"
-
-    def _marker(self, kind: str, batch_id: int) -> str:
-        return f"{self.root}/_log/{kind}-{batch_id:020d}"
-
-    def _paths(self, kind: str, batch_ids: list[int]) -> dict[int, str]:
-        """The committed folder of each listed delta or base that has one (one small read)."""
-        if not batch_ids:
-            return {}
-        markers = [self._marker(kind, b) for b in batch_ids]
-        try:
-            rows = self.spark.read.schema(self.MARKER_SCHEMA).json(markers) \
-                .groupBy("batch").agg(F.min("path").alias("path")).collect()
-        except AnalysisException:
-            if len(markers) == 1:
-                return {}
-            found: dict[int, str] = {}
-            for b in batch_ids:
-                found.update(self._paths(kind, [b]))
-            return found
-        return {r["batch"]: r["path"] for r in rows}
-
-    def _record(self, kind: str, batch_id: int, path: str) -> None:
-        self.spark.createDataFrame([(kind, batch_id, path)], self.MARKER_SCHEMA) \
-            .coalesce(1).write.mode("append").json(self._marker(kind, batch_id))
-
-    def last_batch(self) -> int | None:
-        """The newest committed delta, found by listing the log once (used after a run)."""
-        try:
-            log = self.spark.read.schema(self.MARKER_SCHEMA) \
-                .option("recursiveFileLookup", True).json(f"{self.root}/_log")
-        except AnalysisException:
-            return None
-        return log.where(F.col("kind") == "delta").agg(F.max("batch")).first()[0]
-
-    def _parts(self, upto: int) -> list[str]:
-        """Folders whose rows, combined, give the table as of batch ``upto``.
-
-        The newest base at or below ``upto``, then one merged delta per full block of
-        ``compact_every`` batches after it, then the single-batch deltas after the last block.
-        """
-        n = self._layout()
-        base = (upto + 1) // (n * n) * (n * n) - 1
-        base_path = None
-        while base >= 0 and base_path is None:
-            base_path = self._paths("base", [base]).get(base)
-            if base_path is None:
-                base -= n * n
-        blocks = [b for b in range(base + n, upto + 1, n)] if base >= 0 else \
-            [b for b in range(n - 1, upto + 1, n)]
-        merged = self._paths("block", blocks)
-        contiguous = []
-        for b in blocks:
-            if b not in merged:
-                break
-            contiguous.append(b)
-        blocks = contiguous
-        last = blocks[-1] if blocks else base
-        deltas = list(range(max(last, -1) + 1, upto + 1))
-        found = self._paths("delta", deltas)
-        missing = [b for b in deltas if b not in found]
-        if missing:
-            raise FileNotFoundError(f"no committed delta for batches {missing[:5]}")
-        return (([base_path] if base_path else []) + [merged[b] for b in blocks]
-                + [found[b] for b in deltas])
-
-    def read(self, upto: int | None = None) -> DataFrame | None:
-        """The table as of batch ``upto`` (default: the newest committed); None before any."""
-        upto = self.last_batch() if upto is None else upto
-        if upto is None:
-            return None
-        return self.combine(self.spark.read.parquet(*self._parts(upto)))
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        """``foreachBatch`` function: write and log this batch's delta, then compact if due.
-
-        Every ``compact_every`` batches the block's single-batch deltas are merged into one
-        (cost follows the block's rows); every ``compact_every`` blocks the whole table is
-        rewritten as a new base.
-        """
-        self._keep_layout()
-        n = self.compact_every
-        if batch_id not in self._paths("delta", [batch_id]):
-            path = self._new_path("deltas", batch_id)
-            self.prepare(batch).write.parquet(path)
-            self._record("delta", batch_id, path)
-        if (batch_id + 1) % n == 0 and batch_id not in self._paths("block", [batch_id]):
-            found = self._paths("delta", list(range(batch_id - n + 1, batch_id + 1)))
-            path = self._new_path("blocks", batch_id)
-            self.combine(self.spark.read.parquet(*found.values())).write.parquet(path)
-            self._record("block", batch_id, path)
-        if (batch_id + 1) % (n * n) == 0 and batch_id not in self._paths("base", [batch_id]):
-            path = self._new_path("bases", batch_id)
-            self.read(upto=batch_id).write.parquet(path)
-            self._record("base", batch_id, path)
-
-
-def run_to_end(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str) -> None:
-    """Process every file available now, in as many batches as the source allows, then stop."""
-    query = (stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-
-
-def ingest_stream(stream: DataFrame, root: str, prepare: Reduce, combine: Reduce,
-                  compact_every: int = 16) -> DataFrame:
-    """Run ``stream`` into the merge-on-read table under ``root``; return its current state."""
-    table = MergeOnReadTable(stream.sparkSession, root, prepare, combine, compact_every)
-    run_to_end(stream, table, f"{root}/_checkpoint")
-    state = table.read()
-    if state is None:
-        state = combine(stream.sparkSession.createDataFrame([], stream.schema))
-    return state
-
-
-# ---------------------------------------------------------------------------------------------
-# Reductions
-
-def count_rows(keys: list[str], count_col: str) -> tuple[Reduce, Reduce]:
-    """Count rows per key in a batch; combine by adding the counts."""
-    def prepare(batch: DataFrame) -> DataFrame:
-        return batch.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_col))
-
-    def combine(deltas: DataFrame) -> DataFrame:
-        if count_col not in deltas.columns:
-            deltas = prepare(deltas)
-        return deltas.groupBy(*keys).agg(F.sum(count_col).cast("bigint").alias(count_col))
-
-    return prepare, combine
-
-
-def keep_latest(keys: list[str], order: list[str], columns: list[str]) -> tuple[Reduce, Reduce]:
-    """Keep, per key, the greatest row by ``order`` (NULL lowest); the same step both ways."""
-    def reduce(rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows.select(*keys, *columns), keys, order, columns)
+    def append(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(changes)
 
-    return reduce, reduce
+    (table.writeStream.outputMode("update").foreachBatch(append).option("checkpointLocation", f"{root}/_checkpoint")
+     .trigger(availableNow=True).start().awaitTermination())
+    return latest_per_key(spark.read.schema(stamped.schema).parquet(changes), keys, ["batch"],
+                          [c for c in table.columns if c not in keys])
 
 
 # ---------------------------------------------------------------------------------------------
 # Jobs
 
 def course_enrolment_counts_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                                   max_files_per_trigger: int | None = None,
-                                   compact_every: int = 16) -> DataFrame:
+                                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Enrolment lines per course and load day, kept current as the enrolment table streams in.
 
     Every line counts toward the day of its own ``loaded_at``, however late it arrives.
@@ -254,8 +75,7 @@ def course_enrolment_counts_stream(spark: SparkSession, data_dir: str, out_dir:
     root = out_dir.rstrip("/") if out_dir else new_location(spark, "course_day_counts")
     lines = table_stream(spark, data_dir, "class_raw", max_files_per_trigger) \
         .select("cno", F.to_date("loaded_at").alias("day"))
-    return ingest_stream(lines, root, *count_rows(["cno", "day"], "lines"),
-                         compact_every=compact_every)
+    return keep_current(lines.groupBy("cno", "day").agg(F.count("*").alias("lines")), ["cno", "day"], root)
 
 
 COURSE_ENROLMENT_COUNTS_STREAM_SQL = """
@@ -264,8 +84,7 @@ SELECT cno, CAST(loaded_at AS DATE) AS day, count(*) AS lines FROM class_raw GRO
 
 
 def student_changes_stream_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                                  max_files_per_trigger: int | None = None,
-                                  compact_every: int = 16) -> DataFrame:
+                                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Student document table kept current from a stream of record versions, keyed by sid.
 
     The greatest ``updated_at`` wins (ties by status, dob, lname, fname, NULL lowest), so an older
@@ -273,16 +92,13 @@ def student_changes_stream_upsert(spark: SparkSession, data_dir: str, out_dir: s
     """
     root = out_dir.rstrip("/") if out_dir else new_location(spark, "student_stream")
     changes = table_stream(spark, data_dir, "student_raw", max_files_per_trigger)
-    table = ingest_stream(changes, root,
-                          *keep_latest(["sid"], ["updated_at", "status", "dob", "lname", "fname"],
-                                       ["fname", "lname", "dob", "status", "updated_at"]),
-                          compact_every=compact_every)
-    return table.select("sid", "fname", "lname", "dob", "status", "updated_at")
+    latest = latest_per_key(changes, ["sid"], ["updated_at", "status", "dob", "lname", "fname"],
+                            ["fname", "lname", "dob", "status", "updated_at"])
+    return keep_current(latest, ["sid"], root).select("sid", "fname", "lname", "dob", "status", "updated_at")
 
 
 def takes_streaming_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                           max_files_per_trigger: int | None = None,
-                           compact_every: int = 16) -> DataFrame:
+                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Takes kept current from the enrolment stream: per (sid, cno) the latest line's grade.
 
     Lines without a student id are ignored; ties on the load time go to the greatest grade.
@@ -290,10 +106,8 @@ def takes_streaming_ingest(spark: SparkSession, data_dir: str, out_dir: str | No
     root = out_dir.rstrip("/") if out_dir else new_location(spark, "takes_stream")
     lines = table_stream(spark, data_dir, "class_raw", max_files_per_trigger) \
         .where(F.col("sid").isNotNull())
-    table = ingest_stream(lines, root,
-                          *keep_latest(["sid", "cno"], ["loaded_at", "grade"], ["grade", "loaded_at"]),
-                          compact_every=compact_every)
-    return table.select("sid", "cno", "grade", "loaded_at")
+    latest = latest_per_key(lines, ["sid", "cno"], ["loaded_at", "grade"], ["grade", "loaded_at"])
+    return keep_current(latest, ["sid", "cno"], root).select("sid", "cno", "grade", "loaded_at")
 
 
 TAKES_STREAMING_INGEST_SQL = """

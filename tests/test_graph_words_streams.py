@@ -244,6 +244,35 @@ def test_shortest_path_none_when_disconnected(spark, tmp_path):
     assert g.person_shortest_path(spark, folder).count() == 0
 
 
+def test_searches_from_both_ends_stay_small(spark, monkeypatch):
+    """Made-up trees of 341 nodes, joined at their roots: a search from one leaf alone would reach them all."""
+    edges = [(f"{t}{i}", f"{t}{i}", f"{t}{(i - 1) // 4}") for t in "ab" for i in range(1, 341)] + [("top", "a0", "b0")]
+    seen, cut = [], graph._cut
+    monkeypatch.setattr(graph, "_cut", lambda df: seen.append(cut(df)) or seen[-1])
+    path = graph.shortest_path(spark.createDataFrame(edges, "edge_id string, src string, dst string"), "a340", "b340").first()
+    assert path["hops"] == 9 and path["edge_ids"] == ["a340", "a84", "a20", "a4", "top", "b4", "b20", "b84", "b340"]
+    assert sum(df.count() for df in seen if {"seed", "path"} <= set(df.columns)) < 500
+
+
+def test_follower_paths_run_through_work_only(spark, odd):
+    found = {(r["follower_id"], r["followed_id"]): r for r in g.follower_work_paths(spark, odd).collect()}
+    _, follows = duckdb_rows(odd, """
+        SELECT DISTINCT src, dst FROM movie_edges WHERE type = 'FOLLOWS'
+        AND src IN (SELECT id FROM movie_nodes) AND dst IN (SELECT id FROM movie_nodes)""")
+    _, work = duckdb_rows(odd, """
+        SELECT edge_id, src, dst FROM movie_edges WHERE type <> 'FOLLOWS'
+        AND src IN (SELECT id FROM movie_nodes) AND dst IN (SELECT id FROM movie_nodes)""")
+    adj = _adjacency(list(work.elements()))
+    assert set(found) == set(follows)
+    ends = {edge: {src, dst} for edge, src, dst in work}
+    for (a, b), r in found.items():
+        assert r["hops"] == _bfs(adj, a).get(b)
+        if r["hops"] is not None:
+            nodes = r["node_ids"]
+            assert (nodes[0], nodes[-1]) == (a, b) and len(r["edge_ids"]) == r["hops"] == len(nodes) - 1
+            assert all(ends[e] == {x, y} for e, x, y in zip(r["edge_ids"], nodes, nodes[1:]))
+
+
 def test_movie_documents(spark, odd, tmp_path):
     docs = g.movie_cast_documents(spark, odd, out_dir=str(tmp_path / "o"))
     _, n = duckdb_rows(odd, "SELECT count(*) FROM movie_nodes WHERE list_contains(labels, 'Movie')")
@@ -279,8 +308,7 @@ def test_counts_stream_survives_restart_and_replay(spark, odd, tmp_path):
     for p in files[2:]:
         p.rename(held / p.name)
     out = str(tmp_path / "out")
-    s.course_enrolment_counts_stream(spark, str(source), out_dir=out, max_files_per_trigger=1,
-                                     compact_every=3)
+    s.course_enrolment_counts_stream(spark, str(source), out_dir=out, max_files_per_trigger=1)
     for p in held.iterdir():
         p.rename(source / "class_raw.parquet" / p.name)
     # forget that the last batch was committed, so the restart replays it
@@ -292,17 +320,17 @@ def test_counts_stream_survives_restart_and_replay(spark, odd, tmp_path):
     if crc.exists():
         crc.unlink()
     result = s.course_enrolment_counts_stream(spark, str(source), out_dir=out,
-                                              max_files_per_trigger=1, compact_every=3)
+                                              max_files_per_trigger=1)
     assert_same(result, odd, s.COURSE_ENROLMENT_COUNTS_STREAM_SQL)
 
 
-def test_latest_stream_with_compaction_and_replay(spark, odd, tmp_path):
+def test_latest_stream_survives_replay(spark, odd, tmp_path):
     source = tmp_path / "src"
     spark.read.parquet(f"{odd}/student_raw.parquet").repartition(5) \
         .write.parquet(str(source / "student_raw.parquet"))
     out = str(tmp_path / "out")
     first = s.student_changes_stream_upsert(spark, str(source), out_dir=out,
-                                            max_files_per_trigger=1, compact_every=2)
+                                            max_files_per_trigger=1)
     commits = sorted((tmp_path / "out" / "_checkpoint" / "commits").glob("[0-9]*"),
                      key=lambda p: int(p.name))
     last = commits[-1]
@@ -311,28 +339,12 @@ def test_latest_stream_with_compaction_and_replay(spark, odd, tmp_path):
     if crc.exists():
         crc.unlink()
     again = s.student_changes_stream_upsert(spark, str(source), out_dir=out,
-                                            max_files_per_trigger=1, compact_every=2)
+                                            max_files_per_trigger=1)
     from multimodel.plans.college import STUDENT_UPSERT_LATEST_SQL
     assert_same(first, odd, STUDENT_UPSERT_LATEST_SQL)
     assert_same(again, odd, STUDENT_UPSERT_LATEST_SQL)
 
 
-def test_stream_table_keeps_its_layout_when_compaction_changes(spark, odd, tmp_path):
-    source, held = tmp_path / "src", tmp_path / "held"
-    spark.read.parquet(f"{odd}/class_raw.parquet").repartition(9).write.parquet(str(source / "class_raw.parquet"))
-    held.mkdir()
-    files = sorted(p for p in (source / "class_raw.parquet").iterdir() if p.suffix == ".parquet")
-    for p in files[5:]:
-        p.rename(held / p.name)
-    out = str(tmp_path / "out")
-    s.course_enrolment_counts_stream(spark, str(source), out_dir=out, max_files_per_trigger=1, compact_every=2)
-    for p in held.iterdir():
-        p.rename(source / "class_raw.parquet" / p.name)
-    result = s.course_enrolment_counts_stream(spark, str(source), out_dir=out, max_files_per_trigger=1,
-                                              compact_every=4)
-    assert_same(result, odd, s.COURSE_ENROLMENT_COUNTS_STREAM_SQL)
-
-
 def _shortest_brute(adj, source, target):
     """Least (node_ids, edge_ids) among all fewest-edge paths, by enumerating shortest paths."""
     dist = _bfs(adj, source)
@@ -374,29 +386,18 @@ def test_traversals_match_brute_force_on_random_multigraphs(spark, tmp_path, mon
         (row,) = rows
         assert (list(row["node_ids"]), list(row["edge_ids"])) == expected
         assert row["hops"] == len(expected[1])
-
-
-def test_counts_stream_across_bases_blocks_and_deltas(spark, odd, tmp_path):
-    source = tmp_path / "src"
-    spark.read.parquet(f"{odd}/class_raw.parquet").repartition(11) \
-        .write.parquet(str(source / "class_raw.parquet"))
-    out = str(tmp_path / "out")
-    # eleven batches with compaction every 2: bases after batches 3 and 7, blocks after every
-    # second batch, and one single-batch delta at the end
-    first = s.course_enrolment_counts_stream(spark, str(source), out_dir=out,
-                                             max_files_per_trigger=1, compact_every=2)
-    assert_same(first, odd, s.COURSE_ENROLMENT_COUNTS_STREAM_SQL)
-    commits = sorted((tmp_path / "out" / "_checkpoint" / "commits").glob("[0-9]*"),
-                     key=lambda p: int(p.name))
-    assert len(commits) == 11
-    last = commits[-1]
-    last.unlink()
-    crc = last.with_name(f".{last.name}.crc")
-    if crc.exists():
-        crc.unlink()
-    again = s.course_enrolment_counts_stream(spark, str(source), out_dir=out,
-                                             max_files_per_trigger=1, compact_every=2)
-    assert_same(again, odd, s.COURSE_ENROLMENT_COUNTS_STREAM_SQL)
+    # all nodes at once, next to one that has no edges
+    frame = spark.createDataFrame(edges, "edge_id string, src string, dst string")
+    seeds = spark.createDataFrame([(n,) for n in [*names, names[0], "lone", None]], "seed string")
+    reached = {tuple(r) for r in graph.reachable_from(frame, seeds, 3).collect()}
+    assert reached == {(n, x) for n in names for x in _trail_reach(adj, n, 3)}
+    pairs = seeds.alias("a").join(seeds.alias("b")).selectExpr("a.seed AS source", "b.seed AS target")
+    found = graph.shortest_paths(frame, pairs).collect()
+    assert len(found) == 64
+    for r in found:
+        path = _shortest_brute(adj, r["source"], r["target"])
+        assert path == (None if r["hops"] is None else (r["node_ids"], r["edge_ids"])), r
+        assert r["hops"] == (None if path is None else len(path[1]))
 
 
 # ---------------------------------------------------------------------------------------------
