@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from multimodel.functions.predicates import any_of, is_true
-from multimodel.sources.sinks import Checked
+from multimodel.session import new_location
+from multimodel.sources.sinks import Checked, write_table
 
 
 class KeyViolation(ValueError):
@@ -112,9 +113,9 @@ def check_batch(batch: DataFrame, key: Sequence[str],
 
     Reasons, first applicable wins: a NULL key part; for each ``(column, parent_keys, reason)`` a
     value missing from the parent keys; the key already in ``existing``; the key repeated in the
-    batch. Keys are compared exactly. Parent key sets are deduplicated before their joins;
-    existing keys and the batch's repeat counts are aggregated into one table per key (combined
-    on the map side, never a window over the key) and joined once.
+    batch. Keys are compared exactly. Parent key sets are deduplicated before their joins. The
+    batch's own keys are counted and stored first: Spark then knows how few they are, and cuts
+    ``existing`` down to them where it lies, so that a small batch moves only the rows it meets.
     """
     key = list(key)
     checks: list[tuple[Column, str]] = [(any_of([F.col(k).isNull() for k in key]), null_reason)]
@@ -125,15 +126,12 @@ def check_batch(batch: DataFrame, key: Sequence[str],
             .withColumn(flag, F.lit(True))
         out = out.join(present, column, "left")
         checks.append((F.col(flag).isNull(), reason))
-    # One table per key says both whether it already exists and how often the batch repeats it,
-    # so the batch meets both facts in a single join.
     complete = batch.where(~any_of([F.col(k).isNull() for k in key]))
-    facts = complete.select(*key, F.lit(False).alias("_existing"), F.lit(1).alias("_copies"))
+    facts = write_table(complete.groupBy(*key).agg(F.count(F.lit(1)).alias("_copies")),
+                        new_location(batch.sparkSession, "batch-keys"))
     if existing is not None:
-        facts = facts.unionByName(existing.select(*key, F.lit(True).alias("_existing"),
-                                                  F.lit(0).alias("_copies")))
-    facts = facts.groupBy(*key).agg(F.max("_existing").alias("_existing"),
-                                    F.sum("_copies").alias("_copies"))
+        met = existing.select(*key).join(facts.select(*key), key, "left_semi").distinct()
+        facts = facts.join(met.withColumn("_existing", F.lit(True)), key, "left")
     out = out.join(facts, key, "left")
     if existing is not None:
         checks.append((is_true(F.col("_existing")), duplicate_reason))

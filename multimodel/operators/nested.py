@@ -10,9 +10,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from multimodel.session import new_location
+from multimodel.sources.sinks import write_table
+
+#: Children of one parent that are numbered together.
+SLICE_CHILDREN = 10_000
+
 
 def sorted_structs(fields: Sequence[str | Column], order: Sequence[tuple[str | Column, str]]) -> Column:
     """Aggregate: array of ``struct(fields)`` sorted by ``order`` (``asc``/``desc`` + NULL place).
@@ -44,6 +50,26 @@ def nest_children(parents: DataFrame, children: DataFrame, parent_key: str, chil
             .withColumn(array_col, F.coalesce(F.col(array_col), empty)))
 
 
+def number_pages(children: DataFrame, parent_key: str, page_size: int) -> DataFrame:
+    """Add ``page`` to every child, so that no page of a parent holds more than ``page_size`` children.
+
+    Pages of a parent count from 1 without gaps. Its children are dealt into slices of about
+    ``SLICE_CHILDREN``, and each slice is numbered by itself: no task ever holds all children of a
+    parent, however many there are. The last page of a slice may be partly filled.
+    """
+    sizes = children.groupBy(parent_key).agg(F.ceil(F.count(F.lit(1)) / SLICE_CHILDREN).alias("_slices"))
+    # Stored, since a child must not change its slice when a task runs again.
+    dealt = write_table(children.join(sizes, parent_key).withColumn("_slice", F.floor(F.rand(1) * F.col("_slices")))
+                        .drop("_slices"), new_location(children.sparkSession, "child-slices"))
+    before = F.sum(F.ceil(F.col("n") / page_size)).over(
+        Window.partitionBy(parent_key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1))
+    slices = (dealt.groupBy(parent_key, "_slice").agg(F.count(F.lit(1)).alias("n"))
+              .select(parent_key, "_slice", F.coalesce(before, F.lit(0)).alias("_before")))
+    place = F.row_number().over(Window.partitionBy(parent_key, "_slice").orderBy(F.xxhash64(*children.columns)))
+    return (dealt.withColumn("_place", place).join(slices, [parent_key, "_slice"])
+            .select(*children.columns, (F.col("_before") + F.ceil(F.col("_place") / page_size)).cast("bigint").alias("page")))
+
+
 def unnest_children(docs: DataFrame, array_col: str, parent_cols: Sequence[str],
                     keep_childless: bool = True) -> DataFrame:
     """One row per (parent, child); with ``keep_childless`` a parent with ``[]`` gives one NULL child."""

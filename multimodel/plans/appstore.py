@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from multimodel.operators.changes import delete_cascade, insert_rows, update_where
 from multimodel.operators.integrity import (assert_insertable, audit_foreign_key, cluster_by_column,
                                             conform_schema)
-from multimodel.operators.nested import nest_children, sorted_structs
+from multimodel.operators.nested import nest_children, number_pages, sorted_structs
 from multimodel.operators.relational import table_counts, top_k
 from multimodel.session import new_location
+from multimodel.sources.files import load_csv_jagged
 from multimodel.sources.sinks import TableVersions, write_table, write_tables
 from multimodel.sources.tables import APP_STORE_TABLES, SCHEMAS, read_table
 
@@ -252,6 +253,55 @@ def app_catalog_documents(spark: SparkSession, data_dir: str, out_dir: str | Non
     return write_table(docs, f"{out}/apps")
 
 
+def app_catalog_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                      page_size: int = 100) -> DataFrame:
+    """App documents in pages of at most ``page_size`` categories, benefits and plans together.
+
+    Apps of any size fit a document store this way. Every page repeats the app's title, developer and
+    rating; an app without children has one empty page. The children are also stored as flat
+    tables, ``categories``, ``benefits`` and ``plans``, with one row each and the page it is on.
+    """
+    out = _out(spark, out_dir, "app_pages")
+    t = _tables(spark, data_dir)
+    apps = t["apps"].select("id", "title", "developer", "rating").dropDuplicates(["id"])
+    kinds = {
+        "categories": (t["app_categories"].select("app_id", "category_id").distinct(), F.col("category_id")),
+        "benefits": (t["key_benefits"], F.struct("title", "description")),
+        "plans": (t["pricing_plans"], F.struct("id", "title", "price")),
+    }
+    children = None
+    for kind, (rows, child) in kinds.items():
+        own = rows.select(F.col("app_id").alias("id"), child.alias(kind))
+        children = own if children is None else children.unionByName(own, allowMissingColumns=True)
+    known = children.join(apps.select("id"), "id", "left_semi")
+    paged = write_table(number_pages(known, "id", page_size), f"{out}/children")
+    pages = paged.groupBy("id", "page").agg(*(F.collect_list(kind).alias(kind) for kind in kinds))
+    documents = apps.join(pages, "id", "left").select(
+        "id", F.coalesce("page", F.lit(1)).cast("bigint").alias("page"), "title", "developer", "rating",
+        *(F.coalesce(kind, F.array().cast(pages.schema[kind].dataType)).alias(kind) for kind in kinds))
+    flat = {kind: paged.where(F.col(kind).isNotNull()).select(F.col("id").alias("app_id"), "page", F.col(kind).alias("child"))
+            for kind in kinds}
+    flat = {kind: df.select("app_id", "page", F.col("child").alias("category_id") if kind == "categories" else "child.*")
+            for kind, df in flat.items()}
+    stored = write_tables({f"{out}/pages": documents, **{f"{out}/{kind}": df for kind, df in flat.items()}})
+    return stored[f"{out}/pages"]
+
+
+# Reviews as other stores export them.
+IMPORTED_REVIEWS_CSV_SCHEMA = ("id string, app_id string, author string, body string, posted_at timestamp_ntz, "
+                               "rating bigint")
+
+
+def load_imported_reviews(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Load a CSV file of reviews, with a header, whose texts may contain line breaks.
+
+    Missing last fields become NULL. Records with more than six fields, or with values that do not
+    fit, are stored apart with their whole text. Returns the stored typed rows.
+    """
+    out = _out(spark, out_dir, "imported_reviews_csv")
+    return load_csv_jagged(spark, path, IMPORTED_REVIEWS_CSV_SCHEMA, header=True).store(f"{out}/imported_reviews").rows
+
+
 def app_pricing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per app: its number of pricing plans, cheapest and dearest price, and whether a plan is free
     (price 0). Apps without plans get 0, NULL prices and false; plans of unknown apps are left out.

@@ -3,8 +3,9 @@
 - ``load_csv_typed``: strict load; a line with the wrong field count or a value that does not fit
   its type fails the job (``FAILFAST``). Spark only notices while it reads the columns, so the
   caller must write or otherwise consume every column.
-- ``load_csv_jagged``: lenient load that accepts short lines (missing trailing fields become NULL)
-  and quarantines long lines and lines whose values do not fit, keeping the raw text.
+- ``load_csv_jagged``: lenient load that accepts short records (missing trailing fields become NULL)
+  and quarantines long ones and those whose values do not fit, keeping the raw text. Quoted values may
+  contain line breaks.
 - ``load_json_array``: one row per object of JSON array files.
 - ``import_by_position``: append rows to a table by column position, as a database import does.
 
@@ -16,7 +17,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,6 +31,8 @@ CSV_OPTIONS = {"quote": '"', "escape": '"', "nullValue": "\u0000", "sep": ",",
 # is tried twice, so that values of any length can be read.
 QUOTED_VALUE = r'(^|,)"[^"]*+(?:""[^"]*+)*+"'
 
+_RAW = "_record_as_written"
+
 
 def _as_struct(schema: T.StructType | str) -> T.StructType:
     if isinstance(schema, str):
@@ -57,23 +60,45 @@ def load_csv_typed(spark: SparkSession, path: str, schema: T.StructType | str,
             .option("mode", "FAILFAST").csv(path))
 
 
-def load_csv_jagged(spark: SparkSession, path: str, schema: T.StructType | str) -> Checked:
-    """Accept lines with up to as many fields as the schema; pad missing trailing fields with NULL.
+def _open_quotes(lines: DataFrame) -> bool:
+    """Whether a line has an odd number of quotes, so that a record may go on in the next."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return not lines.where(quotes % 2 == 1).isEmpty()
+
+
+def load_csv_jagged(spark: SparkSession, path: str, schema: T.StructType | str, header: bool = False,
+                    line_breaks: bool | None = None) -> Checked:
+    """Accept records with up to as many fields as the schema; pad missing trailing fields with NULL.
 
-    Each line is parsed by Spark's CSV parser into text fields, which are then cast with
-    ``try_cast``. A line is rejected with reason ``too_many_fields`` when it has more fields than
-    the schema, or ``bad_value`` when a non-empty field does not fit its type. Rejects keep the raw
-    line in ``raw``.
+    Each record is parsed by Spark's CSV parser into text fields, which are then cast with
+    ``try_cast``. A record is rejected with reason ``too_many_fields`` when it has more fields than
+    the schema, or ``bad_value`` when a non-empty field does not fit its type. Rejects keep the whole
+    record in ``raw``: as it was written, or, for a bad value in files with a header or line breaks,
+    written anew with quotes only where they are needed. With ``header``, each file's first record
+    is skipped.
+
+    ``line_breaks`` says whether quoted values may contain line breaks; by default the files are
+    searched for a line that leaves a quote open. Only files without such records can be cut into
+    parts for several tasks. Others are read by a task each, a record at a time.
     """
     target = _as_struct(schema)
     text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in target.fields])
     lines = spark.read.text(path).where(F.col("value") != "")
-    parsed = lines.select(
-        F.col("value").alias("raw"),
-        F.from_csv("value", text_schema.simpleString(), {**CSV_OPTIONS, "mode": "PERMISSIVE"})
-        .alias("t"),
-        F.size(F.split(F.regexp_replace("value", QUOTED_VALUE, "$1q"), ",", -1)).alias("n_fields"),
-    )
+    if line_breaks is None:
+        line_breaks = _open_quotes(lines)
+    if line_breaks or header:
+        # Spark keeps the text of every record whose number of fields differs from the schema's.
+        parsed = (spark.read.schema(T.StructType([*text_schema, T.StructField(_RAW, T.StringType())]))
+                  .options(**CSV_OPTIONS).option("header", header).option("multiLine", line_breaks)
+                  .option("columnNameOfCorruptRecord", _RAW).csv(path)
+                  .select(F.col(_RAW).alias("raw"), F.struct(*(f"`{c}`" for c in text_schema.names)).alias("t")))
+    else:
+        parsed = lines.select(
+            F.col("value").alias("raw"),
+            F.from_csv("value", text_schema.simpleString(), {**CSV_OPTIONS, "mode": "PERMISSIVE"}).alias("t"))
+    n_fields = F.size(F.split(F.regexp_replace("raw", QUOTED_VALUE, "$1q"), ",", -1))
+    parsed = parsed.select("t", F.coalesce(F.when(F.col("raw").isNotNull(), n_fields), F.lit(len(target))).alias("n_fields"),
+                           F.coalesce(F.regexp_replace("raw", r"\r?\n$", ""), _written(text_schema)).alias("raw"))
     typed = [F.col(f"t.{f.name}").try_cast(f.dataType).alias(f.name) for f in target.fields]
     misfit = [F.col(f"t.{f.name}").isNotNull() & F.col(f"t.{f.name}").try_cast(f.dataType).isNull()
               for f in target.fields if not isinstance(f.dataType, T.StringType)]
@@ -84,6 +109,15 @@ def load_csv_jagged(spark: SparkSession, path: str, schema: T.StructType | str)
     return Checked.of(judged, F.col("reason").isNull(), typed, ["raw", "n_fields", "reason"])
 
 
+def _written(schema: T.StructType) -> Column:
+    """The fields of ``t`` as a CSV record, with quotes where they are needed."""
+    def field(name: str) -> Column:
+        value = F.col(f"t.{name}")
+        quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(value.isNull(), "").when(value.rlike('[,"\\r\\n]') | (value == ""), quoted).otherwise(value)
+    return F.concat_ws(",", *(field(name) for name in schema.names))
+
+
 def load_json_array(spark: SparkSession, path: str, schema: T.StructType | str,
                     id_column: str = "_id") -> DataFrame:
     """Read JSON array files (one array of objects per file) with a declared schema.

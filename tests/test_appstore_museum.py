@@ -150,3 +150,22 @@ def test_related_rows_are_written_together_or_not_at_all(spark, odd, tmp_path):
     counts = a.app_insert_related(spark, str(tmp_path / "used"), out_dir=str(tmp_path / "refused")).collect()
     assert len(counts) == 4 and all(r["rows_before"] == r["rows_after"] for r in counts)
     assert not (tmp_path / "refused").exists()
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_app_pages_hold_every_child_once(spark, data_root, folder, tmp_path):
+    data_dir = f"{data_root}/{folder}"
+    pages = a.app_catalog_pages(spark, data_dir, out_dir=str(tmp_path / "o"), page_size=5)
+    known = "app_id IN (SELECT id FROM apps)"
+    sql = {"categories": f"SELECT DISTINCT app_id, category_id FROM app_categories WHERE {known}",
+           "benefits": f"SELECT app_id, title, description FROM key_benefits WHERE {known}",
+           "plans": f"SELECT app_id, id, title, price FROM pricing_plans WHERE {known}"}
+    for kind, statement in sql.items():
+        child = F.explode(kind).alias("category_id") if kind == "categories" else F.inline(kind)
+        assert_same(pages.select(F.col("id").alias("app_id"), child), data_dir, statement)
+        assert_same(spark.read.parquet(str(tmp_path / "o" / kind)).drop("page"), data_dir, statement)
+    assert_same(pages.select("id", "title", "developer", "rating").distinct(), data_dir,
+                "SELECT DISTINCT id, title, developer, rating FROM apps")
+    size = F.size("categories") + F.size("benefits") + F.size("plans")
+    counts = pages.groupBy("id").agg(F.max("page").alias("last"), F.count("*").alias("n"), F.max(size).alias("most"), F.min(size).alias("least"))
+    assert counts.where("last <> n or most > 5 or (least = 0 and n > 1)").isEmpty()

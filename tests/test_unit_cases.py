@@ -139,6 +139,50 @@ def test_jagged_csv(spark, tmp_path):
         ("4,x,y,z", "too_many_fields"), ("bad,x,y", "bad_value")]
 
 
+@pytest.mark.parametrize("line_breaks", [None, True])
+def test_jagged_csv_with_line_breaks(spark, tmp_path, line_breaks):
+    """Made-up records, in two files with headers; every record is one row or one reject."""
+    head = "a,b,c\n"
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "1.csv").write_text(head + '1,"Intro\nto data",3\n2,"a ""q""\r\n\n b"\n3,"x\ny",4,"more\nfields"\n')
+    (tmp_path / "in" / "2.csv").write_text(head + '4,"",5\n5,,\n6,"bad\nnumber",six\n7, plain ,8\n')
+    loaded = load_csv_jagged(spark, str(tmp_path / "in"), "a int, b string, c int", header=True, line_breaks=line_breaks)
+    assert sorted(map(tuple, loaded.rows.collect())) == [
+        (1, "Intro\nto data", 3), (2, 'a "q"\r\n\n b', None), (4, "", 5), (5, None, None), (7, " plain ", 8)]
+    assert sorted((r["raw"], r["reason"]) for r in loaded.rejects.collect()) == [
+        ('3,"x\ny",4,"more\nfields"', "too_many_fields"), ('6,"bad\nnumber",six', "bad_value")]
+
+
+def test_jagged_csv_without_header_keeps_records_whole(spark, tmp_path):
+    (tmp_path / "in.csv").write_text('s1,c1,"Intro\nto data",3,A\ns2,c1,Plain,3\n')
+    loaded = load_csv_jagged(spark, str(tmp_path / "in.csv"), "sid string, cno string, cname string, credits long, grade string")
+    assert sorted(map(tuple, loaded.rows.collect())) == [("s1", "c1", "Intro\nto data", 3, "A"), ("s2", "c1", "Plain", 3, None)]
+    assert loaded.rejects.isEmpty()
+
+
+def test_small_batches_move_only_the_rows_they_meet(spark, tmp_path):
+    spark.range(50_000).selectExpr("concat('k', id) AS k").write.parquet(str(tmp_path / "stored"))
+    batch = spark.createDataFrame([("k7",), ("new",), (None,)], "k string")
+    checked = check_batch(batch, ["k"], existing=spark.read.parquet(str(tmp_path / "stored"))).checked
+    assert {(r["k"], r["reason"]) for r in checked.collect()} == {("k7", "duplicate_key"), ("new", None), (None, "null_key")}
+    plan = checked._jdf.queryExecution().executedPlan().toString()
+    joined, scanned = plan.index("LeftSemi"), plan.index("stored")
+    assert "BroadcastHashJoin" in plan[plan.rfind("\n", 0, joined):joined]
+    assert "hashpartitioning" not in plan[joined:scanned]  # the stored keys are not shuffled before the join
+
+
+def test_pages_of_a_parent_with_most_children(spark, monkeypatch):
+    from multimodel.operators import nested
+    monkeypatch.setattr(nested, "SLICE_CHILDREN", 500)
+    children = spark.range(9000).selectExpr("if(id % 3 > 0, 'big', concat('p', id % 100)) AS parent", "id % 50 AS value")
+    paged = nested.number_pages(children, "parent", 20)
+    assert_rows = Counter(map(tuple, paged.select("parent", "value").collect()))
+    assert assert_rows == Counter(map(tuple, children.collect()))
+    for r in paged.groupBy("parent", "page").count().groupBy("parent").agg(
+            F.max("count").alias("most"), F.max("page").alias("last"), F.count("*").alias("pages"), F.sum("count").alias("n")).collect():
+        assert r["most"] <= 20 and r["last"] == r["pages"] <= 1 + r["n"] / 10
+
+
 def test_key_audits(spark):
     child = spark.createDataFrame([("a", 1), ("a", 1), ("b", None), (None, 2)], "k string, v long")
     parent = spark.createDataFrame([("a",)], "k string")
