@@ -64,8 +64,8 @@ def minhashes(found: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def signatures(least: np.ndarray) -> pa.Array:
-    """A byte per minhash for each set."""
-    low = np.ascontiguousarray((least >> np.uint32(24)).astype(np.uint8).T)
+    """The low byte of each set's minhashes. Their high bytes are nearly all zero for large sets."""
+    low = np.ascontiguousarray(least.astype(np.uint8).T)
     return pa.array([row.tobytes() for row in low], pa.binary())
 
 
