@@ -19,20 +19,30 @@ from multimodel.sources.tables import table_path
 LEAST_QUALITY = 0.3
 #: Percent of their shingles that near-duplicates share at least.
 NEAR_PERCENT = 80
+#: Texts that Spark hands to a Python worker at once. Both sides hold several copies of them.
+BATCH_BYTES = "4m"
+
+
+def _small_batches(spark: SparkSession) -> None:
+    """Let the session bound Arrow batches by bytes, since ten thousand long texts fill an executor's memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
+    _small_batches(spark)
     return quality_classifier.keep(docs, quality_classifier.fit_quality(spark, sf_dir, docs), LEAST_QUALITY)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
+    _small_batches(spark)
     return near_duplicates.keep_one(docs, percent=NEAR_PERCENT)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document holds too, and count the characters anew."""
+    _small_batches(spark)
     return repeated_passages.remove_repeats(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -43,6 +53,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise the documents and fill sequences of 4096 tokens with their pieces."""
+    _small_batches(spark)
     return packing.packed_documents(docs)
 
 
