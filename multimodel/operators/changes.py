@@ -1,37 +1,64 @@
 """Row changes on immutable tables: each returns the new table state and the affected-row count.
 
 Nothing is changed in place. The new state is a DataFrame that the caller writes to a new location
-(see ``sources.TableVersions``); the count is a lazy one-row DataFrame. Conditions are evaluated
-on the old values, and a NULL condition never matches.
+(see ``sources.TableVersions``); the count is a lazy one-row DataFrame. ``Change.store`` writes the new
+state and counts the changed rows in the same pass over the source. Conditions are evaluated on the
+old values, and a NULL condition never matches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from multimodel.functions.predicates import is_true
 from multimodel.operators.relational import latest_per_key
+from multimodel.sources.sinks import write_table
+
+_HIT = "_changed"
 
 
 @dataclass
 class Change:
-    """New table state and a one-row DataFrame ``affected`` holding the number of rows changed."""
+    """New table state and a one-row DataFrame ``affected`` holding the number of rows changed.
+
+    ``watched`` gives the same table from a source whose changed rows an ``Observation`` counts.
+    """
 
     table: DataFrame
     affected: DataFrame
+    watched: Callable[[Observation], DataFrame]
 
     def affected_count(self) -> int:
         return self.affected.first()[0]
 
+    def store(self, path: str, count_path: str) -> DataFrame:
+        """Write the new table and then the count, as a JSON record; returns the stored table.
+
+        The rows are counted while they are written, so the source is read once.
+        """
+        seen = Observation()
+        stored = write_table(self.watched(seen), path)
+        count = F.lit(seen.get["affected"]).cast("long").alias("affected")
+        stored.sparkSession.range(1).select(count).write.json(count_path)
+        return stored
+
 
 def _count(df: DataFrame, name: str = "affected") -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias(name))
 
 
+def _changed(df: DataFrame, hit: Column, build: Callable[[DataFrame, Column], DataFrame]) -> Change:
+    """The change that ``build`` makes to the rows of ``df`` where ``hit`` is true."""
+    def watched(seen: Observation) -> DataFrame:
+        marked = df.withColumn(_HIT, hit).observe(seen, F.count_if(F.col(_HIT)).alias("affected"))
+        return build(marked, F.col(_HIT)).drop(_HIT)
+    return Change(build(df, hit), _count(df.where(hit)), watched)
+
+
 def insert_rows(target: DataFrame, rows: DataFrame, add_fields: bool = False) -> Change:
     """Append rows bound by column name; fields the rows omit become NULL.
 
@@ -41,16 +68,20 @@ def insert_rows(target: DataFrame, rows: DataFrame, add_fields: bool = False) ->
     if unknown and not add_fields:
         raise ValueError(f"the target has no field {', '.join(unknown)}")
     target = target.withColumns({c: F.lit(None).cast(rows.schema[c].dataType) for c in unknown})
-    aligned = rows.unionByName(target.limit(0), allowMissingColumns=True) \
-        .select(*[F.col(f"`{c}`").cast(target.schema[c].dataType).alias(c) for c in target.columns])
-    return Change(target.unionByName(aligned), _count(rows))
+
+    def with_rows(new: DataFrame) -> DataFrame:
+        aligned = new.unionByName(target.limit(0), allowMissingColumns=True) \
+            .select(*[F.col(f"`{c}`").cast(target.schema[c].dataType).alias(c) for c in target.columns])
+        return target.unionByName(aligned)
+
+    return Change(with_rows(rows), _count(rows),
+                  lambda seen: with_rows(rows.observe(seen, F.count(F.lit(1)).alias("affected"))))
 
 
 def update_where(df: DataFrame, cond: Column, assignments: dict[str, Column]) -> Change:
     """``UPDATE df SET col = expr WHERE cond``: one pass, every expression sees the old values."""
-    hit = is_true(cond)
-    new = df.withColumns({c: F.when(hit, expr).otherwise(F.col(c)) for c, expr in assignments.items()})
-    return Change(new, _count(df.where(hit)))
+    return _changed(df, is_true(cond), lambda rows, hit: rows.withColumns(
+        {c: F.when(hit, expr).otherwise(F.col(c)) for c, expr in assignments.items()}))
 
 
 def set_fields(df: DataFrame, cond: Column, values: dict[str, Column],
@@ -61,26 +92,26 @@ def set_fields(df: DataFrame, cond: Column, values: dict[str, Column],
     equality fields together with the set fields (other fields NULL). The insert is decided inside
     the plan, so the driver never looks at the data.
     """
-    hit = is_true(cond)
-    new = df.withColumns({
-        c: F.when(hit, v).otherwise(F.col(f"`{c}`") if c in df.columns else F.lit(None).cast(
-            df.select(v.alias("_t")).schema["_t"].dataType))
-        for c, v in values.items()})
-    affected = _count(df.where(hit))
-    if upsert_fields is not None:
-        no_match = df.where(hit).limit(1).agg(F.count(F.lit(1))).scalar() == 0
+    def with_fields(rows: DataFrame, hit: Column) -> DataFrame:
+        new = rows.withColumns({
+            c: F.when(hit, v).otherwise(F.col(f"`{c}`") if c in df.columns else F.lit(None).cast(
+                df.select(v.alias("_t")).schema["_t"].dataType))
+            for c, v in values.items()}).drop(_HIT)
+        if upsert_fields is None:
+            return new
+        no_match = df.where(is_true(cond)).limit(1).agg(F.count(F.lit(1))).scalar() == 0
         row = {**{c: F.lit(v) for c, v in upsert_fields.items()}, **values}
         seed = df.sparkSession.range(1).select(*[
             (row[c] if c in row else F.lit(None)).cast(new.schema[c].dataType).alias(c)
             for c in new.columns]).where(no_match)
-        new = new.unionByName(seed)
-    return Change(new, affected)
+        return new.unionByName(seed)
+
+    return _changed(df, is_true(cond), with_fields)
 
 
 def delete_where(df: DataFrame, cond: Column) -> Change:
     """Remove every row where ``cond`` is true; rows where it is NULL stay."""
-    hit = is_true(cond)
-    return Change(df.where(~hit), _count(df.where(hit)))
+    return _changed(df, is_true(cond), lambda rows, hit: rows.where(~hit))
 
 
 def replace_first(df: DataFrame, cond: Column, replacement: dict[str, Column],
@@ -91,13 +122,11 @@ def replace_first(df: DataFrame, cond: Column, replacement: dict[str, Column],
     so the table is rewritten in a single pass with no join.
     """
     target = df.where(is_true(cond)).agg(F.min(id_column)).scalar()
-    hit = is_true(F.col(id_column) == target)
-    new = df.select(*[
+    return _changed(df, is_true(F.col(id_column) == target), lambda rows, hit: rows.select(*[
         F.col(c) if c == id_column else
         F.when(hit, replacement[c] if c in replacement else F.lit(None)).otherwise(F.col(c))
         .cast(df.schema[c].dataType).alias(c)
-        for c in df.columns])
-    return Change(new, _count(df.where(hit)))
+        for c in df.columns]))
 
 
 def upsert_by_key(target: DataFrame, changes: DataFrame, key: Sequence[str],

@@ -170,6 +170,38 @@ def cluster_by_column(df: DataFrame, column: str, path: str, files: int | None =
     return df.sparkSession.read.parquet(path)
 
 
+def cluster_by_columns(df: DataFrame, columns: list[str], path: str, files: int | None = None) -> DataFrame:
+    """Rewrite a table so that a range filter on any of ``columns`` (numbers or times) skips most files.
+
+    Each column's values are numbered by 256 ranges of about equally many rows. The bits of these
+    numbers are interleaved, and the table is range-partitioned and sorted by the result, so that a
+    file covers a narrow range of every column. Contents are unchanged; NULLs lie with the least
+    values, and many equal rows are spread over several files.
+    """
+    bits = 8
+    # Cuts in the order of a search tree: the middle one first, then those of both halves.
+    places = [(2 * i + 1) / 2 ** (level + 1) for level in range(bits) for i in range(2**level)]
+    found = df.agg(*(F.percentile_approx(c, places, 10_000).alias(f"c{k}") for k, c in enumerate(columns))).first()
+
+    def number(column: str, cuts: list | None) -> Column:
+        if cuts is None:  # no value at all
+            return F.lit(0)
+        tree = F.array(*map(F.lit, cuts))
+        node = F.aggregate(F.sequence(F.lit(1), F.lit(bits)), F.lit(1), lambda at, _: 2 * at + F.coalesce(
+            F.col(column) > F.element_at(tree, at), F.lit(False)).cast("int"))
+        return node - 2**bits
+
+    numbers = [f"_range_{k}" for k in range(len(columns))]
+    cell = sum((F.shiftleft(F.shiftright(n, bit).bitwiseAND(1).cast("long"), bit * len(columns) + k)
+                for k, n in enumerate(numbers) for bit in range(bits)), F.lit(0).cast("long"))
+    numbered = df.withColumns({n: number(c, found[k]) for k, (n, c) in enumerate(zip(numbers, columns))})
+    order = ["_cell", "_spread"]
+    (numbered.withColumns({"_cell": cell, "_spread": F.xxhash64(*df.columns)})
+     .repartitionByRange(*([files] if files else []), *order).sortWithinPartitions(*order)
+     .select(*df.columns).write.mode("errorifexists").parquet(path))
+    return df.sparkSession.read.parquet(path)
+
+
 def conform_schema(df: DataFrame, schema: str, rename: dict[str, str] | None = None) -> Checked:
     """Rename, cast and NULL-fill ``df`` to a target schema (a DDL string).
 

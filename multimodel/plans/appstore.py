@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from multimodel.operators.changes import delete_cascade, insert_rows, update_where
-from multimodel.operators.integrity import (assert_insertable, audit_foreign_key, cluster_by_column,
+from multimodel.operators.integrity import (KeyViolation, assert_insertable, audit_foreign_key, cluster_by_column,
                                             conform_schema)
 from multimodel.operators.nested import nest_children, number_pages, sorted_structs
 from multimodel.operators.relational import table_counts, top_k
@@ -136,9 +136,7 @@ def plan_price_halving(spark: SparkSession, data_dir: str, out_dir: str | None =
     out = _out(spark, out_dir, "pricing_plans")
     plans = read_table(spark, data_dir, "pricing_plans")
     change = update_where(plans, F.col("price") > 0, {"price": F.col("price") / 2})
-    stored = write_table(change.table, f"{out}/pricing_plans")
-    change.affected.write.json(f"{out}/updated_rows")
-    return stored
+    return change.store(f"{out}/pricing_plans", f"{out}/updated_rows")
 
 
 PLAN_PRICE_HALVING_SQL = """
@@ -355,3 +353,84 @@ def repair_apps_schema(loaded: DataFrame, out_dir: str | None = None) -> DataFra
 
 
 APPS_SCHEMA_REPAIR_SQL = "SELECT * FROM apps"
+
+
+# ---------------------------------------------------------------------------------------------
+# Publishing
+
+PUBLISHED_TABLES = ("apps", "categories", "app_categories", "key_benefits", "pricing_plans",
+                    "pricing_plan_features", "reviews")
+
+
+def _with_parents(rows: DataFrame, parents: DataFrame, keys: dict[str, str], reason: str) -> DataFrame:
+    """Give ``rows`` a ``reason`` where no row of ``parents`` has their keys; an earlier reason stays."""
+    known = parents.select(*(F.col(parent).alias(f"_{child}") for child, parent in keys.items())).distinct()
+    match = [F.col(child) == F.col(f"_{child}") for child in keys]
+    missing = F.when(F.col(f"_{next(iter(keys))}").isNull(), F.lit(reason))
+    return (rows.join(known, match, "left").withColumn("reason", F.coalesce("reason", missing))
+            .select(*rows.columns))
+
+
+def app_store_publish(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the raw app-store tables as clean ones whose keys hold; returns a count of rows per table.
+
+    Repeated rows are published once. Rows whose app, category or plan is unknown are stored apart,
+    with a reason, in ``<table>_rejected``. All tables belong to one version, which replaces the
+    version before it only when every table is written and the ids of apps, categories, plans and
+    reviews are unique; otherwise ``KeyViolation`` is raised.
+    """
+    out = _out(spark, out_dir, "app_store_published")
+    rows = {}
+    for name in PUBLISHED_TABLES:
+        table = read_table(spark, data_dir, name)
+        rows[name] = (table.groupBy(*table.columns).agg(F.count(F.lit(1)).alias("copies"))
+                      .withColumn("reason", F.lit(None).cast("string")))
+    for name in ("app_categories", "key_benefits", "pricing_plans", "reviews"):
+        rows[name] = _with_parents(rows[name], rows["apps"], {"app_id": "id"}, "unknown_app")
+    rows["app_categories"] = _with_parents(rows["app_categories"], rows["categories"], {"category_id": "id"},
+                                           "unknown_category")
+    rows["pricing_plan_features"] = _with_parents(
+        rows["pricing_plan_features"], rows["pricing_plans"].where("reason IS NULL"),
+        {"pricing_plan_id": "id", "app_id": "app_id"}, "unknown_plan")
+
+    work = f"{out}/judged/{TableVersions.new_version_id()}"
+    stored = write_tables({f"{work}/{name}": df for name, df in rows.items()})
+    judged = {name: stored[f"{work}/{name}"] for name in rows}
+    published = {name: df.where("reason IS NULL").drop("copies", "reason") for name, df in judged.items()}
+    for name in ("apps", "categories", "pricing_plans", "reviews"):
+        if published[name].groupBy("id").count().where("count > 1").limit(1).count():
+            raise KeyViolation(f"{name} has different rows with one id")
+    rejected = {f"{name}_rejected": df.where("reason IS NOT NULL").drop("copies") for name, df in judged.items()}
+
+    counts = None
+    for name, df in judged.items():
+        count = df.agg(*(F.coalesce(x, F.lit(0)).cast("long").alias(c) for c, x in (
+            ("rows_read", F.sum("copies")), ("repeated", F.sum(F.col("copies") - 1)),
+            ("rejected", F.count("reason")), ("published", F.count_if(F.col("reason").isNull())))))
+        count = count.select(F.lit(name).alias("table_name"), "*")
+        counts = count if counts is None else counts.unionByName(count)
+    versions = TableVersions(spark, f"{out}/tables")
+    version = versions.commit({**published, **rejected, "row_counts": counts})
+    return versions.read("row_counts", version)
+
+
+APP_STORE_PUBLISH_SQL = """
+WITH p AS (SELECT id, app_id FROM pricing_plans WHERE app_id IN (SELECT id FROM apps)),
+t AS (
+  SELECT 'apps' AS table_name, (SELECT count(*) FROM apps) AS rows_read, count(*) AS kept, 0 AS rejected
+  FROM (SELECT DISTINCT * FROM apps)
+  UNION ALL SELECT 'categories', (SELECT count(*) FROM categories), count(*), 0 FROM (SELECT DISTINCT * FROM categories)
+  UNION ALL SELECT 'app_categories', (SELECT count(*) FROM app_categories), count(*), count(*) FILTER (
+    NOT EXISTS (SELECT 1 FROM apps WHERE id = app_id) OR NOT EXISTS (SELECT 1 FROM categories WHERE id = category_id))
+  FROM (SELECT DISTINCT * FROM app_categories)
+  UNION ALL SELECT 'key_benefits', (SELECT count(*) FROM key_benefits), count(*), count(*) FILTER (
+    NOT EXISTS (SELECT 1 FROM apps WHERE id = app_id)) FROM (SELECT DISTINCT * FROM key_benefits)
+  UNION ALL SELECT 'pricing_plans', (SELECT count(*) FROM pricing_plans), count(*), count(*) FILTER (
+    NOT EXISTS (SELECT 1 FROM apps WHERE id = app_id)) FROM (SELECT DISTINCT * FROM pricing_plans)
+  UNION ALL SELECT 'reviews', (SELECT count(*) FROM reviews), count(*), count(*) FILTER (
+    NOT EXISTS (SELECT 1 FROM apps WHERE id = app_id)) FROM (SELECT DISTINCT * FROM reviews)
+  UNION ALL SELECT 'pricing_plan_features', (SELECT count(*) FROM pricing_plan_features), count(*), count(*) FILTER (
+    NOT EXISTS (SELECT 1 FROM p WHERE p.id = f.pricing_plan_id AND p.app_id = f.app_id))
+  FROM (SELECT DISTINCT * FROM pricing_plan_features) f)
+SELECT table_name, rows_read, rows_read - kept AS repeated, rejected, kept - rejected AS published FROM t
+"""

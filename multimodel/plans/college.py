@@ -602,20 +602,37 @@ def _instructor_children(spark: SparkSession, data_dir: str) -> DataFrame:
                                read_table(spark, data_dir, "class_raw"))
 
 
-def classes_collection_group(spark: SparkSession, data_dir: str, credits: int = 3) -> DataFrame:
-    """Children of every ``classes`` list, of students and instructors alike, worth ``credits``.
-
-    The children are read from their flat form, the same rows the documents nest, so no
-    per-parent array is built only to be taken apart again.
-    """
+def _parent_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per class of a student or instructor, with the parent's collection and id."""
     students = student_children(read_table(spark, data_dir, "student_raw"),
                                 read_table(spark, data_dir, "class_raw"))
-    found = students.select(F.lit("student").alias("parent_collection"),
+    return students.select(F.lit("student").alias("parent_collection"),
                             F.col("sid").alias("parent_id"), "cno", "cname", "credits", "grade") \
         .unionByName(_instructor_children(spark, data_dir).select(
             F.lit("instructor").alias("parent_collection"), F.col("tid").alias("parent_id"),
             "cno", "cname", "credits", F.lit(None).cast("string").alias("grade")))
-    return found.where(F.col("credits") == credits)
+
+
+def classes_collection_group(spark: SparkSession, data_dir: str, credits: int = 3) -> DataFrame:
+    """Children of every ``classes`` list, of students and instructors alike, worth ``credits``.
+
+    The children are read from their flat form, the same rows the documents nest, so no
+    per-parent array is built only to be taken apart again.
+    """
+    return _parent_classes(spark, data_dir).where(F.col("credits") == credits)
+
+
+def college_documents_publish(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish classes, students, instructors and the classes of both as flat tables of one version.
+
+    Returns the last of them. A parent with any number of classes is rows, never one array.
+    """
+    class_raw, instructors = read_table(spark, data_dir, "class_raw"), read_table(spark, data_dir, "instructor_raw")
+    versions = TableVersions(spark, _out(spark, out_dir, "college_documents"))
+    version = versions.commit({
+        "class": latest_class_info(class_raw), "student": latest_students(read_table(spark, data_dir, "student_raw")),
+        "instructor": instructor_parents(instructors), "parent_classes": _parent_classes(spark, data_dir)})
+    return versions.read("parent_classes", version)
 
 
 def instructor_classes_listing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -662,7 +679,7 @@ pick AS (SELECT tid FROM x GROUP BY tid ORDER BY count(cno) DESC, tid LIMIT 1)
 SELECT cno, cname, credits FROM x WHERE tid = (SELECT tid FROM pick) AND cno IS NOT NULL
 """
 
-CLASSES_COLLECTION_GROUP_SQL = f"""
+COLLEGE_DOCUMENTS_PUBLISH_SQL = f"""
 WITH ps AS (
   SELECT sid FROM (SELECT sid, row_number() OVER (PARTITION BY sid ORDER BY updated_at DESC) AS rn
                    FROM student_raw) WHERE rn = 1),
@@ -673,12 +690,14 @@ sc AS (
     FROM class_raw WHERE sid IS NOT NULL) WHERE rn = 1),
 ic AS ({_INSTRUCTOR_CHILDREN_SQL})
 SELECT 'student' AS parent_collection, sc.sid AS parent_id, cno, cname, credits, grade
-FROM sc JOIN ps ON ps.sid = sc.sid WHERE credits = 3
+FROM sc JOIN ps ON ps.sid = sc.sid
 UNION ALL
 SELECT 'instructor', tid, cno, cname, credits, CAST(NULL AS VARCHAR)
-FROM ic WHERE credits = 3
+FROM ic WHERE cno IS NOT NULL
 """
 
+CLASSES_COLLECTION_GROUP_SQL = f"SELECT * FROM ({COLLEGE_DOCUMENTS_PUBLISH_SQL}) WHERE credits = 3"
+
 
 # ---------------------------------------------------------------------------------------------
 # Estimates

@@ -8,17 +8,17 @@ document they should. Changes return the whole new collection, written to a new
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from multimodel.functions.predicates import array_all, array_any, array_none, is_true
 from multimodel.operators.changes import (delete_where, insert_rows, replace_first, set_fields)
-from multimodel.operators.integrity import KeyViolation
+from multimodel.operators.integrity import KeyViolation, cluster_by_columns
 from multimodel.operators.sketches import approx_distinct
 from multimodel.operators.relational import count_where, distinct_values, top_k
 from multimodel.session import new_location
 from multimodel.sources.files import load_json_array
-from multimodel.sources.sinks import write_table
+from multimodel.sources.sinks import Checked, TableVersions, write_table
 from multimodel.sources.tables import SCHEMAS, read_table
 
 # Documents added by ``artist_insert_documents``; fields they omit become NULL.
@@ -96,9 +96,7 @@ def artist_replace_document(spark: SparkSession, data_dir: str, out_dir: str | N
     name = name_of_artist(artists)
     change = replace_first(artists, F.col("DisplayName") == name,
                            {"DisplayName": name, "ConstituentID": F.lit(REPLACEMENT_NUMBER)})
-    stored = write_table(change.table, f"{out}/artists")
-    change.affected.write.json(f"{out}/replaced")
-    return stored
+    return change.store(f"{out}/artists", f"{out}/replaced")
 
 
 def artist_set_fields(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -107,18 +105,14 @@ def artist_set_fields(spark: SparkSession, data_dir: str, out_dir: str | None =
     out = _out(spark, out_dir, "artists")
     change = set_fields(_artists(spark, data_dir), F.col("Nationality") == nationality,
                         {"Residence": F.lit(residence)})
-    stored = write_table(change.table, f"{out}/artists")
-    change.affected.write.json(f"{out}/updated")
-    return stored
+    return change.store(f"{out}/artists", f"{out}/updated")
 
 
 def artist_delete_where(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Remove documents whose Nationality is exactly ``Nationality unknown``; NULL stays."""
     out = _out(spark, out_dir, "artists")
     change = delete_where(_artists(spark, data_dir), F.col("Nationality") == "Nationality unknown")
-    stored = write_table(change.table, f"{out}/artists")
-    change.affected.write.json(f"{out}/deleted")
-    return stored
+    return change.store(f"{out}/artists", f"{out}/deleted")
 
 
 ARTIST_SET_FIELDS_SQL = """
@@ -375,3 +369,101 @@ def artwork_distinct_artists_approx(spark: SparkSession, data_dir: str,
         .select("Classification", F.explode_outer("ConstituentID").alias("cid")) \
         .groupBy("Classification") \
         .agg(approx_distinct("cid", max_relative_error).alias("artists_estimate"))
+
+
+# ---------------------------------------------------------------------------------------------
+# Remodelling
+
+def artists_cluster_by_years(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                             files: int | None = None) -> DataFrame:
+    """The artist collection laid out by BeginDate and EndDate together, contents unchanged, so that a
+    filter on either year skips most files."""
+    out = _out(spark, out_dir, "artists_by_years")
+    return cluster_by_columns(_artists(spark, data_dir), ["BeginDate", "EndDate"], f"{out}/artists", files)
+
+
+ARTISTS_CLUSTER_BY_YEARS_SQL = "SELECT * FROM artists"
+
+
+def museum_normalize(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Remodel the documents into keyed tables: artists, artworks and the artists listed on each artwork.
+
+    Returns the links: one row per artwork and position in its two artist lists, with the number and
+    name that stand there and the ``_id`` of the artist document with that number (the greatest, if
+    there are several). Links without such a document are stored apart as well.
+    """
+    out = _out(spark, out_dir, "museum_normalized")
+    artists, works = _artists(spark, data_dir), _artworks(spark, data_dir)
+    fields = [c for c in artists.columns if c not in ("_id", "ConstituentID")]
+    numbered = (artists.where(F.col("ConstituentID").isNotNull()).groupBy("ConstituentID")
+                .agg(F.max(F.struct("_id", *fields)).alias("doc")).select("doc._id", "ConstituentID", *(f"doc.{c}" for c in fields)))
+    lists = [F.coalesce(c, F.array().cast(works.schema[c].dataType)).alias(c) for c in ("ConstituentID", "Artist")]
+    listed = (works.select(F.col("_id").alias("artwork_id"), *lists)
+              .select("artwork_id", F.posexplode(F.arrays_zip("ConstituentID", "Artist")).alias("position", "entry"))
+              .select("artwork_id", (F.col("position") + 1).cast("long").alias("position"), "entry.ConstituentID",
+                      F.col("entry.Artist").alias("listed_name")))
+    ids = artists.groupBy("ConstituentID").agg(F.max("_id").alias("artist_id"))
+    versions = TableVersions(spark, out)
+    version = versions.commit({"artists": numbered, "artworks": works.drop("ConstituentID", "Artist"),
+                               "artwork_artists": listed.join(ids, "ConstituentID", "left").select(
+                                   "artwork_id", "position", "ConstituentID", "listed_name", "artist_id")})
+    links = versions.read("artwork_artists", version)
+    write_table(links.where("artist_id IS NULL"), f"{out}/unknown_artists/v={version}")
+    return links
+
+
+MUSEUM_NORMALIZE_SQL = """
+WITH p AS (SELECT _id, ConstituentID, Artist, unnest(range(1, greatest(
+             coalesce(len(ConstituentID), 0), coalesce(len(Artist), 0)) + 1)) AS position FROM artworks),
+l AS (SELECT _id AS artwork_id, position, ConstituentID[position] AS ConstituentID, Artist[position] AS listed_name FROM p)
+SELECT l.*, a.artist_id
+FROM l LEFT JOIN (SELECT ConstituentID, max(_id) AS artist_id FROM artists GROUP BY 1) a USING (ConstituentID)
+"""
+
+
+def standardize_artwork_dates(artworks: DataFrame) -> Checked:
+    """Read free-text dates as a first and a last year; unreadable ones are set apart with their text.
+
+    Readable are a year, a month and year, two years with a hyphen or en dash (the second may have two
+    digits), and a decade like ``(1960s)``, each also after ``c. ``.
+    """
+    text = F.trim("Date")
+    approximate = text.startswith("c. ")
+    dated = artworks.withColumns({"_approximate": approximate,
+                                  "_text": F.when(approximate, F.substring(text, 4, 2**31 - 1)).otherwise(text)})
+
+    def part(pattern: str, group: int = 1) -> Column:
+        return F.nullif(F.regexp_extract("_text", pattern, group), F.lit("")).cast("long")
+
+    span, short, decade = (r"^([0-9]{4})[-\u2013]([0-9]{4})\z", r"^([0-9]{4})[-\u2013]([0-9]{2})\z", r"^\(([0-9]{3}0)s\)\z")
+    one = part(r"^(?:(?:0?[1-9]|1[0-2])/)?([0-9]{4})\z")
+    first = F.coalesce(one, part(span), part(short), part(decade))
+    last = F.coalesce(one, part(span, 2), part(short) + F.pmod(part(short, 2) - part(short), F.lit(100)), part(decade) + 9)
+    dated = dated.withColumns({"_first": first, "_last": last})
+    return Checked.of(dated, F.col("_last") >= F.col("_first"),
+                      ["_id", F.col("_first").alias("first_year"), F.col("_last").alias("last_year"),
+                       F.col("_approximate").alias("approximate")],
+                      ["_id", F.col("Date").alias("raw_date"), F.lit("unreadable_date").alias("reason")])
+
+
+def artwork_dates_standardize(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """First and last year of every artwork with a readable date; the others are stored apart."""
+    out = _out(spark, out_dir, "artwork_dates")
+    return standardize_artwork_dates(_artworks(spark, data_dir)).store(f"{out}/artwork_dates").rows
+
+
+ARTWORK_DATES_STANDARDIZE_SQL = r"""
+WITH t AS (SELECT _id, trim(Date, ' ') AS d FROM artworks),
+s AS (SELECT _id, starts_with(d, 'c. ') AS approximate, CASE WHEN starts_with(d, 'c. ') THEN d[4:] ELSE d END AS d FROM t),
+r AS (
+  SELECT _id, approximate, TRY_CAST(right(d, 4) AS BIGINT) AS first_year, TRY_CAST(right(d, 4) AS BIGINT) AS last_year
+  FROM s WHERE regexp_full_match(d, '((0?[1-9]|1[0-2])/)?[0-9]{4}')
+  UNION ALL SELECT _id, approximate, TRY_CAST(left(d, 4) AS BIGINT), TRY_CAST(right(d, 4) AS BIGINT)
+  FROM s WHERE regexp_full_match(d, '[0-9]{4}[-\x{2013}][0-9]{4}')
+  UNION ALL SELECT _id, approximate, TRY_CAST(left(d, 4) AS BIGINT),
+    TRY_CAST(left(d, 4) AS BIGINT) + (100 + TRY_CAST(right(d, 2) AS BIGINT) - TRY_CAST(left(d, 4) AS BIGINT) % 100) % 100
+  FROM s WHERE regexp_full_match(d, '[0-9]{4}[-\x{2013}][0-9]{2}')
+  UNION ALL SELECT _id, approximate, TRY_CAST(d[2:5] AS BIGINT), TRY_CAST(d[2:5] AS BIGINT) + 9
+  FROM s WHERE regexp_full_match(d, '[(][0-9]{3}0s[)]'))
+SELECT _id, first_year, last_year, approximate FROM r WHERE last_year >= first_year
+"""

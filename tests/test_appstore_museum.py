@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from multimodel.operators.integrity import KeyViolation
 from multimodel.plans import appstore as a
 from multimodel.plans import museum as m
+from multimodel.sources.sinks import TableVersions
 
 ORACLE_CASES = [
     (a.app_category_titles, a.APP_CATEGORY_TITLES_SQL, False),
     (m.artist_artwork_counts, m.ARTIST_ARTWORK_COUNTS_SQL, False),
     (a.app_pricing_summary, a.APP_PRICING_SUMMARY_SQL, False),
+    (a.app_store_publish, a.APP_STORE_PUBLISH_SQL, True),
     (a.app_store_load, a.APP_STORE_LOAD_SQL, True),
     (a.apps_top_rated, a.APPS_TOP_RATED_SQL, False),
     (a.app_insert_related, a.APP_INSERT_RELATED_SQL, True),
@@ -22,6 +24,9 @@ ORACLE_CASES = [
     (a.app_category_fk_audit, a.APP_CATEGORY_FK_AUDIT_SQL, False),
     (a.apps_cluster_by_rating, a.APPS_CLUSTER_BY_RATING_SQL, True),
     (a.pricing_plans_bulk_insert, a.PRICING_PLANS_BULK_INSERT_SQL, True),
+    (m.artists_cluster_by_years, m.ARTISTS_CLUSTER_BY_YEARS_SQL, True),
+    (m.museum_normalize, m.MUSEUM_NORMALIZE_SQL, True),
+    (m.artwork_dates_standardize, m.ARTWORK_DATES_STANDARDIZE_SQL, True),
     (m.artist_set_fields, m.ARTIST_SET_FIELDS_SQL, True),
     (m.artist_delete_where, m.ARTIST_DELETE_WHERE_SQL, True),
     (m.artist_replace_document, m.ARTIST_REPLACE_DOCUMENT_SQL, True),
@@ -169,3 +174,14 @@ def test_app_pages_hold_every_child_once(spark, data_root, folder, tmp_path):
     size = F.size("categories") + F.size("benefits") + F.size("plans")
     counts = pages.groupBy("id").agg(F.max("page").alias("last"), F.count("*").alias("n"), F.max(size).alias("most"), F.min(size).alias("least"))
     assert counts.where("last <> n or most > 5 or (least = 0 and n > 1)").isEmpty()
+
+
+def test_published_app_store_tables(spark, odd, tmp_path):
+    a.app_store_publish(spark, odd, out_dir=str(tmp_path / "o"))
+    versions = TableVersions(spark, f"{tmp_path}/o/tables")
+    features, plans, apps = (versions.read(t) for t in ("pricing_plan_features", "pricing_plans", "apps"))
+    assert features.join(plans, (F.col("id") == F.col("pricing_plan_id")) & (plans.app_id == features.app_id),
+                         "left_anti").count() == 0
+    assert plans.join(apps, plans.app_id == apps.id, "left_anti").count() == 0
+    assert apps.count() == apps.distinct().count() > 0
+    assert versions.read("reviews_rejected").where("reason <> 'unknown_app'").count() == 0

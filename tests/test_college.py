@@ -31,6 +31,7 @@ ORACLE_CASES = [
     (c.instructor_classes_listing, c.INSTRUCTOR_CLASSES_LISTING_SQL, False),
     (c.instructor_class_scan, c.INSTRUCTOR_CLASS_SCAN_SQL, False),
     (c.classes_collection_group, c.CLASSES_COLLECTION_GROUP_SQL, False),
+    (c.college_documents_publish, c.COLLEGE_DOCUMENTS_PUBLISH_SQL, True),
     (c.college_normalize, c.COLLEGE_NORMALIZE_SQL, True),
     (c.enrolment_run_snapshot, c.ENROLMENT_RUN_SNAPSHOT_SQL, True),
 ]

@@ -497,3 +497,49 @@ def test_checked_rows_are_stored_in_one_pass(spark, tmp_path):
     assert sorted(map(tuple, stored.rejects.collect())) == [(i, "ten") for i in range(0, 100, 10)]
     none = Checked.of(df.limit(0), F.lit(True), ["id"], ["id"]).store(str(tmp_path / "b"))
     assert none.rows.isEmpty() and none.rejects.columns == ["id"]
+
+
+def test_stored_changes_count_rows_in_the_same_pass(spark, tmp_path):
+    rows = spark.createDataFrame([("1", 4), ("2", None), ("3", 9)], "_id string, v long")
+    rows.write.parquet(f"{tmp_path}/rows")
+    rows = spark.read.parquet(f"{tmp_path}/rows")
+    changes = {
+        "update": (update_where(rows, F.col("v") > 4, {"v": F.lit(0)}), 1, [4, None, 0]),
+        "delete": (delete_where(rows, F.col("v") > 0), 2, [None]),
+        "replace": (replace_first(rows, F.col("v") > 0, {"v": F.lit(7)}), 1, [7, None, 9]),
+        "insert": (insert_rows(rows, rows.where("v = 9")), 1, [4, None, 9, 9]),
+        "miss": (set_fields(rows, F.col("v") == 5, {"v": F.lit(6)}, upsert_fields={"_id": "4"}), 0, [4, None, 9, 6]),
+    }
+    for name, (change, count, left) in changes.items():
+        stored = change.store(f"{tmp_path}/{name}", f"{tmp_path}/{name}-count")
+        assert stored.columns == ["_id", "v"]
+        assert [r["v"] for r in stored.orderBy("_id").collect()] == left
+        assert spark.read.json(f"{tmp_path}/{name}-count").first()["affected"] == count == change.affected_count()
+
+
+def test_layout_by_two_columns_skips_files_for_either(spark, tmp_path):
+    from multimodel.operators.integrity import cluster_by_columns
+
+    rows = spark.range(20_000).select("id", F.pmod(F.xxhash64("id"), F.lit(1000)).alias("x"),
+                                      F.when(F.col("id") % 10 > 0, F.rand(3)).alias("y"))
+    rows = rows.union(spark.range(5_000).select("id", F.lit(500).cast("long"), F.lit(0.5)))
+    laid_out = cluster_by_columns(rows, ["x", "y"], str(tmp_path / "t"), 32)
+    assert laid_out.exceptAll(rows).count() == 0 and laid_out.count() == 25_000
+    files = laid_out.groupBy(F.input_file_name().alias("file")).agg(
+        *(f(c).alias(f"{c}{f.__name__}") for c in "xy" for f in (F.min, F.max)), F.count("*").alias("n")).collect()
+    assert len(files) == 32 and max(f["n"] for f in files) < 2_500
+    assert sum(f["xmin"] <= 110 and f["xmax"] >= 100 for f in files) <= 12
+    assert sum(f["ymin"] <= 0.81 and f["ymax"] >= 0.8 for f in files if f["ymin"] is not None) <= 12
+
+
+def test_artwork_dates(spark):
+    from multimodel.plans.museum import standardize_artwork_dates
+
+    readable = {"1999": (1999, 1999, False), " c. 1950 ": (1950, 1950, True), "7/1931": (1931, 1931, False),
+                "1999-03": (1999, 2003, False), "1962\u20131965": (1962, 1965, False), "(1960s)": (1960, 1969, False),
+                "c. 1999-99": (1999, 1999, True)}
+    others = ["13/1931", "1965-1962", "(1965s)", "n.d.", "", None, "1999\n", "c. c. 1999", "19999"]
+    dates = spark.createDataFrame([(d, d) for d in [*readable, *others]], "_id string, Date string")
+    checked = standardize_artwork_dates(dates)
+    assert {r[0]: tuple(r[1:]) for r in checked.rows.collect()} == readable
+    assert {r["raw_date"] for r in checked.rejects.collect()} == set(others)
