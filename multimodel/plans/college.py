@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from multimodel.functions.dates import parse_date
@@ -699,6 +699,39 @@ FROM ic WHERE cno IS NOT NULL
 CLASSES_COLLECTION_GROUP_SQL = f"SELECT * FROM ({COLLEGE_DOCUMENTS_PUBLISH_SQL}) WHERE credits = 3"
 
 
+# ---------------------------------------------------------------------------------------------
+# History
+
+def status_periods(student_raw: DataFrame) -> DataFrame:
+    """Periods of equal status per student: ``sid``, ``status``, ``valid_from`` and ``valid_to``.
+
+    A status is trimmed and upper-cased. Of several versions with one ``updated_at``, the greatest
+    status counts. The current period has a NULL ``valid_to``. Versions are first combined to one per
+    time, then one student's versions are read in order by one task.
+    """
+    versions = (student_raw.groupBy("sid", "updated_at").agg(F.max(F.upper(F.trim("status"))).alias("status")))
+    in_order = Window.partitionBy("sid").orderBy("updated_at")
+    before = F.lag(F.struct("status")).over(in_order)  # NULL only for the first version
+    starts = (versions.withColumn("_before", before)
+              .where(F.col("_before").isNull() | ~F.col("_before.status").eqNullSafe(F.col("status"))))
+    return starts.select("sid", "status", F.col("updated_at").alias("valid_from"),
+                         F.lead("updated_at").over(in_order).alias("valid_to"))
+
+
+def student_status_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """When each student had which status, from all versions of the student records."""
+    out = _out(spark, out_dir, "student_status")
+    return write_table(status_periods(read_table(spark, data_dir, "student_raw")), f"{out}/student_status")
+
+
+STUDENT_STATUS_HISTORY_SQL = """
+WITH v AS (SELECT sid, updated_at, max(upper(trim(status, ' '))) AS status FROM student_raw GROUP BY sid, updated_at),
+n AS (SELECT *, row_number() OVER w AS rn, lag(status) OVER w AS before FROM v WINDOW w AS (PARTITION BY sid ORDER BY updated_at))
+SELECT sid, status, updated_at AS valid_from, lead(updated_at) OVER (PARTITION BY sid ORDER BY updated_at) AS valid_to
+FROM n WHERE rn = 1 OR before IS DISTINCT FROM status
+"""
+
+
 # ---------------------------------------------------------------------------------------------
 # Estimates
 

@@ -31,6 +31,7 @@ ORACLE_CASES = [
     (c.instructor_classes_listing, c.INSTRUCTOR_CLASSES_LISTING_SQL, False),
     (c.instructor_class_scan, c.INSTRUCTOR_CLASS_SCAN_SQL, False),
     (c.classes_collection_group, c.CLASSES_COLLECTION_GROUP_SQL, False),
+    (c.student_status_history, c.STUDENT_STATUS_HISTORY_SQL, True),
     (c.college_documents_publish, c.COLLEGE_DOCUMENTS_PUBLISH_SQL, True),
     (c.college_normalize, c.COLLEGE_NORMALIZE_SQL, True),
     (c.enrolment_run_snapshot, c.ENROLMENT_RUN_SNAPSHOT_SQL, True),
@@ -127,3 +128,11 @@ def test_inferred_types_are_repaired(spark, tmp_path):
     (tmp_path / "in.csv").write_text("sid,cno,cname,credits,grade\na1,C1,Art,3.0,1\na2,C2,\"Law, old\",4.0,\n")
     rows = c.load_enrolment_csv_inferred(spark, str(tmp_path / "in.csv"), out_dir=str(tmp_path / "o"))
     assert sorted(map(tuple, rows.collect())) == [("a1", "C1", "Art", 3, "1"), ("a2", "C2", "Law, old", 4, None)]
+
+
+def test_status_periods(spark):
+    rows = [("s1", " cur", 1), ("s1", "CUR", 2), ("s1", None, 3), ("s1", None, 4), ("s1", "CUR", 5), ("s1", "ABC", 5),
+            ("s2", None, 7), ("s2", "GRAD", 8), ("s2", "GRAD", 8)]
+    found = c.status_periods(spark.createDataFrame(rows, "sid string, status string, updated_at int"))
+    assert sorted((r["sid"], r["valid_from"], r["status"], r["valid_to"]) for r in found.collect()) == [
+        ("s1", 1, "CUR", 3), ("s1", 3, None, 5), ("s1", 5, "CUR", None), ("s2", 7, None, 8), ("s2", 8, "GRAD", None)]
