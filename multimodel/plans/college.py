@@ -732,6 +732,55 @@ FROM n WHERE rn = 1 OR before IS DISTINCT FROM status
 """
 
 
+# Grade points in tenths, so that sums are exact. Other grades have none.
+GRADE_TENTHS = {"A": 40, "A-": 37, "B+": 33, "B": 30, "B-": 27, "C+": 23, "C": 20, "C-": 17, "D": 10, "F": 0}
+
+
+def transcripts(class_raw: DataFrame) -> DataFrame:
+    """Per student the number of courses taken, credits earned and grade point average.
+
+    The latest line of a student and course gives the grade, the latest line of a course that states
+    credits gives those (0 without one). Credits are earned by grade ``CR`` or by points above 0. The
+    average is weighted by credits; it is NULL if no credits count.
+    """
+    taken = (class_raw.where(F.col("sid").isNotNull()).groupBy("sid", "cno")
+             .agg(F.max(F.struct("loaded_at", "grade")).alias("latest")).select("sid", "cno", "latest.grade"))
+    worth = (class_raw.where(F.col("credits").isNotNull()).groupBy("cno", "credits")
+             .agg(F.max("loaded_at").alias("loaded_at")).groupBy("cno")
+             .agg(F.max(F.struct("loaded_at", "credits")).alias("latest"))
+             .select(F.col("cno").alias("_cno"), "latest.credits"))
+    points = F.create_map(*(F.lit(x) for pair in GRADE_TENTHS.items() for x in pair))
+    graded = (taken.join(worth, F.col("cno").eqNullSafe(F.col("_cno")), "left")
+              .select("sid", "grade", F.coalesce("credits", F.lit(0)).alias("credits"), points[F.col("grade")].alias("tenths")))
+    counted = F.sum(F.when(F.col("tenths").isNotNull(), F.col("credits")))
+    earned = F.sum(F.when((F.col("grade") == "CR") | (F.col("tenths") > 0), F.col("credits")))
+    return graded.groupBy("sid").agg(
+        F.count(F.lit(1)).alias("courses"), F.coalesce(earned, F.lit(0)).cast("long").alias("credits_earned"),
+        (F.sum(F.col("tenths") * F.col("credits")) / F.nullif(counted * 10, F.lit(0))).cast("double").alias("gpa"))
+
+
+def student_transcripts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every student's transcript totals, from the raw enrolment lines."""
+    out = _out(spark, out_dir, "student_transcripts")
+    return write_table(transcripts(read_table(spark, data_dir, "class_raw")), f"{out}/transcripts")
+
+
+STUDENT_TRANSCRIPTS_SQL = """
+WITH p(grade, points) AS (VALUES ('A', 4.0), ('A-', 3.7), ('B+', 3.3), ('B', 3.0), ('B-', 2.7), ('C+', 2.3), ('C', 2.0),
+  ('C-', 1.7), ('D', 1.0), ('F', 0.0)),
+t AS (SELECT sid, cno, grade FROM (SELECT *, row_number() OVER (PARTITION BY sid, cno
+        ORDER BY loaded_at DESC, grade DESC NULLS LAST) AS rn FROM class_raw WHERE sid IS NOT NULL) WHERE rn = 1),
+c AS (SELECT cno, credits FROM (SELECT *, row_number() OVER (PARTITION BY cno
+        ORDER BY loaded_at DESC, credits DESC) AS rn FROM class_raw WHERE credits IS NOT NULL) WHERE rn = 1),
+g AS (SELECT t.sid, t.grade, coalesce(c.credits, 0) AS credits, p.points
+      FROM t LEFT JOIN c ON c.cno IS NOT DISTINCT FROM t.cno LEFT JOIN p ON p.grade = t.grade)
+SELECT sid, count(*) AS courses,
+  CAST(coalesce(sum(credits) FILTER (grade = 'CR' OR points > 0), 0) AS BIGINT) AS credits_earned,
+  CAST(sum(points * credits) AS DOUBLE) / nullif(CAST(sum(credits) FILTER (points IS NOT NULL) AS DOUBLE), 0) AS gpa
+FROM g GROUP BY sid
+"""
+
+
 # ---------------------------------------------------------------------------------------------
 # Estimates
 

@@ -32,6 +32,7 @@ ORACLE_CASES = [
     (c.instructor_class_scan, c.INSTRUCTOR_CLASS_SCAN_SQL, False),
     (c.classes_collection_group, c.CLASSES_COLLECTION_GROUP_SQL, False),
     (c.student_status_history, c.STUDENT_STATUS_HISTORY_SQL, True),
+    (c.student_transcripts, c.STUDENT_TRANSCRIPTS_SQL, True),
     (c.college_documents_publish, c.COLLEGE_DOCUMENTS_PUBLISH_SQL, True),
     (c.college_normalize, c.COLLEGE_NORMALIZE_SQL, True),
     (c.enrolment_run_snapshot, c.ENROLMENT_RUN_SNAPSHOT_SQL, True),
@@ -136,3 +137,10 @@ def test_status_periods(spark):
     found = c.status_periods(spark.createDataFrame(rows, "sid string, status string, updated_at int"))
     assert sorted((r["sid"], r["valid_from"], r["status"], r["valid_to"]) for r in found.collect()) == [
         ("s1", 1, "CUR", 3), ("s1", 3, None, 5), ("s1", 5, "CUR", None), ("s2", 7, None, 8), ("s2", 8, "GRAD", None)]
+
+
+def test_transcripts(spark):
+    rows = [("s1", "a", 3, "B", 1), ("s1", "a", 3, "A", 2), ("s1", "a", 3, "A", 2), ("s1", "b", None, "F", 1),
+            ("s2", "b", 1, "CR", 0), ("s2", "c", None, "A", 1), (None, "a", 9, "F", 0), ("s3", "a", 3, "F", 1)]
+    found = c.transcripts(spark.createDataFrame(rows, "sid string, cno string, credits long, grade string, loaded_at int"))
+    assert sorted(tuple(r) for r in found.collect()) == [("s1", 2, 3, 3.0), ("s2", 2, 1, None), ("s3", 1, 0, 0.0)]
