@@ -363,8 +363,11 @@ PUBLISHED_TABLES = ("apps", "categories", "app_categories", "key_benefits", "pri
 
 
 def _with_parents(rows: DataFrame, parents: DataFrame, keys: dict[str, str], reason: str) -> DataFrame:
-    """Give ``rows`` a ``reason`` where no row of ``parents`` has their keys; an earlier reason stays."""
-    known = parents.select(*(F.col(parent).alias(f"_{child}") for child, parent in keys.items())).distinct()
+    """Give ``rows`` a ``reason`` where no row of ``parents`` has their keys; an earlier reason stays.
+
+    ``parents`` is a stored table with one row per key, so that Spark can split the rows of a frequent one.
+    """
+    known = parents.select(*(F.col(parent).alias(f"_{child}") for child, parent in keys.items()))
     match = [F.col(child) == F.col(f"_{child}") for child in keys]
     missing = F.when(F.col(f"_{next(iter(keys))}").isNull(), F.lit(reason))
     return (rows.join(known, match, "left").withColumn("reason", F.coalesce("reason", missing))
@@ -380,20 +383,23 @@ def app_store_publish(spark: SparkSession, data_dir: str, out_dir: str | None =
     reviews are unique; otherwise ``KeyViolation`` is raised.
     """
     out = _out(spark, out_dir, "app_store_published")
+    work = f"{out}/judged/{TableVersions.new_version_id()}"
     rows = {}
     for name in PUBLISHED_TABLES:
         table = read_table(spark, data_dir, name)
         rows[name] = (table.groupBy(*table.columns).agg(F.count(F.lit(1)).alias("copies"))
                       .withColumn("reason", F.lit(None).cast("string")))
+    app_ids = write_table(rows["apps"].select("id").distinct(), f"{work}/app_ids")
+    category_ids = write_table(rows["categories"].select("id").distinct(), f"{work}/category_ids")
     for name in ("app_categories", "key_benefits", "pricing_plans", "reviews"):
-        rows[name] = _with_parents(rows[name], rows["apps"], {"app_id": "id"}, "unknown_app")
-    rows["app_categories"] = _with_parents(rows["app_categories"], rows["categories"], {"category_id": "id"},
+        rows[name] = _with_parents(rows[name], app_ids, {"app_id": "id"}, "unknown_app")
+    rows["app_categories"] = _with_parents(rows["app_categories"], category_ids, {"category_id": "id"},
                                            "unknown_category")
+    plans = rows["pricing_plans"].where("reason IS NULL").select("id", "app_id").distinct()
     rows["pricing_plan_features"] = _with_parents(
-        rows["pricing_plan_features"], rows["pricing_plans"].where("reason IS NULL"),
+        rows["pricing_plan_features"], write_table(plans, f"{work}/plan_ids"),
         {"pricing_plan_id": "id", "app_id": "app_id"}, "unknown_plan")
 
-    work = f"{out}/judged/{TableVersions.new_version_id()}"
     stored = write_tables({f"{work}/{name}": df for name, df in rows.items()})
     judged = {name: stored[f"{work}/{name}"] for name in rows}
     published = {name: df.where("reason IS NULL").drop("copies", "reason") for name, df in judged.items()}

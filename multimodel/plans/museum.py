@@ -18,7 +18,7 @@ from multimodel.operators.sketches import approx_distinct
 from multimodel.operators.relational import count_where, distinct_values, top_k
 from multimodel.session import new_location
 from multimodel.sources.files import load_json_array
-from multimodel.sources.sinks import Checked, TableVersions, write_table
+from multimodel.sources.sinks import Checked, TableVersions, write_table, write_tables
 from multimodel.sources.tables import SCHEMAS, read_table
 
 # Documents added by ``artist_insert_documents``; fields they omit become NULL.
@@ -402,11 +402,16 @@ def museum_normalize(spark: SparkSession, data_dir: str, out_dir: str | None = N
               .select("artwork_id", F.posexplode(F.arrays_zip("ConstituentID", "Artist")).alias("position", "entry"))
               .select("artwork_id", (F.col("position") + 1).cast("long").alias("position"), "entry.ConstituentID",
                       F.col("entry.Artist").alias("listed_name")))
-    ids = artists.groupBy("ConstituentID").agg(F.max("_id").alias("artist_id"))
     versions = TableVersions(spark, out)
-    version = versions.commit({"artists": numbered, "artworks": works.drop("ConstituentID", "Artist"),
-                               "artwork_artists": listed.join(ids, "ConstituentID", "left").select(
-                                   "artwork_id", "position", "ConstituentID", "listed_name", "artist_id")})
+    version = versions.new_version_id()
+    # Stored first: Spark can split the works of a frequent artist only if the other side isn't being grouped.
+    ids = (write_table(numbered, versions.version_path(version, "artists"))
+           .select("ConstituentID", F.col("_id").alias("artist_id")))
+    rest = {"artworks": works.drop("ConstituentID", "Artist"),
+            "artwork_artists": listed.join(ids, "ConstituentID", "left").select(
+                "artwork_id", "position", "ConstituentID", "listed_name", "artist_id")}
+    write_tables({versions.version_path(version, name): df for name, df in rest.items()})
+    versions.seal(version, ["artists", *rest])
     links = versions.read("artwork_artists", version)
     write_table(links.where("artist_id IS NULL"), f"{out}/unknown_artists/v={version}")
     return links
