@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from multimodel.operators.integrity import assert_primary_key
+from multimodel.operators.sketches import lg_k_for
 from multimodel.session import new_location
 from multimodel.sources.sinks import Checked, write_table
 
@@ -318,3 +319,64 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
                      .select("a.id", F.least("a.component", "b.component").alias("component"), "a.old", "a.slices"))
         if state.where(F.col("component") != F.col("old")).isEmpty():
             return state.select("id", "component")
+
+
+def page_ranks(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 0.005) -> DataFrame:
+    """``(id, rank)``: PageRank of every node, direction ignored; the ranks sum to 1.
+
+    Parallel edges count one by one, self-loops not at all. A node without edges spreads its rank over
+    all nodes. No rank is off by more than ``tolerance``, relative to its exact value.
+
+    Ranks are kept in units of what a node has without neighbours, which is known beforehand. Since the
+    walk is the same both ways, its eigenvalues are real, and Chebyshev's weights on the last two rounds
+    take about a quarter of the rounds of plain repetition. The loop ends on a bound of the error: what
+    a round would still change stays, summed over all later rounds, below a multiple of ranks and degrees.
+    """
+    adj = _cut(_sliced(undirected(edges.where("src != dst")).groupBy("src", "dst").agg(F.count("*").alias("n"))
+                       .select("src", "dst", "n")))
+    linked = adj.groupBy(F.col("src").alias("id")).agg(F.sum("n").alias("degree"), (F.max("slice") + 1).alias("slices"))
+    total = nodes.count()
+    found = linked.agg(F.count("*").alias("nodes"), F.sum("degree").alias("ends")).first()
+    per_end = found["nodes"] / (1 - damping) / (found["ends"] or 1)
+    state = _cut(linked.withColumns({"rank": 1 + damping * per_end * F.col("degree"), "old": F.lit(0.0)}))
+    weight = 1.0
+    while found["nodes"]:
+        sent = (_follow(state.select("id", "slices", (F.col("rank") / F.col("degree")).alias("share")), adj)
+                .select(F.col("a.dst").alias("id"), (F.col("share") * F.col("n")).alias("received")))
+        summed = state.unionByName(sent, allowMissingColumns=True).groupBy("id").agg(
+            *(F.max(c).alias(c) for c in ("degree", "slices", "rank", "old")),
+            (1 + damping * F.coalesce(F.sum("received"), F.lit(0.0))).alias("next"))
+        summed = _cut(summed)
+        change, most = summed.agg(
+            F.max(F.abs(F.col("next") - F.col("rank")) / (1 + (1 - damping) * per_end * F.col("degree"))),
+            F.max(per_end * F.col("degree") / F.greatest("rank", F.lit(1.0)))).first()
+        if change * (1 + most) <= tolerance:
+            break
+        state = summed.select("id", "degree", "slices", (weight * (F.col("next") - F.col("old")) + F.col("old")).alias("rank"),
+                              F.col("rank").alias("old"))
+        weight = 1 / (1 - damping**2 * weight / (2 if weight == 1 else 4))
+    else:
+        summed = state
+    alone = (1 - damping) / ((total - damping * (total - found["nodes"])) or 1)
+    return (nodes.select("id").join(summed.select("id", "rank"), "id", "left")
+            .select("id", (alone * F.coalesce("rank", F.lit(1.0))).alias("rank")))
+
+
+def reach_estimates(nodes: DataFrame, edges: DataFrame, max_hops: int, max_relative_error: float = 0.1) -> DataFrame:
+    """``(id, hops, nodes)``: about how many other nodes lie within 1 to ``max_hops`` edges of each node.
+
+    Every node holds a sketch of the nodes within reach and takes over those of its neighbours once per
+    hop, so that a round costs one sketch per edge however many nodes are within reach. Direction is
+    ignored. Sketches are sized to put ``max_relative_error`` four standard errors out.
+    """
+    adj = _cut(_sliced(undirected(edges.where("src != dst")).select("src", "dst").distinct()))
+    slices = adj.groupBy(F.col("src").alias("id")).agg((F.max("slice") + 1).alias("slices"))
+    state = _cut(nodes.groupBy("id").agg(F.hll_sketch_agg("id", lg_k_for(max_relative_error, 4)).alias("within"))
+                 .join(slices, "id", "left").select("id", "within", F.coalesce("slices", F.lit(1)).alias("slices")))
+    rounds = []
+    for hop in range(1, max_hops + 1):
+        taken = _follow(state, adj).select(F.col("a.dst").alias("id"), "f.within", "a.slices")
+        state = _cut(state.unionByName(taken).groupBy("id").agg(F.hll_union_agg("within").alias("within"),
+                                                                F.max("slices").alias("slices")))
+        rounds.append(state.select("id", F.lit(hop).alias("hops"), (F.hll_sketch_estimate("within") - 1).alias("nodes")))
+    return _union(rounds)

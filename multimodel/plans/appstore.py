@@ -8,6 +8,8 @@ one new version that becomes visible only when its commit record is written.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from multimodel.operators.integrity import (KeyViolation, assert_insertable, aud
 from multimodel.operators.nested import nest_children, number_pages, sorted_structs
 from multimodel.operators.relational import table_counts, top_k
 from multimodel.session import new_location
-from multimodel.sources.files import load_csv_jagged
+from multimodel.sources.files import load_csv_discovered, load_csv_jagged
 from multimodel.sources.sinks import TableVersions, write_table, write_tables
 from multimodel.sources.tables import APP_STORE_TABLES, SCHEMAS, read_table
 
@@ -440,3 +442,41 @@ t AS (
   FROM (SELECT DISTINCT * FROM pricing_plan_features) f)
 SELECT table_name, rows_read, rows_read - kept AS repeated, rejected, kept - rejected AS published FROM t
 """
+
+
+def app_listing_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rating and review count shown on each app's listing next to those of the collected reviews.
+
+    Repeated apps and reviews count once; apps without reviews stay.
+    """
+    apps = read_table(spark, data_dir, "apps").select(
+        "id", F.col("rating").alias("listed_rating"), F.col("reviews_count").alias("listed_reviews")).distinct()
+    collected = (read_table(spark, data_dir, "reviews").select("id", "app_id", "rating").distinct()
+                 .groupBy(F.col("app_id").alias("id"))
+                 .agg(F.avg("rating").alias("collected_rating"), F.count("*").alias("n")))
+    return apps.join(collected, "id", "left").withColumn("collected_reviews", F.coalesce("n", F.lit(0))).select(
+        "id", "listed_rating", "collected_rating", (F.col("collected_rating") - F.col("listed_rating")).alias("rating_gap"),
+        "listed_reviews", "collected_reviews", (F.col("collected_reviews") - F.col("listed_reviews")).alias("reviews_gap"))
+
+
+APP_LISTING_RECONCILE_SQL = """
+WITH a AS (SELECT id, any_value(rating) AS rating, any_value(reviews_count) AS n FROM apps GROUP BY id),
+r AS (SELECT app_id, avg(rating) AS rating, count(*) AS n FROM (
+        SELECT id, any_value(app_id) AS app_id, any_value(rating) AS rating FROM reviews GROUP BY id) GROUP BY app_id)
+SELECT a.id, a.rating AS listed_rating, r.rating AS collected_rating, r.rating - a.rating AS rating_gap,
+       a.n AS listed_reviews, coalesce(r.n, 0) AS collected_reviews, coalesce(r.n, 0) - a.n AS reviews_gap
+FROM a LEFT JOIN r ON r.app_id = a.id
+"""
+
+
+def load_undeclared_csv(spark: SparkSession, paths: dict[str, str], out_dir: str | None = None) -> DataFrame:
+    """Store each CSV file as a table with the column types found in it, and report them.
+
+    ``paths`` maps table names to files or folders. Returns ``table_name``, ``column_name``,
+    ``column_type`` and ``filled``.
+    """
+    out = _out(spark, out_dir, "app_store_csv")
+    loaded = {name: load_csv_discovered(spark, path) for name, path in paths.items()}
+    write_tables({f"{out}/{name}": rows for name, (rows, _) in loaded.items()})
+    reports = [report.select(F.lit(name).alias("table_name"), "*") for name, (_, report) in loaded.items()]
+    return reduce(DataFrame.unionByName, reports)

@@ -991,3 +991,27 @@ def course_withdrawals_by_query(spark: SparkSession, data_dir: str, out_dir: str
     query = f"SELECT * FROM (\n{sql.strip().rstrip(';')}\n)"
     result = scan_query(spark, data_dir, query, COLLEGE_RAW_TABLES)
     return write_table(result, f"{_out(spark, out_dir, 'course_withdrawals_by_query')}/result")
+
+
+def course_companions(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """For every course the ``k`` other courses that most of its students take too.
+
+    Each two courses of a student are counted once, before the tasks exchange anything, and then listed
+    for both. Ties go to the least course number.
+    """
+    taken = read_table(spark, data_dir, "class_raw").where("sid IS NOT NULL").select("sid", "cno").distinct()
+    shared = (taken.join(taken.withColumnRenamed("cno", "companion"), "sid").where("cno < companion")
+              .groupBy("cno", "companion").agg(F.count("*").alias("students")))
+    both = F.explode(F.array(F.struct("cno", "companion"),
+                             F.struct(F.col("companion").alias("cno"), F.col("cno").alias("companion"))))
+    rank = F.row_number().over(Window.partitionBy("cno").orderBy(F.desc("students"), "companion"))
+    return (shared.select(both.alias("pair"), "students").select("pair.*", "students")
+            .withColumn("rank", rank.cast("long")).where(F.col("rank") <= k).select("cno", "rank", "companion", "students"))
+
+
+COURSE_COMPANIONS_SQL = """
+WITH t AS (SELECT DISTINCT sid, cno FROM class_raw WHERE sid IS NOT NULL),
+p AS (SELECT a.cno, b.cno AS companion, count(*) AS students FROM t a JOIN t b ON a.sid = b.sid AND a.cno <> b.cno GROUP BY ALL)
+SELECT cno, row_number() OVER (PARTITION BY cno ORDER BY students DESC, companion) AS rank, companion, students
+FROM p QUALIFY rank <= 5
+"""

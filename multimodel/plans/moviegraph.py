@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from multimodel.operators.graph import (bfs_distances, check_edges, connected_components, detach_delete,
-                                        has_label, label_counts, reachable_within, select_nodes,
-                                        shortest_path, shortest_paths, undirected, valid_edges)
+                                        has_label, label_counts, page_ranks, reach_estimates, reachable_within,
+                                        select_nodes, shortest_path, shortest_paths, undirected, valid_edges)
 from multimodel.operators.nested import nest_children, sorted_structs
 from multimodel.operators.relational import top_k
 from multimodel.session import new_location
@@ -405,6 +405,17 @@ def movie_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return connected_components(nodes, edges)
 
 
+def movie_graph_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank of every person and movie, to find the best-connected ones overall."""
+    return page_ranks(*_graph(spark, data_dir))
+
+
+def people_reach_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About how many nodes lie within one to four edges of each person, to find the best-placed people."""
+    nodes, edges = _graph(spark, data_dir)
+    return reach_estimates(nodes, edges, max_hops=4).join(select_nodes(nodes, "Person").select("id"), "id", "left_semi")
+
+
 # ---------------------------------------------------------------------------------------------
 # Documents
 
@@ -467,8 +478,8 @@ WHERE a.name = (SELECT name FROM movie_nodes WHERE id = 'p0') GROUP BY b.id
 """
 
 
-def two_hop_counts(spark: SparkSession, data_dir: str, person: str = SEED) -> DataFrame:
-    """How many pairs of edges lead from people named like ``person`` through a movie to each person.
+def _two_hop_roles(spark: SparkSession, data_dir: str, person: str) -> DataFrame:
+    """Pairs of edges from people named like ``person`` through a movie to each person, and their movies.
 
     One row per person and pair of edge types, edges taken either way. The first edges are counted
     per movie, so that the work follows the number of edges, not of pairs. An edge makes no pair
@@ -483,7 +494,31 @@ def two_hop_counts(spark: SparkSession, data_dir: str, person: str = SEED) -> Da
     return (ends.join(first, "dst").withColumn("pairs", F.col("n") - itself).where("pairs > 0")
             .groupBy(F.col("person_id").alias("person2_id"), F.col("person_name").alias("person2_name"),
                      "role1", F.col("type").alias("role2"))
-            .agg(F.sum("pairs").alias("pairs")))
+            .agg(F.sum("pairs").alias("pairs"), F.countDistinct("dst").alias("movies")))
+
+
+def two_hop_counts(spark: SparkSession, data_dir: str, person: str = SEED) -> DataFrame:
+    """How many pairs of edges lead from people named like ``person`` through a movie to each person."""
+    return _two_hop_roles(spark, data_dir, person).drop("movies")
+
+
+def two_hop_role_counts(spark: SparkSession, data_dir: str, person: str = SEED) -> DataFrame:
+    """In how many movies, and by how many pairs of edges, people named like ``person`` meet each person."""
+    return _two_hop_roles(spark, data_dir, person).select(
+        F.col("person2_id").alias("person_id"), F.col("person2_name").alias("person_name"), "role1", "role2", "movies",
+        F.col("pairs").alias("paths"))
+
+
+TWO_HOP_ROLE_COUNTS_SQL = """
+WITH v AS (SELECT e.* FROM movie_edges e SEMI JOIN movie_nodes a ON a.id = e.src SEMI JOIN movie_nodes b ON b.id = e.dst),
+u AS (SELECT edge_id, type, src, dst FROM v UNION SELECT edge_id, type, dst, src FROM v),
+t AS (SELECT u.*, p.name FROM u JOIN movie_nodes p ON p.id = u.src AND list_contains(p.labels, 'Person')
+      JOIN movie_nodes m ON m.id = u.dst AND list_contains(m.labels, 'Movie'))
+SELECT b.src AS person_id, any_value(b.name) AS person_name, a.type AS role1, b.type AS role2,
+       count(DISTINCT b.dst) AS movies, count(*) AS paths
+FROM t a JOIN t b ON a.dst = b.dst AND a.edge_id <> b.edge_id
+WHERE a.name = (SELECT name FROM movie_nodes WHERE id = 'p0') GROUP BY b.src, role1, role2
+"""
 
 
 TWO_HOP_COUNTS_SQL = f"""

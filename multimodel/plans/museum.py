@@ -472,3 +472,47 @@ r AS (
   FROM s WHERE regexp_full_match(d, '[(][0-9]{3}0s[)]'))
 SELECT _id, first_year, last_year, approximate FROM r WHERE last_year >= first_year
 """
+
+
+def merge_imports(artists: DataFrame) -> DataFrame:
+    """One complete document per artist number, from all documents that bear it.
+
+    Every field comes from the latest document (the greatest ``_id``) that has it. Both years come from the
+    latest document whose first year is known. ``documents`` counts what was merged.
+    """
+    def latest(fields: list[str], cond: Column) -> Column:
+        return F.max(F.when(cond, F.struct("_id", *fields)))
+
+    texts = ["DisplayName", "ArtistBio", "Nationality", "Gender", "ULAN", "WikiQID"]
+    years = ["BeginDate", "EndDate"]
+    merged = artists.groupBy("ConstituentID").agg(
+        F.max("_id").alias("_id"), *(latest([c], F.col(c).isNotNull())[c].alias(c) for c in texts),
+        F.coalesce(latest(years, F.col("BeginDate") != 0), latest(years, F.lit(True))).alias("years"),
+        F.count("*").alias("documents"))
+    fields = [f"years.{c}" if c in years else c for c in artists.columns]
+    return merged.select(*fields, "documents")
+
+
+def artist_merge_reimports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge artists imported more than once; stores the collection and which ``_id`` replaces which."""
+    out = _out(spark, out_dir, "artist_merge")
+    artists = _artists(spark, data_dir)
+    merged = write_table(merge_imports(artists), f"{out}/artists")
+    kept = merged.where("documents > 1").select("ConstituentID", F.col("_id").alias("replaced_by"))
+    write_table(artists.select("_id", "ConstituentID").join(kept, "ConstituentID").where("_id != replaced_by")
+                .select("_id", "replaced_by").distinct(), f"{out}/replaced_ids")
+    return merged
+
+
+ARTIST_MERGE_REIMPORTS_SQL = """
+SELECT max(_id) AS _id, ConstituentID,
+  arg_max(DisplayName, _id) FILTER (DisplayName IS NOT NULL) AS DisplayName,
+  arg_max(ArtistBio, _id) FILTER (ArtistBio IS NOT NULL) AS ArtistBio,
+  arg_max(Nationality, _id) FILTER (Nationality IS NOT NULL) AS Nationality,
+  arg_max(Gender, _id) FILTER (Gender IS NOT NULL) AS Gender,
+  CASE WHEN bool_or(BeginDate <> 0) THEN arg_max(BeginDate, _id) FILTER (BeginDate <> 0) ELSE arg_max(BeginDate, _id) END AS BeginDate,
+  CASE WHEN bool_or(BeginDate <> 0) THEN arg_max(EndDate, _id) FILTER (BeginDate <> 0) ELSE arg_max(EndDate, _id) END AS EndDate,
+  arg_max(ULAN, _id) FILTER (ULAN IS NOT NULL) AS ULAN, arg_max(WikiQID, _id) FILTER (WikiQID IS NOT NULL) AS WikiQID,
+  count(*) AS documents
+FROM artists GROUP BY ConstituentID
+"""

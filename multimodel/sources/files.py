@@ -6,6 +6,7 @@
 - ``load_csv_jagged``: lenient load that accepts short records (missing trailing fields become NULL)
   and quarantines long ones and those whose values do not fit, keeping the raw text. Quoted values may
   contain line breaks.
+- ``load_csv_discovered``: no schema at all; names come from the header and types from all values.
 - ``load_json_array``: one row per object of JSON array files.
 - ``import_by_position``: append rows to a table by column position, as a database import does.
 
@@ -31,6 +32,9 @@ CSV_OPTIONS = {"quote": '"', "escape": '"', "nullValue": "\u0000", "sep": ",",
 # is tried twice, so that values of any length can be read.
 QUOTED_VALUE = r'(^|,)"[^"]*+(?:""[^"]*+)*+"'
 
+WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
+DECIMAL_NUMBER = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
+
 _RAW = "_record_as_written"
 
 
@@ -51,6 +55,29 @@ def load_csv_inferred(spark: SparkSession, path: str, header: bool = True) -> Da
             .option("inferSchema", True).csv(path))
 
 
+def load_csv_discovered(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Read CSV files with a header, choosing each column's type from all of its values.
+
+    A column is ``bigint`` if every value is a whole number of 64 bits, ``double`` if every one is a
+    decimal number, and else ``string``, also without any value. Texts stay as they are. Returns the rows,
+    and a row per column: ``column_name``, ``column_type`` and ``filled``, the number of values.
+    """
+    text = (spark.read.options(**CSV_OPTIONS).option("header", True)
+            .option("multiLine", _open_quotes(spark.read.text(path))).csv(path))
+    quoted = {name: F.col(f"`{name.replace('`', '``')}`") for name in text.columns}
+
+    def all_match(value: Column, pattern: str, dtype: str) -> Column:
+        fits = value.rlike(pattern) & value.try_cast(dtype).isNotNull()
+        return F.coalesce(F.bool_and(F.when(value.isNotNull(), fits)), F.lit(False))
+
+    found = text.agg(*(F.struct(F.count(c), all_match(c, WHOLE_NUMBER, "bigint"), all_match(c, DECIMAL_NUMBER, "double"))
+                       for c in quoted.values())).first()
+    types = ["bigint" if whole else "double" if decimal else "string" for _, whole, decimal in found]
+    report = spark.createDataFrame([(name, dtype, one[0]) for name, dtype, one in zip(quoted, types, found)],
+                                   "column_name string, column_type string, filled bigint")
+    return text.select(*(c.cast(dtype).alias(name) for (name, c), dtype in zip(quoted.items(), types))), report
+
+
 def load_csv_typed(spark: SparkSession, path: str, schema: T.StructType | str,
                    header: bool = True) -> DataFrame:
     """Read CSV with a declared schema and fail on any malformed line, or on a header that names

@@ -23,6 +23,8 @@ SCHEMAS: dict[str, str] = {
     "app_categories": "app_id string, category_id string",
     "key_benefits": "app_id string, title string, description string",
     "pricing_plans": "id string, app_id string, title string, price double",
+    "reviews": "id string, app_id string, author string, rating bigint, posted_at timestamp_ntz, "
+               "body string, helpful_count bigint",
     # museum documents
     "artists": "_id string, ConstituentID bigint, DisplayName string, ArtistBio string, "
                "Nationality string, Gender string, BeginDate bigint, EndDate bigint, "

@@ -15,9 +15,10 @@ the current table is the last change of every key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from multimodel.functions.predicates import micros
 from multimodel.operators.relational import latest_per_key
 from multimodel.session import new_location
 from multimodel.sources.tables import SCHEMAS
@@ -116,3 +117,38 @@ SELECT sid, cno, grade, loaded_at FROM (
     ORDER BY loaded_at DESC, grade DESC NULLS LAST) AS rn
   FROM class_raw WHERE sid IS NOT NULL) WHERE rn = 1
 """
+
+
+def review_bursts_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                         max_files_per_trigger: int | None = None, gap_hours: int = 6) -> DataFrame:
+    """Reviews of each app grouped into bursts, kept current as reviews stream in, in any order.
+
+    A review more than ``gap_hours`` after the one before starts a new burst. Reviews within one stretch
+    of that length always belong together, so the stream only counts reviews per app and stretch. Bursts
+    are then chains of stretches, of which even the most reviewed app has few. A late review may thus join
+    two bursts. Reviews with an id that was seen before are ignored.
+    """
+    root = out_dir.rstrip("/") if out_dir else new_location(spark, "review_bursts")
+    gap = gap_hours * 3_600_000_000
+    reviews = (table_stream(spark, data_dir, "reviews", max_files_per_trigger).dropDuplicates(["id"])
+               .withColumn("stretch", F.floor(micros("posted_at") / gap)))
+    stretches = keep_current(
+        reviews.groupBy("app_id", "stretch").agg(
+            F.min("posted_at").alias("first_at"), F.max("posted_at").alias("last_at"), F.count("*").alias("reviews"),
+            F.count_if(F.col("rating") <= 2).alias("low_reviews")), ["app_id", "stretch"], root)
+    in_order = Window.partitionBy("app_id").orderBy("stretch")
+    pause = micros("first_at") - micros(F.lag("last_at").over(in_order))
+    return (stretches.withColumn("starts", (pause > gap).cast("int")).withColumn("burst", F.sum("starts").over(in_order))
+            .groupBy("app_id", F.coalesce("burst", F.lit(0)).alias("burst"))
+            .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), F.sum("reviews").alias("reviews"),
+                 F.sum("low_reviews").alias("low_reviews")).drop("burst"))
+
+
+REVIEW_BURSTS_STREAM_SQL = """
+WITH r AS (SELECT DISTINCT id, app_id, posted_at, rating FROM reviews),
+g AS (SELECT *, posted_at - lag(posted_at) OVER (PARTITION BY app_id ORDER BY posted_at, id) > INTERVAL 6 HOUR AS starts FROM r),
+b AS (SELECT *, sum(coalesce(starts, false)::INT) OVER (PARTITION BY app_id ORDER BY posted_at, id) AS burst FROM g)
+SELECT app_id, min(posted_at) AS first_at, max(posted_at) AS last_at, count(*) AS reviews,
+       count(*) FILTER (rating <= 2) AS low_reviews
+FROM b GROUP BY app_id, burst
+"""

@@ -12,6 +12,8 @@ from multimodel.plans import museum as m
 from multimodel.sources.sinks import TableVersions
 
 ORACLE_CASES = [
+    (a.app_listing_reconcile, a.APP_LISTING_RECONCILE_SQL, False),
+    (m.artist_merge_reimports, m.ARTIST_MERGE_REIMPORTS_SQL, True),
     (a.app_category_titles, a.APP_CATEGORY_TITLES_SQL, False),
     (m.artist_artwork_counts, m.ARTIST_ARTWORK_COUNTS_SQL, False),
     (a.app_pricing_summary, a.APP_PRICING_SUMMARY_SQL, False),

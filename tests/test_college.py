@@ -10,6 +10,7 @@ from multimodel.plans import college as c
 
 ORACLE_CASES = [
     (c.course_grade_distribution, c.COURSE_GRADE_DISTRIBUTION_SQL, False),
+    (c.course_companions, c.COURSE_COMPANIONS_SQL, False),
     (c.instructor_enrolments, c.INSTRUCTOR_ENROLMENTS_SQL, False),
     (c.college_raw_load, c.COLLEGE_RAW_LOAD_SQL, True),
     (c.instructor_import_drop_headers, c.INSTRUCTOR_IMPORT_DROP_HEADERS_SQL, True),

@@ -29,6 +29,7 @@ ORACLE_CASES = [
     (g.person_coactors, g.PERSON_COACTORS_SQL, False),
     (g.person_two_hop, g.PERSON_TWO_HOP_SQL, False),
     (g.two_hop_counts, g.TWO_HOP_COUNTS_SQL, False),
+    (g.two_hop_role_counts, g.TWO_HOP_ROLE_COUNTS_SQL, False),
     (b.benefit_tokens, b.BENEFIT_TOKENS_SQL, False),
     (b.benefit_token_rows, b.BENEFIT_TOKEN_ROWS_SQL, False),
     (b.word_occurrence_lists, b.WORD_OCCURRENCE_LISTS_SQL, False),
@@ -36,6 +37,7 @@ ORACLE_CASES = [
     (b.benefit_frequent_words_approx, b.BENEFIT_FREQUENT_WORDS_APPROX_SQL, False),
     (s.course_enrolment_counts_stream, s.COURSE_ENROLMENT_COUNTS_STREAM_SQL, True),
     (s.takes_streaming_ingest, s.TAKES_STREAMING_INGEST_SQL, True),
+    (s.review_bursts_stream, s.REVIEW_BURSTS_STREAM_SQL, True),
 ]
 
 
@@ -430,3 +432,61 @@ def test_movie_documents_hold_names_roles_and_directors(spark, odd, tmp_path):
         JOIN movie_nodes m ON m.id = e.dst WHERE e.type = 'DIRECTED' AND list_contains(m.labels, 'Movie')""")
     for row in docs.select("cast.person_id", "directors").collect():
         assert row["person_id"] == sorted(row["person_id"]) and row["directors"] == sorted(row["directors"])
+
+
+def _neighbours(edges):
+    near = defaultdict(list)
+    for e in edges.where("src != dst").select("src", "dst").collect():
+        near[e["src"]].append(e["dst"])
+        near[e["dst"]].append(e["src"])
+    return near
+
+
+def test_page_ranks_solve_their_equations(spark, odd):
+    nodes, edges = g._graph(spark, odd)
+    near, ids = _neighbours(edges), [r["id"] for r in nodes.select("id").collect()]
+    exact = dict.fromkeys(ids, 1 / len(ids))
+    for _ in range(150):
+        alone = sum(exact[i] for i in ids if not near[i])
+        exact = {i: (0.15 + 0.85 * alone) / len(ids) + 0.85 * sum(exact[j] / len(near[j]) for j in near[i]) for i in ids}
+    got = {r["id"]: r["rank"] for r in graph.page_ranks(nodes, edges).collect()}
+    assert got.keys() == exact.keys()
+    assert all(abs(got[i] - exact[i]) <= 0.005 * exact[i] for i in ids)
+
+
+def test_page_ranks_without_edges(spark):
+    nodes = spark.createDataFrame([("a",), ("b",)], "id string")
+    edges = spark.createDataFrame([("e", "a", "a")], "edge_id string, src string, dst string")
+    assert {r["id"]: r["rank"] for r in graph.page_ranks(nodes, edges).collect()} == {"a": 0.5, "b": 0.5}
+    assert graph.page_ranks(nodes.limit(0), edges.limit(0)).count() == 0
+
+
+def test_reach_estimates_are_near_the_true_numbers(spark, odd):
+    nodes, edges = g._graph(spark, odd)
+    near = _neighbours(edges)
+    got = {(r["id"], r["hops"]): r["nodes"] for r in graph.reach_estimates(nodes, edges, 3).collect()}
+    assert len(got) == 3 * nodes.count()
+    for start in sorted(i for i, _ in got)[::15]:
+        seen = last = {start}
+        for hops in (1, 2, 3):
+            last = {j for i in last for j in near[i]} - seen
+            seen = seen | last
+            assert abs(got[start, hops] - len(seen) + 1) <= max(1, 0.1 * len(seen))
+
+
+def test_late_review_joins_two_bursts(spark, tmp_path):
+    """Reviews made up for the test: the third file closes the gap between the first two."""
+    folder, out = tmp_path / "tables" / "reviews.parquet", str(tmp_path / "out")
+    schema = s.SCHEMAS["reviews"]
+
+    def arrive(review, hour):
+        posted = F.lit(f"2021-01-01 {hour}:00:00").cast("timestamp_ntz")
+        (spark.createDataFrame([(review, "a", None, 1, None, None, None)], schema).withColumn("posted_at", posted)
+         .write.mode("append").parquet(str(folder)))
+        return sorted((r["reviews"], r["low_reviews"]) for r in
+                      s.review_bursts_stream(spark, str(tmp_path / "tables"), out).collect())
+
+    assert arrive("r1", "01") == [(1, 1)]
+    assert arrive("r2", "12") == [(1, 1), (1, 1)]
+    assert arrive("r3", "07") == [(3, 3)]
+    assert arrive("r3", "07") == [(3, 3)]
