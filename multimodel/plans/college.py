@@ -997,16 +997,18 @@ def course_companions(spark: SparkSession, data_dir: str, k: int = 5) -> DataFra
     """For every course the ``k`` other courses that most of its students take too.
 
     Each two courses of a student are counted once, before the tasks exchange anything, and then listed
-    for both. Ties go to the least course number.
+    for both. A course is ranked against at most all other courses, however many students it has. Ties
+    go to the least course number.
     """
     taken = read_table(spark, data_dir, "class_raw").where("sid IS NOT NULL").select("sid", "cno").distinct()
     shared = (taken.join(taken.withColumnRenamed("cno", "companion"), "sid").where("cno < companion")
               .groupBy("cno", "companion").agg(F.count("*").alias("students")))
     both = F.explode(F.array(F.struct("cno", "companion"),
                              F.struct(F.col("companion").alias("cno"), F.col("cno").alias("companion"))))
-    rank = F.row_number().over(Window.partitionBy("cno").orderBy(F.desc("students"), "companion"))
+    ordered = F.array_sort(F.collect_list(F.struct((-F.col("students")).alias("order"), "companion")))
     return (shared.select(both.alias("pair"), "students").select("pair.*", "students")
-            .withColumn("rank", rank.cast("long")).where(F.col("rank") <= k).select("cno", "rank", "companion", "students"))
+            .groupBy("cno").agg(F.slice(ordered, 1, k).alias("first")).select("cno", F.posexplode("first").alias("place", "one"))
+            .select("cno", (F.col("place") + 1).cast("long").alias("rank"), "one.companion", (-F.col("one.order")).alias("students")))
 
 
 COURSE_COMPANIONS_SQL = """
