@@ -9,8 +9,9 @@ come last, and only combinations of two or three of them are indexed:
    enough: a rare token counts at once, a frequent one only next to others in the same bin. Bins
    split a class by hash, so that a prefix has about as many combinations as tokens. Their number
    depends on the set's size, and each set is indexed for its own range of sizes and the one below.
-3. Documents that share an entry are verified until every group is connected: first on minhashes,
-   which drop a linked pair with a chance of 1e-7, then on their full sets.
+3. Documents that share an entry are told apart by 88 bits each, so that a common phrase alone brings
+   no two of them together. The others are verified until every group is connected: first on minhashes,
+   then on their full sets. Bits and minhashes each drop a linked pair with a chance of 1e-7.
 
 Documents with equal sets go through all this as one.
 """
@@ -20,6 +21,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +29,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from multimodel.llm.joins import join_texts
-from multimodel.llm.near_duplicates import minhashes, signatures, similar_sketches
+from multimodel.llm.near_duplicates import MISS, minhashes, signatures, similar_sketches
 from multimodel.llm.shingles import connected, set_marks, shingle_sets
-from multimodel.llm.texts import Texts, map_texts, text_slices
+from multimodel.llm.texts import Texts, map_texts, mix, text_slices
 from multimodel.session import new_location
 from multimodel.sources.sinks import write_table
 from multimodel.sources.tables import table_path
@@ -44,6 +46,10 @@ MOST_FREQUENT = 1_000_000
 FREQUENT = (50, 2_000)
 #: Smaller sets are indexed by single tokens.
 LEAST_COMBINED = 16
+#: Bits of a set that tell it from others, and how many of them are the lowest ones of each of its entries.
+BITS, IN_ENTRY = 88, 24
+#: Documents with a common entry that are compared with each other at once. More stay together unseen.
+COMPARED = 1024
 
 
 def frequent_shingles(texts: DataFrame, frequent: tuple[int, int] = FREQUENT) -> tuple[np.ndarray, np.ndarray]:
@@ -115,7 +121,10 @@ def combined_entries(tokens: np.ndarray, kinds: np.ndarray, needed: int, start:
 
 
 def index_entries(texts: Texts, frequent: np.ndarray, needs: np.ndarray, percent: int) -> list:
-    """Size, two hashes and signature of each text's set, and its entries in the index."""
+    """Size, two hashes and signature of each text's set, 64 of its ``BITS``, and its entries in the index.
+
+    Each bit is the lowest of a minhash. Entries end in the other ``IN_ENTRY`` bits of their set.
+    """
     found, bounds = shingle_sets(texts)
     size = np.diff(bounds)
     needed = size - -(-percent * size // 100) + 1
@@ -139,10 +148,92 @@ def index_entries(texts: Texts, frequent: np.ndarray, needs: np.ndarray, percent
                               np.uint64)
     lengths = np.append(0, np.cumsum([len(e) for e in entries])).astype(np.int32)
     flat = np.concatenate(entries) if entries else np.empty(0, np.uint64)
-    return [size, *set_marks(found, bounds), signatures(minhashes(found, bounds)),
+    least = minhashes(found, bounds)
+    bits = np.packbits(np.ascontiguousarray(least[:BITS].T & 1).astype(np.uint8), axis=1)
+    more = np.pad(bits[:, 8:], ((0, 0), (0, 8 - IN_ENTRY // 8))).view(np.uint64).ravel()
+    flat = flat >> np.uint64(IN_ENTRY) << np.uint64(IN_ENTRY) | np.repeat(more, np.diff(lengths))
+    return [size, *set_marks(found, bounds), signatures(least), np.ascontiguousarray(bits[:, :8]).view(np.int64).ravel(),
             pa.ListArray.from_arrays(pa.array(lengths), pa.array(flat.view(np.int64)))]
 
 
+def most_different(percent: int) -> int:
+    """In how many of ``BITS`` bits two linked sets differ at most, but for a chance of ``MISS``."""
+    p, beyond = (1 - percent / 100) / 2, 0.0
+    for n in range(BITS, 0, -1):
+        beyond += comb(BITS, n) * p**n * (1 - p)**(BITS - n)
+        if beyond > MISS:
+            return n
+    return 0
+
+
+def alike_rows(entries: np.ndarray, bits: np.ndarray, most: int) -> np.ndarray:
+    """The first row of each row's group, in which steps of up to ``most`` different bits lead to all others.
+
+    ``entries`` are sorted. Groups do not reach beyond an entry, whatever bits it ends in.
+    """
+    keys, both = entries >> IN_ENTRY, np.stack([entries, bits]).view(np.uint64)
+
+    def near(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return np.bitwise_count(both[:, a] ^ both[:, b]).sum(axis=0) <= most
+
+    rows, head, step = np.arange(len(keys)), np.searchsorted(keys, keys), 0
+    first = np.where(near(rows, head), head, rows)
+    # Where all are like the first one, nothing is left to compare.
+    at = np.flatnonzero(np.bincount(head, first != head, len(keys))[head])
+    while len(at):
+        step += 1
+        at = at[at < len(keys) - step]
+        at = at[keys[at] == keys[at + step]]
+        a = at[first[at] != first[at + step]]
+        a = a[near(a, a + step)]
+        while len(a := a[first[a] != first[a + step]]):
+            x, y = first[a], first[a + step]
+            np.minimum.at(first, np.maximum(x, y), np.minimum(x, y))
+            while (first[first] != first).any():
+                first = first[first]
+    return first
+
+
+def possible_members(entries: DataFrame, percent: int) -> DataFrame:
+    """Buckets (``key``, ``rep`` and size ``n``) of the documents that share an entry and may be linked.
+
+    ``entries`` has ``key``, ``rep`` and ``bits``, and is moved once. Documents that share an entry lie
+    in different buckets unless similar bits lead from one to the other.
+    """
+    most = most_different(percent)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def buckets(rows: np.ndarray) -> pa.RecordBatch:
+            entry, reps, bits = rows
+            keys = entry >> IN_ENTRY
+            head = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
+            count = np.diff(np.append(head, len(keys)))
+            small = np.repeat((count <= COMPARED) & (count > 1), count) & (keys != unseen)
+            first = np.repeat(head, count)
+            places = np.flatnonzero(small)
+            first[places] = places[alike_rows(entry[places], bits[places], most)]
+            n = np.bincount(first, minlength=len(keys))[first]
+            kept = (n > 1) | (keys == unseen)
+            names = np.where(small, mix(keys.view(np.uint64) + mix(reps[first].view(np.uint64))).view(np.int64), keys)
+            return pa.RecordBatch.from_arrays([pa.array(x[kept]) for x in (names, reps, n)], ["key", "rep", "n"])
+
+        held, unseen = np.empty((3, 0), np.int64), None  # ``unseen``: an entry whose documents stay together
+        for batch in batches:
+            held = np.concatenate([held, [np.asarray(c) for c in batch.columns]], axis=1)
+            if not len(batch):
+                continue
+            key = held[0, -1] >> IN_ENTRY
+            last, follows = int(np.searchsorted(held[0], key << IN_ENTRY)), unseen if key == unseen else None
+            if held.shape[1] - last > COMPARED:  # the last entry's documents may go on, and are too many to compare
+                last, follows = held.shape[1], key
+            yield buckets(held[:, :last])
+            held, unseen = held[:, last:], follows
+        yield buckets(held)
+
+    return (entries.select("key", "rep", "bits").repartition(F.shiftright("key", IN_ENTRY)).sortWithinPartitions("key")
+            .mapInArrow(run, "key long, rep long, n long"))
+
+
 def similar_documents(df: DataFrame, key: str = "doc_id", text: str = "text", percent: int = PERCENT,
                       frequent: tuple[int, int] = FREQUENT) -> DataFrame:
     """Group of similar documents for every row of ``df``.
@@ -158,14 +249,12 @@ def similar_documents(df: DataFrame, key: str = "doc_id", text: str = "text", pe
     tokens, needs = frequent_shingles(texts, frequent)
     same = ["n_shingles", "sum", "xor"]
     indexed = write_table(map_texts(texts, lambda part: index_entries(part, tokens, needs, percent),
-                                    "n_shingles long, sum long, xor long, signature binary, entries array<long>"),
+                                    "n_shingles long, sum long, xor long, signature binary, bits long, entries array<long>"),
                           new_location(spark, "shingle-join-entries"))
     classes = write_table(indexed.where("n_shingles > 0 and doc_id is not null").groupBy(same)
                           .agg(F.min("doc_id").alias("rep")), new_location(spark, "shingle-join-classes"))
     chosen = join_texts(indexed.withColumnRenamed("doc_id", "rep"), classes.select("rep"), "rep")
-    entries = chosen.select(F.explode("entries").alias("key"), "rep")
-    shared = entries.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    members = entries.join(shared, "key").checkpoint()
+    members = possible_members(chosen.select(F.explode("entries").alias("key"), "rep", "bits"), percent).checkpoint()
     signed = chosen.select("rep", F.col("n_shingles").alias("size"), "signature")
     roots = connected(members, signed, texts.withColumnRenamed("doc_id", "rep"), percent, similar_sketches(percent))
 

@@ -42,6 +42,37 @@ def texts():
     return made + ["", None, " \n\t", "one two", "One TWO", made[0], made[0] + " more", "word " * 3000]
 
 
+def test_a_common_phrase_alone_brings_no_documents_together(spark):
+    """Three hundred documents share an entry; only three of them, and those of another one, have similar bits."""
+    draw = np.random.default_rng(5)
+    bits = draw.integers(-2**63, 2**63, 310)
+    bits[[40, 290]] = bits[7], bits[7] ^ 0b1011
+    ends = draw.integers(0, 2**24, 310)
+    ends[[40, 290]] = ends[7]
+    rows = [((11 << 24) + int(ends[i]), i, int(bits[i])) for i in range(300)]
+    rows += [(12 << 24, i, int(bits[301])) for i in (301, 302, 303)] + [(13 << 24, 5, 0)]
+    frame = spark.createDataFrame(rows, "key long, rep long, bits long").repartition(4)
+
+    found = {}
+    for key, rep, n in shingle_join.possible_members(frame, 80).collect():
+        found.setdefault((key, n), set()).add(rep)
+    assert {301, 302, 303} in found.values() and any({7, 40, 290} <= reps for reps in found.values())
+    assert all(len(reps) == n for (_, n), reps in found.items())
+    assert sum(map(len, found.values())) < 60  # a few are alike by chance
+
+
+def test_entries_of_many_documents_are_kept_whole(spark):
+    """An entry of more documents than are compared at once keeps them all, in whatever batches they come."""
+    most = 3 * shingle_join.COMPARED
+    frame = spark.createDataFrame([(key << 24, i, i * 0x9E3779B97F4A7C1 % 2**63) for key in (1, 2) for i in range(most)],
+                                  "key long, rep long, bits long")
+    size = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    for batch in ("700", size):
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)
+        found = shingle_join.possible_members(frame, 80).groupBy("key").agg(F.countDistinct("rep"))
+        assert sorted(map(tuple, found.collect())) == [(1, most), (2, most)]
+
+
 @pytest.mark.parametrize("percent, frequent", [(80, (4, 20)), (80, (10**6, 10**7)), (60, (4, 60)), (95, (4, 8))])
 def test_similarity_join_equals_brute_force(spark, texts, percent, frequent):
     frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
