@@ -24,6 +24,9 @@ from multimodel.sources.tables import read_table
 SEED = "p0"
 OTHER_PERSON = "p1"
 
+#: Edges of one movie that are paired with others together; a movie with more has them in several slices.
+PAIR_SLICE_EDGES = 1_000
+
 
 def _out(spark: SparkSession, out_dir: str | None, job: str) -> str:
     return out_dir.rstrip("/") if out_dir else new_location(spark, job)
@@ -272,6 +275,21 @@ ORDER BY m.released NULLS FIRST, e.edge_id
 """
 
 
+def _paired(first: DataFrame, second: DataFrame, key: str) -> DataFrame:
+    """Every edge ``edge1`` of ``first`` with every other edge ``edge2`` of ``second`` at the same ``key``.
+
+    A popular movie makes most of the pairs from few edges. Its edges in ``second`` are therefore dealt
+    into slices, each of which meets a copy of those in ``first``, so that all tasks share the pairs.
+    """
+    slices = second.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / PAIR_SLICE_EDGES).cast("int").alias("slices"))
+    # A fixed number of partitions: Spark would merge these by their size, which says nothing of the pairs they make.
+    tasks = int(first.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = (second.join(slices, key).withColumn("slice", F.pmod(F.xxhash64("edge2"), F.col("slices")).cast("int"))
+             .drop("slices").repartition(tasks, key, "slice"))
+    copied = first.join(slices, key).withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1))).drop("slices")
+    return dealt.join(copied, [key, "slice"]).where(F.col("edge1") != F.col("edge2"))
+
+
 def person_coactors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of distinct ACTED_IN edges: one from a Person named like ``p0`` to a movie, one from
     any Person to the same movie; a parallel edge makes a person its own co-actor."""
@@ -279,14 +297,14 @@ def person_coactors(spark: SparkSession, data_dir: str) -> DataFrame:
     acted = edges.where(F.col("type") == "ACTED_IN").select("edge_id", "src", "dst")
     seeds = nodes.where(has_label("Person") & (F.col("name") == name_of(nodes))) \
         .select(F.col("id").alias("src"))
-    e1 = acted.join(seeds, "src", "left_semi").select(F.col("edge_id").alias("edge1"), "dst")
+    titles = nodes.select(F.col("id").alias("dst"), "title")
+    # Titles join the seeds' edges, not the pairs, of which there are far more.
+    e1 = acted.join(seeds, "src", "left_semi").select(F.col("edge_id").alias("edge1"), "dst").join(titles, "dst")
     # Only edges into the seeds' movies can pair with e1; cut them down before any other join.
     e2 = acted.join(e1.select("dst"), "dst", "left_semi") \
         .join(_people(nodes, "src", "coactor"), "src") \
         .select(F.col("edge_id").alias("edge2"), F.col("src").alias("coactor_id"), "coactor", "dst")
-    titles = nodes.select(F.col("id").alias("dst"), "title")
-    return (e1.join(e2, "dst").where(F.col("edge1") != F.col("edge2")).join(titles, "dst")
-            .select("edge1", "edge2", "coactor_id", "coactor", "title"))
+    return _paired(e1, e2, "dst").select("edge1", "edge2", "coactor_id", "coactor", "title")
 
 
 PERSON_COACTORS_SQL = """

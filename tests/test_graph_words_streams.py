@@ -114,6 +114,23 @@ def _small_graph(spark, tmp_path, edges, nodes):
     return str(folder)
 
 
+@pytest.mark.parametrize("job", [g.person_coactors])
+def test_pairs_of_a_popular_movie_are_shared_by_tasks(spark, tmp_path, job):
+    """A made-up movie in which p0 has two roles and 8,000 others have one each; its edges lie in one small file."""
+    people = [f"p{i}" for i in range(8001)]
+    nodes = [("m", ["Movie"], None, "M"), *((p, ["Person"], p, None) for p in people)]
+    edges = [("again", "p0", "m", "ACTED_IN"), *((f"e{p}", p, "m", "ACTED_IN") for p in people)]
+    folder = str(tmp_path)
+    spark.createDataFrame(nodes, "id string, labels array<string>, name string, title string") \
+        .coalesce(1).write.parquet(f"{folder}/movie_nodes.parquet")
+    spark.createDataFrame(edges, "edge_id string, src string, dst string, type string") \
+        .coalesce(1).write.parquet(f"{folder}/movie_edges.parquet")
+    pairs = job(spark, folder).withColumn("task", F.spark_partition_id())
+    found = pairs.groupBy("task").agg(F.count("*").alias("n"), F.countDistinct("edge1", "edge2").alias("d")).collect()
+    assert sum(r["n"] for r in found) == sum(r["d"] for r in found) == 2 * 8001
+    assert max(r["n"] for r in found) < 8001
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_hop_distances_match_bfs(spark, data_root, folder):
     data_dir = f"{data_root}/{folder}"
