@@ -114,7 +114,7 @@ def _small_graph(spark, tmp_path, edges, nodes):
     return str(folder)
 
 
-@pytest.mark.parametrize("job", [g.person_coactors])
+@pytest.mark.parametrize("job", [g.person_coactors, g.person_two_hop])
 def test_pairs_of_a_popular_movie_are_shared_by_tasks(spark, tmp_path, job):
     """A made-up movie in which p0 has two roles and 8,000 others have one each; its edges lie in one small file."""
     people = [f"p{i}" for i in range(8001)]
