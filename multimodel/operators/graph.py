@@ -24,6 +24,9 @@ from multimodel.sources.sinks import Checked, write_table
 #: Edges of one node that lie together; a node with more has its edges in several slices.
 SLICE_EDGES = 100_000
 
+#: Nodes that searches for many pairs share; each is one bit of a positive long.
+HUBS = 63
+
 
 def valid_edges(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Edges whose ``src`` and ``dst`` are both node ids (exact comparison)."""
@@ -225,26 +228,46 @@ def reachable_within(edges: DataFrame, seed: str, max_hops: int) -> DataFrame:
     return reachable_from(edges, seeds, max_hops).select("id")
 
 
-def shortest_paths(edges: DataFrame, pairs: DataFrame, max_hops: int | None = None) -> DataFrame:
+def shortest_paths(edges: DataFrame, pairs: DataFrame, max_hops: int | None = None, least: bool = True) -> DataFrame:
     """One fewest-edge path for each distinct pair ``source``, ``target``, direction ignored.
 
     Returns ``source``, ``target``, ``node_ids``, ``edge_ids`` and ``hops``, which are null if there is
     no path (of at most ``max_hops`` edges, where given). Among shortest paths the least ``node_ids``
-    wins, then the least ``edge_ids``. All pairs are searched together and from both ends: a round
-    grows the search around all sources or around all targets, whichever has reached fewer nodes
-    last, and a pair is done when its two searches meet. Each thus stays within about half the
-    distance, where one from a single end would reach nearly everything. Searches end with their
-    pairs, and pairs end with a search that finds nothing new.
+    wins, then the least ``edge_ids``. That takes a search around every source and target, which suits
+    few pairs. For many, ``least=False`` takes any shortest path: the nodes with the most neighbours,
+    through which most pairs are linked, are then searched from once for all pairs, and a pair has a
+    search of its own only for shorter paths that avoid them.
     """
-    adj = _cut(_adjacency(edges))
+    # Of parallel edges, a path takes the least; self-loops are on no shortest path.
+    links = (edges.where("src != dst").groupBy(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
+             .agg(F.min("edge_id").alias("edge_id")))
+    adj = _cut(_adjacency(links))
     pairs = _cut(pairs.select("source", "target").where("source is not null and target is not null").distinct())
-    nothing = F.array().cast("array<string>")
-    done = [pairs.where("source = target").select("source", "target", F.struct(
-        F.array("source").alias("node_ids"), nothing.alias("edge_ids")).alias("path"))]
+    itself = pairs.where("source = target").select("source", "target", F.struct(
+        F.array("source").alias("node_ids"), F.array().cast("array<string>").alias("edge_ids")).alias("path"))
     linked = adj.select("src").distinct()
     waiting = _cut(pairs.where("source <> target")
                    .join(linked.withColumnRenamed("src", "source"), "source", "left_semi")
-                   .join(linked.withColumnRenamed("src", "target"), "target", "left_semi").select("source", "target"))
+                   .join(linked.withColumnRenamed("src", "target"), "target", "left_semi")
+                   .select("source", "target", F.lit(max_hops).cast("int").alias("longest")))
+    found = _paths_from_both_ends(adj, waiting) if least else _paths_by_hubs(adj, waiting)
+    return (pairs.join(itself.unionByName(found), ["source", "target"], "left")
+            .select("source", "target", "path.node_ids", "path.edge_ids", F.size("path.edge_ids").alias("hops"))
+            .withColumn("hops", F.when(F.col("edge_ids").isNotNull(), F.col("hops"))))
+
+
+def _paths_from_both_ends(adj: DataFrame, waiting: DataFrame) -> DataFrame:
+    """``source``, ``target`` and the least shortest ``path`` of at most ``longest`` edges (null: any number).
+
+    All pairs are searched together and from both ends: a round grows the search around all sources or
+    around all targets, whichever has reached fewer nodes last, and a pair is done when its two searches
+    meet. Each thus stays within about half the distance, where one from a single end would reach nearly
+    everything. Searches end with their pairs, and pairs end with a search that finds nothing new.
+    """
+    nothing = F.array().cast("array<string>")
+    waiting = waiting.where("longest is null or longest > 0")
+    done = [waiting.limit(0).select("source", "target", F.struct(
+        F.array("source").alias("node_ids"), nothing.alias("edge_ids")).alias("path"))]
     layers, visited, sizes = {}, {}, {}
     for end in ("source", "target"):
         layers[end] = _cut(_seeded(waiting.select(end), adj).select(
@@ -252,7 +275,7 @@ def shortest_paths(edges: DataFrame, pairs: DataFrame, max_hops: int | None = No
             .repartition("seed", "id"))
         visited[end], sizes[end] = [layers[end].select("seed", "id")], layers[end].count()
     hops = 0
-    while sizes["source"] and sizes["target"] and (max_hops is None or hops < max_hops):
+    while sizes["source"] and sizes["target"]:
         hops += 1
         end = min(sizes, key=sizes.get)
         node, edge = F.array("a.dst"), F.array("a.edge_id")
@@ -275,13 +298,88 @@ def shortest_paths(edges: DataFrame, pairs: DataFrame, max_hops: int | None = No
         done = _grow(done, met)
         waiting = _cut(waiting.join(met, ["source", "target"], "left_anti")
                        .join(layers[end].select(F.col("seed").alias(end)).distinct(), end, "left_semi")
-                       .select("source", "target"))
+                       .where(F.col("longest").isNull() | (F.col("longest") > hops)).select("source", "target", "longest"))
         for side in layers:
             layers[side] = _cut(layers[side].join(waiting.select(F.col(side).alias("seed")).distinct(), "seed", "left_semi"))
             sizes[side] = layers[side].count()
-    return (pairs.join(_union(done), ["source", "target"], "left")
-            .select("source", "target", "path.node_ids", "path.edge_ids", F.size("path.edge_ids").alias("hops"))
-            .withColumn("hops", F.when(F.col("edge_ids").isNotNull(), F.col("hops"))))
+    return _union(done)
+
+
+def _hub_distances(adj: DataFrame) -> tuple[DataFrame, int]:
+    """``id``, ``hop`` and ``hubs``: which of the ``HUBS`` nodes with the most neighbours lie just ``hop`` edges away.
+
+    Each hub is one bit, so that all are searched from at once with one number per node and round. The
+    second result has the bits of hubs whose component holds a cycle of an odd number of edges: an edge
+    between two nodes equally far from the hub.
+    """
+    top = (adj.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("n"), (F.max("slice") + 1).alias("slices"))
+           .orderBy(F.desc("n"), "id").limit(HUBS))
+    bit = F.expr("shiftleft(1L, pos)")
+    state = _cut(top.agg(F.collect_list(F.struct("id", "slices")).alias("top")).select(F.posexplode("top"))
+                 .select("col.id", "col.slices", bit.alias("seen"), bit.alias("hubs"), F.lit(0).cast("long").alias("odd")))
+    rounds, odd, more = [], 0, not state.isEmpty()
+    while more:
+        rounds.append(state.where("hubs != 0").select("id", F.lit(len(rounds)).alias("hop"), "hubs"))
+        sent = _follow(state.where("hubs != 0").select("id", "slices", "hubs"), adj).select(
+            F.col("a.dst").alias("id"), "a.slices", F.col("f.hubs").alias("sent"))
+        state = _cut(state.drop("odd").unionByName(sent, allowMissingColumns=True).groupBy("id").agg(
+            F.max("slices").alias("slices"), *(F.coalesce(F.bit_or(c), F.lit(0)).alias(c) for c in ("seen", "hubs", "sent")))
+            .selectExpr("id", "slices", "seen | sent AS seen", "sent & ~seen AS hubs", "sent & hubs AS odd"))
+        more, cycles = state.agg(F.max(F.col("hubs") != 0), F.bit_or("odd")).first()
+        odd |= cycles
+    return (_union(rounds) if rounds else state.select("id", F.lit(0).alias("hop"), "hubs")), odd
+
+
+def _paths_by_hubs(adj: DataFrame, waiting: DataFrame) -> DataFrame:
+    """``source``, ``target`` and any shortest ``path`` of at most ``longest`` edges (null: any number).
+
+    The shortest way through a hub is known from both ends' distances to it. A shorter path can only
+    avoid all hubs, and is looked for among the other nodes. Without odd cycles all paths between two
+    nodes are even or all are odd, so such a path is shorter by two edges at least.
+    """
+    away, odd = _hub_distances(adj)
+    near, far = (away.select(F.col("id").alias(end), F.col("hop").alias(f"{end}_hop"), F.col("hubs").alias(f"{end}_hubs"))
+                 for end in ("source", "target"))
+    shared = F.col("source_hubs").bitwiseAND(F.col("target_hubs"))
+    # A pair that has a hub at one end is followed from the other end only.
+    through = (waiting.join(near, "source").join(far, "target").where(shared != 0).groupBy("source", "target").agg(F.min(F.struct(
+        (F.col("source_hop") + F.col("target_hop")).alias("hops"), F.least("source_hop", "target_hop").alias("nearer"),
+        shared.bitwiseAND(-shared).alias("hub"), "source_hop", "target_hop")).alias("via")))
+    known = _cut(waiting.join(through, ["source", "target"], "left").select("source", "target", "longest", "via.*"))
+    shorter = F.col("hops") - F.when(F.col("hub").bitwiseAND(F.lit(odd)) != 0, 1).otherwise(2)
+    hubs = away.where("hop = 0").select("id")
+    others = (adj.join(F.broadcast(hubs.withColumnRenamed("id", "src")), "src", "left_anti")
+              .join(F.broadcast(hubs.withColumnRenamed("id", "dst")), "dst", "left_anti").select(*adj.columns))
+    # A hub reaches its whole component: ends that share none are linked only where no hub is.
+    apart = known.where("hops is null").join(near, "source", "left_anti").join(far, "target", "left_anti").select(*known.columns)
+    direct = _cut(_paths_from_both_ends(others, _cut(known.where("nearer > 0").unionByName(apart).select(
+        "source", "target", F.least("longest", shorter).alias("longest")))))
+    known = _cut(known.where("hops <= coalesce(longest, hops)").join(direct, ["source", "target"], "left_anti"))
+
+    # Walk from each end to the pair's hub, one edge nearer in each round.
+    ends = known.select("hub", F.explode(F.array(*(F.struct(F.col(end).alias("seed"), F.col(f"{end}_hop").alias("left"))
+                                                   for end in ("source", "target")))).alias("end")).select("end.*", "hub").distinct()
+    walks = _cut(ends.join(_seeded(ends.select("seed"), adj), "seed").select(
+        "seed", "hub", "left", "id", "slices", F.array("id").alias("nodes"), F.array().cast("array<string>").alias("steps")))
+    arrived = []
+    while not walks.isEmpty():
+        arrived = _grow(arrived, walks.where("left = 0").select("seed", "hub", "nodes", "steps"))
+        nearer = away.select(F.col("id").alias("dst"), (F.col("hop") + 1).alias("left"), "hubs")
+        # Walks to the same hub go on together from a node where they meet.
+        ahead = (_follow(walks.where("left > 0").select("id", "slices", "hub", "left").distinct(), adj)
+                 .select("f.id", "f.hub", "f.left", "a.dst", "a.edge_id", "a.slices")
+                 .join(nearer, ["dst", "left"]).where(F.col("hub").bitwiseAND(F.col("hubs")) != 0)
+                 .groupBy("id", "hub").agg(F.min(F.struct("dst", "edge_id", "slices")).alias("to")))
+        walks = _cut(walks.drop("slices").join(ahead, ["id", "hub"]).select(
+            "seed", "hub", (F.col("left") - 1).alias("left"), F.col("to.dst").alias("id"), "to.slices",
+            F.concat("nodes", F.array("to.dst")).alias("nodes"), F.concat("steps", F.array("to.edge_id")).alias("steps")))
+    if not arrived:
+        return direct
+    there, back = (_union(arrived).select(F.col("seed").alias(end), "hub", F.col("nodes").alias(f"{end}_nodes"),
+                                          F.col("steps").alias(f"{end}_steps")) for end in ("source", "target"))
+    return direct.unionByName(known.join(there, ["source", "hub"]).join(back, ["target", "hub"]).select("source", "target", F.struct(
+        F.concat("source_nodes", F.expr("slice(reverse(target_nodes), 2, size(target_nodes) - 1)")).alias("node_ids"),
+        F.concat("source_steps", F.reverse("target_steps")).alias("edge_ids")).alias("path")))
 
 
 def shortest_path(edges: DataFrame, source: str, target: str) -> DataFrame:

@@ -273,6 +273,18 @@ def test_searches_from_both_ends_stay_small(spark, monkeypatch):
     assert sum(df.count() for df in seen if {"seed", "path"} <= set(df.columns)) < 500
 
 
+def test_many_pairs_share_the_search_from_hubs(spark, monkeypatch):
+    """Made-up casts: 300 people in films of two that all meet in one star, none of whom shares a film with another."""
+    edges = [(f"{who}{i}", f"{who}{i}" if who == "p" else "star", f"m{i}") for i in range(300) for who in ("p", "star")]
+    pairs = [(f"p{i}", f"p{(i * 7 + 1) % 300}") for i in range(300)]
+    seen, cut = [], graph._cut
+    monkeypatch.setattr(graph, "_cut", lambda df: seen.append(cut(df)) or seen[-1])
+    found = graph.shortest_paths(spark.createDataFrame(edges, "edge_id string, src string, dst string"),
+                                 spark.createDataFrame(pairs, "source string, target string"), least=False).collect()
+    assert len(found) == 300 and all(r["hops"] == (0 if r["source"] == r["target"] else 4) for r in found)
+    assert max(df.count() for df in seen) <= 1200  # from each person by itself: 300 times 300
+
+
 def test_follower_paths_run_through_work_only(spark, odd):
     found = {(r["follower_id"], r["followed_id"]): r for r in g.follower_work_paths(spark, odd).collect()}
     _, follows = duckdb_rows(odd, """
@@ -419,6 +431,30 @@ def test_traversals_match_brute_force_on_random_multigraphs(spark, tmp_path, mon
         assert r["hops"] == (None if path is None else len(path[1]))
 
 
+def test_any_shortest_paths_match_brute_force(spark, monkeypatch):
+    import random
+    monkeypatch.setattr(graph, "HUBS", 9)  # some paths avoid the hubs, and some graphs have none
+    monkeypatch.setattr(graph, "SLICE_EDGES", 2)
+    rng = random.Random(5)
+    # made-up multigraphs side by side, every other one without odd cycles
+    edges, names = [], [f"{g}n{i}" for g in "abcdefghijkl" for i in range(8)]
+    for g in range(12):
+        own = names[8 * g:8 * g + 8]
+        for i in range(rng.randint(6, 13)):
+            edges.append((f"{g}e{i}", rng.choice(own[:4] if g % 2 else own), rng.choice(own[4:] if g % 2 else own)))
+    adj, ends = _adjacency(edges), {e: {a, b} for e, a, b in edges}
+    pairs = [(a, b) for a in names for b in names if a[0] == b[0]] + [("an0", "bn0"), ("lone", "lone"), ("an1", "lone")]
+    found = graph.shortest_paths(spark.createDataFrame(edges, "edge_id string, src string, dst string"),
+                                 spark.createDataFrame(pairs, "source string, target string"), least=False).collect()
+    assert len(found) == len(pairs)
+    for r in found:
+        nodes, hops = r["node_ids"], 0 if r["source"] == r["target"] else _bfs(adj, r["source"]).get(r["target"])
+        assert r["hops"] == hops, r
+        if hops is not None:
+            assert len(r["edge_ids"]) == hops == len(nodes) - 1 and (nodes[0], nodes[-1]) == (r["source"], r["target"])
+            assert all(ends[e] == {x, y} for e, x, y in zip(r["edge_ids"], nodes, nodes[1:])), r
+
+
 # ---------------------------------------------------------------------------------------------
 # Everything that the graph jobs write
 
